@@ -1,0 +1,19 @@
+"""Publishing the events of a request log to the topics."""
+
+from pyspark.sql import DataFrame
+
+from tickerflow.jobs.quarantine import quarantine_requests
+from tickerflow.operators.events import event_messages
+from tickerflow.operators.prices import current_figures
+from tickerflow.operators.requests import serve
+from tickerflow.sources.topics import Topics
+
+
+def publish_requests(requests: DataFrame, payloads: DataFrame, topics: Topics, quarantine: str) -> None:
+    """Send each served request to the topic of its kind, and set each refused one aside with the reason.
+
+    Nothing is deduplicated: publishing the same requests again sends their events again.
+    """
+    served = serve(requests, current_figures(payloads))
+    quarantine_requests(served, quarantine)
+    topics.publish(event_messages(served))
