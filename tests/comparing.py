@@ -1,34 +1,37 @@
 """Comparing results as bags of rows, with a tolerance for the order in which doubles are summed."""
 
 import math
+import textwrap
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "stock_operations",
-    "stock_calls",
-    "topic_messages",
-    "http_requests",
-    "price_payloads",
-    "daily_bars",
-    "watchlist",
-)
+from tests.awkward_tables import SCHEMAS
+from tickerflow.plans.statements import with_subqueries
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each input table."""
+    """An in-process DuckDB with a view of each input table that the folder has."""
     connection = duckdb.connect()
-    for table in TABLES:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for table in SCHEMAS:
+        path = Path(data_dir, f"{table}.parquet")
+        if path.exists():
+            connection.read_parquet(str(path)).create_view(table)
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """What DuckDB gives for a statement, which may name shared subqueries in its first line."""
+    with connect(data_dir) as connection:
+        return rows(connection.sql(with_subqueries(textwrap.dedent(sql).lstrip())).to_arrow_table())
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result's rows in their order, with timestamps that know their zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
+    return list(zip(*(column.to_pylist() for column in (table.select(columns) if columns else table).columns)))
 
 
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple], ordered: bool = False):
@@ -42,13 +45,14 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
     assert len(actual) == len(expected), f"unmatched: {(actual[len(expected):] or expected[len(actual):])[:3]}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str):
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, may_be_empty: bool = False):
     """The result has the columns, types and rows that DuckDB gives for ``sql``."""
     actual = result.toArrow()
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(rows(actual), rows(expected))
+    assert expected.num_rows or may_be_empty, "the tables do not exercise the query"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -66,4 +70,5 @@ def _same_value(got, wanted) -> bool:
 def _sort_key(row: tuple) -> tuple:
     exact = tuple((value is None, value) for value in row if not isinstance(value, float))
     shape = tuple(isinstance(value, float) for value in row)
-    return shape, exact, tuple((value != value, value if value == value else 0) for value in row if isinstance(value, float))
+    doubles = tuple((1, 0) if math.isnan(value) else (0, value) for value in row if isinstance(value, float))
+    return shape, exact, doubles

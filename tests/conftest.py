@@ -6,6 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import SCHEMAS, AwkwardTables
+from tests.builders import write_file
+from tickerflow.sources.catalog import Catalog
+
 pytest.register_assert_rewrite("tests.comparing")
 
 
@@ -37,3 +41,27 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_rows() -> dict[str, list[dict]]:
+    return AwkwardTables(7).tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward_rows) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    for table, rows in awkward_rows.items():
+        write_file(folder / f"{table}.parquet", SCHEMAS[table], rows)
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    """Runs a test on the shared tables and on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def catalog(spark, tmp_path) -> Catalog:
+    return Catalog.scratch(spark, str(tmp_path))

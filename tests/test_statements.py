@@ -8,5 +8,5 @@ from tickerflow.plans.statements import stated_queries, statement
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, statement(name))
+def test_query_matches_its_statement(spark, any_dir, name):
+    assert_matches_sql(named_queries()[name](spark, any_dir), any_dir, statement(name))

@@ -14,18 +14,6 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantT
 from tickerflow.functions.binding import bind
 from tickerflow.schemas import BOOLEAN, DOUBLE, INT, TEXT, record
 
-# The first three letters of Spark's names for the types of a variant -> the JSON type.
-_JSON_TYPES = {
-    "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
-    "BOO": "boolean",
-    "VOI": "null",
-    "ARR": "array",
-    "OBJ": "object",
-}
-
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text; null if they are not valid UTF-8."""
@@ -51,15 +39,31 @@ def parse_object(text: Column, schema: StructType) -> Column:
     )
 
 
-def object_members(text: Column) -> Column:
-    """The top-level keys and variant values of a JSON object, repeated keys included; else null."""
-    return _whole_value(text, MapType(TEXT, VariantType()), allow_nan=True)
+def marked_members(text: Column) -> Column:
+    """A JSON object's top-level members, repeated keys included, for ``member_name`` and ``member_type``.
+
+    Read as text, the string ``"7"`` and the number ``7`` look alike. So a space is put after every quote
+    first, which starts each string with a space and is mere white space anywhere outside one.
+    """
+    return _whole_value(F.replace(text, F.lit('"'), F.lit('" ')), MapType(TEXT, TEXT), allow_nan=True)
+
+
+def member_name(marked_key: Column) -> Column:
+    """A key of ``marked_members`` as it was sent."""
+    return F.replace(F.substr(marked_key, F.lit(2)), F.lit('" '), F.lit('"'))
 
 
-def json_type(variant: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
-    names = F.create_map(*(F.lit(part) for pair in _JSON_TYPES.items() for part in pair))
-    return names[F.schema_of_variant(variant).substr(1, 3)]
+def member_type(marked_value: Column) -> Column:
+    """The JSON type of a value of ``marked_members``."""
+    first = marked_value.substr(1, 1)
+    return (
+        F.when(marked_value.isNull(), "null")
+        .when(first == " ", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
 
 def _whole_value(text: Column, data_type: DataType, allow_nan: bool) -> Column:
@@ -104,7 +108,7 @@ def _checked(fields: Column, schema: StructType) -> Column:
 def _from_variant(variant: Column, data_type: DataType) -> Column:
     """The variant's value if it is of ``data_type``, else null. A cast would convert text and booleans."""
     if data_type == DOUBLE:
-        return F.when(json_type(variant) == "number", variant.try_cast(DOUBLE))
+        return F.when(F.schema_of_variant(variant).rlike("^(BIGINT|DECIMAL|DOUBLE)"), variant.try_cast(DOUBLE))
     if data_type == INT:
         return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast(INT))
     if isinstance(data_type, ArrayType):

@@ -84,7 +84,7 @@ def invest_advice(
         F.avg(((rise_probability > 0.5) == F.col("rose")).cast("int")).alias("test_accuracy"),
         F.avg((F.col("rose") == commoner_outcome).cast("int")).alias("baseline_accuracy"),
     )
-    test_result = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in zip(test.schema, test.first())]
+    test_result = [F.lit(value).cast(kind).alias(name) for (name, kind), value in zip(test.dtypes, test.first())]
 
     latest = (
         lookup_join(examples, watchlist.select("stock_name"), "stock_name", "left_semi")

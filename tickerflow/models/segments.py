@@ -79,7 +79,8 @@ def _fit(points: DataFrame, count: int, segments: int, unsettled_share: float) -
 def _in_bands(points: DataFrame, count: int, bands: int) -> DataFrame:
     """Add each point's ``band`` of volatility; this is ``ntile`` without sorting in one task."""
     part = F.floor(F.col("risk") * _RANKING_PARTS_PER_UNIT)
-    ranked = running(points.withColumn("rank", F.lit(1)), [], ["volatility", "stock_name"], part, {"rank": F.sum("rank")})
+    ones = points.withColumn("rank", F.lit(1))
+    ranked = running(ones, [], ["volatility", "stock_name"], part, {"rank": F.sum("rank")})
     size, larger = divmod(count, bands)
     ends = [band * size + min(band, larger) for band in range(1, bands)]
     return ranked.withColumn("band", sum(((F.col("rank") > end).cast("int") for end in ends), F.lit(0)))

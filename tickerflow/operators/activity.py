@@ -163,24 +163,20 @@ def checks_before_trades(calls: DataFrame, operations: DataFrame) -> DataFrame:
     """
     checked_at, moment = F.col("query_timestamp"), "transaction_timestamp"
     trades = dated_trades(operations).select("stock_name", "event_type", "quantity", moment)
-    rise_and_fall = F.stack(F.lit(2), checked_at, F.lit(1), checked_at + HOUR_MS, F.lit(-1))
+    rise_and_fall = F.stack(F.lit(2), checked_at, F.lit(1), checked_at, checked_at + HOUR_MS, F.lit(-1))
+    totals = {"checks_last_hour": F.sum("checks_last_hour"), "last_check_timestamp": F.max("last_check_timestamp")}
     steps = (
         dated_checks(calls)
-        .select("stock_name", rise_and_fall.alias(moment, "step"))
-        .union(trades.select("stock_name", moment, F.lit(0)))
+        .select("stock_name", rise_and_fall.alias(moment, *totals))
+        .unionByName(trades.withColumn("has_trade", F.lit(True)), allowMissingColumns=True)
     )
-    step = F.col("step")
     moments = steps.groupBy("stock_name", moment).agg(
-        F.sum(step).alias("checks_last_hour"),
-        F.max(F.when(step == 1, F.col(moment))).alias("last_check_timestamp"),
-        F.bool_or(step == 0).alias("has_trade"),
-    )
-    totals = {"checks_last_hour": F.sum("checks_last_hour"), "last_check_timestamp": F.max("last_check_timestamp")}
-    attention = running(
-        moments, ["stock_name"], [moment], period(F.col(moment), HOUR_MS), totals, include_current=False
+        *(total.alias(name) for name, total in totals.items()), F.bool_or("has_trade").alias("has_trade")
     )
+    hour = period(F.col(moment), HOUR_MS)
+    attention = running(moments, ["stock_name"], [moment], hour, totals, include_current=False, ungrouped=steps)
     return (
-        trades.join(attention.where("has_trade").hint("merge"), ["stock_name", moment])
+        trades.join(attention.where("has_trade").hint("merge"), [moment, "stock_name"])
         .select(*trades.columns, *totals)
         .fillna(0, ["checks_last_hour"])
     )

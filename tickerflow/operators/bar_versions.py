@@ -22,7 +22,8 @@ def archived_versions(bars: DataFrame) -> DataFrame:
 def fetched_versions(payloads: DataFrame) -> DataFrame:
     """The payloads' bars that have a date and an adjusted close, as ``BAR_VERSIONS``."""
     dated = priced_bars(payloads).where(F.col("bar_ts").isNotNull())
-    return dated.withColumns({"bar_date": utc_day_of_instant(F.col("bar_ts")), "was_archived": F.lit(False)}).to(BAR_VERSIONS)
+    day = utc_day_of_instant(F.col("bar_ts"))
+    return dated.withColumns({"bar_date": day, "was_archived": F.lit(False)}).to(BAR_VERSIONS)
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:

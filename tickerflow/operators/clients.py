@@ -5,8 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.functions.times import MINUTE_MS, is_plausible, period, utc_day
 from tickerflow.functions.numbers import sum_or_zero
+from tickerflow.functions.times import MINUTE_MS, is_plausible, period, utc_day
 from tickerflow.operators.activity import activity_counts, pooled_activity
 
 CLIENT = ("host", "user_agent")
@@ -30,24 +30,25 @@ def sessions(calls: DataFrame, operations: DataFrame, gap_ms: int = SESSION_GAP_
     """
     counts = activity_counts()
     rows = client_activity(calls, operations).withColumn("period", period(F.col("millis"), gap_ms))
-    span = [F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")]
-    totals = [*span, *(F.sum(name).alias(name) for name in counts)]
-    pieces = rows.groupBy(*CLIENT, "period", "stock_name").agg(
-        F.min("millis").alias("start_ms"), F.max("millis").alias("end_ms"), *counts.values()
-    )
-
-    in_order = Window.partitionBy(*CLIENT).orderBy("period")
-    follows_pause = F.col("start_ms") - F.lag("end_ms").over(in_order) > gap_ms
+    span = (F.min("millis").alias("start_ms"), F.max("millis").alias("end_ms"))
+    in_order = Window.partitionBy(*reversed(CLIENT)).orderBy("period")
     session_of_period = (
-        pieces.groupBy(*CLIENT, "period")
+        rows.groupBy(*CLIENT, "period")
         .agg(*span)
-        .withColumn("follows_pause", follows_pause)
+        .withColumn("follows_pause", F.col("start_ms") - F.lag("end_ms").over(in_order) > gap_ms)
         .select(*CLIENT, "period", F.count_if("follows_pause").over(in_order).alias("session"))
     )
     return (
-        pieces.join(session_of_period.hint("merge"), [*CLIENT, "period"])
+        rows.groupBy(*CLIENT, "period", "stock_name")
+        .agg(*span, *counts.values())
+        .join(session_of_period.hint("merge"), ["period", *CLIENT])
         .groupBy(*CLIENT, "session")
-        .agg(*totals, F.count_distinct("stock_name").alias("ticker_count"))
+        .agg(
+            F.min("start_ms").alias("start_ms"),
+            F.max("end_ms").alias("end_ms"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.count_distinct("stock_name").alias("ticker_count"),
+        )
         .drop("session")
     )
 

@@ -89,7 +89,9 @@ def kept_events(messages: DataFrame, feed: Feed, *envelope: str) -> DataFrame:
     )
 
 
-def per_feed(messages: DataFrame, name: str, value: Callable[[Feed], Column], feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
+def per_feed(
+    messages: DataFrame, name: str, value: Callable[[Feed], Column], feeds: tuple[Feed, ...] = FEEDS
+) -> DataFrame:
     """The messages of ``feeds``, each with ``value`` of its own feed as column ``name``, in one scan."""
     own_value = F.coalesce(*(F.when(F.col("topic") == feed.topic, value(feed)) for feed in feeds))
     return messages.where(F.col("topic").isin(*(feed.topic for feed in feeds))).withColumn(name, once(own_value))

@@ -16,16 +16,11 @@ from tickerflow.operators.running import running
 
 def running_net_shares(operations: DataFrame) -> DataFrame:
     """For each ticker and moment with a buy or sell, the change in the holding and the holding after it."""
-    moment = "transaction_timestamp"
-    changes = (
-        dated_trades(operations)
-        .where(has_side())
-        .groupBy("stock_name", moment)
-        .agg(F.sum(net_shares()).alias("net_change"))
-        .withColumn("net_shares", F.col("net_change"))
-    )
+    moment, held = "transaction_timestamp", F.sum("net_shares")
+    trades = dated_trades(operations).where(has_side()).withColumn("net_shares", net_shares())
+    changes = trades.groupBy("stock_name", moment).agg(held.alias("net_change"), held.alias("net_shares"))
     hour = period(F.col(moment), HOUR_MS)
-    return running(changes, ["stock_name"], [moment], hour, {"net_shares": F.sum("net_shares")})
+    return running(changes, ["stock_name"], [moment], hour, {"net_shares": held}, ungrouped=trades)
 
 
 def daily_holdings_value(operations: DataFrame, bars: DataFrame, through: date) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.binding import once
-from tickerflow.functions.json_objects import json_type, object_members, parse_object, utf8_text
+from tickerflow.functions.json_objects import marked_members, member_name, member_type, parse_object, utf8_text
 from tickerflow.functions.numbers import is_finite, is_positive_finite, sum_or_zero
 from tickerflow.functions.times import HOUR_MS, is_plausible, utc_day_of_instant
 from tickerflow.functions.trades import has_side, is_side
@@ -91,12 +91,13 @@ def field_census(messages: DataFrame) -> DataFrame:
     )
     return (
         messages.where(F.col("topic").isin(*(feed.topic for feed in FEEDS)))
-        .select("topic", "broker_ts", once(object_members(utf8_text(F.col("msg_value")))).alias("members"))
+        .select("topic", "broker_ts", once(marked_members(utf8_text(F.col("msg_value")))).alias("members"))
         .withColumn("keys", F.map_keys(members))
         .withColumn("repeats_keys", F.size(F.array_distinct(keys)) < F.size(keys))
-        .select("*", F.posexplode(members).alias("pos", "field_name", "value"))
-        .where(~F.col("repeats_keys") | ~F.array_contains(later_keys, F.col("field_name")))
-        .groupBy("topic", "field_name", json_type(F.col("value")).alias("json_type"))
+        .select("*", F.posexplode(members).alias("pos", "key", "value"))
+        .where(~F.col("repeats_keys") | ~F.array_contains(later_keys, F.col("key")))
+        .withColumns({"field_name": member_name(F.col("key")), "json_type": member_type(F.col("value"))})
+        .groupBy("topic", "field_name", "json_type")
         .agg(
             declared.alias("declared"),
             F.count("*").alias("message_count"),
@@ -125,7 +126,7 @@ def trade_defects(operations: DataFrame) -> DataFrame:
     return (
         operations.groupBy(*operations.columns)
         .agg(F.count("*").alias("copies"))
-        .agg(sum_or_zero(copies).alias("total_rows"), *(sum_or_zero(rows).alias(name) for name, rows in failing.items()))
+        .agg(*(sum_or_zero(rows).alias(name) for name, rows in {"total_rows": copies, **failing}.items()))
         .unpivot("total_rows", list(failing), "defect", "failing_rows")
         .select("defect", "failing_rows", "total_rows")
     )

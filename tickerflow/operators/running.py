@@ -13,6 +13,7 @@ def running(
     part: Column,
     totals: Mapping[str, Column],
     include_current: bool = True,
+    ungrouped: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each column named in ``totals`` with its aggregate over the key's rows so far.
 
@@ -21,25 +22,28 @@ def running(
     are accumulated per key, and every stretch then starts from the total of the stretches before it.
 
     ``part`` must not decrease along ``order``. Each aggregate may read only the columns named in
-    ``totals`` and must be able to combine its own results, as ``sum``, ``max`` and ``max_by`` can.
+    ``totals`` and must be able to combine its own results, as ``sum``, ``max`` and ``max_by`` can. If
+    ``frame`` was itself made by applying them, pass the ``ungrouped`` rows too, to save repeating that.
     """
-    rows = frame.withColumn("_part", part)
     earlier_parts = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(*keys, "_part")
+        (frame if ungrouped is None else ungrouped)
+        .groupBy(*keys, part.alias("_part"))
         .agg(*(total.alias(name) for name, total in totals.items()))
         .withColumns({name: total.over(earlier_parts) for name, total in totals.items()})
         .withColumn("_is_input", F.lit(False))
     )
+    # Spark sorts fastest when the first column already tells most rows apart, hence the hash.
     so_far = (
-        Window.partitionBy(*keys, "_part")
+        Window.partitionBy("_stretch", *keys, "_part")
         .orderBy("_is_input", *order)
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
     return (
-        rows.withColumn("_is_input", F.lit(True))
+        frame.withColumns({"_part": part, "_is_input": F.lit(True)})
         .unionByName(carried, allowMissingColumns=True)
+        .withColumn("_stretch", F.xxhash64(*keys, "_part"))
         .withColumns({name: total.over(so_far) for name, total in totals.items()})
         .where("_is_input")
-        .drop("_part", "_is_input")
+        .drop("_stretch", "_part", "_is_input")
     )

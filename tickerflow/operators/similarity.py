@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions import kernels
+from tickerflow.functions.binding import bind
 from tickerflow.functions.numbers import correlation, is_positive_finite, slope
 from tickerflow.operators.archive import adjusted_closes, daily_returns
 from tickerflow.operators.components import connected_components
@@ -59,12 +60,8 @@ def similar_stocks(
     are exact, and so is the whole result while all tickers fit in one bucket.
     """
     norm = F.sqrt(F.aggregate("returns", F.lit(0.0), lambda total, x: total + x * x))
-    vectors = checkpointed(
-        _return_series(bars)
-        .withColumn("norm", norm)
-        .where(is_positive_finite(F.col("norm")))
-        .select("stock_name", "days", F.transform("returns", lambda x: x / F.col("norm")).alias("returns"))
-    )
+    unit_vector = bind(norm, lambda length: F.transform("returns", lambda x: x / length))
+    vectors = checkpointed(_return_series(bars).where(is_positive_finite(norm)).withColumn("returns", unit_vector))
     bits = math.ceil(math.log2(max(vectors.count() / block_size, 1)))
     if bits == 0:
         members = vectors.withColumns({"bucket": F.lit(0), "blocks": F.lit(1)})
@@ -79,10 +76,11 @@ def similar_stocks(
         "stock_name string, peer_name string, similarity double",
     )
     closeness = F.round("similarity", kernels.RANKING_DIGITS)
+    closest_first = Window.partitionBy("stock_name").orderBy(closeness.desc(), "peer_name")
     return (
         candidates.groupBy("stock_name", "peer_name")
         .agg(F.max("similarity").alias("similarity"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("stock_name").orderBy(closeness.desc(), "peer_name")))
+        .withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= peers)
         .drop("place")
     )

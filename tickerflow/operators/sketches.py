@@ -71,6 +71,8 @@ def frequent_paths(requests: DataFrame, share: float = 0.005, error: float = 0.0
             F.call_function("approx_top_k_accumulate", F.col("url_path"), counters).alias("sketch"),
             F.count("*").alias("total_requests"),
         )
+        # With a constant key an empty log gives no row; a global aggregate would fail on having no sketch.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
             F.sum(total).alias("total_requests"),

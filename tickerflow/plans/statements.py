@@ -18,7 +18,11 @@ def stated_queries() -> list[str]:
 
 def statement(name: str) -> str:
     """One self-contained statement that gives the query's result."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return with_subqueries((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_subqueries(text: str) -> str:
+    """A statement preceded by the definitions of the shared subqueries that it uses."""
     shared = _subqueries(text, {})
     if not shared:
         return text

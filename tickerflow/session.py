@@ -20,6 +20,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be set before Spark starts.
+STARTUP_SETTINGS = {
+    # Have Spark remove its checkpoint of a DataFrame once that is out of use, as long-running jobs need.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every expression doubles the time that building a query takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "tickerflow", settings: Mapping[str, str] | None = None, hive: bool = False
@@ -28,7 +36,7 @@ def build_session(
 
     With ``hive``, table definitions go to the cluster's Hive metastore and outlive the session.
     """
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:

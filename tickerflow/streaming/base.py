@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickerflow.session import scoped_settings
 from tickerflow.sources.folders import COMPRESSION, Folder
+from tickerflow.sources.stored import VersionedTable
 
 BATCH_INTERVAL = "20 seconds"
 
@@ -60,15 +61,26 @@ def parquet_sink(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").outputMode("append").options(path=path, compression=COMPRESSION)
 
 
-def batch_sink(rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
-    """Hand each batch and its id to ``store``, which must ignore a batch that it has already stored."""
+def batch_sink(
+    rows: DataFrame, store: Callable[[DataFrame, int], None], table: VersionedTable, mode: str = "append"
+) -> DataStreamWriter:
+    """Hand each batch and its id to ``store``, which ends by committing that id as a version of ``table``."""
 
-    def store_adaptively(batch: DataFrame, batch_id: int) -> None:
+    def store_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == table.next_version() - 1:
+            # A batch repeated after a crash is stored already, but must run for Spark to commit its state.
+            batch.write.format("noop").mode("append").save()
+            return
         # Spark switches adaptive execution off for a stateful stream, but the batch is a plain table.
         with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             store(batch, batch_id)
 
-    return rows.writeStream.outputMode(mode).foreachBatch(store_adaptively)
+    return rows.writeStream.outputMode(mode).foreachBatch(store_once)
+
+
+def allow_disorder(messages: DataFrame, time_column: str, max_disorder: timedelta) -> DataFrame:
+    """Set the watermark. Spark drops a row exactly on it, so it is held back by one tick of broker time."""
+    return messages.withWatermark(time_column, interval_text(max_disorder + timedelta(milliseconds=1)))
 
 
 def interval_text(duration: timedelta) -> str:
@@ -94,9 +106,12 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
 
 def _report_late_rows(query: StreamingQuery, last_batch: int) -> int:
     """Warn of input that broke the allowed disorder after ``last_batch``; return the last batch seen."""
+    latest = query.lastProgress
+    if latest is None or latest.batchId == last_batch or not latest.stateOperators:
+        return last_batch
     for progress in query.recentProgress:
         if progress.batchId > last_batch and progress.numInputRows:
             last_batch = progress.batchId
             if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                _log.warning("batch %d had messages too far out of order to count; raise max_disorder", last_batch)
+                _log.warning("batch %d left out messages that were too late; raise max_disorder", last_batch)
     return last_batch

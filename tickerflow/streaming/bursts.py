@@ -14,6 +14,7 @@ from tickerflow.streaming.base import (
     BATCH_INTERVAL,
     MAX_DISORDER,
     StreamJob,
+    allow_disorder,
     interval_text,
     parquet_sink,
     start_query,
@@ -49,7 +50,7 @@ class TradeBursts(StreamJob):
         runs = (
             kept_events(source, TRADES, "broker_ts")
             .where(F.col("stock_name").isNotNull())
-            .withWatermark("broker_ts", interval_text(self.max_disorder + self.gap))
+            .transform(allow_disorder, "broker_ts", self.max_disorder)
             .groupBy("stock_name", F.session_window("broker_ts", interval_text(self.gap)))
             .agg(F.min("broker_ts"), F.max("broker_ts"), F.count("*"), F.sum(F.coalesce("quantity", F.lit(0))))
         )

@@ -15,7 +15,7 @@ from tickerflow.streaming.base import (
     BATCH_INTERVAL,
     MAX_DISORDER,
     StreamJob,
-    interval_text,
+    allow_disorder,
     parquet_sink,
     start_query,
 )
@@ -83,7 +83,7 @@ class CheckToTrade(StreamJob):
             F.col("msg_offset").alias(f"{role}_offset"),
             F.col("broker_ts").alias(f"{role}_ts"),
         )
-        return events.withWatermark(f"{role}_ts", interval_text(self.max_disorder))
+        return allow_disorder(events, f"{role}_ts", self.max_disorder)
 
     def _period(self, instant: str) -> Column:
         return period(F.unix_millis(instant), self.lookback // timedelta(milliseconds=1))

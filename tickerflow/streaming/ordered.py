@@ -43,7 +43,8 @@ class OrderedMonitor(StreamJob):
         self.carried = SnapshotTable(spark, f"{checkpoint}/carried", self.ENTRY_SCHEMA)
 
     def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
-        return [start_query(batch_sink(self._entries(source), self._store), self.checkpoint, interval)]
+        sink = batch_sink(self._entries(source), self._store, self.carried)
+        return [start_query(sink, self.checkpoint, interval)]
 
     def read(self) -> DataFrame:
         """The settled results, and the pending ones as they stand."""

@@ -36,7 +36,7 @@ class QuoteUpsert(StreamJob):
         self.table = MergeTable(spark, output, self.SCHEMA, part, self._newest)
 
     def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
-        return [start_query(batch_sink(source, self._store), self.checkpoint, interval)]
+        return [start_query(batch_sink(source, self._store, self.table), self.checkpoint, interval)]
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -16,8 +16,8 @@ from tickerflow.streaming.base import (
     BATCH_INTERVAL,
     MAX_DISORDER,
     StreamJob,
+    allow_disorder,
     batch_sink,
-    interval_text,
     start_query,
 )
 
@@ -38,13 +38,15 @@ class TradeTrends(StreamJob):
         self.table = MergeTable(spark, output, self.SCHEMA, F.col("trade_day"), self._added_up)
 
     def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
-        trades = kept_events(source, TRADES)
-        sink = batch_sink(trades, lambda batch, batch_id: self.table.merge(daily_trading(batch), batch_id))
+        sink = batch_sink(kept_events(source, TRADES), self._store, self.table)
         return [start_query(sink, self.checkpoint, interval)]
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _store(self, trades: DataFrame, batch_id: int) -> None:
+        self.table.merge(daily_trading(trades), batch_id)
+
     def _added_up(self, totals: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in totals.columns if name not in self._KEY)
         return totals.groupBy(*self._KEY).agg(*sums)
@@ -63,7 +65,7 @@ class TopPurchases(StreamJob):
 
     def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
         leaders = volume_report(kept_events(source, TRADES), "buy", greatest=True, size=self.size)
-        return [start_query(batch_sink(leaders, self._store, "complete"), self.checkpoint, interval)]
+        return [start_query(batch_sink(leaders, self._store, self.table, "complete"), self.checkpoint, interval)]
 
     def read(self) -> DataFrame:
         return self.table.read().orderBy("place")
@@ -90,13 +92,13 @@ class CheckWindows(StreamJob):
         counts = (
             kept_events(source, CHECKS, "broker_ts")
             .where(F.col("stock_name").isNotNull())
-            .withWatermark("broker_ts", interval_text(self.max_disorder))
+            .transform(allow_disorder, "broker_ts", self.max_disorder)
             .groupBy("stock_name", F.window("broker_ts", "1 hour", "15 minutes"))
             .count()
             .select("stock_name", "window.start", "window.end", "count")
             .toDF(*self.SCHEMA.names)
         )
-        return [start_query(batch_sink(counts, self.table.merge, "update"), self.checkpoint, interval)]
+        return [start_query(batch_sink(counts, self.table.merge, self.table, "update"), self.checkpoint, interval)]
 
     def read(self) -> DataFrame:
         return self.table.read()
