@@ -73,7 +73,7 @@ def test_commands_that_store_prices(spark, run, catalog, awkward_dir, tmp_path):
     run("merge-bars {payloads} --output {out}/bars --start-with {data}/daily_bars.parquet")
     run("log-results {requests} {payloads} --output {out}/results {database}")
     assert_matches_sql(BarArchive(spark, f"{tmp_path}/bars").read(), awkward_dir, statement("bar_archive_upsert"))
-    assert_matches_sql(catalog.table("stock_results").drop("version"), awkward_dir, statement("stock_results_log"))
+    assert_matches_sql(catalog.table("stock_results"), awkward_dir, statement("stock_results_log"))
 
 
 def test_commands_that_show_a_result(run, capsys):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import NAN, START, frame, minute, payload, quote, request
 from tests.comparing import assert_same_rows, rows, sql_rows
 from tickerflow.jobs.publishing import publish_requests
-from tickerflow.operators import events, messages, prices, requests
+from tickerflow.operators import events, messages, prices, quality, requests
 from tickerflow.plans import ingestion, service
 from tickerflow.schemas import PAYLOADS, REQUESTS
 from tickerflow.sources.tables import Tables
@@ -101,6 +101,7 @@ def test_publishing_then_ingesting_loses_nothing(spark, awkward_dir, tmp_path):
         assert_same_rows(unfiltered, build(tables.requests(), current).drop("request_id"))
     positions = rows(published, *messages.POSITION)
     assert len(set(positions)) == len(positions)
+    assert set(rows(quality.ingest_accounting(published), "missing_offsets")) == {(0,)}
     assert len(positions) + spark.read.parquet(str(tmp_path / "refused")).count() == tables.requests().count()
 
 

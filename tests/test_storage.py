@@ -10,6 +10,7 @@ from tests.comparing import rows
 from tickerflow.schemas import CALLS, LONG, OPERATIONS, record
 from tickerflow.session import scoped_settings
 from tickerflow.sources import stored, workspace
+from tickerflow.sources.folders import Folder
 from tickerflow.sources.stored import AppendTable, MergeTable, SnapshotTable
 
 COUNTS = record(key=LONG, n=LONG)
@@ -36,6 +37,14 @@ def test_repeating_the_last_version_changes_nothing(spark, tmp_path):
         table.append(counts(spark, (9, 9)), 0)
 
 
+def test_an_append_interrupted_after_its_commit_is_finished_not_repeated(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "take", lambda *_: 1 / 0)
+        AppendTable(spark, str(tmp_path), COUNTS).append_unseen(counts(spark, (1, 1)), ["key"])
+    AppendTable(spark, str(tmp_path), COUNTS).append_unseen(counts(spark, (1, 1), (2, 2)), ["key"])
+    assert sorted(rows(spark.read.parquet(str(tmp_path)))) == [(1, 1), (2, 2)]
+
+
 def test_a_merge_rewrites_only_the_parts_that_it_changes(spark, tmp_path):
     summing_table(spark, tmp_path).merge(counts(spark, (0, 1), (1, 1), (3, 1)))
     summing_table(spark, tmp_path).merge(counts(spark, (1, 10), (5, 10)))

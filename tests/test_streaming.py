@@ -105,14 +105,14 @@ def test_ingestion_stores_each_event_and_each_reject_once(spark, tmp_path, awkwa
     ingested = rig.feed_in_three(awkward_rows["topic_messages"])
     assert_matches_sql(ingested, awkward_dir, statement("stream_ingest_trades"))
     unreadable = messages.rejects(Tables(spark, awkward_dir).topics().read(TRADE_TOPIC))
-    assert_same_rows(rig.job().read_quarantine(), unreadable)
+    assert_same_rows(rig.job().quarantine.read(), unreadable)
     assert {file.suffixes[-2] for file in (tmp_path / "output").glob("*.parquet")} == {".snappy"}
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     rig = Rig(spark, tmp_path, Ingestion, feed=messages.CHECKS, quarantine=str(tmp_path / "quarantine"))
     land(tmp_path / "input", MESSAGES, [check_message("A")])
-    events, unreadable = rig.job().start(rig.source(), "100 milliseconds")
+    events = rig.job().start(rig.source(), "100 milliseconds")
     try:
         events.processAllAvailable()
         land(tmp_path / "input", MESSAGES, [check_message("B")])
@@ -120,7 +120,6 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
         assert events.isActive and sorted(rows(rig.job().read(), "stock_name")) == [("A",), ("B",)]
     finally:
         events.stop()
-        unreadable.stop()
 
 
 def test_a_pending_flip_is_withdrawn_by_a_trade_at_the_same_moment(spark, tmp_path):
@@ -136,7 +135,7 @@ def test_a_crash_between_a_monitors_two_writes_repeats_nothing(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
         patch.setattr(SnapshotTable, "replace", lambda *_: 1 / 0)
         rig.feed([message(CHECK_TOPIC, b"same", minute(n)) for n in (0, 60, 200)])
-    assert rows(rig.job().read()) == []
+    assert rows(rig.job().read(), "broker_ts") == [(minute(60),)]
     flagged = rig.feed([message(CHECK_TOPIC, b"same", minute(201)), message(TRADE_TOPIC, b"same", minute(201))])
     assert sorted(rows(flagged, "broker_ts", "previous_ts")) == [(minute(60), minute(0)), (minute(201), minute(200))]
 

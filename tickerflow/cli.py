@@ -263,7 +263,7 @@ def _quarantine(args: Arguments) -> str:
 
 
 def _run_stream(job: StreamJob, source: DataFrame, args: Arguments) -> None:
-    wait_for(job.start(source, None if args.drain else args.interval))
+    wait_for([job.start(source, None if args.drain else args.interval)])
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:

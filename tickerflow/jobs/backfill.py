@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerflow.jobs.quarantine import quarantine_messages
-from tickerflow.operators.messages import TRADES, Feed, kept_events
-from tickerflow.schemas import MESSAGES
+from tickerflow.operators.messages import POSITION, TRADES, Feed, events_and_rejects
+from tickerflow.schemas import MESSAGES, REJECTED_MESSAGES
 from tickerflow.sources.stored import AppendTable
+from tickerflow.sources.workspace import cached
 
-_ORIGIN = ("partition_id", "msg_offset")
+_ORIGIN = ("msg_offset", "partition_id")
 
 
 class Backfill:
@@ -20,7 +20,8 @@ class Backfill:
     """
 
     def __init__(self, spark: SparkSession, folder: str, quarantine: str, feed: Feed = TRADES):
-        self.feed, self.quarantine = feed, quarantine
+        self.feed = feed
+        self.quarantine = AppendTable(spark, quarantine, REJECTED_MESSAGES)
         self.table = AppendTable(spark, folder, StructType([*feed.schema, *(MESSAGES[name] for name in _ORIGIN)]))
 
     def start_with(self, stored: DataFrame) -> None:
@@ -30,8 +31,10 @@ class Backfill:
 
     def load(self, messages: DataFrame) -> None:
         """Append the events of the messages that are not loaded yet, and set unreadable ones aside."""
-        quarantine_messages(messages, self.quarantine, (self.feed,))
-        self.table.append_unseen(kept_events(messages, self.feed, *_ORIGIN), _ORIGIN)
+        is_event = F.col("reason").isNull()
+        with cached(events_and_rejects(self.table.unseen(messages, _ORIGIN), self.feed)) as new:
+            self.quarantine.append_unseen(new.where(~is_event), POSITION)
+            self.table.append(new.where(is_event))
 
 
 def backfill_summary(trades: DataFrame) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from tickerflow.operators.messages import FEEDS, POSITION, Feed, rejects
+from tickerflow.operators.messages import POSITION, rejects
 from tickerflow.operators.requests import refusals
 from tickerflow.schemas import REFUSED_REQUESTS, REJECTED_MESSAGES
 from tickerflow.sources.stored import AppendTable
 
 
-def quarantine_messages(messages: DataFrame, folder: str, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
+def quarantine_messages(messages: DataFrame, folder: str) -> DataFrame:
     """Store the messages that ingestion cannot read in ``folder``, and return all that it holds."""
     table = AppendTable(messages.sparkSession, folder, REJECTED_MESSAGES)
-    table.append_unseen(rejects(messages, feeds), POSITION)
+    table.append_unseen(rejects(messages), POSITION)
     return table.read()
 
 

@@ -1,13 +1,12 @@
 """The log of what each check's caller was told."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
 
 from tickerflow.operators.prices import METRICS, fetch_figures
 from tickerflow.operators.requests import answered_checks_asof
 from tickerflow.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, record
 from tickerflow.sources.catalog import Catalog
-from tickerflow.sources.stored import VERSION, AppendTable
+from tickerflow.sources.stored import AppendTable
 
 TABLE_NAME = "stock_results"
 SCHEMA = record(
@@ -22,5 +21,5 @@ def log_check_results(requests: DataFrame, payloads: DataFrame, folder: str, cat
     """
     table = AppendTable(requests.sparkSession, folder, SCHEMA)
     table.append(answered_checks_asof(table.unseen(requests, ["request_id"]), fetch_figures(payloads)))
-    catalog.register(TABLE_NAME, folder, StructType([*SCHEMA, StructField(VERSION, LONG)]), [VERSION])
-    return catalog.table(TABLE_NAME).drop(VERSION)
+    catalog.register(TABLE_NAME, folder, SCHEMA)
+    return catalog.table(TABLE_NAME)

@@ -32,9 +32,7 @@ class Warehouse:
 
     def ingest(self, topics: Topics, feeds: tuple[Feed, ...] = FEEDS) -> None:
         """Run the feeds' streams side by side until they have taken every message that is new to them."""
-        wait_for(
-            query for feed in feeds for query in self.ingestion(feed).start(topics.stream(feed.topic), interval=None)
-        )
+        wait_for(self.ingestion(feed).start(topics.stream(feed.topic), interval=None) for feed in feeds)
 
     def register(self, catalog: Catalog, feeds: tuple[Feed, ...] = FEEDS) -> None:
         """Make the feeds' folders readable by table name, with all files that they hold now."""

@@ -17,6 +17,7 @@ from tickerflow.sources.workspace import checkpointed
 # Sums differ in their last bits with the order of the rows; fitted figures are cut to this many decimals.
 _DIGITS = 12
 _RANKING_PARTS_PER_UNIT = 1000
+_MAX_STEPS = 300
 
 
 class Centre(NamedTuple):
@@ -64,16 +65,15 @@ def _fit(points: DataFrame, count: int, segments: int, unsettled_share: float) -
     """Lloyd's algorithm, at one aggregation per step; returns the expression for a point's segment."""
     centres = list(_step(_in_bands(points, count, segments), F.col("band"), F.col("band"))[0].values())
     means, _ = _step(points, _nearest(centres), _nearest(centres))
-    while True:
+    for _ in range(_MAX_STEPS):
         next_centres = list(means.values())
         if len(means) < segments:
             next_centres += _farthest_point(points, next_centres)
-        own_mean = F.array_position(F.lit(list(means)), _nearest(centres)) - 1
-        next_means, unsettled = _step(points, _nearest(next_centres), own_mean)
+        next_means, unsettled = _step(points, _nearest(next_centres), _place(_nearest(centres), list(means)))
         if len(next_centres) == len(means) and unsettled <= unsettled_share * count:
-            by_volatility = sorted(means, key=means.get)
-            return (F.array_position(F.lit(by_volatility), _nearest(centres)) - 1).cast("int")
+            break
         centres, means = next_centres, next_means
+    return _place(_nearest(centres), sorted(means, key=means.get))
 
 
 def _in_bands(points: DataFrame, count: int, bands: int) -> DataFrame:
@@ -92,7 +92,7 @@ def _step(points: DataFrame, group: Column, group_before: Column) -> tuple[dict[
         points.withColumns({"group": group, "group_before": group_before})
         .groupBy("group")
         .agg(
-            *(F.round(F.avg(axis), _DIGITS).alias(axis) for axis in Centre._fields),
+            *(_mean(F.col(axis)).alias(axis) for axis in Centre._fields),
             F.count_if(F.col("group") != F.col("group_before")).alias("moved"),
         )
         .collect()
@@ -100,6 +100,11 @@ def _step(points: DataFrame, group: Column, group_before: Column) -> tuple[dict[
     return {row.group: Centre(row.risk, row.gain) for row in sorted(groups)}, sum(row.moved for row in groups)
 
 
+def _mean(axis: Column) -> Column:
+    """Aggregate: the mean, which for equal points is exactly where they are."""
+    return F.when(varies(axis), F.round(F.avg(axis), _DIGITS)).otherwise(F.min(axis))
+
+
 def _distances(centres: list[Centre]) -> Column:
     places = F.array(*(F.lit(list(centre)) for centre in centres))
     return F.transform(places, lambda place: F.hypot(F.col("risk") - place[0], F.col("gain") - place[1]))
@@ -110,6 +115,10 @@ def _nearest(centres: list[Centre]) -> Column:
     return F.array_position(distances, F.array_min(distances)) - 1
 
 
+def _place(group: Column, order: list[int]) -> Column:
+    return (F.array_position(F.lit(order), group) - 1).cast("int")
+
+
 def _farthest_point(points: DataFrame, centres: list[Centre]) -> list[Centre]:
     """The point to start a new segment from, unless every point lies on a centre."""
     apart = points.withColumn("distance", F.array_min(_distances(centres))).where(F.col("distance") > 0)

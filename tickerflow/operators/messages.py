@@ -80,31 +80,39 @@ def kept_events(messages: DataFrame, feed: Feed, *envelope: str) -> DataFrame:
 
     Late and repeated events all stay: events have no id, and equal requests are separate requests.
     """
-    parsed = F.col("parsed")
+    return _read(messages, feed).where(F.col("outcome") == "kept").select(*envelope, *feed.schema.names)
+
+
+def events_and_rejects(messages: DataFrame, feed: Feed) -> DataFrame:
+    """``kept_events`` and ``rejects`` from one parse, in one table. Only rejects have a ``reason`` and bytes."""
+    is_rejected = F.col("outcome").isin(*REJECT_REASONS)
     return (
-        messages.where(F.col("topic") == feed.topic)
-        .select(*envelope, once(feed.parse()).alias("parsed"))
-        .where(feed.outcome(parsed) == "kept")
-        .select(*envelope, *(parsed["body"][_message_key(name)].alias(name) for name in feed.schema.names))
+        _read(messages, feed)
+        .where(F.col("outcome") != "filtered")
+        .withColumn("msg_value", F.when(is_rejected, F.col("msg_value")))
+        .withColumn("reason", F.when(is_rejected, F.col("outcome")))
+        .drop("outcome")
     )
 
 
-def per_feed(
-    messages: DataFrame, name: str, value: Callable[[Feed], Column], feeds: tuple[Feed, ...] = FEEDS
-) -> DataFrame:
-    """The messages of ``feeds``, each with ``value`` of its own feed as column ``name``, in one scan."""
-    own_value = F.coalesce(*(F.when(F.col("topic") == feed.topic, value(feed)) for feed in feeds))
-    return messages.where(F.col("topic").isin(*(feed.topic for feed in feeds))).withColumn(name, once(own_value))
+def of_feeds(messages: DataFrame) -> DataFrame:
+    """The messages of the topics that are ingested."""
+    return messages.where(F.col("topic").isin(*(feed.topic for feed in FEEDS)))
+
+
+def by_feed(value: Callable[[Feed], Column]) -> Column:
+    """``value`` of the feed that a row's topic belongs to."""
+    return F.coalesce(*(F.when(F.col("topic") == feed.topic, value(feed)) for feed in FEEDS))
 
 
-def with_outcome(messages: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
-    """The messages of ``feeds`` with their ``outcome``."""
-    return per_feed(messages, "outcome", lambda feed: bind(feed.parse(), feed.outcome), feeds)
+def with_outcome(messages: DataFrame) -> DataFrame:
+    """The messages of both feeds with their ``outcome``, in one scan."""
+    return of_feeds(messages).withColumn("outcome", once(by_feed(lambda feed: bind(feed.parse(), feed.outcome))))
 
 
-def rejects(messages: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
+def rejects(messages: DataFrame) -> DataFrame:
     """The messages that cannot be read, with their position, original bytes and ``reason``."""
-    rejected = with_outcome(messages, feeds).where(F.col("outcome").isin(*REJECT_REASONS))
+    rejected = with_outcome(messages).where(F.col("outcome").isin(*REJECT_REASONS))
     return rejected.select(*POSITION, "broker_ts", "msg_value", F.col("outcome").alias("reason"))
 
 
@@ -118,5 +126,16 @@ def as_text(messages: DataFrame) -> DataFrame:
     )
 
 
+def _read(messages: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's messages with their ``outcome`` and the columns of their event."""
+    parsed = F.col("parsed")
+    event = (parsed["body"][_message_key(name)].alias(name) for name in feed.schema.names)
+    return (
+        messages.where(F.col("topic") == feed.topic)
+        .withColumn("parsed", once(feed.parse()))
+        .select(*schemas.MESSAGES.names, feed.outcome(parsed).alias("outcome"), *event)
+    )
+
+
 def _message_key(column: str) -> str:
     return schemas.HEADER_COLUMNS.get(column, column)

@@ -11,7 +11,7 @@ from tickerflow.functions.trades import has_side, is_side
 from tickerflow.operators.activity import dated_trades
 from tickerflow.operators.archive import latest_bars
 from tickerflow.operators.joins import attach_asof_day
-from tickerflow.operators.messages import FEEDS, REJECT_REASONS, Feed, per_feed, with_outcome
+from tickerflow.operators.messages import REJECT_REASONS, Feed, by_feed, of_feeds, with_outcome
 from tickerflow.operators.running import running
 from tickerflow.schemas import DOUBLE, record
 from tickerflow.sources.workspace import checkpointed
@@ -51,7 +51,8 @@ def ingest_lag(messages: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataF
 
     day, lag, count = ["topic", "broker_day"], F.col("lag"), F.col("messages")
     lags = checkpointed(
-        per_feed(messages, "event_ms", event_time)
+        of_feeds(messages)
+        .withColumn("event_ms", once(by_feed(event_time)))
         .where(is_plausible(F.col("event_ms")))
         .groupBy(
             "topic",
@@ -86,11 +87,9 @@ def field_census(messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON type seen on the ingested topics, and whether the field is declared."""
     members, keys = F.col("members"), F.col("keys")
     later_keys = F.slice(keys, F.col("pos") + 2, F.size(keys))
-    declared = F.coalesce(
-        *(F.when(F.col("topic") == f.topic, F.col("field_name").isin(f.message_schema.names)) for f in FEEDS)
-    )
+    declared = by_feed(lambda feed: F.col("field_name").isin(feed.message_schema.names))
     return (
-        messages.where(F.col("topic").isin(*(feed.topic for feed in FEEDS)))
+        of_feeds(messages)
         .select("topic", "broker_ts", once(marked_members(utf8_text(F.col("msg_value")))).alias("members"))
         .withColumn("keys", F.map_keys(members))
         .withColumn("repeats_keys", F.size(F.array_distinct(keys)) < F.size(keys))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerflow.models import advice, forecast, segments, trade_side
 from tickerflow.models.unusual_clients import score_clients, without_unusual_clients
 from tickerflow.operators.bar_versions import current_bars
+from tickerflow.operators.prices import latest_payloads
 from tickerflow.operators.reports import standard_reports
 from tickerflow.plans.prices import CLOSING_DAY
 from tickerflow.sources.tables import Tables
@@ -45,5 +46,5 @@ def reports_without_unusual_clients(spark: SparkSession, data_dir: str) -> DataF
 def invest_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to invest in each followed stock, with how well the model did on held-out days."""
     tables = Tables(spark, data_dir)
-    bars = current_bars(tables.bars(), tables.payloads_on_all_cores())
+    bars = current_bars(tables.bars(), latest_payloads(tables.payloads()))
     return advice.invest_advice(tables.watchlist(), bars, tables.calls(), tables.operations())

@@ -16,7 +16,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self._spark = spark
-        self._new_path = context._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._files = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
@@ -30,6 +30,10 @@ class Folder:
         """Whether the path is a single file."""
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes stored under the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
         self._files.mkdirs(self._path)
@@ -39,6 +43,12 @@ class Folder:
         matches = self._files.globStatus(self._new_path(self._path, pattern))
         return [match.getPath().toString() for match in matches or []]
 
+    def take(self, file: str) -> None:
+        """Move a file into the folder."""
+        source = self._new_path(file)
+        if not self._files.rename(source, self._new_path(self._path, source.getName())):
+            raise OSError(f"could not move {file} to {self.uri}")
+
     def discard(self) -> None:
         """Remove the folder. Only for folders that the caller wrote itself in this run."""
         self._files.delete(self._path, True)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tickerflow.sources.folders import Folder, read_parquet, write_parquet
 from tickerflow.sources.workspace import cached
 
-VERSION = "version"
+_VERSION = "version"
 _PART = "part"
 
 # How many generations of replaced data stay on disk for readers that are still using them.
@@ -30,12 +30,15 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
-        return sorted(int(_value(folder)) for folder in Folder(self.spark, self.path).find(f"{VERSION}=*"))
+        return sorted(int(_value(folder)) for folder in Folder(self.spark, self.path).find(f"{_VERSION}=*"))
 
     def next_version(self) -> int:
         """The version after the last committed one."""
         return max(self.versions(), default=-1) + 1
 
+    def finish(self) -> None:
+        """Do whatever a writer that was interrupted after committing has left undone."""
+
     def _pending_version(self, version: int | None) -> int | None:
         """The version to write, by default the next; None if it has just been committed."""
         following = self.next_version()
@@ -46,7 +49,7 @@ class VersionedTable:
         return version if version >= following else None
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
+        return f"{self.path}/{_VERSION}={version}"
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         return read_parquet(self.spark, self.schema, *folders)
@@ -63,20 +66,36 @@ class VersionedTable:
 
 
 class AppendTable(VersionedTable):
-    """Every version adds rows. Any Parquet reader can read the folder, with ``version`` as a column."""
+    """Every version adds rows. The table is a plain folder of Parquet files that any engine can read.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all versions, or of those ``before`` a given one."""
-        return self._read(self._folder(n) for n in self.versions() if before is None or n < before)
+    A version is committed in a hidden folder, and its files are then moved up. Readers may thus see part of
+    a version for a moment, but never a row of a failed attempt.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, f"{path}/_versions", schema)
+        self._visible = Folder(spark, path)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._read([self._visible.uri] if self._visible.exists() else [])
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``."""
         version = self._pending_version(version)
         if version is not None:
             self._write(rows.to(self.schema), version)
+        self.finish()
+        if version is not None:
+            self._supersede("", self._folder(version))
+
+    def finish(self) -> None:
+        for file in Folder(self.spark, self.path).find(f"{_VERSION}=*/*.parquet"):
+            self._visible.take(file)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys are not in the table yet."""
+        """For the table's writer: the rows whose keys are not in the table yet."""
+        self.finish()
         return rows.join(self.read().select(*keys), list(keys), "left_anti").select(*rows.columns)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -143,7 +162,7 @@ class MergeTable(VersionedTable):
             self._supersede(_value(folder), folder)
 
     def _newest_parts(self) -> dict[str, str]:
-        folders = Folder(self.spark, self.path).find(f"{VERSION}=*/{_PART}=*")
+        folders = Folder(self.spark, self.path).find(f"{_VERSION}=*/{_PART}=*")
         folders.sort(key=lambda folder: int(_value(folder.rpartition("/")[0])))
         return {_value(folder): folder for folder in folders}
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickerflow import schemas
-from tickerflow.sources.folders import read_parquet, stream_parquet
+from tickerflow.sources.folders import Folder, read_parquet, stream_parquet
 from tickerflow.sources.topics import FileTopics
 
+# Spark gives a task at least 4 MB of files, so a smaller table than this leaves most cores idle.
+_SMALL_BYTES_PER_CORE = 3 * 512 * 1024
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -47,11 +50,10 @@ class Tables:
         Payloads shrink about fortyfold on disk, so a table too small to be split for every core can
         still take long to parse. Only such a table is shuffled.
         """
-        payloads = self.payloads()
         cores = self.spark.sparkContext.defaultParallelism
-        if 2 * payloads.rdd.getNumPartitions() >= cores:
-            return payloads
-        return payloads.repartition(cores, "fetch_id")
+        if Folder(self.spark, self._path("price_payloads")).size() >= cores * _SMALL_BYTES_PER_CORE:
+            return self.payloads()
+        return self.payloads().repartition(cores, "fetch_id")
 
     def payload_stream(self) -> DataFrame:
         """The landed answers as a stream."""

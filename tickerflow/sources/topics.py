@@ -48,19 +48,19 @@ class FileTopics:
         return messages.where(F.col("topic").isin(*topics))
 
     def publish(self, messages: DataFrame) -> None:
-        """Each task appends to a partition of its own. Further columns are stored too, for tracing."""
+        """Each task starts a new partition with consecutive offsets. Further columns are stored too."""
         position = {
-            "partition_id": F.spark_partition_id().cast("long"),
-            "msg_offset": F.monotonically_increasing_id() % _ROWS_PER_PARTITION + self._next_offset(),
+            "partition_id": F.spark_partition_id().cast("long") + self._next_partition(),
+            "msg_offset": F.monotonically_increasing_id() % _ROWS_PER_PARTITION,
             "broker_ts": F.date_trunc("millisecond", F.current_timestamp()),
             "msg_value": F.col("msg_value").cast("binary"),
         }
-        write_parquet(messages.withColumns(position), self.path, partition_by=["topic"])
+        write_parquet(messages.sortWithinPartitions("topic").withColumns(position), self.path, partition_by=["topic"])
 
-    def _next_offset(self) -> int:
+    def _next_partition(self) -> int:
         if not Folder(self.spark, self.path).exists():
             return 0
-        last = read_parquet(self.spark, MESSAGES, self.path).agg(F.max("msg_offset")).first()[0]
+        last = read_parquet(self.spark, MESSAGES, self.path).agg(F.max("partition_id")).first()[0]
         return 0 if last is None else last + 1
 
 

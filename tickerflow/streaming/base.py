@@ -2,10 +2,11 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickerflow.session import scoped_settings
@@ -27,12 +28,18 @@ class StreamJob(ABC):
     # The topics that the source must carry, for a job that monitors fixed topics.
     TOPICS: tuple[str, ...] = ()
 
+    # Spark settings that apply to this stream only.
+    SETTINGS: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         self.spark, self.output, self.checkpoint = spark, output, checkpoint
 
-    @abstractmethod
-    def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
+    def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
         """Start a batch every ``interval``; with None, take what has arrived so far and then stop."""
+        trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+        writer = self._sink(source).option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        with scoped_settings(source.sparkSession, self.SETTINGS):
+            return writer.start()
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -40,9 +47,13 @@ class StreamJob(ABC):
 
     def drain(self, source: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        wait_for(self.start(source, interval=None))
+        wait_for([self.start(source, interval=None)])
         return self.read()
 
+    @abstractmethod
+    def _sink(self, source: DataFrame) -> DataStreamWriter:
+        """The job's query on ``source``, and where its result goes."""
+
     def _read_state(self, **options: str) -> DataFrame | None:
         """The values in Spark's state store after the last batch; None before the first."""
         if not Folder(self.spark, self.checkpoint).find("commits/[0-9]*"):
@@ -50,10 +61,15 @@ class StreamJob(ABC):
         return self.spark.read.format("statestore").options(**options).load(self.checkpoint).select("value.*")
 
 
-def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start ``writer`` from its checkpoint; ``interval`` is as for ``StreamJob.start``."""
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+def with_pending(stored: DataFrame, pending: DataFrame | None, keys: Sequence[str], time_column: str) -> DataFrame:
+    """The stored results, and those that the stream still holds unless they are stored as well.
+
+    ``pending`` must have been opened first, since a running stream moves results from it to ``stored``.
+    """
+    if pending is None:
+        return stored
+    recent = stored.where(F.col(time_column) >= pending.agg(F.min(time_column)).scalar())
+    return stored.union(pending.join(recent, list(keys), "left_anti").to(stored.schema))
 
 
 def parquet_sink(rows: DataFrame, path: str) -> DataStreamWriter:

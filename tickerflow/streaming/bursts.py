@@ -4,24 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickerflow.operators.messages import TRADES, kept_events
 from tickerflow.schemas import LONG, TEXT, TIMESTAMP, record
-from tickerflow.session import scoped_settings
 from tickerflow.sources.folders import read_parquet
-from tickerflow.streaming.base import (
-    BATCH_INTERVAL,
-    MAX_DISORDER,
-    StreamJob,
-    allow_disorder,
-    interval_text,
-    parquet_sink,
-    start_query,
-)
-
-# Chains trades within each task before the shuffle, so a busy ticker arrives as a few runs, not its trades.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+from tickerflow.streaming.base import MAX_DISORDER, StreamJob, allow_disorder, interval_text, parquet_sink, with_pending
 
 
 class TradeBursts(StreamJob):
@@ -33,6 +21,8 @@ class TradeBursts(StreamJob):
 
     TOPICS = (TRADES.topic,)
     SCHEMA = record(stock_name=TEXT, first_ts=TIMESTAMP, last_ts=TIMESTAMP, trade_count=LONG, total_quantity=LONG)
+    # Chain trades within each task before the shuffle, so a busy ticker arrives as a few runs, not its trades.
+    SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def __init__(
         self,
@@ -46,7 +36,14 @@ class TradeBursts(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.gap, self.min_trades, self.max_disorder = gap, min_trades, max_disorder
 
-    def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
+    def read(self) -> DataFrame:
+        """All bursts so far, finished or still going."""
+        open_runs = self._read_state()
+        ongoing = None if open_runs is None else self._bursts(open_runs)
+        finished = read_parquet(self.spark, self.SCHEMA, self.output)
+        return with_pending(finished, ongoing, ["stock_name", "first_ts"], "first_ts")
+
+    def _sink(self, source: DataFrame) -> DataStreamWriter:
         runs = (
             kept_events(source, TRADES, "broker_ts")
             .where(F.col("stock_name").isNotNull())
@@ -54,17 +51,7 @@ class TradeBursts(StreamJob):
             .groupBy("stock_name", F.session_window("broker_ts", interval_text(self.gap)))
             .agg(F.min("broker_ts"), F.max("broker_ts"), F.count("*"), F.sum(F.coalesce("quantity", F.lit(0))))
         )
-        with scoped_settings(source.sparkSession, _MERGE_BEFORE_SHUFFLE):
-            return [start_query(parquet_sink(self._bursts(runs), self.output), self.checkpoint, interval)]
-
-    def read(self) -> DataFrame:
-        """All bursts so far, finished or still going."""
-        open_runs = self._read_state()
-        finished = read_parquet(self.spark, self.SCHEMA, self.output)
-        if open_runs is None:
-            return finished
-        # A running stream may finish a burst between the two reads.
-        return finished.union(self._bursts(open_runs).join(finished, ["stock_name", "first_ts"], "left_anti"))
+        return parquet_sink(self._bursts(runs), self.output)
 
     def _bursts(self, runs: DataFrame) -> DataFrame:
         return runs.drop("session_window").toDF(*self.SCHEMA.names).where(F.col("trade_count") >= self.min_trades)

@@ -1,38 +1,40 @@
 """Ingesting a topic into an append-only Parquet table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from tickerflow.operators.messages import Feed, kept_events, rejects
+from tickerflow.operators.messages import Feed, events_and_rejects
 from tickerflow.schemas import REJECTED_MESSAGES
-from tickerflow.sources.folders import read_parquet
-from tickerflow.streaming.base import BATCH_INTERVAL, StreamJob, parquet_sink, start_query
+from tickerflow.sources.stored import AppendTable
+from tickerflow.sources.workspace import cached
+from tickerflow.streaming.base import StreamJob, batch_sink
 
 
 class Ingestion(StreamJob):
     """Appends a feed's events to ``output``, and the messages that cannot be read to ``quarantine``.
 
-    Each of the two is written by its own query through Spark's file sink, which is exactly-once without
-    renaming data files. Neither query shuffles or keeps state, so late and repeated events all arrive.
+    Each message is read and parsed once for both folders. Events are neither shuffled nor kept in state, so
+    late and repeated ones all arrive.
     """
 
+    # A batch is cached for seconds only, which does not repay compressing it.
+    SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
     def __init__(self, spark: SparkSession, feed: Feed, output: str, checkpoint: str, quarantine: str):
         super().__init__(spark, output, checkpoint)
-        self.feed, self.quarantine = feed, quarantine
-
-    def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
-        events = parquet_sink(kept_events(source, self.feed), self.output)
-        unreadable = parquet_sink(rejects(source, (self.feed,)), self.quarantine)
-        first = start_query(events, f"{self.checkpoint}/events", interval)
-        try:
-            return [first, start_query(unreadable, f"{self.checkpoint}/quarantine", interval)]
-        except BaseException:
-            first.stop()
-            raise
+        self.feed = feed
+        self.table = AppendTable(spark, output, feed.schema)
+        self.quarantine = AppendTable(spark, quarantine, REJECTED_MESSAGES)
 
     def read(self) -> DataFrame:
-        return read_parquet(self.spark, self.feed.schema, self.output)
+        return self.table.read()
+
+    def _sink(self, source: DataFrame) -> DataStreamWriter:
+        return batch_sink(events_and_rejects(source, self.feed), self._store, self.table)
 
-    def read_quarantine(self) -> DataFrame:
-        """The messages set aside so far, with their original bytes and the reason."""
-        return read_parquet(self.spark, REJECTED_MESSAGES, self.quarantine)
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        is_event = F.col("reason").isNull()
+        with cached(batch):
+            self.quarantine.append(batch.where(~is_event).hint("rebalance"), batch_id)
+            self.table.append(batch.where(is_event), batch_id)

@@ -4,21 +4,14 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickerflow.functions.times import period
 from tickerflow.operators.clients import CLIENT
 from tickerflow.operators.messages import CHECKS, TRADES, Feed, kept_events
 from tickerflow.schemas import LONG, TEXT, TIMESTAMP, record
 from tickerflow.sources.folders import read_parquet
-from tickerflow.streaming.base import (
-    BATCH_INTERVAL,
-    MAX_DISORDER,
-    StreamJob,
-    allow_disorder,
-    parquet_sink,
-    start_query,
-)
+from tickerflow.streaming.base import MAX_DISORDER, StreamJob, allow_disorder, parquet_sink, with_pending
 
 _MATCH = ("stock_name", *CLIENT)
 
@@ -52,7 +45,13 @@ class CheckToTrade(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.lookback, self.max_disorder = lookback, max_disorder
 
-    def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
+    def read(self) -> DataFrame:
+        """All pairs so far, and one row for every trade that has none."""
+        waiting = self._read_state(joinSide="left")
+        stored = read_parquet(self.spark, self.SCHEMA, self.output)
+        return with_pending(stored, waiting, ["trade_partition", "trade_offset"], "trade_ts")
+
+    def _sink(self, source: DataFrame) -> DataStreamWriter:
         # With the period in the join key, a busy client is spread over tasks and a trade meets only the
         # checks of its own period and the one before, however long the backlog is.
         trade_period, check_period = self._period("trade_ts"), self._period("check_ts")
@@ -65,16 +64,7 @@ class CheckToTrade(StreamJob):
         in_time = checks["check_ts"].between(trades["trade_ts"] - F.lit(self.lookback), trades["trade_ts"])
         same_key = [trades[name] == checks[name] for name in (*_MATCH, "period")]
         links = trades.join(checks, [*same_key, in_time], "left").drop(checks["stock_name"])
-        return [start_query(parquet_sink(links.select(*self.SCHEMA.names), self.output), self.checkpoint, interval)]
-
-    def read(self) -> DataFrame:
-        """All pairs so far, and one row for every trade that has none."""
-        waiting = self._read_state(joinSide="left")
-        stored = read_parquet(self.spark, self.SCHEMA, self.output)
-        if waiting is None:
-            return stored
-        recent = stored.where(F.col("trade_ts") >= waiting.agg(F.min("trade_ts")).scalar())
-        return stored.union(waiting.join(recent, ["trade_partition", "trade_offset"], "left_anti").to(self.SCHEMA))
+        return parquet_sink(links.select(*self.SCHEMA.names), self.output)
 
     def _events(self, source: DataFrame, feed: Feed, role: str) -> DataFrame:
         events = kept_events(source, feed, "partition_id", "msg_offset", "broker_ts").select(

@@ -14,7 +14,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tickerflow.functions.times import MINUTE_MS, hour_of_instant, period
@@ -23,8 +23,8 @@ from tickerflow.operators.messages import CHECKS, POSITION, TRADES, kept_events
 from tickerflow.operators.running import running
 from tickerflow.schemas import BINARY, BOOLEAN, LONG, TEXT, TIMESTAMP, record
 from tickerflow.sources.stored import AppendTable, SnapshotTable
-from tickerflow.sources.workspace import cached
-from tickerflow.streaming.base import BATCH_INTERVAL, MAX_DISORDER, StreamJob, batch_sink, start_query
+from tickerflow.sources.workspace import cached, checkpointed
+from tickerflow.streaming.base import MAX_DISORDER, StreamJob, batch_sink, with_pending
 
 # 1 January 1901 in epoch seconds, which is before any broker time.
 _OPENING_SECOND = -2_177_452_800
@@ -34,6 +34,7 @@ class OrderedMonitor(StreamJob):
     """The shared bookkeeping. An *entry* is what a monitor keeps of a message; it has a ``broker_ts``."""
 
     SCHEMA: StructType
+    KEY: tuple[str, ...]
     ENTRY_SCHEMA: StructType
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, max_disorder: timedelta = MAX_DISORDER):
@@ -42,15 +43,13 @@ class OrderedMonitor(StreamJob):
         self.table = AppendTable(spark, output, self.SCHEMA)
         self.carried = SnapshotTable(spark, f"{checkpoint}/carried", self.ENTRY_SCHEMA)
 
-    def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
-        sink = batch_sink(self._entries(source), self._store, self.carried)
-        return [start_query(sink, self.checkpoint, interval)]
-
     def read(self) -> DataFrame:
         """The settled results, and the pending ones as they stand."""
-        version = self.carried.next_version()
-        pending = self._results(self._trace(self.carried.read(before=version)))
-        return self.table.read(before=version).union(pending.to(self.SCHEMA))
+        pending = checkpointed(self._results(self._trace(self.carried.read())))
+        return with_pending(self.table.read(), pending, self.KEY, "broker_ts")
+
+    def _sink(self, source: DataFrame) -> DataStreamWriter:
+        return batch_sink(self._entries(source), self._store, self.carried)
 
     @abstractmethod
     def _entries(self, messages: DataFrame) -> DataFrame:
@@ -87,6 +86,7 @@ class PositionFlips(OrderedMonitor):
 
     TOPICS = (TRADES.topic,)
     SCHEMA = record(stock_name=TEXT, broker_ts=TIMESTAMP, previous_net_shares=LONG, net_shares=LONG)
+    KEY = ("stock_name", "broker_ts")
     ENTRY_SCHEMA = record(stock_name=TEXT, broker_ts=TIMESTAMP, change=LONG)
 
     def _entries(self, messages: DataFrame) -> DataFrame:
@@ -129,6 +129,7 @@ class ResentMessages(OrderedMonitor):
 
     TOPICS = (CHECKS.topic, TRADES.topic)
     SCHEMA = record(topic=TEXT, partition_id=LONG, msg_offset=LONG, broker_ts=TIMESTAMP, previous_ts=TIMESTAMP)
+    KEY = POSITION
     ENTRY_SCHEMA = record(
         topic=TEXT, partition_id=LONG, msg_offset=LONG, broker_ts=TIMESTAMP, digest=BINARY, was_settled=BOOLEAN
     )

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickerflow.operators.prices import QUOTE, current_figures, recency
 from tickerflow.operators.requests import priced_trades
 from tickerflow.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from tickerflow.sources.folders import read_parquet
 from tickerflow.sources.stored import MergeTable
-from tickerflow.streaming.base import BATCH_INTERVAL, StreamJob, batch_sink, parquet_sink, start_query
+from tickerflow.streaming.base import StreamJob, batch_sink, parquet_sink
 
 
 class QuoteUpsert(StreamJob):
@@ -35,12 +35,12 @@ class QuoteUpsert(StreamJob):
         part = F.pmod(F.xxhash64("stock_name"), self._PARTS)
         self.table = MergeTable(spark, output, self.SCHEMA, part, self._newest)
 
-    def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
-        return [start_query(batch_sink(source, self._store, self.table), self.checkpoint, interval)]
-
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _sink(self, source: DataFrame) -> DataStreamWriter:
+        return batch_sink(source, self._store, self.table)
+
     def _store(self, payloads: DataFrame, batch_id: int) -> None:
         counts = payloads.groupBy("stock_name").agg(F.count("*").alias("fetch_count"))
         self.table.merge(current_figures(payloads).join(counts, "stock_name"), batch_id)
@@ -72,9 +72,9 @@ class TradePricing(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.quotes = quotes
 
-    def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
-        trades = priced_trades(source, self.quotes).withColumnRenamed("kind", "side").select(*self.SCHEMA.names)
-        return [start_query(parquet_sink(trades, self.output), self.checkpoint, interval)]
-
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.SCHEMA, self.output)
+
+    def _sink(self, source: DataFrame) -> DataStreamWriter:
+        trades = priced_trades(source, self.quotes).withColumnRenamed("kind", "side").select(*self.SCHEMA.names)
+        return parquet_sink(trades, self.output)

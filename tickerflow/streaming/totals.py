@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickerflow.functions.times import utc_day_of_instant
 from tickerflow.operators.activity import daily_trading
@@ -12,14 +12,7 @@ from tickerflow.operators.messages import CHECKS, TRADES, kept_events
 from tickerflow.operators.reports import REPORT_SIZE, TOTAL_COLUMNS, volume_report, with_place
 from tickerflow.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from tickerflow.sources.stored import MergeTable, SnapshotTable
-from tickerflow.streaming.base import (
-    BATCH_INTERVAL,
-    MAX_DISORDER,
-    StreamJob,
-    allow_disorder,
-    batch_sink,
-    start_query,
-)
+from tickerflow.streaming.base import MAX_DISORDER, StreamJob, allow_disorder, batch_sink
 
 
 class TradeTrends(StreamJob):
@@ -37,13 +30,12 @@ class TradeTrends(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.table = MergeTable(spark, output, self.SCHEMA, F.col("trade_day"), self._added_up)
 
-    def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
-        sink = batch_sink(kept_events(source, TRADES), self._store, self.table)
-        return [start_query(sink, self.checkpoint, interval)]
-
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _sink(self, source: DataFrame) -> DataStreamWriter:
+        return batch_sink(kept_events(source, TRADES), self._store, self.table)
+
     def _store(self, trades: DataFrame, batch_id: int) -> None:
         self.table.merge(daily_trading(trades), batch_id)
 
@@ -63,13 +55,13 @@ class TopPurchases(StreamJob):
         self.size = size
         self.table = SnapshotTable(spark, output, self.SCHEMA)
 
-    def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
-        leaders = volume_report(kept_events(source, TRADES), "buy", greatest=True, size=self.size)
-        return [start_query(batch_sink(leaders, self._store, self.table, "complete"), self.checkpoint, interval)]
-
     def read(self) -> DataFrame:
         return self.table.read().orderBy("place")
 
+    def _sink(self, source: DataFrame) -> DataStreamWriter:
+        leaders = volume_report(kept_events(source, TRADES), "buy", greatest=True, size=self.size)
+        return batch_sink(leaders, self._store, self.table, "complete")
+
     def _store(self, leaders: DataFrame, batch_id: int) -> None:
         self.table.replace(with_place(leaders, TOTAL_COLUMNS["buy"]), batch_id)
 
@@ -88,7 +80,10 @@ class CheckWindows(StreamJob):
         self.max_disorder = max_disorder
         self.table = MergeTable(spark, output, self.SCHEMA, utc_day_of_instant(F.col("window_start")), self._newest)
 
-    def start(self, source: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _sink(self, source: DataFrame) -> DataStreamWriter:
         counts = (
             kept_events(source, CHECKS, "broker_ts")
             .where(F.col("stock_name").isNotNull())
@@ -98,10 +93,7 @@ class CheckWindows(StreamJob):
             .select("stock_name", "window.start", "window.end", "count")
             .toDF(*self.SCHEMA.names)
         )
-        return [start_query(batch_sink(counts, self.table.merge, self.table, "update"), self.checkpoint, interval)]
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        return batch_sink(counts, self.table.merge, self.table, "update")
 
     @staticmethod
     def _newest(counts: DataFrame) -> DataFrame:
