@@ -1,7 +1,6 @@
 """Comparing results as bags of rows, with a tolerance for the order in which doubles are summed."""
 
 import math
-import textwrap
 from pathlib import Path
 
 import duckdb
@@ -9,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests.awkward_tables import SCHEMAS
-from tickerflow.plans.statements import with_subqueries
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -23,9 +21,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    """What DuckDB gives for a statement, which may name shared subqueries in its first line."""
+    """What DuckDB gives for a statement."""
     with connect(data_dir) as connection:
-        return rows(connection.sql(with_subqueries(textwrap.dedent(sql).lstrip())).to_arrow_table())
+        return rows(connection.sql(sql).to_arrow_table())
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -1,9 +1,11 @@
 """Every command, run on the awkward tables."""
 
+import inspect
+
 import pytest
 
 from tests.comparing import assert_matches_sql, rows, sql_rows
-from tickerflow.cli import main
+from tickerflow.cli import PARSERS, main
 from tickerflow.jobs.bar_archive import BarArchive
 from tickerflow.plans import named_queries
 from tickerflow.plans.statements import statement
@@ -85,6 +87,18 @@ def test_commands_that_show_a_result(run, capsys):
     assert capsys.readouterr().out.count("|most_sold ") == 5
 
 
+def test_a_query_takes_its_parameters(run, capsys):
+    run("query stock_summary --data {data} --set as_of=2025-02-01T03:04")
+    assert "01/02/2025 03:04:00" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no parameter 'asof'"):
+        run("query stock_summary --data {data} --set asof=2025-02-01")
+
+
+def test_every_parameter_can_be_given():
+    optional = [list(inspect.signature(query).parameters.values())[2:] for query in named_queries().values()]
+    assert {parameter.annotation for parameters in optional for parameter in parameters} <= set(PARSERS)
+
+
 def test_a_saved_result_never_replaces_a_folder(run):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         run("query most_checked --data {data} --save {out}")

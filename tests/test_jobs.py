@@ -13,6 +13,7 @@ from tickerflow.jobs.compaction import DAY, compact_by_day
 from tickerflow.jobs.results_log import log_check_results
 from tickerflow.jobs.warehouse import Warehouse, report_from_topics
 from tickerflow.plans.ingestion import compact_trades
+from tickerflow.plans.statements import exact_figures
 from tickerflow.schemas import DAILY_BARS, MESSAGES, OPERATIONS, PAYLOADS, REQUESTS, TRADE_TOPIC
 from tickerflow.sources.tables import Tables
 from tickerflow.sources.topics import FileTopics
@@ -45,13 +46,8 @@ def test_compaction_refuses_a_copy_that_is_behind_its_source(spark, catalog, tmp
 
 
 def test_compaction_summary_matches_the_source(spark, data_dir):
-    expected = """
-        SELECT CASE WHEN transaction_timestamp >= 946684800000 AND transaction_timestamp < 4102444800000
-                THEN epoch_ms(floor(transaction_timestamp)::BIGINT)::DATE::VARCHAR ELSE 'unknown' END AS day,
-            count(*), count(DISTINCT stock_name), sum(quantity)::BIGINT, 1
-        FROM stock_operations GROUP BY day
-        """
-    assert_same_rows(compact_trades(spark, data_dir), sql_rows(data_dir, expected))
+    in_one_file = [(*day, 1) for day in sql_rows(data_dir, exact_figures("trades_by_day"))]
+    assert_same_rows(compact_trades(spark, data_dir), in_one_file)
 
 
 def test_merging_the_same_payloads_again_changes_no_bar(spark, tmp_path):

@@ -14,6 +14,7 @@ from tickerflow.functions.times import DAY_MS, HOUR_MS
 from tickerflow.models import advice, forecast, segments, unusual_clients
 from tickerflow.models.logistic import fit_logistic
 from tickerflow.plans import learning
+from tickerflow.plans.statements import exact_figures
 from tickerflow.schemas import CALLS, DAILY_BARS, DOUBLE, LONG, OPERATIONS, WATCHLIST, record
 from tickerflow.sources.tables import Tables
 
@@ -23,13 +24,8 @@ def scatter(points, labels):
 
 
 def test_segments_are_settled_and_tighter_than_bands_of_volatility(spark, any_dir):
-    figures = """
-        -- uses: daily_returns
-        SELECT stock_name, avg(daily_return), stddev_pop(daily_return)
-        FROM daily_returns GROUP BY ALL HAVING count(*) >= 20
-        """
     found = sorted(rows(learning.stock_segments(spark, any_dir)), key=lambda row: (row[2], row[0]))
-    assert_same_rows([row[:3] for row in found], sql_rows(any_dir, figures))
+    assert_same_rows([row[:3] for row in found], sql_rows(any_dir, exact_figures("return_and_risk")))
 
     raw, labels = np.array([row[1:3] for row in found]), np.array([row[3] for row in found])
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
@@ -56,13 +52,7 @@ def test_segments_are_filled_as_far_as_points_differ(spark, swings, sizes):
 
 
 def test_side_model_is_at_the_maximum_of_the_likelihood(spark, any_dir):
-    examples = """
-        -- uses: dated_trades, daily_returns
-        SELECT is_buy::DOUBLE, 1::DOUBLE, daily_return, ln(quantity)
-        FROM dated_trades t ASOF JOIN daily_returns r ON r.stock_name = t.stock_name AND bar_date < trade_day
-        WHERE quantity > 0 AND is_buy <> is_sell
-        """
-    table = np.array(sql_rows(any_dir, examples))
+    table = np.array(sql_rows(any_dir, exact_figures("side_examples")))
     bought, terms = table[:, 0], table[:, 1:]
     names, coefficients, used = zip(*rows(learning.trade_side_model(spark, any_dir)))
     assert names == ("intercept", "prior_return", "log_quantity") and set(used) == {len(table)}
@@ -98,7 +88,7 @@ def test_logistic_regression_without_a_unique_optimum(spark, examples):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_forecast_beats_repeating_the_day_before(spark, data_root, scale):
     folder = str(data_root / scale)
-    counts = Counter(sql_rows(folder, "-- uses: dated_trades\nSELECT stock_name, trade_day FROM dated_trades"))
+    counts = Counter(sql_rows(folder, exact_figures("trade_days")))
     days = [date(2024, 5, 18) + timedelta(days=n) for n in range(14)]
     known = {stock for stock, day in counts if day < days[0]}
     found = rows(learning.demand_forecast(spark, folder))
@@ -158,5 +148,5 @@ def test_advice_learns_a_planted_trend(spark):
 
 def test_advice_covers_the_watchlist(spark, any_dir):
     given = rows(learning.invest_advice(spark, any_dir), "stock_name", "advice", "rise_probability")
-    assert sorted(row[:1] for row in given) == sorted(sql_rows(any_dir, "SELECT stock_name FROM watchlist"))
+    assert sorted(row[:1] for row in given) == sorted(rows(Tables(spark, any_dir).watchlist(), "stock_name"))
     assert [word for _, word, chance in given if chance is None or not 0 <= chance <= 1] == ["no_data"]

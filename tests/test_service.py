@@ -2,7 +2,6 @@
 
 import json
 import math
-from collections import defaultdict
 from dataclasses import replace
 
 import pytest
@@ -12,7 +11,8 @@ from tests.builders import NAN, START, frame, minute, payload, quote, request
 from tests.comparing import assert_same_rows, rows, sql_rows
 from tickerflow.jobs.publishing import publish_requests
 from tickerflow.operators import events, messages, prices, quality, requests
-from tickerflow.plans import ingestion, service
+from tickerflow.plans import service
+from tickerflow.plans.statements import exact_figures
 from tickerflow.schemas import PAYLOADS, REQUESTS
 from tickerflow.sources.tables import Tables
 from tickerflow.sources.topics import FileTopics
@@ -107,13 +107,7 @@ def test_publishing_then_ingesting_loses_nothing(spark, awkward_dir, tmp_path):
 
 def expected_messages(data_dir):
     """Request id -> topic and event, built one request at a time."""
-    served = sql_rows(
-        data_dir,
-        """
-        -- uses: served_requests
-        SELECT request_id, kind, stock_name, quantity, price, millis, headers FROM served_requests WHERE reason IS NULL
-        """,
-    )
+    served = sql_rows(data_dir, exact_figures("published_requests"))
     built = {}
     for request_id, kind, stock, quantity, price, time, headers in served:
         if kind == "default":
@@ -134,18 +128,3 @@ def test_published_messages_match_events_built_one_by_one(spark, any_dir):
         wanted_topic, event = expected[request_id]
         assert (topic, event_type, field_count) == (wanted_topic, event["event_type"], len(event))
         assert sorted(json.loads(value, object_pairs_hook=list)) == sorted(event.items())
-
-
-def test_the_whole_flow_reports_the_published_purchases(spark, any_dir):
-    bought = defaultdict(list)
-    for topic, event in expected_messages(any_dir).values():
-        is_ingested = topic == "stock_operation" and isinstance(event["price"], float) and event["price"] != 0
-        if is_ingested and "buy" in event["event_type"]:
-            bought[event["stock_name"]].append((event["quantity"], event["price"]))
-    report = []
-    for stock, trades in bought.items():
-        ratios = [price / quantity for quantity, price in trades if quantity]
-        report.append((stock, sum(quantity for quantity, _ in trades), sum(ratios) / len(ratios) if ratios else None))
-    top_five = sorted(report, key=lambda row: (-row[1], row[0]))[:5]
-    assert top_five
-    assert_same_rows(ingestion.requests_to_report(spark, any_dir), top_five, ordered=True)

@@ -11,24 +11,10 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows, sql_rows
 from tickerflow.operators import similarity
 from tickerflow.operators.components import connected_components
 from tickerflow.plans.prices import approx_similar_stocks
-from tickerflow.plans.statements import statement
+from tickerflow.plans.statements import exact_figures, statement
 from tickerflow.schemas import DAILY_BARS, LONG, record
 from tickerflow.sources.tables import Tables
 
-SIMILAR_PAIRS = """
-    -- uses: daily_returns
-    WITH units AS (
-        SELECT stock_name, bar_date,
-            daily_return / nullif(sqrt(sum(daily_return * daily_return) OVER (PARTITION BY stock_name)), 0) AS x
-        FROM daily_returns
-    )
-    SELECT own.stock_name, peer.stock_name AS peer_name, sum(own.x * peer.x) AS similarity,
-        row_number() OVER (PARTITION BY own.stock_name ORDER BY round(similarity, 12) DESC, peer_name) AS place
-    FROM units own JOIN units peer ON peer.bar_date = own.bar_date AND peer.stock_name <> own.stock_name
-    GROUP BY own.stock_name, peer_name
-    HAVING similarity >= 0.5
-    """
-
 
 @pytest.fixture(scope="module")
 def market_dir(tmp_path_factory):
@@ -50,13 +36,14 @@ def market_dir(tmp_path_factory):
 
 
 def test_search_is_exact_while_all_tickers_fit_in_one_bucket(spark, any_dir):
-    true_peers = [pair[:3] for pair in sql_rows(any_dir, SIMILAR_PAIRS) if pair[3] <= 5]
+    true_peers = [pair[:3] for pair in sql_rows(any_dir, exact_figures("similar_pairs")) if pair[3] <= 5]
     assert true_peers
     assert_same_rows(approx_similar_stocks(spark, any_dir), true_peers)
 
 
 def test_hashed_search_finds_nine_in_ten_true_peers(spark, market_dir):
-    pairs = {(own, peer): (cosine, place) for own, peer, cosine, place in sql_rows(market_dir, SIMILAR_PAIRS)}
+    exact = sql_rows(market_dir, exact_figures("similar_pairs"))
+    pairs = {(own, peer): (cosine, place) for own, peer, cosine, place in exact}
     found = rows(similarity.similar_stocks(Tables(spark, market_dir).bars(), block_size=16))
     reported = {(own, peer) for own, peer, _ in found}
     true_peers = {pair for pair, (_, place) in pairs.items() if place <= 5}

@@ -9,18 +9,15 @@ from tests.builders import millis
 from tests.comparing import rows, sql_rows
 from tickerflow.operators import sketches
 from tickerflow.plans import activity
+from tickerflow.plans.statements import exact_figures
 from tickerflow.session import scoped_settings
 
 MANY = 300_000
 
 
 def test_quantiles_are_amounts_near_their_exact_rank(spark, any_dir):
-    groups = """
-        -- uses: sided_trades
-        SELECT stock_name, side, list(transaction_amount ORDER BY transaction_amount)
-        FROM sided_trades WHERE stock_name IS NOT NULL AND isfinite(transaction_amount) GROUP BY ALL
-        """
-    exact = {(stock, side): amounts for stock, side, amounts in sql_rows(any_dir, groups)}
+    groups = sql_rows(any_dir, exact_figures("sorted_trade_amounts"))
+    exact = {(stock, side): amounts for stock, side, amounts in groups}
     estimated = rows(activity.approx_amount_quantiles(spark, any_dir))
     assert sorted(row[:2] for row in estimated) == sorted(exact)
     for stock, side, count, *estimates in estimated:
@@ -41,17 +38,8 @@ def test_quantiles_of_a_group_spread_over_many_tasks(spark):
 
 
 def test_reach_is_near_the_exact_count(spark, any_dir):
-    counts = """
-        -- uses: dated_checks
-        WITH known AS (SELECT * FROM dated_checks WHERE host IS NOT NULL AND user_agent IS NOT NULL)
-        SELECT day.stock_name, day.check_day, count(*) FILTER (known.check_day = day.check_day),
-            count(DISTINCT (host, user_agent)) FILTER (known.check_day = day.check_day),
-            count(DISTINCT (host, user_agent))
-        FROM (SELECT DISTINCT stock_name, check_day FROM known) day
-        JOIN known ON known.stock_name = day.stock_name AND day.check_day - known.check_day BETWEEN 0 AND 6
-        GROUP BY ALL
-        """
-    estimated, exact = sorted(rows(activity.approx_daily_reach(spark, any_dir))), sorted(sql_rows(any_dir, counts))
+    estimated = sorted(rows(activity.approx_daily_reach(spark, any_dir)))
+    exact = sorted(sql_rows(any_dir, exact_figures("daily_reach")))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert all(got[3:] == pytest.approx(wanted[3:], rel=0.05, abs=1) for got, wanted in zip(estimated, exact))
 
@@ -78,7 +66,7 @@ def assert_frequent_paths(found, exact):
 
 
 def test_frequent_paths_of_the_request_log(spark, any_dir):
-    exact = sql_rows(any_dir, "SELECT url_path, count(*) FROM http_requests WHERE url_path IS NOT NULL GROUP BY ALL")
+    exact = sql_rows(any_dir, exact_figures("path_counts"))
     assert_frequent_paths(rows(activity.approx_frequent_paths(spark, any_dir)), dict(exact))
 
 

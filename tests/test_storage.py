@@ -70,7 +70,17 @@ def test_a_writer_removes_only_its_own_old_snapshots(spark, tmp_path):
     for n in range(1, 13):
         table.replace(counts(spark, (0, n)))
     assert table.versions() == [0, *range(3, 13)]
-    assert (rows(table.read()), rows(table.read(before=12))) == ([(0, 12)], [(0, 11)])
+    assert rows(table.read()) == [(0, 12)]
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).discard()
+
+
+def test_an_old_version_stays_while_one_of_its_parts_is_current(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "_KEPT_STEPS", 1)
+    table = summing_table(spark, tmp_path)
+    for key in (0, 1, 1):
+        table.merge(counts(spark, (key, 1)))
+    assert (table.versions(), sorted(rows(table.read()))) == ([0, 2], [(0, 1), (1, 2)])
 
 
 def test_dropping_a_table_keeps_its_files(catalog, tmp_path):

@@ -13,8 +13,8 @@ from tickerflow.operators import messages
 from tickerflow.operators.prices import current_figures
 from tickerflow.plans.statements import statement
 from tickerflow.schemas import CHECK_TOPIC, MESSAGES, PAYLOADS, REQUESTS, TRADE_TOPIC
-from tickerflow.session import RECOMMENDED_SETTINGS, scoped_settings
-from tickerflow.sources.folders import stream_parquet
+from tickerflow.session import scoped_settings
+from tickerflow.sources.folders import Folder, stream_parquet
 from tickerflow.sources.stored import SnapshotTable
 from tickerflow.sources.tables import Tables
 from tickerflow.streaming.bursts import TradeBursts
@@ -77,9 +77,8 @@ def roughly_in_broker_order(awkward_rows):
     ],
 )
 def test_monitor_in_broker_order(spark, tmp_path, awkward_dir, roughly_in_broker_order, kind, name):
-    with scoped_settings(spark, RECOMMENDED_SETTINGS):
-        result = Rig(spark, tmp_path, kind).feed_in_three(roughly_in_broker_order)
-        assert_matches_sql(result, awkward_dir, statement(name))
+    result = Rig(spark, tmp_path, kind).feed_in_three(roughly_in_broker_order)
+    assert_matches_sql(result, awkward_dir, statement(name))
 
 
 @pytest.mark.parametrize(
@@ -109,6 +108,14 @@ def test_ingestion_stores_each_event_and_each_reject_once(spark, tmp_path, awkwa
     assert {file.suffixes[-2] for file in (tmp_path / "output").glob("*.parquet")} == {".snappy"}
 
 
+def test_ingestion_shows_a_batch_that_was_committed_just_before_a_crash(spark, tmp_path, monkeypatch):
+    rig, take = Rig(spark, tmp_path, Ingestion, feed=messages.CHECKS, quarantine=str(tmp_path / "bad")), Folder.take
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(Folder, "take", lambda folder, file: 1 / 0 if "/output/" in file else take(folder, file))
+        rig.feed([check_message("A")])
+    assert rows(rig.job().drain(rig.source()), "stock_name") == [("A",)]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     rig = Rig(spark, tmp_path, Ingestion, feed=messages.CHECKS, quarantine=str(tmp_path / "quarantine"))
     land(tmp_path / "input", MESSAGES, [check_message("A")])

@@ -1,9 +1,10 @@
 """Stock price and trading activity jobs on Apache Spark."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from tickerflow.jobs.results_log import log_check_results
 from tickerflow.jobs.warehouse import Warehouse, report_from_requests, report_from_topics, reports_by_name
 from tickerflow.operators.messages import CHECKS, TRADES, as_text
 from tickerflow.operators.prices import current_figures
-from tickerflow.plans import named_queries
+from tickerflow.plans import Query, named_queries
 from tickerflow.session import build_session
 from tickerflow.sources.catalog import REFRESH_SECONDS, Catalog
 from tickerflow.sources.folders import read_parquet, stream_parquet
@@ -41,6 +42,17 @@ MONITORS_IN_BROKER_ORDER = {
     "resent-messages": ResentMessages,
 }
 
+# The type of a query's parameter -> how it is read from the command line.
+PARSERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: lambda text: _instant(text),
+    Sequence[datetime]: lambda text: [_instant(item) for item in text.split(",")],
+    timedelta: lambda minutes: timedelta(minutes=float(minutes)),
+}
+
 # Every option, described once; a command lists the ones that it takes.
 OPTIONS = {
     "feed": {"choices": FEEDS, "help": "which events"},
@@ -67,7 +79,7 @@ OPTIONS = {
     "--drain": {"action": "store_true", "help": "stop after taking what has arrived so far"},
     "--batch-limit": {"type": int, "help": "the most Kafka messages, or files, in one batch"},
     "--max-disorder": {
-        "type": lambda minutes: timedelta(minutes=float(minutes)),
+        "type": PARSERS[timedelta],
         "default": MAX_DISORDER,
         "metavar": "MINUTES",
         "help": "how far out of broker order a message may come (default: %(default)s)",
@@ -85,6 +97,12 @@ OPTIONS = {
         "default": "ratio",
         "help": "price per stock: price divided by quantity (default), or the quoted price itself",
     },
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "PARAMETER=VALUE",
+        "help": "a parameter that the list command shows; times are in ISO format and UTC, durations in minutes",
+    },
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show (default: %(default)s)"},
 }
@@ -219,10 +237,16 @@ def log_results(spark: SparkSession, args: Arguments) -> None:
     log_check_results(_requests(spark, args), _payloads(spark, args), args.output, Catalog(spark, args.database))
 
 
-@command("name", "--data", *RESULT)
+@command("name", "--data", "--set", *RESULT)
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of input tables."""
-    _deliver(named_queries()[args.name](spark, args.data), args)
+    function, values = named_queries()[args.name], {}
+    parameters = _parameters(function)
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in parameters:
+            raise SystemExit(f"{args.name} has no parameter {name!r}")
+        values[name] = PARSERS[parameters[name].annotation](text)
+    _deliver(function(spark, args.data, **values), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -245,11 +269,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.command == "list":
         for name, function in named_queries().items():
-            print(f"{name:32} {function.__doc__.splitlines()[0]}")
+            parameters = "".join(f" [{parameter}]" for parameter in _parameters(function))
+            print(f"{name:32} {function.__doc__.splitlines()[0]}{parameters}")
     else:
         args.run(SparkSession.getActiveSession() or build_session(f"tickerflow {args.command}", hive=args.hive), args)
 
 
+def _parameters(function: Query) -> dict[str, inspect.Parameter]:
+    """A query's optional parameters."""
+    return {name: p for name, p in inspect.signature(function).parameters.items() if p.default is not p.empty}
+
+
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 def _requests(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_parquet(spark, schemas.REQUESTS, args.requests)
 

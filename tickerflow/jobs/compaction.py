@@ -37,8 +37,11 @@ def compact_by_day(events: DataFrame, target: str, catalog: Catalog, table: str,
         write_parquet(rows.hint("rebalance", DAY), folder, partition_by=[DAY])
         check(folder)
 
-    if not Folder(events.sparkSession, target).fill_once(write):
+    copy = Folder(events.sparkSession, target)
+    if copy.exists():
         check(target)
+    else:
+        copy.fill(write)
     catalog.register(table, target, schema, partition_by=[DAY])
 
 

@@ -95,14 +95,15 @@ def field_census(messages: DataFrame) -> DataFrame:
         .withColumn("repeats_keys", F.size(F.array_distinct(keys)) < F.size(keys))
         .select("*", F.posexplode(members).alias("pos", "key", "value"))
         .where(~F.col("repeats_keys") | ~F.array_contains(later_keys, F.col("key")))
-        .withColumns({"field_name": member_name(F.col("key")), "json_type": member_type(F.col("value"))})
-        .groupBy("topic", "field_name", "json_type")
+        .groupBy("topic", "key", member_type(F.col("value")).alias("json_type"))
         .agg(
-            declared.alias("declared"),
             F.count("*").alias("message_count"),
             F.min("broker_ts").alias("first_seen"),
             F.max("broker_ts").alias("last_seen"),
         )
+        .withColumn("field_name", member_name(F.col("key")))
+        .withColumn("declared", declared)
+        .select("topic", "field_name", "json_type", "declared", "message_count", "first_seen", "last_seen")
     )
 
 

@@ -5,8 +5,9 @@ Each query writes to a new folder and, where it registers tables, to a new datab
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.jobs.backfill import Backfill, backfill_summary
@@ -95,11 +96,9 @@ def catalog_refresh(spark: SparkSession, data_dir: str, cutoffs: Sequence[dateti
     warehouse, catalog = _new_warehouse(spark, "refreshed")
     warehouse.register(catalog)
     stored, readings = _stored_events(spark, data_dir), []
-    for load in range(1, len(cutoffs) + 2):
+    for load, (start, end) in enumerate(pairwise([None, *cutoffs, None]), start=1):
         for feed, rows in stored.items():
-            is_before = (F.col(feed.time_column) < cutoff.timestamp() * 1000 for cutoff in cutoffs)
-            own_load = F.array_position(F.array(*is_before, F.lit(True)), True)
-            write_parquet(rows.where(own_load == load), warehouse.table_folder(feed))
+            write_parquet(rows.where(_is_in_load(F.col(feed.time_column), start, end)), warehouse.table_folder(feed))
         catalog.refresh(*(feed.table_name for feed in FEEDS))
         sizes = stacked([_table_size(catalog, feed.table_name) for feed in FEEDS])
         readings.append(checkpointed(sizes.select(F.lit(load).alias("load_round"), "*")))
@@ -158,6 +157,12 @@ def _stored_events(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     return {CHECKS: tables.calls(), TRADES: tables.operations()}
 
 
+def _is_in_load(millis: Column, start: datetime | None, end: datetime | None) -> Column:
+    """Events without a time belong to the load without an end, as does NaN, which is above every number."""
+    has_begun = F.lit(True) if start is None else millis >= start.timestamp() * 1000
+    return has_begun | millis.isNull() if end is None else has_begun & (millis < end.timestamp() * 1000)
+
+
 def _table_size(catalog: Catalog, table: str) -> DataFrame:
     return catalog.table(table).agg(
         F.lit(table).alias("table_name"),

@@ -18,10 +18,15 @@ def stated_queries() -> list[str]:
 
 def statement(name: str) -> str:
     """One self-contained statement that gives the query's result."""
-    return with_subqueries((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+    return _with_subqueries((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
 
 
-def with_subqueries(text: str) -> str:
+def exact_figures(name: str) -> str:
+    """The statement in ``sql/exact`` for figures that a query with an estimated or open result must agree with."""
+    return statement(f"exact/{name}")
+
+
+def _with_subqueries(text: str) -> str:
     """A statement preceded by the definitions of the shared subqueries that it uses."""
     shared = _subqueries(text, {})
     if not shared:

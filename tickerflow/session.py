@@ -13,11 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "64MB",
     # Split a busy ticker's side of a shuffle join even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keep streaming state off the heap, and upload only its changes after each batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The tables compress so well that a megabyte of a file is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1MB",
 }
 
 # These can only be set before Spark starts.
@@ -38,12 +35,16 @@ def build_session(
     """
     builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in where_unset(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which the session has not been given a value."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block only. A stream started inside it keeps them."""

@@ -15,11 +15,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._spark = spark
         self._new_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._files = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
+        self._was_filled_here = False
         self.uri: str = self._path.toString()
 
     def exists(self) -> bool:
@@ -49,28 +49,28 @@ class Folder:
         if not self._files.rename(source, self._new_path(self._path, source.getName())):
             raise OSError(f"could not move {file} to {self.uri}")
 
-    def discard(self) -> None:
-        """Remove the folder. Only for folders that the caller wrote itself in this run."""
-        self._files.delete(self._path, True)
-
-    def fill_once(self, write: Callable[[str], None]) -> bool:
-        """Make the folder appear complete or not at all; return False if it was there already.
+    def fill(self, write: Callable[[str], None]) -> None:
+        """Make the folder, which must not exist yet, appear complete or not at all.
 
-        ``write`` fills a hidden folder beside it, which is then renamed. An interrupted attempt leaves
-        only that hidden folder, which readers ignore. Like Spark's streaming checkpoints, this needs a
-        file system with an atomic rename.
+        ``write`` fills a new hidden folder beside it, which is then renamed. A killed attempt leaves only
+        that hidden folder, which readers ignore. Like Spark's streaming checkpoints, this needs a file
+        system with an atomic rename.
         """
-        if self.exists():
-            return False
         staging = self._new_path(self._path.getParent(), unique_name("_staging"))
         staged = self._new_path(staging, "rows")
         try:
             write(staged.toString())
             if self.exists() or not self._files.rename(staged, self._path):
                 raise OSError(f"could not publish {self.uri}; is another job writing to it?")
+            self._was_filled_here = True
         finally:
             self._files.delete(staging, True)
-        return True
+
+    def discard(self) -> None:
+        """Remove the folder that ``fill`` made. Any other folder is refused."""
+        if not self._was_filled_here:
+            raise PermissionError(f"{self.uri} was not made by this run")
+        self._files.delete(self._path, True)
 
 
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

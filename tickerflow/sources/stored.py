@@ -5,7 +5,7 @@ it was, and repeating the last step changes nothing, so a stream can use its bat
 has one writer at a time.
 """
 
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,55 +14,57 @@ from pyspark.sql.types import StructType
 from tickerflow.sources.folders import Folder, read_parquet, write_parquet
 from tickerflow.sources.workspace import cached
 
-_VERSION = "version"
-_PART = "part"
-
-# How many generations of replaced data stay on disk for readers that are still using them.
-_KEPT_GENERATIONS = 10
+# For how many steps replaced data stays on disk, for readers that are still using it.
+_KEPT_STEPS = 10
 
 
 class VersionedTable:
-    """What the three kinds of table share."""
+    """What the three kinds of table share. Wherever a ``version`` is optional, it defaults to the next."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
-        self._own_generations: dict[str, deque[str]] = defaultdict(deque)
+        self.spark, self.schema = spark, schema
+        self._versions = Folder(spark, path)
+        self._written: dict[int, Folder] = {}
+        self._recently_used: deque[set[int]] = deque(maxlen=_KEPT_STEPS)
 
     def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        return sorted(int(_value(folder)) for folder in Folder(self.spark, self.path).find(f"{_VERSION}=*"))
+        """The committed versions that are on disk, oldest first."""
+        return sorted(int(_value(folder)) for folder in self._versions.find("version=*"))
 
     def next_version(self) -> int:
         """The version after the last committed one."""
         return max(self.versions(), default=-1) + 1
 
+    def is_committed(self, version: int) -> bool:
+        """Whether ``version`` is the step that was committed last. No earlier step may be repeated."""
+        last = self.next_version() - 1
+        if version < last:
+            raise ValueError(f"{self._versions.uri} is past version {version}; it belongs to another checkpoint")
+        return version == last
+
     def finish(self) -> None:
         """Do whatever a writer that was interrupted after committing has left undone."""
 
-    def _pending_version(self, version: int | None) -> int | None:
-        """The version to write, by default the next; None if it has just been committed."""
-        following = self.next_version()
-        if version is None:
-            return following
-        if version < following - 1:
-            raise ValueError(f"{self.path} is past version {version}; it belongs to another checkpoint")
-        return version if version >= following else None
-
     def _folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION}={version}"
+        return f"{self._versions.uri}/version={version}"
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         return read_parquet(self.spark, self.schema, *folders)
 
-    def _write(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
-        Folder(self.spark, self._folder(version)).fill_once(lambda path: write_parquet(rows, path, partition_by))
+    def _older_versions_in_use(self) -> Iterable[int]:
+        return ()
 
-    def _supersede(self, part: str, folder: str) -> None:
-        """Note ``folder`` as the newest copy of ``part``, and remove old copies that this object wrote."""
-        generations = self._own_generations[part]
-        generations.append(folder)
-        if len(generations) > _KEPT_GENERATIONS:
-            Folder(self.spark, generations.popleft()).discard()
+    def _commit(self, rows: DataFrame, version: int | None, partition_by: Sequence[str] = ()) -> None:
+        """Write a version, then remove those that this object wrote and that have long been out of use."""
+        version = self.next_version() if version is None else version
+        if not self.is_committed(version):
+            folder = Folder(self.spark, self._folder(version))
+            folder.fill(lambda path: write_parquet(rows, path, partition_by))
+            self._written[version] = folder
+        self.finish()
+        self._recently_used.append({version, *self._older_versions_in_use()})
+        for unused in set(self._written).difference(*self._recently_used):
+            self._written.pop(unused).discard()
 
 
 class AppendTable(VersionedTable):
@@ -82,16 +84,7 @@ class AppendTable(VersionedTable):
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``."""
-        version = self._pending_version(version)
-        if version is not None:
-            self._write(rows.to(self.schema), version)
-        self.finish()
-        if version is not None:
-            self._supersede("", self._folder(version))
-
-    def finish(self) -> None:
-        for file in Folder(self.spark, self.path).find(f"{_VERSION}=*/*.parquet"):
-            self._visible.take(file)
+        self._commit(rows.to(self.schema), version)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """For the table's writer: the rows whose keys are not in the table yet."""
@@ -102,28 +95,28 @@ class AppendTable(VersionedTable):
         """Add the rows whose keys are new, so that loading the same rows again adds nothing."""
         self.append(self.unseen(rows, keys))
 
+    def finish(self) -> None:
+        for file in self._versions.find("version=*/*.parquet"):
+            self._visible.take(file)
+
 
 class SnapshotTable(VersionedTable):
     """Every version replaces the whole table."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current ``before`` a given version."""
-        earlier = [n for n in self.versions() if before is None or n < before]
-        return self._read(map(self._folder, earlier[-1:]))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(map(self._folder, self.versions()[-1:]))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's content."""
-        version = self._pending_version(version)
-        if version is not None:
-            self._write(rows.to(self.schema), version)
-            self._supersede("", self._folder(version))
+        self._commit(rows.to(self.schema), version)
 
 
 class MergeTable(VersionedTable):
     """A table of one row per key, of which a version rewrites only the parts that change.
 
-    ``part`` gives each key a date or number that says which part it is stored in. ``combine`` reduces any
-    rows to one per key; it decides how a change affects the stored row.
+    ``part`` gives each key a date or number that says which part it is stored in; there should be at most
+    thousands. ``combine`` reduces any rows to one per key, which decides how a change affects the stored row.
     """
 
     def __init__(
@@ -139,32 +132,33 @@ class MergeTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(self._newest_parts().values())
+        return self._read_parts(self._newest_versions())
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Update and insert rows from ``changes``, which has at most one row per key."""
-        version = self._pending_version(version)
-        if version is None:
-            return
-        changes, parts = changes.to(self.schema), self._newest_parts()
-        if not parts:
-            self._write_parts(changes, version)
+        changes, newest = changes.to(self.schema), self._newest_versions()
+        if not newest:
+            self._commit_parts(changes, version)
             return
         with cached(changes):
-            touched = {row[0] for row in changes.select(self._part).distinct().collect()}
-            stored = self._read(folder for part, folder in parts.items() if part in touched)
-            self._write_parts(self._combine(changes.union(stored)).to(self.schema), version)
+            touched = [part for (part,) in changes.select(self._part).distinct().collect()]
+            stored = self._read_parts({part: newest[part] for part in touched if part in newest})
+            self._commit_parts(self._combine(changes.union(stored)).to(self.schema), version)
+
+    def _newest_versions(self) -> dict[str, int]:
+        """Part -> the last version that wrote it."""
+        folders = (folder.rpartition("/") for folder in self._versions.find("version=*/part=*"))
+        return dict(sorted((_value(part), int(_value(version))) for version, _, part in folders))
+
+    def _older_versions_in_use(self) -> Iterable[int]:
+        return self._newest_versions().values()
+
+    def _read_parts(self, versions: dict[str, int]) -> DataFrame:
+        return self._read(f"{self._folder(version)}/part={part}" for part, version in versions.items())
 
-    def _write_parts(self, rows: DataFrame, version: int) -> None:
+    def _commit_parts(self, rows: DataFrame, version: int | None) -> None:
         # Rebalancing gives a small part one file and splits a large part over several tasks.
-        self._write(rows.withColumn(_PART, self._part).hint("rebalance", _PART), version, [_PART])
-        for folder in Folder(self.spark, self._folder(version)).find(f"{_PART}=*"):
-            self._supersede(_value(folder), folder)
-
-    def _newest_parts(self) -> dict[str, str]:
-        folders = Folder(self.spark, self.path).find(f"{_VERSION}=*/{_PART}=*")
-        folders.sort(key=lambda folder: int(_value(folder.rpartition("/")[0])))
-        return {_value(folder): folder for folder in folders}
+        self._commit(rows.withColumn("part", self._part).hint("rebalance", "part"), version, ["part"])
 
 
 def _value(folder: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickerflow.session import scoped_settings
+from tickerflow.session import scoped_settings, where_unset
 from tickerflow.sources.folders import COMPRESSION, Folder
 from tickerflow.sources.stored import VersionedTable
 
@@ -18,6 +18,15 @@ BATCH_INTERVAL = "20 seconds"
 # How far behind the newest broker time a message may arrive, for the jobs that depend on broker order.
 MAX_DISORDER = timedelta(minutes=10)
 
+# For jobs that use Spark's state store: a backlog's state may not fit on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _POLL_SECONDS = 1
 _log = logging.getLogger(__name__)
 
@@ -28,7 +37,7 @@ class StreamJob(ABC):
     # The topics that the source must carry, for a job that monitors fixed topics.
     TOPICS: tuple[str, ...] = ()
 
-    # Spark settings that apply to this stream only.
+    # Spark settings for this stream only, unless the session has its own.
     SETTINGS: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
@@ -38,7 +47,7 @@ class StreamJob(ABC):
         """Start a batch every ``interval``; with None, take what has arrived so far and then stop."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self._sink(source).option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with scoped_settings(source.sparkSession, self.SETTINGS):
+        with scoped_settings(self.spark, where_unset(self.spark, self.SETTINGS)):
             return writer.start()
 
     @abstractmethod
@@ -83,9 +92,10 @@ def batch_sink(
     """Hand each batch and its id to ``store``, which ends by committing that id as a version of ``table``."""
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == table.next_version() - 1:
+        if table.is_committed(batch_id):
             # A batch repeated after a crash is stored already, but must run for Spark to commit its state.
             batch.write.format("noop").mode("append").save()
+            table.finish()
             return
         # Spark switches adaptive execution off for a stateful stream, but the batch is a plain table.
         with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):

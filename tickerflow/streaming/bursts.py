@@ -9,7 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickerflow.operators.messages import TRADES, kept_events
 from tickerflow.schemas import LONG, TEXT, TIMESTAMP, record
 from tickerflow.sources.folders import read_parquet
-from tickerflow.streaming.base import MAX_DISORDER, StreamJob, allow_disorder, interval_text, parquet_sink, with_pending
+from tickerflow.streaming.base import (
+    MAX_DISORDER,
+    STATE_ON_DISK,
+    StreamJob,
+    allow_disorder,
+    interval_text,
+    parquet_sink,
+    with_pending,
+)
 
 
 class TradeBursts(StreamJob):
@@ -22,7 +30,7 @@ class TradeBursts(StreamJob):
     TOPICS = (TRADES.topic,)
     SCHEMA = record(stock_name=TEXT, first_ts=TIMESTAMP, last_ts=TIMESTAMP, trade_count=LONG, total_quantity=LONG)
     # Chain trades within each task before the shuffle, so a busy ticker arrives as a few runs, not its trades.
-    SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    SETTINGS = STATE_ON_DISK | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def __init__(
         self,

@@ -11,7 +11,7 @@ from tickerflow.operators.clients import CLIENT
 from tickerflow.operators.messages import CHECKS, TRADES, Feed, kept_events
 from tickerflow.schemas import LONG, TEXT, TIMESTAMP, record
 from tickerflow.sources.folders import read_parquet
-from tickerflow.streaming.base import MAX_DISORDER, StreamJob, allow_disorder, parquet_sink, with_pending
+from tickerflow.streaming.base import MAX_DISORDER, STATE_ON_DISK, StreamJob, allow_disorder, parquet_sink, with_pending
 
 _MATCH = ("stock_name", *CLIENT)
 
@@ -33,6 +33,7 @@ class CheckToTrade(StreamJob):
         trade_ts=TIMESTAMP,
         check_ts=TIMESTAMP,
     )
+    SETTINGS = STATE_ON_DISK
 
     def __init__(
         self,

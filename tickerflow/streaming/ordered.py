@@ -68,7 +68,7 @@ class OrderedMonitor(StreamJob):
         """Entries that stand in for the traced, settled ones from ``horizon`` on."""
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.unionByName(self.carried.read(before=batch_id))) as entries:
+        with cached(batch.unionByName(self.carried.read())) as entries:
             newest = entries.agg(F.max(F.unix_micros("broker_ts"))).first()[0]
             horizon = F.timestamp_micros(F.lit(newest).cast("long")) - F.lit(self.max_disorder)
             is_settled = F.col("broker_ts") < horizon
@@ -94,32 +94,36 @@ class PositionFlips(OrderedMonitor):
         return trades.select("stock_name", "broker_ts", net_shares().alias("change"))
 
     def _trace(self, entries: DataFrame) -> DataFrame:
-        held, moment = F.col("net_shares"), F.col("broker_ts")
-        timeline = (["stock_name"], ["broker_ts"], hour_of_instant(moment))
-        changes = entries.groupBy("stock_name", moment).agg(F.sum("change").alias("net_shares"))
-        positions = running(changes, *timeline, {"net_shares": F.sum(held)}).withColumns(
-            {"previous_net_shares": held, "had_side_at": F.when(held != 0, moment)}
-        )
-        last_side = {
-            "previous_net_shares": F.max_by("previous_net_shares", "had_side_at"),
-            "had_side_at": F.max("had_side_at"),
-        }
-        return running(positions, *timeline, last_side, include_current=False)
+        held = F.sum("net_shares")
+        changes = entries.withColumnRenamed("change", "net_shares")
+        moments = changes.groupBy("stock_name", "broker_ts").agg(held.alias("change"), held.alias("net_shares"))
+        return running(moments, *self._timeline(), {"net_shares": held}, ungrouped=changes)
 
     def _results(self, traced: DataFrame) -> DataFrame:
-        return traced.where(F.signum("net_shares") * F.signum("previous_net_shares") < 0)
+        """Only the few moments at which the sign changes, to zero and from it included, are looked at again."""
+        held, before = F.col("net_shares"), F.col("previous_net_shares")
+        turns = (
+            traced.withColumn("previous_net_shares", held - F.col("change"))
+            .where(F.signum(held) != F.signum(before))
+            .withColumn("left_side_at", F.when(before != 0, F.col("broker_ts")))
+        )
+        last_side = {"previous_net_shares": F.max_by(before, "left_side_at"), "left_side_at": F.max("left_side_at")}
+        return running(turns, *self._timeline(), last_side).where(F.signum(held) * F.signum(before) < 0)
 
     def _memory(self, settled: DataFrame, horizon: Column) -> DataFrame:
         """Two opening entries before all broker times: to the last position with a side, then to the current."""
-        held, sided = F.col("net_shares"), F.col("sided")
-        last_with_side = F.coalesce(F.nullif(held, F.lit(0)), "previous_net_shares", F.lit(0))
+        held, sided = F.col("net_shares"), F.coalesce("sided", F.lit(0))
         closing = settled.groupBy("stock_name").agg(
-            F.max_by(held, "broker_ts").alias("net_shares"), F.max_by(last_with_side, "broker_ts").alias("sided")
+            F.sum("change").alias("net_shares"), F.max_by(held, F.when(held != 0, F.col("broker_ts"))).alias("sided")
         )
         first, second = (F.timestamp_seconds(F.lit(_OPENING_SECOND + step)) for step in range(2))
         openings = F.stack(F.lit(2), first, sided, second, held - sided)
         return closing.select("stock_name", openings.alias("broker_ts", "change"))
 
+    @staticmethod
+    def _timeline() -> tuple[list[str], list[str], Column]:
+        return ["stock_name"], ["broker_ts"], hour_of_instant(F.col("broker_ts"))
+
 
 class ResentMessages(OrderedMonitor):
     """Flags a message whose bytes were already on its topic at most ``within`` before, readable or not.

@@ -12,7 +12,7 @@ from tickerflow.operators.messages import CHECKS, TRADES, kept_events
 from tickerflow.operators.reports import REPORT_SIZE, TOTAL_COLUMNS, volume_report, with_place
 from tickerflow.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from tickerflow.sources.stored import MergeTable, SnapshotTable
-from tickerflow.streaming.base import MAX_DISORDER, StreamJob, allow_disorder, batch_sink
+from tickerflow.streaming.base import MAX_DISORDER, STATE_ON_DISK, StreamJob, allow_disorder, batch_sink
 
 
 class TradeTrends(StreamJob):
@@ -49,6 +49,7 @@ class TopPurchases(StreamJob):
 
     TOPICS = (TRADES.topic,)
     SCHEMA = record(place=INT, stock_name=TEXT, total_quantity_purchased=LONG, avg_price_per_stock=DOUBLE)
+    SETTINGS = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, size: int = REPORT_SIZE):
         super().__init__(spark, output, checkpoint)
@@ -74,6 +75,7 @@ class CheckWindows(StreamJob):
 
     TOPICS = (CHECKS.topic,)
     SCHEMA = record(stock_name=TEXT, window_start=TIMESTAMP, window_end=TIMESTAMP, checks=LONG)
+    SETTINGS = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, max_disorder: timedelta = MAX_DISORDER):
         super().__init__(spark, output, checkpoint)
