@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from tests.comparing import assert_matches_sql, rows, sql_rows
+from tests.comparing import assert_matches_sql, sql_rows
 from tickerflow.cli import PARSERS, main
 from tickerflow.jobs.bar_archive import BarArchive
 from tickerflow.plans import named_queries
@@ -42,12 +42,11 @@ def test_ingest_register_and_report(spark, run, awkward_dir, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/trades_quarantine").count() > 0
 
 
-def test_publish_then_report_on_all_published_requests(spark, run, awkward_dir, tmp_path):
-    run("publish {requests} {payloads} --topics {out}/log --refused {out}/refused")
-    run("requests-to-report {requests} {payloads} --topics {out}/log --root {out}/root {database} --save {out}/top")
-    purchases = f"FROM ({statement('trade_events')}) WHERE price <> 0 AND event_type LIKE '%buy%'"
-    [once] = max(sql_rows(awkward_dir, f"SELECT sum(quantity) {purchases} GROUP BY stock_name"))
-    assert max(rows(spark.read.parquet(f"{tmp_path}/top"), "total_quantity_purchased")) == (2 * once,)
+def test_the_whole_flow_does_not_publish_a_request_again(spark, run, awkward_dir, tmp_path):
+    folders = "--refused {out}/quarantine/requests --checkpoint {out}/checkpoints/requests"
+    run("publish {requests} {payloads} --topics {out}/log --drain " + folders)
+    run("requests-to-report {requests} {payloads} --topics {out}/log --root {out} {database} --save {out}/top")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/top"), awkward_dir, statement("requests_to_report"))
 
 
 @pytest.mark.parametrize(

@@ -7,13 +7,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NAN, START, frame, minute, payload, quote, request
+from tests.builders import NAN, START, frame, land, minute, payload, quote, request
 from tests.comparing import assert_same_rows, rows, sql_rows
-from tickerflow.jobs.publishing import publish_requests
+from tickerflow.jobs.warehouse import Warehouse
 from tickerflow.operators import events, messages, prices, quality, requests
 from tickerflow.plans import service
 from tickerflow.plans.statements import exact_figures
 from tickerflow.schemas import PAYLOADS, REQUESTS
+from tickerflow.sources.folders import stream_parquet
 from tickerflow.sources.tables import Tables
 from tickerflow.sources.topics import FileTopics
 
@@ -88,11 +89,18 @@ def test_nan_is_published_as_a_number(spark, figures):
     assert math.isnan(json.loads(value)["price"])
 
 
-def test_publishing_then_ingesting_loses_nothing(spark, awkward_dir, tmp_path):
+def test_publishing_across_a_crash_then_ingesting_loses_nothing(
+    spark, awkward_dir, awkward_rows, tmp_path, monkeypatch
+):
+    def publish(logged):
+        stream = stream_parquet(spark, REQUESTS, land(tmp_path / "requests", REQUESTS, logged))
+        Warehouse(spark, str(tmp_path)).publish(stream, tables.payloads(), topics)
+
     tables, topics = Tables(spark, awkward_dir), FileTopics(spark, str(tmp_path / "topics"))
-    for half in (0, 1):
-        some = tables.requests().where(F.col("request_id") % 2 == half)
-        publish_requests(some, tables.payloads(), topics, str(tmp_path / "refused"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr("tickerflow.streaming.publishing.refusals", lambda _: 1 / 0)
+        publish(awkward_rows["http_requests"][::2])
+    publish(awkward_rows["http_requests"][1::2])
 
     published = topics.read("default_call", "stock_call", "stock_operation")
     current = prices.current_figures(tables.payloads())
@@ -102,7 +110,7 @@ def test_publishing_then_ingesting_loses_nothing(spark, awkward_dir, tmp_path):
     positions = rows(published, *messages.POSITION)
     assert len(set(positions)) == len(positions)
     assert set(rows(quality.ingest_accounting(published), "missing_offsets")) == {(0,)}
-    assert len(positions) + spark.read.parquet(str(tmp_path / "refused")).count() == tables.requests().count()
+    assert len(positions) + spark.read.parquet(f"{tmp_path}/quarantine/requests").count() == tables.requests().count()
 
 
 def expected_messages(data_dir):

@@ -10,7 +10,7 @@ from tests.builders import frame, history, write_file
 from tests.comparing import assert_matches_sql, assert_same_rows, rows, sql_rows
 from tickerflow.operators import similarity
 from tickerflow.operators.components import connected_components
-from tickerflow.plans.prices import approx_similar_stocks
+from tickerflow.plans.prices import approx_similar_stocks, watchlist_correlations
 from tickerflow.plans.statements import exact_figures, statement
 from tickerflow.schemas import DAILY_BARS, LONG, record
 from tickerflow.sources.tables import Tables
@@ -35,6 +35,12 @@ def market_dir(tmp_path_factory):
     return str(folder)
 
 
+def test_two_followed_stocks_have_one_correlation(spark, data_dir):
+    found = {(own, peer): value for own, peer, _, value, _ in rows(watchlist_correlations(spark, data_dir))}
+    mirrored = [(found[own, peer], found[peer, own]) for own, peer in found if (peer, own) in found]
+    assert mirrored and all(one == other for one, other in mirrored)
+
+
 def test_search_is_exact_while_all_tickers_fit_in_one_bucket(spark, any_dir):
     true_peers = [pair[:3] for pair in sql_rows(any_dir, exact_figures("similar_pairs")) if pair[3] <= 5]
     assert true_peers
@@ -50,6 +56,7 @@ def test_hashed_search_finds_nine_in_ten_true_peers(spark, market_dir):
     assert len(reported) == len(found) and len(reported & true_peers) >= 0.9 * len(true_peers)
     assert all(cosine == pytest.approx(pairs[own, peer][0]) for own, peer, cosine in found)
     assert np.unique([own for own, _ in reported], return_counts=True)[1].max() == 5
+    assert {pair for pair in true_peers if pair[0].startswith("COPY")} <= reported
 
 
 def test_groups_do_not_depend_on_the_tiles(spark, market_dir):

@@ -12,7 +12,6 @@ from tickerflow import schemas
 from tickerflow.jobs.backfill import Backfill
 from tickerflow.jobs.bar_archive import BarArchive
 from tickerflow.jobs.compaction import compact_by_day
-from tickerflow.jobs.publishing import publish_requests
 from tickerflow.jobs.results_log import log_check_results
 from tickerflow.jobs.warehouse import Warehouse, report_from_requests, report_from_topics, reports_by_name
 from tickerflow.operators.messages import CHECKS, TRADES, as_text
@@ -27,6 +26,7 @@ from tickerflow.streaming.bursts import TradeBursts
 from tickerflow.streaming.ingestion import Ingestion
 from tickerflow.streaming.links import CheckToTrade
 from tickerflow.streaming.ordered import PositionFlips, ResentMessages
+from tickerflow.streaming.publishing import Publishing
 from tickerflow.streaming.quotes import QuoteUpsert, TradePricing
 from tickerflow.streaming.totals import CheckWindows, TopPurchases, TradeTrends
 
@@ -106,7 +106,7 @@ OPTIONS = {
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show (default: %(default)s)"},
 }
-STREAMING = ("--output", "--checkpoint", "--interval", "--drain", "--batch-limit")
+STREAMING = ("--checkpoint", "--interval", "--drain", "--batch-limit")
 RESULT = ("--save", "--rows")
 
 COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {}
@@ -124,7 +124,7 @@ def command(*options: str) -> Callable:
     return add
 
 
-@command("feed", "--source", *STREAMING, "--quarantine")
+@command("feed", "--source", "--output", *STREAMING, "--quarantine")
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream checks or trades from their topic into a Parquet folder."""
     feed = FEEDS[args.feed]
@@ -160,20 +160,22 @@ def topics_to_reports(spark: SparkSession, args: Arguments) -> None:
     _deliver(report_from_topics(topics, Warehouse(spark, args.root), Catalog(spark, args.database)), args)
 
 
-@command("--requests", "--payloads", "--topics", "--refused")
+@command("--requests", "--payloads", "--topics", "--refused", *STREAMING)
 def publish(spark: SparkSession, args: Arguments) -> None:
-    """Price new requests and publish their events to the topics."""
-    publish_requests(_requests(spark, args), _payloads(spark, args), open_topics(spark, args.topics), args.refused)
+    """Price requests as they land, and publish their events to the topics."""
+    figures = current_figures(_payloads(spark, args))
+    job = Publishing(spark, figures, open_topics(spark, args.topics), args.refused, args.checkpoint)
+    _run_stream(job, _request_stream(spark, args), args)
 
 
-@command("--requests", "--payloads", "--topics", "--root", "--database", *RESULT)
+@command("--requests", "--payloads", "--topics", "--root", "--database", "--batch-limit", *RESULT)
 def requests_to_report(spark: SparkSession, args: Arguments) -> None:
     """Publish new requests, ingest the trades, register their table and report the top purchases."""
     places = open_topics(spark, args.topics), Warehouse(spark, args.root), Catalog(spark, args.database)
-    _deliver(report_from_requests(_requests(spark, args), _payloads(spark, args), *places), args)
+    _deliver(report_from_requests(_request_stream(spark, args), _payloads(spark, args), *places), args)
 
 
-@command("monitor", "--source", *STREAMING, "--max-disorder")
+@command("monitor", "--source", "--output", *STREAMING, "--max-disorder")
 def monitor(spark: SparkSession, args: Arguments) -> None:
     """Keep one of the streaming monitors current from the topics."""
     if args.monitor in MONITORS:
@@ -184,14 +186,14 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
     _run_stream(job, open_topics(spark, args.source, args.batch_limit).stream(*job.TOPICS), args)
 
 
-@command("--requests", "--payloads", *STREAMING)
+@command("--requests", "--payloads", "--output", *STREAMING)
 def price_trades(spark: SparkSession, args: Arguments) -> None:
     """Price trade requests as they land, at the quotes that are current on starting."""
     job = TradePricing(spark, args.output, args.checkpoint, current_figures(_payloads(spark, args)))
-    _run_stream(job, stream_parquet(spark, schemas.REQUESTS, args.requests, args.batch_limit), args)
+    _run_stream(job, _request_stream(spark, args), args)
 
 
-@command("--payloads", *STREAMING)
+@command("--payloads", "--output", *STREAMING)
 def upsert_quotes(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of current quotes while price histories land."""
     job = QuoteUpsert(spark, args.output, args.checkpoint)
@@ -289,6 +291,10 @@ def _requests(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_parquet(spark, schemas.REQUESTS, args.requests)
 
 
+def _request_stream(spark: SparkSession, args: Arguments) -> DataFrame:
+    return stream_parquet(spark, schemas.REQUESTS, args.requests, args.batch_limit)
+
+
 def _payloads(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_parquet(spark, schemas.PAYLOADS, args.payloads)
 

@@ -33,7 +33,8 @@ def varies(value: Column) -> Column:
 
 def correlation(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's correlation; null if a series is constant, where ``corr`` raises an error."""
-    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio))
 
 
 def slope(y: Column, x: Column) -> Column:

@@ -5,18 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.functions.trades import UnitPrice
-from tickerflow.jobs.publishing import publish_requests
 from tickerflow.operators.messages import CHECKS, FEEDS, TRADES, Feed
+from tickerflow.operators.prices import current_figures
 from tickerflow.operators.reports import standard_reports, volume_report
 from tickerflow.sources.catalog import Catalog
 from tickerflow.sources.topics import Topics
 from tickerflow.streaming.base import wait_for
 from tickerflow.streaming.ingestion import Ingestion
+from tickerflow.streaming.publishing import Publishing
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """One folder that holds the table, the checkpoint and the quarantine of each ingested topic."""
+    """One folder that holds the event tables, and the checkpoint and quarantine of every stream."""
 
     spark: SparkSession
     root: str
@@ -30,6 +31,11 @@ class Warehouse:
         checkpoint, quarantine = f"{self.root}/checkpoints/{feed.topic}", f"{self.root}/quarantine/{feed.topic}"
         return Ingestion(self.spark, feed, self.table_folder(feed), checkpoint, quarantine)
 
+    def publish(self, request_stream: DataFrame, payloads: DataFrame, topics: Topics) -> None:
+        """Publish the requests that have been logged since the last time, at the current quotes."""
+        quarantine, checkpoint = f"{self.root}/quarantine/requests", f"{self.root}/checkpoints/requests"
+        Publishing(self.spark, current_figures(payloads), topics, quarantine, checkpoint).drain(request_stream)
+
     def ingest(self, topics: Topics, feeds: tuple[Feed, ...] = FEEDS) -> None:
         """Run the feeds' streams side by side until they have taken every message that is new to them."""
         wait_for(self.ingestion(feed).start(topics.stream(feed.topic), interval=None) for feed in feeds)
@@ -54,10 +60,10 @@ def report_from_topics(topics: Topics, warehouse: Warehouse, catalog: Catalog) -
 
 
 def report_from_requests(
-    requests: DataFrame, payloads: DataFrame, topics: Topics, warehouse: Warehouse, catalog: Catalog
+    request_stream: DataFrame, payloads: DataFrame, topics: Topics, warehouse: Warehouse, catalog: Catalog
 ) -> DataFrame:
     """Publish new requests, ingest the trade topic, register its table, and report the top purchases."""
-    publish_requests(requests, payloads, topics, f"{warehouse.root}/quarantine/requests")
+    warehouse.publish(request_stream, payloads, topics)
     warehouse.ingest(topics, (TRADES,))
     warehouse.register(catalog, (TRADES,))
     return volume_report(catalog.table(TRADES.table_name), "buy", greatest=True)

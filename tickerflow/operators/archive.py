@@ -101,7 +101,7 @@ def rolling_year_summary(bars: DataFrame, days: int = YEAR_DAYS) -> DataFrame:
             "bar_date",
             count.alias("bar_count"),
             relative_change(adjclose, F.coalesce(old["oldest"], new["oldest"])).alias("yearly_return"),
-            (new_share * new["mean"] + old_share * old["mean"]).alias("mean_price"),
+            (new["mean"] - old_share * mean_gap).alias("mean_price"),
             low.alias("min_price"),
             high.alias("max_price"),
             F.when(low == high, 0.0).otherwise(F.sqrt(variance)).alias("stddev_price"),

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.functions.numbers import correlation
+from tickerflow.functions.numbers import correlation, relative_change
 from tickerflow.functions.times import HOUR_MS, period
 from tickerflow.functions.trades import has_side, net_shares
 from tickerflow.operators.activity import daily_trading, dated_trades
-from tickerflow.operators.archive import daily_returns, latest_bars
+from tickerflow.operators.archive import adjusted_closes, daily_returns, latest_bars
 from tickerflow.operators.joins import asof_join_days
 from tickerflow.operators.running import running
 
@@ -71,3 +71,28 @@ def flow_vs_return(operations: DataFrame, bars: DataFrame, min_days: int = 3) ->
         .groupBy("stock_name")
         .agg(F.count("*").alias("day_count"), F.when(F.count("*") >= min_days, measured).alias("correlation"))
     )
+
+
+def trade_timing(operations: DataFrame, bars: DataFrame, horizon_bars: int = 5) -> DataFrame:
+    """Per ticker, the mean return over the ``horizon_bars`` after a buy, and after a sell.
+
+    A return starts at the last adjusted close up to the trade's day; trades too recent to have one are left
+    out. A positive ``timing_edge`` means that the price did better after callers bought than after they sold.
+    """
+    outcome = F.col("later_return")
+    later_price = F.lead("adjclose", horizon_bars).over(Window.partitionBy("stock_name").orderBy("bar_date"))
+    outcomes = adjusted_closes(bars).select(
+        "stock_name", "bar_date", relative_change(later_price, F.col("adjclose")).alias("later_return")
+    )
+    return (
+        asof_join_days(daily_trading(operations), outcomes, "stock_name", "trade_day", "bar_date")
+        .where(outcome.isNotNull())
+        .groupBy("stock_name")
+        .agg(
+            F.sum("buys").alias("buys"),
+            F.sum("sells").alias("sells"),
+            F.try_divide(F.sum(outcome * F.col("buys")), F.sum("buys")).alias("return_after_buys"),
+            F.try_divide(F.sum(outcome * F.col("sells")), F.sum("sells")).alias("return_after_sells"),
+        )
+        .withColumn("timing_edge", F.col("return_after_buys") - F.col("return_after_sells"))
+    )

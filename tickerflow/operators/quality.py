@@ -1,17 +1,18 @@
-"""Data quality: what the topics carry, what ingestion does with it, and what is wrong with stored trades."""
+"""Data quality: what the topics carry, what ingestion does with it, and what is wrong with trades and prices."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.binding import once
 from tickerflow.functions.json_objects import marked_members, member_name, member_type, parse_object, utf8_text
 from tickerflow.functions.numbers import is_finite, is_positive_finite, sum_or_zero
-from tickerflow.functions.times import HOUR_MS, is_plausible, utc_day_of_instant
+from tickerflow.functions.times import HOUR_MS, MINUTE_MS, is_plausible, utc_day_of_instant
 from tickerflow.functions.trades import has_side, is_side
 from tickerflow.operators.activity import dated_trades
-from tickerflow.operators.archive import latest_bars
-from tickerflow.operators.joins import attach_asof_day
+from tickerflow.operators.archive import adjusted_closes, latest_bars
+from tickerflow.operators.joins import asof_join, attach_asof_day
 from tickerflow.operators.messages import REJECT_REASONS, Feed, by_feed, of_feeds, with_outcome
+from tickerflow.operators.requests import trade_requests
 from tickerflow.operators.running import running
 from tickerflow.schemas import DOUBLE, record
 from tickerflow.sources.workspace import checkpointed
@@ -152,6 +153,45 @@ def trade_price_audit(operations: DataFrame, bars: DataFrame, tolerance: float =
     )
 
 
+def quote_staleness(requests: DataFrame, payloads: DataFrame, stale_after_minutes: float = 60) -> DataFrame:
+    """Per ticker, how old its latest fetch was when trade requests came; shows what to fetch more often."""
+    fetches = payloads.select("stock_name", "fetched_at").distinct()
+    age = (F.unix_micros("request_ts") - F.unix_micros("fetched_at")) / (MINUTE_MS * 1000)
+    return (
+        asof_join(trade_requests(requests), fetches, "stock_name", "request_ts", "fetched_at")
+        .groupBy("stock_name")
+        .agg(
+            F.count("*").alias("trades"),
+            F.count_if(age.isNull()).alias("unfetched_trades"),
+            F.count_if(age > stale_after_minutes).alias("stale_trades"),
+            F.avg(age).alias("mean_age_minutes"),
+            F.max(age).alias("max_age_minutes"),
+        )
+    )
+
+
+def archive_gaps(bars: DataFrame) -> DataFrame:
+    """The stretches of trading days inside a ticker's history for which it has no usable adjusted close.
+
+    A trading day is one on which any ticker has a bar. Returns span these gaps, so they are worth refetching.
+    """
+    in_order = Window.orderBy("bar_date")
+    # One row per calendar date, so safe to sort in one task and to broadcast.
+    calendar = bars.select("bar_date").distinct().withColumn("day_number", F.row_number().over(in_order))
+    history = in_order.partitionBy("stock_name")
+    return (
+        adjusted_closes(bars)
+        .join(F.broadcast(calendar), "bar_date")
+        .select(
+            "stock_name",
+            F.lag("bar_date").over(history).alias("last_bar_before"),
+            F.col("bar_date").alias("first_bar_after"),
+            (F.col("day_number") - F.lag("day_number").over(history) - 1).alias("missing_days"),
+        )
+        .where(F.col("missing_days") > 0)
+    )
+
+
 def _fails(requirement: Column) -> Column:
     """True where the requirement is false or, for lack of a value, unknown."""
     return ~requirement.eqNullSafe(True)

@@ -31,13 +31,16 @@ def watchlist_correlations(watchlist: DataFrame, bars: DataFrame, min_days: int
     followed_bars = lookup_join(bars, watchlist.select("stock_name"), "stock_name", "left_semi")
     peers = daily_returns(bars).withColumnsRenamed({"stock_name": "peer_name", "daily_return": "peer_return"})
     own, peer = F.col("daily_return"), F.col("peer_return")
+    # Taking the two series in the order of their names gives both orders of a pair the very same number.
+    in_order = F.col("stock_name") < F.col("peer_name")
+    first, second = F.when(in_order, own).otherwise(peer), F.when(in_order, peer).otherwise(own)
     return (
         lookup_join(peers, daily_returns(followed_bars), "bar_date")
         .where(F.col("stock_name") != F.col("peer_name"))
         .groupBy("stock_name", "peer_name")
         .agg(
             F.count("*").alias("common_days"),
-            correlation(own, peer).alias("correlation"),
+            correlation(first, second).alias("correlation"),
             slope(peer, own).alias("beta"),
         )
         .where(F.col("common_days") >= min_days)
@@ -62,28 +65,16 @@ def similar_stocks(
     norm = F.sqrt(F.aggregate("returns", F.lit(0.0), lambda total, x: total + x * x))
     unit_vector = bind(norm, lambda length: F.transform("returns", lambda x: x / length))
     vectors = checkpointed(_return_series(bars).where(is_positive_finite(norm)).withColumn("returns", unit_vector))
-    bits = math.ceil(math.log2(max(vectors.count() / block_size, 1)))
-    if bits == 0:
-        members = vectors.withColumns({"bucket": F.lit(0), "blocks": F.lit(1)})
-    else:
-        same_bucket = (1 - math.acos(min_similarity) / math.pi) ** bits
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
-        members = _in_hash_buckets(vectors, tables, bits, seed, block_size)
+    if vectors.count() <= block_size:
+        return _nearest(vectors.withColumns({"bucket": F.lit(0), "blocks": F.lit(1)}), peers, min_similarity)
 
-    candidates = _compare_in_tiles(
-        members,
-        lambda tile: kernels.nearest_in_tile(tile, peers, min_similarity),
-        "stock_name string, peer_name string, similarity double",
-    )
-    closeness = F.round("similarity", kernels.RANKING_DIGITS)
-    closest_first = Window.partitionBy("stock_name").orderBy(closeness.desc(), "peer_name")
-    return (
-        candidates.groupBy("stock_name", "peer_name")
-        .agg(F.max("similarity").alias("similarity"))
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") <= peers)
-        .drop("place")
-    )
+    searched, surplus = _without_surplus_copies(vectors, keep=peers + 1)
+    bits = max(math.ceil(math.log2(searched.count() / block_size)), 1)
+    same_bucket = (1 - math.acos(min_similarity) / math.pi) ** bits
+    tables = math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
+    found = checkpointed(_nearest(_in_hash_buckets(searched, tables, bits, seed, block_size), peers, min_similarity))
+    inherited = surplus.join(found.withColumnRenamed("stock_name", "stand_in").hint("merge"), "stand_in")
+    return found.unionByName(inherited.drop("stand_in"))
 
 
 def comoving_groups(
@@ -129,6 +120,38 @@ def _return_series(bars: DataFrame) -> DataFrame:
     )
 
 
+def _without_surplus_copies(vectors: DataFrame, keep: int) -> tuple[DataFrame, DataFrame]:
+    """The first ``keep`` tickers of each set of equal vectors, and the others with the last kept as ``stand_in``.
+
+    Equal vectors would crowd one bucket of every hash table. Ties go by name, so a later copy is nobody's
+    peer, and its own peers are exactly those of its stand-in.
+    """
+    marked = vectors.withColumn("digest", F.sha2(F.struct("days", "returns").cast("string"), 256))
+    copy = F.row_number().over(Window.partitionBy("digest").orderBy("stock_name"))
+    kept = checkpointed(marked.withColumn("copy", copy).where(F.col("copy") <= keep))
+    stand_ins = kept.where(F.col("copy") == keep).select("digest", F.col("stock_name").alias("stand_in"))
+    surplus = lookup_join(marked, stand_ins, "digest").where(F.col("stock_name") > F.col("stand_in"))
+    return kept.select(*vectors.columns), surplus.select("stock_name", "stand_in")
+
+
+def _nearest(members: DataFrame, peers: int, min_similarity: float) -> DataFrame:
+    """Each ticker's best ``peers`` among the tickers that it shares any bucket with."""
+    candidates = _compare_in_tiles(
+        members,
+        lambda tile: kernels.nearest_in_tile(tile, peers, min_similarity),
+        "stock_name string, peer_name string, similarity double",
+    )
+    closeness = F.round("similarity", kernels.RANKING_DIGITS)
+    closest_first = Window.partitionBy("stock_name").orderBy(closeness.desc(), "peer_name")
+    return (
+        candidates.groupBy("stock_name", "peer_name")
+        .agg(F.max("similarity").alias("similarity"))
+        .withColumn("place", F.row_number().over(closest_first))
+        .where(F.col("place") <= peers)
+        .drop("place")
+    )
+
+
 def _in_hash_buckets(vectors: DataFrame, tables: int, bits: int, seed: int, block_size: int) -> DataFrame:
     """Each vector once per hash table, with its ``bucket`` and the number of ``blocks`` that this needs."""
     signatures = kernels.hyperplane_signatures(F.col("days"), F.col("returns"), tables, bits, seed)

@@ -68,6 +68,12 @@ def flow_vs_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.flow_vs_return(tables.operations(), tables.bars())
 
 
+def trade_timing(spark: SparkSession, data_dir: str, horizon_bars: int = 5) -> DataFrame:
+    """Per stock, whether its price did better after callers bought it than after they sold it."""
+    tables = Tables(spark, data_dir)
+    return positions.trade_timing(tables.operations(), tables.bars(), horizon_bars)
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the usual and the large trade amount per stock and side."""
     return sketches.amount_quantiles(Tables(spark, data_dir).operations())

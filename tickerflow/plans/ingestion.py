@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerflow.jobs.backfill import Backfill, backfill_summary
@@ -17,7 +17,7 @@ from tickerflow.jobs.warehouse import Warehouse, report_from_requests, report_fr
 from tickerflow.operators import messages
 from tickerflow.operators.messages import CHECKS, FEEDS, TRADES, Feed
 from tickerflow.operators.reports import stacked
-from tickerflow.schemas import CHECK_TOPIC, INT, LONG, TEXT, TRADE_TOPIC, record
+from tickerflow.schemas import CHECK_TOPIC, TRADE_TOPIC
 from tickerflow.sources.catalog import Catalog
 from tickerflow.sources.folders import write_parquet
 from tickerflow.sources.tables import Tables
@@ -44,15 +44,15 @@ def stream_resume(spark: SparkSession, data_dir: str, stop_at: datetime = FIRST_
     warehouse = Warehouse(spark, new_folder(spark, "restart_drill"))
     topics = FileTopics(spark, f"{warehouse.root}/topics")
     is_early = F.col("broker_ts") < stop_at
-    totals, runs = dict.fromkeys(FEEDS, 0), []
+    readings = []
     for run_number, arrives in enumerate((is_early, ~is_early, None), start=1):
         if arrives is not None:
             write_parquet(log.where(arrives), topics.path)
         warehouse.ingest(topics)
-        for feed, before in totals.items():
-            totals[feed] = warehouse.ingestion(feed).read().count()
-            runs.append((run_number, feed.topic, totals[feed], totals[feed] - before))
-    return spark.createDataFrame(runs, record(run_number=INT, topic=TEXT, rows_total=LONG, rows_added=LONG))
+        sizes = stacked([_folder_size(warehouse, feed) for feed in FEEDS])
+        readings.append(checkpointed(sizes.select(F.lit(run_number).alias("run_number"), "*")))
+    before = F.lag("rows_total", default=0).over(Window.partitionBy("topic").orderBy("run_number"))
+    return stacked(readings).withColumn("rows_added", F.col("rows_total") - before)
 
 
 def parse_call_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def requests_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     warehouse, catalog = _new_warehouse(spark, "reported_requests")
     topics = FileTopics(spark, f"{warehouse.root}/topics")
-    return report_from_requests(tables.requests(), tables.payloads(), topics, warehouse, catalog)
+    return report_from_requests(tables.request_stream(), tables.payloads(), topics, warehouse, catalog)
 
 
 def _new_warehouse(spark: SparkSession, label: str) -> tuple[Warehouse, Catalog]:
@@ -163,6 +163,10 @@ def _is_in_load(millis: Column, start: datetime | None, end: datetime | None) ->
     return has_begun | millis.isNull() if end is None else has_begun & (millis < end.timestamp() * 1000)
 
 
+def _folder_size(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    return warehouse.ingestion(feed).read().agg(F.lit(feed.topic).alias("topic"), F.count("*").alias("rows_total"))
+
+
 def _table_size(catalog: Catalog, table: str) -> DataFrame:
     return catalog.table(table).agg(
         F.lit(table).alias("table_name"),

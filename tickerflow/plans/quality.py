@@ -1,4 +1,4 @@
-"""Checks of the topics and of the stored trades."""
+"""Checks of the topics, the stored trades and the price data."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,5 +33,16 @@ def trade_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trade_price_audit(tables.operations(), tables.bars())
 
 
+def quote_staleness(spark: SparkSession, data_dir: str, stale_after_minutes: float = 60) -> DataFrame:
+    """How old each stock's quote was when it was traded."""
+    tables = Tables(spark, data_dir)
+    return quality.quote_staleness(tables.requests(), tables.payloads(), stale_after_minutes)
+
+
+def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading days that are missing from each stock's archived history."""
+    return quality.archive_gaps(Tables(spark, data_dir).bars())
+
+
 def _ingested_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).topics().read(CHECK_TOPIC, TRADE_TOPIC)

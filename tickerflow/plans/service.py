@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.jobs.publishing import publish_requests
 from tickerflow.jobs.quarantine import quarantine_requests
 from tickerflow.jobs.results_log import TABLE_NAME, log_check_results
+from tickerflow.jobs.warehouse import Warehouse
 from tickerflow.operators import events, prices, requests
 from tickerflow.schemas import BINARY, INT, LONG, TEXT, record
 from tickerflow.sources.catalog import Catalog
@@ -59,7 +59,7 @@ def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every served request as the JSON message that was published to its topic."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "published")
     topics = FileTopics(spark, f"{folder}/topics")
-    publish_requests(tables.requests(), tables.payloads(), topics, f"{folder}/quarantine")
+    Warehouse(spark, folder).publish(tables.request_stream(), tables.payloads(), topics)
     return read_parquet(spark, _PUBLISHED, topics.path).withColumn("msg_value", F.col("msg_value").cast("string"))
 
 

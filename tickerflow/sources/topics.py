@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.schemas import MESSAGES
-from tickerflow.sources.folders import Folder, read_parquet, stream_parquet, write_parquet
+from tickerflow.sources.folders import read_parquet, stream_parquet
+from tickerflow.sources.stored import AppendTable
 
 _KAFKA_SCHEME = "kafka://"
 
 # ``monotonically_increasing_id`` numbers the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
+_PARTITIONS_PER_BATCH = 1 << 31
 
 
 class Topics(Protocol):
@@ -24,8 +26,8 @@ class Topics(Protocol):
     def stream(self, *topics: str) -> DataFrame:
         """The messages of the topics as a stream, starting with the oldest."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send each row's ``msg_value`` to its ``topic``, without a key. Equal rows are all sent."""
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
+        """Send each row's ``msg_value`` to its ``topic``, without a key. Batches are numbered from 0."""
 
 
 @dataclass(frozen=True)
@@ -47,21 +49,17 @@ class FileTopics:
         messages = stream_parquet(self.spark, MESSAGES, self.path, self.files_per_batch)
         return messages.where(F.col("topic").isin(*topics))
 
-    def publish(self, messages: DataFrame) -> None:
-        """Each task starts a new partition with consecutive offsets. Further columns are stored too."""
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
+        """A repeated batch is ignored. Each task starts a new partition, and further columns are stored too."""
         position = {
-            "partition_id": F.spark_partition_id().cast("long") + self._next_partition(),
+            "partition_id": F.spark_partition_id().cast("long") + (batch_id + 1) * _PARTITIONS_PER_BATCH,
             "msg_offset": F.monotonically_increasing_id() % _ROWS_PER_PARTITION,
             "broker_ts": F.date_trunc("millisecond", F.current_timestamp()),
             "msg_value": F.col("msg_value").cast("binary"),
         }
-        write_parquet(messages.sortWithinPartitions("topic").withColumns(position), self.path, partition_by=["topic"])
-
-    def _next_partition(self) -> int:
-        if not Folder(self.spark, self.path).exists():
-            return 0
-        last = read_parquet(self.spark, MESSAGES, self.path).agg(F.max("partition_id")).first()[0]
-        return 0 if last is None else last + 1
+        # Sorting gives each topic consecutive offsets, and lets its readers skip the other topics' pages.
+        logged = messages.sortWithinPartitions("topic").withColumns(position)
+        AppendTable(self.spark, self.path, logged.schema).append(logged, batch_id)
 
 
 @dataclass(frozen=True)
@@ -81,8 +79,8 @@ class KafkaTopics:
             reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
         return from_kafka(reader.load())
 
-    def publish(self, messages: DataFrame) -> None:
-        """Spark's Kafka sink delivers at least once: a retried task sends its messages again."""
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
+        """Spark's Kafka sink delivers at least once: a retried task or batch sends its messages again."""
         to_kafka(messages).write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
 
     def source_options(self, *topics: str) -> dict[str, str]:
