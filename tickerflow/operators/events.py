@@ -12,6 +12,8 @@ from tickerflow.schemas import CALLS, CHECK_TOPIC, HEADER_COLUMNS, HELP_TOPIC, O
 HELP_EVENT_TYPE = "default instructions"
 CHECK_PREFIX = "check_stock"
 
+_TRADE_NUMBERS = ("price", "quantity", "transaction_amount", "transaction_timestamp")
+
 
 def default_events(requests: DataFrame) -> DataFrame:
     """One constant event per call of the help route."""
@@ -35,40 +37,41 @@ def event_messages(served: DataFrame) -> DataFrame:
     ``msg_value`` is a JSON object of the event's fields and all request headers. A header replaces a field
     of exactly its name, so ``event_type`` and ``field_count`` describe the merged object.
     """
-    kind, headers, texts, numbers = F.col("kind"), F.col("headers"), F.col("texts"), F.col("numbers")
+    kind, headers = F.col("kind"), F.col("headers")
     is_check, is_trade = kind == "check", kind.isin(*SIDES)
-    own_texts = F.map_filter(
-        F.create_map(F.lit("event_type"), "event_type", F.lit("stock_name"), "stock_name"),
-        lambda name, value: value.isNotNull() & ~F.map_contains_key(headers, name),
-    )
-
-    def number(name: str, applies: Column) -> Column:
-        # Not left to ``to_json``, which would quote NaN and so turn it into text.
-        member = F.concat(F.lit(f'"{name}":'), F.col(name).cast("string"))
-        return F.when(applies & ~F.map_contains_key(headers, name), member)
-
-    own_numbers = F.array(
-        number("query_timestamp", is_check),
-        number("price", is_trade),
-        number("quantity", is_trade),
-        number("transaction_amount", is_trade),
-        number("transaction_timestamp", is_trade),
+    texts = {"event_type": F.lit(True), "stock_name": is_check | is_trade}
+    numbers = {"query_timestamp": is_check} | dict.fromkeys(_TRADE_NUMBERS, is_trade)
+    own_fields = {
+        name: F.when(applies & (headers.isNull() | ~F.map_contains_key(headers, name)), F.col(name))
+        for name, applies in (texts | numbers).items()
+    }
+    members = F.concat_ws(
+        ",",
+        F.nullif("own_texts", F.lit("")),
+        # Numbers are not left to ``to_json``, which would quote NaN and so turn it into text.
+        *(F.concat(F.lit(f'"{name}":'), F.col(name).cast("string")) for name in numbers),
+        F.nullif("header_texts", F.lit("")),
     )
-    texts_without_opening_brace = F.substr(F.to_json(texts), F.lit(2))
+    own_count = sum(F.col(name).isNotNull().cast("int") for name in own_fields)
     return (
         _with_event_columns(served.where(F.col("reason").isNull()))
-        .withColumn("headers", F.coalesce(headers, F.create_map()))
-        .withColumns({"texts": F.map_concat(own_texts, headers), "numbers": F.array_compact(own_numbers)})
+        .withColumns(own_fields)
+        .withColumns({"own_texts": _json_members(F.struct(*texts)), "header_texts": _json_members(headers)})
         .select(
             "request_id",
             "topic",
-            texts["event_type"].alias("event_type"),
-            (F.size(texts) + F.size(numbers)).alias("field_count"),
-            F.concat(F.lit("{"), F.concat_ws(",", numbers, texts_without_opening_brace)).alias("msg_value"),
+            F.coalesce("event_type", headers["event_type"]).alias("event_type"),
+            (own_count + F.size(F.coalesce(headers, F.create_map()))).alias("field_count"),
+            F.concat(F.lit("{"), members, F.lit("}")).alias("msg_value"),
         )
     )
 
 
+def _json_members(texts: Column) -> Column:
+    """A map, or the non-null fields of a struct, as a JSON object of strings without its braces."""
+    return F.btrim(F.to_json(texts, {"ignoreNullFields": "true"}), F.lit("{}"))
+
+
 def _with_event_columns(routed: DataFrame) -> DataFrame:
     kind, millis = F.col("kind"), epoch_millis(F.col("request_ts"))
     label = F.concat(F.when(kind == "check", CHECK_PREFIX).otherwise(kind), F.lit("_"), "stock_name")
