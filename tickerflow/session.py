@@ -3,6 +3,7 @@
 Results never depend on these settings; the library works in any session that the caller supplies.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -35,11 +36,21 @@ def build_session(
     """
     builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
-    for key, value in where_unset(spark, RECOMMENDED_SETTINGS).items():
+    for key, value in where_unset(spark, RECOMMENDED_SETTINGS | local_settings(spark)).items():
         spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, one partition per core: Spark never merges the partitions of streaming state."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
 def where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of ``defaults`` for which the session has not been given a value."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -1,6 +1,5 @@
 """Scratch space that every executor can reach and that survives the loss of any of them."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,8 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerflow.session import is_local, scoped_settings
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
+# A cache that is read twice does not repay compressing it, and should not pin many near-empty partitions.
+_SHORT_LIVED_CACHE = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -17,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickerflow-"))
     return context.getCheckpointDir()
@@ -45,7 +52,9 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors inside the block; lost parts are computed again from its lineage."""
+    with scoped_settings(frame.sparkSession, _SHORT_LIVED_CACHE):
+        frame.persist()
     try:
-        yield frame.persist()
+        yield frame
     finally:
         frame.unpersist()

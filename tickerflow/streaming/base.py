@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickerflow.session import scoped_settings, where_unset
+from tickerflow.session import local_settings, scoped_settings, where_unset
 from tickerflow.sources.folders import COMPRESSION, Folder
 from tickerflow.sources.stored import VersionedTable
+from tickerflow.sources.workspace import checkpointed
 
 BATCH_INTERVAL = "20 seconds"
 
@@ -47,7 +48,7 @@ class StreamJob(ABC):
         """Start a batch every ``interval``; with None, take what has arrived so far and then stop."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self._sink(source).option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with scoped_settings(self.spark, where_unset(self.spark, self.SETTINGS)):
+        with scoped_settings(self.spark, where_unset(self.spark, {**local_settings(self.spark), **self.SETTINGS})):
             return writer.start()
 
     @abstractmethod
@@ -77,8 +78,9 @@ def with_pending(stored: DataFrame, pending: DataFrame | None, keys: Sequence[st
     """
     if pending is None:
         return stored
+    pending = checkpointed(pending.to(stored.schema))
     recent = stored.where(F.col(time_column) >= pending.agg(F.min(time_column)).scalar())
-    return stored.union(pending.join(recent, list(keys), "left_anti").to(stored.schema))
+    return stored.unionByName(pending.join(recent, list(keys), "left_anti"))
 
 
 def parquet_sink(rows: DataFrame, path: str) -> DataStreamWriter:

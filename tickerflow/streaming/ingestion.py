@@ -18,9 +18,6 @@ class Ingestion(StreamJob):
     late and repeated ones all arrive.
     """
 
-    # A batch is cached for seconds only, which does not repay compressing it.
-    SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-
     def __init__(self, spark: SparkSession, feed: Feed, output: str, checkpoint: str, quarantine: str):
         super().__init__(spark, output, checkpoint)
         self.feed = feed

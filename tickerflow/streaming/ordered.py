@@ -23,7 +23,7 @@ from tickerflow.operators.messages import CHECKS, POSITION, TRADES, kept_events
 from tickerflow.operators.running import running
 from tickerflow.schemas import BINARY, BOOLEAN, LONG, TEXT, TIMESTAMP, record
 from tickerflow.sources.stored import AppendTable, SnapshotTable
-from tickerflow.sources.workspace import cached, checkpointed
+from tickerflow.sources.workspace import cached
 from tickerflow.streaming.base import MAX_DISORDER, StreamJob, batch_sink, with_pending
 
 # 1 January 1901 in epoch seconds, which is before any broker time.
@@ -45,7 +45,7 @@ class OrderedMonitor(StreamJob):
 
     def read(self) -> DataFrame:
         """The settled results, and the pending ones as they stand."""
-        pending = checkpointed(self._results(self._trace(self.carried.read())))
+        pending = self._results(self._trace(self.carried.read()))
         return with_pending(self.table.read(), pending, self.KEY, "broker_ts")
 
     def _sink(self, source: DataFrame) -> DataStreamWriter:
