@@ -13,6 +13,7 @@ from tests.comparing import assert_same_rows, rows, sql_rows
 from tickerflow.functions.times import DAY_MS, HOUR_MS
 from tickerflow.models import advice, forecast, segments, unusual_clients
 from tickerflow.models.logistic import fit_logistic
+from tickerflow.operators.reports import standard_reports
 from tickerflow.plans import learning
 from tickerflow.plans.statements import exact_figures
 from tickerflow.schemas import CALLS, DAILY_BARS, DOUBLE, LONG, OPERATIONS, WATCHLIST, record
@@ -131,6 +132,18 @@ def test_few_real_clients_are_flagged_and_the_busiest_is_one(spark, data_dir):
     assert scored[-1][1] and sum(flag for _, flag in scored) < 0.05 * len(scored)
 
 
+def test_reports_can_leave_flagged_clients_out(spark, data_dir):
+    flagged = set(rows(learning.unusual_clients(spark, data_dir).where("is_unusual"), "host", "user_agent"))
+
+    def of_others(events):
+        kept = [row for row in events.toArrow().to_pylist() if (row["host"], row["user_agent"]) not in flagged]
+        return frame(spark, events.schema, kept)
+
+    tables = Tables(spark, data_dir)
+    expected = standard_reports(of_others(tables.calls()), of_others(tables.operations()))
+    assert_same_rows(learning.reports_without_unusual_clients(spark, data_dir), expected)
+
+
 def test_advice_learns_a_planted_trend(spark):
     rng = np.random.default_rng(0)
     drifts = {f"{name}{n}": drift for name, drift in (("UP", 0.01), ("DOWN", -0.01)) for n in range(5)}

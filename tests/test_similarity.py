@@ -47,10 +47,11 @@ def test_search_is_exact_while_all_tickers_fit_in_one_bucket(spark, any_dir):
     assert_same_rows(approx_similar_stocks(spark, any_dir), true_peers)
 
 
-def test_hashed_search_finds_nine_in_ten_true_peers(spark, market_dir):
+@pytest.mark.parametrize("block_size", [pytest.param(16, id="one bucket"), pytest.param(5, id="hashed")])
+def test_search_in_blocks_finds_nine_in_ten_true_peers(spark, market_dir, block_size):
     exact = sql_rows(market_dir, exact_figures("similar_pairs"))
     pairs = {(own, peer): (cosine, place) for own, peer, cosine, place in exact}
-    found = rows(similarity.similar_stocks(Tables(spark, market_dir).bars(), block_size=16))
+    found = rows(similarity.similar_stocks(Tables(spark, market_dir).bars(), block_size=block_size))
     reported = {(own, peer) for own, peer, _ in found}
     true_peers = {pair for pair, (_, place) in pairs.items() if place <= 5}
     assert len(reported) == len(found) and len(reported & true_peers) >= 0.9 * len(true_peers)

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.session import shuffle_partitions
+
 
 def running(
     frame: DataFrame,
@@ -25,25 +27,23 @@ def running(
     ``totals`` and must be able to combine its own results, as ``sum``, ``max`` and ``max_by`` can. If
     ``frame`` was itself made by applying them, pass the ``ungrouped`` rows too, to save repeating that.
     """
-    earlier_parts = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        (frame if ungrouped is None else ungrouped)
-        .groupBy(*keys, part.alias("_part"))
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumns({name: total.over(earlier_parts) for name, total in totals.items()})
-        .withColumn("_is_input", F.lit(False))
-    )
-    # Spark sorts fastest when the first column already tells most rows apart, hence the hash.
+    stretches = (frame if ungrouped is None else ungrouped).groupBy(*keys, part.alias("_part"))
+    per_stretch = stretches.agg(*(total.alias(name) for name, total in totals.items()))
+    if keys:
+        # These rows are few bytes, so Spark would otherwise merge them into very few tasks.
+        per_stretch = per_stretch.repartition(shuffle_partitions(frame.sparkSession), *keys)
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_stretch.withColumns({name: total.over(earlier) for name, total in totals.items()})
+
     so_far = (
-        Window.partitionBy("_stretch", *keys, "_part")
+        Window.partitionBy("_part", *keys)
         .orderBy("_is_input", *order)
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
     return (
         frame.withColumns({"_part": part, "_is_input": F.lit(True)})
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumn("_stretch", F.xxhash64(*keys, "_part"))
+        .unionByName(carried.withColumn("_is_input", F.lit(False)), allowMissingColumns=True)
         .withColumns({name: total.over(so_far) for name, total in totals.items()})
         .where("_is_input")
-        .drop("_stretch", "_part", "_is_input")
+        .drop("_part", "_is_input")
     )

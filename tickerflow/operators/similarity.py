@@ -17,6 +17,7 @@ from tickerflow.functions.numbers import correlation, is_positive_finite, slope
 from tickerflow.operators.archive import adjusted_closes, daily_returns
 from tickerflow.operators.components import connected_components
 from tickerflow.operators.joins import lookup_join
+from tickerflow.session import shuffle_partitions
 from tickerflow.sources.workspace import checkpointed
 
 MIN_COMMON_DAYS = 30
@@ -60,18 +61,19 @@ def similar_stocks(
     Random hyperplanes (Charikar, 2002) hash the tickers into buckets of about ``block_size``, and only
     tickers that share a bucket are compared. Enough independent hash tables are used that a pair at
     ``min_similarity`` meets with probability ``recall``, and a closer pair with more. Reported similarities
-    are exact, and so is the whole result while all tickers fit in one bucket.
+    are exact, and so is the whole result for so few blocks that hashing would cost more than it saves.
     """
     norm = F.sqrt(F.aggregate("returns", F.lit(0.0), lambda total, x: total + x * x))
     unit_vector = bind(norm, lambda length: F.transform("returns", lambda x: x / length))
     vectors = checkpointed(_return_series(bars).where(is_positive_finite(norm)).withColumn("returns", unit_vector))
-    if vectors.count() <= block_size:
-        return _nearest(vectors.withColumns({"bucket": F.lit(0), "blocks": F.lit(1)}), peers, min_similarity)
-
-    searched, surplus = _without_surplus_copies(vectors, keep=peers + 1)
-    bits = max(math.ceil(math.log2(searched.count() / block_size)), 1)
+    blocks = max(math.ceil(vectors.count() / block_size), 1)
+    bits = max(math.ceil(math.log2(blocks)), 1)
     same_bucket = (1 - math.acos(min_similarity) / math.pi) ** bits
     tables = math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
+    if blocks <= tables:
+        return _nearest(_in_one_bucket(vectors, blocks), peers, min_similarity)
+
+    searched, surplus = _without_surplus_copies(vectors, keep=peers + 1)
     found = checkpointed(_nearest(_in_hash_buckets(searched, tables, bits, seed, block_size), peers, min_similarity))
     inherited = surplus.join(found.withColumnRenamed("stock_name", "stand_in").hint("merge"), "stand_in")
     return found.unionByName(inherited.drop("stand_in"))
@@ -91,7 +93,7 @@ def comoving_groups(
     blocks = max(math.ceil(linkable.count() / block_size), 1)
     links = checkpointed(
         _compare_in_tiles(
-            linkable.withColumns({"bucket": F.lit(0), "blocks": F.lit(blocks)}),
+            _in_one_bucket(linkable, blocks),
             lambda tile: kernels.links_in_tile(tile, min_days, min_correlation),
             "stock_name string, first_name string, link_count bigint",
         )
@@ -152,6 +154,10 @@ def _nearest(members: DataFrame, peers: int, min_similarity: float) -> DataFrame
     )
 
 
+def _in_one_bucket(vectors: DataFrame, blocks: int) -> DataFrame:
+    return vectors.withColumns({"bucket": F.lit(0), "blocks": F.lit(blocks)})
+
+
 def _in_hash_buckets(vectors: DataFrame, tables: int, bits: int, seed: int, block_size: int) -> DataFrame:
     """Each vector once per hash table, with its ``bucket`` and the number of ``blocks`` that this needs."""
     signatures = kernels.hyperplane_signatures(F.col("days"), F.col("returns"), tables, bits, seed)
@@ -170,7 +176,7 @@ def _compare_in_tiles(
     """Split each bucket into its blocks and call ``compare`` once per pair of them, however full it is."""
     tile = ("bucket", "low_block", "high_block")
     # A tile is few bytes but much arithmetic; a fixed count keeps Spark from merging small partitions.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(members.sparkSession)
     return (
         members.withColumn("block", F.pmod(F.xxhash64("stock_name"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -51,6 +51,11 @@ def local_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Passing it to ``repartition`` keeps Spark from lowering it."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of ``defaults`` for which the session has not been given a value."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
