@@ -28,7 +28,7 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result's rows in their order, with timestamps that know their zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     return list(zip(*(column.to_pylist() for column in (table.select(columns) if columns else table).columns)))
 
 
@@ -43,9 +43,9 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
     assert len(actual) == len(expected), f"unmatched: {(actual[len(expected):] or expected[len(actual):])[:3]}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, may_be_empty: bool = False):
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str, may_be_empty: bool = False):
     """The result has the columns, types and rows that DuckDB gives for ``sql``."""
-    actual = result.toArrow()
+    actual = _as_table(result)
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
@@ -53,6 +53,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, may_be_empty:
     assert expected.num_rows or may_be_empty, "the tables do not exercise the query"
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

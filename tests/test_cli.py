@@ -36,7 +36,9 @@ def test_ingest_register_and_report(spark, run, awkward_dir, tmp_path, capsys):
     run("ingest calls {source} --output {out}/calls --checkpoint {out}/calls.state --drain")
     run("ingest trades {source} --output {out}/trades --checkpoint {out}/trades.state --drain")
     run("register --calls {out}/calls --trades {out}/trades {database} --recreate")
-    assert capsys.readouterr().out.split() == ["stock_call_hive", "stock_operation_hive"]
+    calls, trades = (len(sql_rows(awkward_dir, statement(f"stream_ingest_{feed}"))) for feed in ("calls", "trades"))
+    counts = f"stock_call_hive: {calls} rows, stock_operation_hive: {trades} rows"
+    assert capsys.readouterr().out.splitlines() == ["stock_call_hive", "stock_operation_hive", counts]
     run("report {database} --save {out}/reports")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/reports"), awkward_dir, statement("topics_to_reports"))
     assert spark.read.parquet(f"{tmp_path}/trades_quarantine").count() > 0

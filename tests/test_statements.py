@@ -1,5 +1,7 @@
 """Every query that has a statement in SQL gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -7,6 +9,20 @@ from tickerflow.plans import named_queries
 from tickerflow.plans.statements import stated_queries, statement
 
 
+@pytest.fixture(scope="module")
+def results(spark, request, data_dir, awkward_dir):
+    """The future results of the selected cases. One small query cannot fill the cores, so several run at once."""
+    folders = {"data_dir": data_dir, "awkward_dir": awkward_dir}
+
+    def run(name, any_dir):
+        return named_queries()[name](spark.newSession(), folders[any_dir]).toArrow()
+
+    cases = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, any_dir, name):
-    assert_matches_sql(named_queries()[name](spark, any_dir), any_dir, statement(name))
+def test_query_matches_its_statement(results, request, any_dir, name):
+    assert_matches_sql(results[request.node].result(), any_dir, statement(name))

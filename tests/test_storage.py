@@ -51,6 +51,8 @@ def test_a_merge_rewrites_only_the_parts_that_it_changes(spark, tmp_path):
     summing_table(spark, tmp_path).merge(counts(spark))
     assert sorted(rows(summing_table(spark, tmp_path).read())) == [(0, 1), (1, 11), (3, 1), (5, 10)]
     assert [part.name for part in (tmp_path / "version=1").glob("part=*")] == ["part=1"]
+    summing_table(spark, tmp_path).merge(counts(spark, (0, 1)))
+    assert summing_table(spark, tmp_path).unused_folders() == [f"file:{tmp_path}/version={n}" for n in (0, 2)]
 
 
 def test_an_interrupted_write_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
@@ -116,11 +118,11 @@ def test_a_managed_table_is_never_dropped(spark, catalog, tmp_path):
 
 def test_new_files_show_after_a_refresh(catalog, tmp_path):
     catalog.register("calls", land(tmp_path / "calls", CALLS, [check("A")]), CALLS)
-    assert catalog.table("calls").count() == 1
+    counts = catalog.keep_current("calls", seconds=0)
+    assert next(counts) == {"calls": 1}
     land(tmp_path / "calls", CALLS, [check("B")])
     assert catalog.table("calls").count() == 1
-    catalog.keep_current("calls", seconds=0, times=2)
-    assert catalog.table("calls").count() == 2
+    assert next(counts) == {"calls": 2}
 
 
 def test_scratch_space_lies_in_the_sessions_shared_folder(spark):

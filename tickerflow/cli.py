@@ -134,7 +134,7 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 
 @command("--calls", "--trades", "--database", "--recreate", "--keep-current")
 def register(spark: SparkSession, args: Arguments) -> None:
-    """Register the two folders as external tables, and list the tables."""
+    """Register the two folders as external tables, list the tables and count their rows."""
     if spark.conf.get("spark.sql.catalogImplementation") != "hive":
         _log.warning("without --hive, table definitions last only as long as this session")
     catalog = Catalog(spark, args.database)
@@ -143,8 +143,10 @@ def register(spark: SparkSession, args: Arguments) -> None:
             catalog.drop(feed.table_name)
         catalog.register(feed.table_name, folder, feed.schema)
     print(*catalog.tables(), sep="\n")
-    if args.keep_current is not None:
-        catalog.keep_current(CHECKS.table_name, TRADES.table_name, seconds=args.keep_current)
+    for counts in catalog.keep_current(CHECKS.table_name, TRADES.table_name, seconds=args.keep_current):
+        print(", ".join(f"{table}: {rows} rows" for table, rows in counts.items()), flush=True)
+        if args.keep_current is None:
+            break
 
 
 @command("--database", "--unit-price", *RESULT)

@@ -43,8 +43,8 @@ def hyperplane_signatures(days: Column, returns: Column, tables: int, bits: int,
         calendar = np.unique(np.concatenate(days.to_numpy()))
         generators = (np.random.default_rng([seed, int(day) % 2**32]) for day in calendar)
         planes = np.stack([generator.standard_normal(tables * bits) for generator in generators])
-        values, _ = _dense(days, returns, calendar)
-        above = (values @ planes > 0).reshape(len(days), tables, bits)
+        heights = [values @ planes[np.searchsorted(calendar, own_days)] for own_days, values in zip(days, returns)]
+        above = np.reshape(heights, (len(days), tables, bits)) > 0
         return pd.Series(list(above @ (1 << np.arange(bits))))
 
     return sign(days, returns)
@@ -81,20 +81,21 @@ def links_in_tile(tile: pd.DataFrame, min_days: int, min_correlation: float) ->
 
 
 def _unpack(tile: pd.DataFrame) -> tuple[np.ndarray, ...]:
-    """A tile's sorted names, its dense values and presence, and the row numbers of its two blocks."""
+    """A tile's sorted names, its returns as a matrix, a matrix of 1 where they exist, and each block's rows.
+
+    A day that only one ticker has adds to no pair. It gets no column, so one very long history costs no memory.
+    """
     tile = tile.sort_values("stock_name")
-    calendar = np.unique(np.concatenate(tile["days"].to_numpy()))
+    days, returns = (np.concatenate(tile[column].to_numpy()) for column in ("days", "returns"))
+    calendar, tickers = np.unique(days, return_counts=True)
+    calendar = calendar[tickers > 1]
+    is_shared = np.isin(days, calendar)
+    rows = np.repeat(np.arange(len(tile)), tile["days"].map(len))
+    cells = rows[is_shared], np.searchsorted(calendar, days[is_shared])
+    values, present = np.zeros((2, len(tile), len(calendar)))
+    values[cells], present[cells] = returns[is_shared], 1
     left, right = (np.flatnonzero(tile["block"] == tile[side]) for side in ("low_block", "high_block"))
-    return tile["stock_name"].to_numpy(), *_dense(tile["days"], tile["returns"], calendar), left, right
-
-
-def _dense(days: pd.Series, returns: pd.Series, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sparse vectors as a matrix over ``calendar``, and a matrix that is 1 where a value was given."""
-    rows = np.repeat(np.arange(len(days)), days.map(len))
-    columns = np.searchsorted(calendar, np.concatenate(days.to_numpy()))
-    values, present = np.zeros((2, len(days), len(calendar)))
-    values[rows, columns], present[rows, columns] = np.concatenate(returns.to_numpy()), 1
-    return values, present
+    return tile["stock_name"].to_numpy(), values, present, left, right
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray | bool:

@@ -8,15 +8,15 @@ from tickerflow.sources.stored import MergeTable
 
 
 class BarArchive:
-    """One bar per ticker and day, stored by calendar quarter.
+    """One bar per ticker and day, stored by calendar year.
 
-    A merge rewrites only the quarters that it brings bars for. It takes effect at once or not at all, and
+    A merge rewrites only the years that it brings bars for. It takes effect at once or not at all, and
     repeating it changes no bar.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        quarter = F.year("bar_date") * 10 + F.quarter("bar_date")
-        self.table = MergeTable(spark, folder, bar_versions.BAR_VERSIONS, quarter, bar_versions.newest_versions)
+        year = F.year("bar_date")
+        self.table = MergeTable(spark, folder, bar_versions.BAR_VERSIONS, year, bar_versions.newest_versions)
 
     def load(self, bars: DataFrame) -> None:
         """Merge in plain daily bars, with any number of versions of a day."""

@@ -145,6 +145,7 @@ def activity_spikes(
     """
     checks, earlier = F.col("checks"), F.col("earlier_checks")
     daily = dated_checks(calls).groupBy("stock_name", "check_day").agg(F.count("*").alias("checks"))
+    # Mentioning the count keeps this the same aggregate as above, so the two share one scan and shuffle.
     first_day = daily.where(checks > 0).agg(F.min("check_day")).scalar()
     days_before = calendar_days("check_day", -baseline_days, -1)
     return (

@@ -131,7 +131,8 @@ def smoothed_trend(bars: DataFrame, fast_span: int = 12, slow_span: int = 26, ba
     """A fast and a slow exponential moving average of each price, and which way their gap points.
 
     A span of n weights the newest bar with 2 / (n + 1). The trend is ``flat`` while the fast average is
-    within ``band`` of the slow one. No built-in window function is recursive, so pandas does that step.
+    within ``band`` of the slow one. No built-in window function is recursive, so pandas does that step,
+    on an array of one price per trading day.
     """
     prices, fast, slow = F.col("history.adjclose"), F.col("ema_fast"), F.col("ema_slow")
     trend = F.when(fast > slow * (1 + band), "up").when(fast < slow * (1 - band), "down").otherwise("flat")

@@ -22,7 +22,7 @@ RECOMMENDED_SETTINGS = {
 STARTUP_SETTINGS = {
     # Have Spark remove its checkpoint of a DataFrame once that is out of use, as long-running jobs need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python line behind every expression doubles the time that building a query takes.
+    # Recording the Python line behind every expression slows down the building of queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

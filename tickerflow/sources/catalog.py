@@ -1,8 +1,7 @@
 """External tables over Parquet folders, so that reports and other engines can read them by name."""
 
-import itertools
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,11 +65,12 @@ class Catalog:
                 self.spark.catalog.recoverPartitions(self._name(table))
             self.spark.catalog.refreshTable(self._name(table))
 
-    def keep_current(self, *tables: str, seconds: float = REFRESH_SECONDS, times: int | None = None) -> None:
-        """Refresh the tables after every pause of ``seconds``: that many ``times``, or until stopped."""
-        for _ in itertools.islice(itertools.count(), times):
-            time.sleep(seconds)
+    def keep_current(self, *tables: str, seconds: float = REFRESH_SECONDS) -> Iterator[dict[str, int]]:
+        """Refresh the tables and give their row counts: at once, then after every pause of ``seconds``."""
+        while True:
             self.refresh(*tables)
+            yield {table: self.table(table).count() for table in tables}
+            time.sleep(seconds)
 
     def tables(self) -> list[str]:
         """The unqualified names of the database's tables."""

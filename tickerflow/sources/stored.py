@@ -42,6 +42,11 @@ class VersionedTable:
             raise ValueError(f"{self._versions.uri} is past version {version}; it belongs to another checkpoint")
         return version == last
 
+    def unused_folders(self) -> list[str]:
+        """The versions that the table no longer needs. A run removes only its own; the rest is the owner's to do."""
+        older, in_use = self.versions()[:-1], set(self._older_versions_in_use())
+        return [self._folder(version) for version in older if version not in in_use]
+
     def finish(self) -> None:
         """Do whatever a writer that was interrupted after committing has left undone."""
 
@@ -58,6 +63,7 @@ class VersionedTable:
         """Write a version, then remove those that this object wrote and that have long been out of use."""
         version = self.next_version() if version is None else version
         if not self.is_committed(version):
+            self.finish()
             folder = Folder(self.spark, self._folder(version))
             folder.fill(lambda path: write_parquet(rows, path, partition_by))
             self._written[version] = folder
@@ -96,7 +102,7 @@ class AppendTable(VersionedTable):
         self.append(self.unseen(rows, keys))
 
     def finish(self) -> None:
-        for file in self._versions.find("version=*/*.parquet"):
+        for file in self._versions.find(f"version={self.next_version() - 1}/*.parquet"):
             self._visible.take(file)
 
 
