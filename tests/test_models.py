@@ -144,6 +144,16 @@ def test_reports_can_leave_flagged_clients_out(spark, data_dir):
     assert_same_rows(learning.reports_without_unusual_clients(spark, data_dir), expected)
 
 
+def test_advice_features_use_only_the_month_before(spark):
+    bars = frame(spark, DAILY_BARS, history("A", [0.01] * 40))
+    calls = frame(spark, CALLS, [check("A", millis("2024-01-03 12:00"))])
+    examples = advice.advice_examples(bars, calls, frame(spark, OPERATIONS, []), horizon_bars=2).orderBy("bar_date")
+    assert [attention > 0 for (attention,) in rows(examples, "attention")] == [False] * 3 + [True] * 30 + [False] * 8
+    outcomes = rows(examples, "bar_date", "outcome_date", "rose")
+    assert all((later - day, rose) == (timedelta(days=2), True) for day, later, rose in outcomes[:-2])
+    assert [row[1:] for row in outcomes[-2:]] == [(None, None)] * 2
+
+
 def test_advice_learns_a_planted_trend(spark):
     rng = np.random.default_rng(0)
     drifts = {f"{name}{n}": drift for name, drift in (("UP", 0.01), ("DOWN", -0.01)) for n in range(5)}

@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import bar_versions
+from tickerflow.operators.archive import latest_bars
 from tickerflow.sources.stored import MergeTable
 
 
 class BarArchive:
-    """One bar per ticker and day, stored by calendar year.
+    """One bar per ticker and day, stored by calendar quarter.
 
-    A merge rewrites only the years that it brings bars for. It takes effect at once or not at all, and
+    A merge rewrites only the quarters that it brings bars for. It takes effect at once or not at all, and
     repeating it changes no bar.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        year = F.year("bar_date")
-        self.table = MergeTable(spark, folder, bar_versions.BAR_VERSIONS, year, bar_versions.newest_versions)
+        quarter = F.year("bar_date") * 10 + F.quarter("bar_date")
+        self.table = MergeTable(spark, folder, bar_versions.BAR_VERSIONS, quarter, bar_versions.newest_versions)
 
     def load(self, bars: DataFrame) -> None:
         """Merge in plain daily bars, with any number of versions of a day."""
-        self.table.merge(bar_versions.newest_versions(bar_versions.archived_versions(bars)))
+        self.table.merge(bar_versions.archived_versions(latest_bars(bars)))
 
     def merge_payloads(self, payloads: DataFrame) -> None:
         """Merge in the overlapping histories that the quote service gave."""

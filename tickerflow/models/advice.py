@@ -1,4 +1,4 @@
-"""Investment advice for the followed stocks, learned from prices and from what callers did.
+"""Investment advice for the followed stocks, learned from price summaries and from what callers did.
 
 A logistic regression over every ticker and trading day learns whether the price will be higher some bars
 later. It is tested on the most recent days, which it was not trained on. Every row of advice carries that
@@ -14,16 +14,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.functions.numbers import is_finite
+from tickerflow.functions.numbers import is_finite, is_positive_finite
 from tickerflow.models.logistic import log_odds, probability
-from tickerflow.operators.activity import calendar_days, daily_trading, dated_checks
-from tickerflow.operators.archive import adjusted_closes
+from tickerflow.operators.activity import daily_trading, dated_checks
+from tickerflow.operators.archive import latest_bars, rolling_summary
 from tickerflow.operators.joins import lookup_join
 from tickerflow.sources.workspace import checkpointed
 
-FEATURES = ("month_return", "quarter_return", "volatility", "gap_to_mean", "attention", "buy_pressure")
+FEATURES = ("yearly_return", "price_spread", "gap_to_mean", "gap_to_high", "attention", "buy_pressure")
 
-_MONTH_BARS, _QUARTER_BARS = 21, 63
+_ACTIVITY = ("checks", "buys", "sells")
 _ACTIVITY_DAYS = 30
 _TEST_SHARE = 0.2
 _RIDGE = 0.01
@@ -32,35 +32,31 @@ _MAX_ITERATIONS = 25
 
 def advice_examples(bars: DataFrame, calls: DataFrame, operations: DataFrame, horizon_bars: int) -> DataFrame:
     """Per bar: the features known at its close, and whether the price ``rose`` by ``outcome_date``."""
-    price = F.col("adjclose")
-    history = Window.partitionBy("stock_name").orderBy("bar_date")
-    month = history.rowsBetween(1 - _MONTH_BARS, 0)
+    price, mean = F.col("adjclose"), F.col("mean_price")
+    summaries = rolling_summary(latest_bars(bars).where(is_positive_finite(price)))
+    history = Window.partitionBy("stock_name").orderBy("day")
 
-    def log_return(bars_back: int) -> Column:
-        return F.ln(price / F.coalesce(F.lag(price, bars_back).over(history), F.first(price).over(history)))
+    def at_horizon(column: str) -> Column:
+        return F.expr(f"lead({column}, {horizon_bars:d}) IGNORE NULLS").over(history)
 
     def recent(count: str) -> Column:
-        return F.coalesce(F.sum(count).over(calendar_days("bar_date", -_ACTIVITY_DAYS, -1)), F.lit(0))
-
-    prices = adjusted_closes(bars).withColumns(
-        {
-            "month_return": log_return(_MONTH_BARS),
-            "quarter_return": log_return(_QUARTER_BARS),
-            "volatility": F.stddev_pop("daily_return").over(month),
-            "gap_to_mean": F.ln(price / F.avg(price).over(month)),
-            "rose": F.lead(price, horizon_bars).over(history) > price,
-            "outcome_date": F.lead("bar_date", horizon_bars).over(history),
-        }
-    )
-    checks = dated_checks(calls).groupBy("stock_name", F.col("check_day").alias("bar_date")).count()
-    trading = daily_trading(operations).select("stock_name", F.col("trade_day").alias("bar_date"), "buys", "sells")
+        return F.log1p(F.coalesce(F.sum(count).over(history), F.lit(0)))
+
     return (
-        prices.unionByName(checks, allowMissingColumns=True)
-        .unionByName(trading, allowMissingColumns=True)
+        summaries.withColumn("day", F.col("bar_date"))
+        .unionByName(_activity_changes(calls, operations), allowMissingColumns=True)
         .withColumns(
-            {"attention": F.log1p(recent("count")), "buy_pressure": F.log1p(recent("buys")) - F.log1p(recent("sells"))}
+            {
+                "price_spread": F.col("stddev_price") / mean,
+                "gap_to_mean": F.ln(price / mean),
+                "gap_to_high": F.ln(price / F.col("max_price")),
+                "attention": recent("checks"),
+                "buy_pressure": recent("buys") - recent("sells"),
+                "rose": at_horizon("adjclose") > price,
+                "outcome_date": at_horizon("bar_date"),
+            }
         )
-        .where(F.forall(F.array(*FEATURES), is_finite))
+        .where(is_finite(sum(map(F.col, FEATURES))))
         .select("stock_name", "bar_date", *FEATURES, "rose", "outcome_date")
     )
 
@@ -99,6 +95,23 @@ def invest_advice(
     )
 
 
+def _activity_changes(calls: DataFrame, operations: DataFrame) -> DataFrame:
+    """A day's counts, added on the next ``day`` and taken off a month later, so that running sums span a month."""
+    checks = dated_checks(calls).groupBy("stock_name", F.col("check_day").alias("day"))
+    trading = daily_trading(operations).select("stock_name", F.col("trade_day").alias("day"), "buys", "sells")
+    enters_and_leaves = F.stack(F.lit(2), F.lit(1), F.lit(1), F.lit(1 + _ACTIVITY_DAYS), F.lit(-1))
+    return (
+        checks.agg(F.count("*").alias("checks"))
+        .unionByName(trading, allowMissingColumns=True)
+        .select("*", enters_and_leaves.alias("delay", "sign"))
+        .select(
+            "stock_name",
+            F.date_add("day", "delay").alias("day"),
+            *((F.col(count) * F.col("sign")).alias(count) for count in _ACTIVITY),
+        )
+    )
+
+
 def _first_test_day(known: DataFrame) -> date | None:
     """The day from which on the last fifth of the examples lies, found from one count per trading day."""
     per_day = sorted(known.groupBy("bar_date").count().collect(), reverse=True)

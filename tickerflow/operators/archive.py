@@ -20,7 +20,7 @@ TRADING_DAYS_PER_YEAR = 252
 def latest_bars(bars: DataFrame) -> DataFrame:
     """The version of each ticker and day that was fetched last, even if its prices are null."""
     return bars.groupBy("stock_name", "bar_date").agg(
-        *(F.max_by(price, "fetched_at").alias(price) for price in PRICES)
+        *(F.max_by(price, "fetched_at").alias(price) for price in PRICES), F.max("fetched_at").alias("fetched_at")
     )
 
 
@@ -62,7 +62,12 @@ def trailing_year_summary(bars: DataFrame, as_of: date) -> DataFrame:
 
 
 def rolling_year_summary(bars: DataFrame, days: int = YEAR_DAYS) -> DataFrame:
-    """The trailing-year summary as of every bar.
+    """The trailing-year summary as of every bar with a finite ``adjclose``."""
+    return rolling_summary(latest_bars(bars).where(is_finite(F.col("adjclose"))), days).drop("adjclose")
+
+
+def rolling_summary(closes: DataFrame, days: int = YEAR_DAYS) -> DataFrame:
+    """For one ``adjclose`` per ticker and ``bar_date``: each with the summary of the ``days`` up to it.
 
     Spark aggregates a sliding frame anew for each row, which here means a year of work per bar. Instead,
     the calendar is cut into blocks of ``days``. A bar's year is then the head of its own block plus the
@@ -89,9 +94,7 @@ def rolling_year_summary(bars: DataFrame, days: int = YEAR_DAYS) -> DataFrame:
     variance = new_share * new["variance"] + old_share * (old["variance"] + new_share * mean_gap * mean_gap)
     low, high = F.least(new["low"], old["low"]), F.greatest(new["high"], old["high"])
     return (
-        latest_bars(bars)
-        .where(is_finite(adjclose))
-        .withColumn("blocks_back", F.explode(F.lit([0, 1])))
+        closes.withColumn("blocks_back", F.explode(F.lit([0, 1])))
         .withColumns({"block": F.floor(day / days) + F.col("blocks_back"), "offset": F.pmod(day, days)})
         .withColumn("head", described(F.when(is_own, adjclose), head))
         .withColumn("tail", described(F.when(~is_own, adjclose), tail))
@@ -99,6 +102,7 @@ def rolling_year_summary(bars: DataFrame, days: int = YEAR_DAYS) -> DataFrame:
         .select(
             "stock_name",
             "bar_date",
+            adjclose,
             count.alias("bar_count"),
             relative_change(adjclose, F.coalesce(old["oldest"], new["oldest"])).alias("yearly_return"),
             (new["mean"] - old_share * mean_gap).alias("mean_price"),
