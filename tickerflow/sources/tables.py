@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickerflow import schemas
-from tickerflow.sources.folders import Folder, read_parquet, stream_parquet
+from tickerflow.sources.folders import on_all_cores, read_parquet, stream_parquet
 from tickerflow.sources.topics import FileTopics
 
-# Spark gives a task at least 4 MB of files, so a smaller table than this leaves most cores idle.
-_SMALL_BYTES_PER_CORE = 3 * 512 * 1024
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -38,22 +35,15 @@ class Tables:
 
     def request_stream(self) -> DataFrame:
         """The request log as a stream."""
-        return stream_parquet(self.spark, schemas.REQUESTS, self._path("http_requests"))
+        return stream_parquet(self.spark, schemas.REQUESTS, self._path("http_requests"), spread_by="request_id")
 
     def payloads(self) -> DataFrame:
         """The landed answers of the quote service."""
         return self._read("price_payloads", schemas.PAYLOADS)
 
     def payloads_on_all_cores(self) -> DataFrame:
-        """The same, for jobs that parse every payload.
-
-        Payloads shrink about fortyfold on disk, so a table too small to be split for every core can
-        still take long to parse. Only such a table is shuffled.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        if Folder(self.spark, self._path("price_payloads")).size() >= cores * _SMALL_BYTES_PER_CORE:
-            return self.payloads()
-        return self.payloads().repartition(cores, "fetch_id")
+        """The same, for jobs that parse every payload."""
+        return on_all_cores(self.payloads(), self._path("price_payloads"), "fetch_id")
 
     def payload_stream(self) -> DataFrame:
         """The landed answers as a stream."""

@@ -46,7 +46,7 @@ class FileTopics:
         return read_parquet(self.spark, MESSAGES, self.path).where(F.col("topic").isin(*topics))
 
     def stream(self, *topics: str) -> DataFrame:
-        messages = stream_parquet(self.spark, MESSAGES, self.path, self.files_per_batch)
+        messages = stream_parquet(self.spark, MESSAGES, self.path, self.files_per_batch, spread_by="msg_offset")
         return messages.where(F.col("topic").isin(*topics))
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:

@@ -14,8 +14,8 @@ from tickerflow.streaming.base import StreamJob, batch_sink
 class Ingestion(StreamJob):
     """Appends a feed's events to ``output``, and the messages that cannot be read to ``quarantine``.
 
-    Each message is read and parsed once for both folders. Events are neither shuffled nor kept in state, so
-    late and repeated ones all arrive.
+    Each message is read and parsed once for both folders. Nothing is kept in state, so late and repeated
+    events all arrive.
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, output: str, checkpoint: str, quarantine: str):
