@@ -124,10 +124,11 @@ class HashForest:
         visits = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
         visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.shard_count - 1))))
         hosts = self.shards.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
-        tasks = self.shard_count * blocks
-        visits, hosts = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (visits, hosts))
+        tasks, meeting = self.shard_count * blocks, ("shard", "block")
+        visits, hosts = (side.repartition(tasks, *meeting).groupBy(*meeting) for side in (visits, hosts))
+        found = visits.cogroup(hosts).applyInArrow(search, _FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return visits.cogroup(hosts).applyInArrow(search, _FOUND).withColumn("rank", rank).where(f"rank <= {neighbours}")
+        return found.withColumn("rank", rank).where(F.col("rank") <= neighbours)
 
 
 class _Shard:

@@ -96,10 +96,10 @@ def _proposals(words: Column, postings: Mapping[str, list[dict]]) -> Column:
     places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*postings), place)))
 
     def proposed(place: Column) -> Column:
-        return F.transform(
-            index[words[place]],
-            lambda posting: F.struct(posting["template"].alias("template"), (place - posting["position"]).alias("start")),
-        )
+        def proposal(posting: Column) -> Column:
+            return F.struct(posting["template"].alias("template"), (place - posting["position"]).alias("start"))
+
+        return F.transform(index[words[place]], proposal)
 
     def distinct(ordered: Column) -> Column:
         return F.filter(ordered, lambda proposal, rank: ~proposal.eqNullSafe(F.get(ordered, rank - 1)))
@@ -118,7 +118,8 @@ def _tested(words: Column, template: Column, start: Column) -> Column:
     def weight_if_there(word: Column, position: Column) -> Column:
         return F.array_contains(around(start + position, F.lit(1)), word).cast("int") * template["weights"][position]
 
-    coverage = F.aggregate(F.transform(template["words"], weight_if_there), F.lit(0.0), lambda so_far, own: so_far + own)
+    weights = F.transform(template["words"], weight_if_there)
+    coverage = F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
     passage = F.concat_ws(" ", F.lit(""), around(start, F.size(template["words"])), F.lit(""))
     match = F.struct(
         F.greatest(start, F.lit(0)).cast("long").alias("start"),

@@ -112,12 +112,11 @@ def _region(page: "LineParser", dense_chars: np.ndarray) -> tuple[int, int]:
     for box in holders:
         if box.tag in _ARTICLES:
             return box.first_line, box.end_line
-    first, last = np.flatnonzero(dense_chars)[[0, -1]]
     for box in holders:
-        if box.tag not in ("body", "html") and before[box.end_line] - before[box.first_line] >= _REGION_SHARE * before[-1]:
-            if box.end_line - box.first_line > 1:
-                first, last = box.first_line, box.end_line - 1
-                return _widened(page.lines, first, last + 1, _HEADINGS, frozenset())
+        holds_enough = before[box.end_line] - before[box.first_line] >= _REGION_SHARE * before[-1]
+        if holds_enough and box.end_line - box.first_line > 1 and box.tag not in ("body", "html"):
+            return _widened(page.lines, box.first_line, box.end_line, _HEADINGS, frozenset())
+    first, last = np.flatnonzero(dense_chars)[[0, -1]]
     return _widened(page.lines, first, last + 1, _TEXT_BLOCKS, _TEXT_BLOCKS)
 
 

@@ -63,7 +63,8 @@ def mix(documents: DataFrame, recipe: Recipe, epoch_column: str | None = "epoch"
     in_last_epoch = _place(_identity(documents), plan["full_epochs"], recipe) <= plan["last_place"]
     draws = plan["full_epochs"] + F.when(in_last_epoch, 1).otherwise(0)
     drawn = documents.where(or_empty("text").rlike(WORD)).join(plan, _leaf(documents) == plan["leaf"]).where(draws > 0)
-    drawn = drawn.select(F.struct(documents["*"]).alias("own"), F.explode(F.sequence(F.lit(0), draws - 1)).alias("draw"))
+    each_draw = F.explode(F.sequence(F.lit(0), draws - 1)).alias("draw")
+    drawn = drawn.select(F.struct(documents["*"]).alias("own"), each_draw)
     if epoch_column is None:
         return drawn.select("own.*")
     return drawn.select(F.col("own").withField(epoch_column, F.col("draw")).alias("own")).select("own.*")

@@ -88,7 +88,8 @@ def _postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """
     distinct = sketches.groupBy("fingerprint", "n_shingles", "sketch").agg(F.min("doc_id").alias("doc_id"))
     must_share = F.least(F.ceil(F.col("n_shingles") * similarity.percent / 100), F.lit(similarity.least_shared))
-    distinct = distinct.select("doc_id", F.hash("fingerprint").alias("version"), must_share.alias("must_share"), "sketch")
+    version = F.hash("fingerprint").alias("version")
+    distinct = distinct.select("doc_id", version, must_share.alias("must_share"), "sketch")
     retained = stored(distinct, "distinct_sketches").withColumn("value", F.explode("sketch")).drop("sketch")
     frequencies = stored(retained.groupBy("value").count().where("count > 1"), "shared_values")
 
@@ -127,7 +128,8 @@ def _teams(documents: DataFrame, postings: DataFrame, similarity: Similarity) ->
     tested = sets.join(leaders, "leader").withColumn("in_team", is_linked("shingles", "leader_shingles"))
     cell = F.when(F.col("in_team"), F.concat(F.lit("team "), "leader")).otherwise(F.concat(F.lit("list "), "value"))
     size = F.octet_length("shingles") / np.dtype(np.int64).itemsize
-    return stored(tested.select("doc_id", "shingles", "leader", "in_team", cell.alias("cell"), size.alias("size")), "teams")
+    members = tested.select("doc_id", "shingles", "leader", "in_team", cell.alias("cell"), size.alias("size"))
+    return stored(members, "teams")
 
 
 def _links_in_tiles(members: DataFrame, postings: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
@@ -143,7 +145,8 @@ def _links_in_tiles(members: DataFrame, postings: DataFrame, similarity: Similar
 
     def link(tile: pa.Table) -> pa.Table:
         left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-        links = similarity.spanning_links(list(_unpack(tile["shingles"])), left, right) if len(left) * len(right) else ()
+        sets = list(_unpack(tile["shingles"]))
+        links = similarity.spanning_links(sets, left, right) if len(left) and len(right) else ()
         ends = np.array(list(links), np.int64).reshape(-1, 2)
         return pa.table({"doc_id": tile["doc_id"].take(ends[:, 0]), "partner": tile["doc_id"].take(ends[:, 1])})
 

@@ -36,7 +36,9 @@ _NEUTRAL_WORDS = frozenset("value val str string text hex prod production dev st
 _HARMLESS_WORDS = frozenset("public primary foreign sort partition cache page eos bos pad".split())
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_PLACEHOLDER = re.compile(r"(?is)\[redacted\]|<.*>|\{\{.*\}\}|(.)\1*|change_?me|example|placeholder|undefined|your[-_ ].*")
+_PLACEHOLDER = re.compile(
+    r"(?is)\[redacted\]|<.*>|\{\{.*\}\}|(.)\1*|change_?me|example|placeholder|undefined|your[-_ ].*"
+)
 _CHARACTER_CLASSES = tuple(map(re.compile, (r"[a-z]", r"(?s).[A-Z]", r"\d", r"[^\w\s.,]")))
 _SHORTEST_SECRET = 6
 _CONVINCING_BITS = 64
@@ -63,9 +65,9 @@ def scan_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", min_score: float = 0.5) -> DataFrame:
-    """All rows and columns, with each secret in ``text`` replaced by ``marker``. Names and clean texts stay as they are.
+    """All rows and columns, with each secret in ``text`` replaced by ``marker``.
 
-    A column ``n_chars`` follows the text where that changes. A null text stays null.
+    Names and clean texts stay as they are. A column ``n_chars`` follows a changed text. A null text stays null.
     """
 
     @F.arrow_udf("string")

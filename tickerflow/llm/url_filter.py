@@ -78,16 +78,18 @@ def filter_urls(
             glob_numbers = glob_automaton.first_matches([canonical_url(host, path) for host, path in parts])
             fitting_sites = [sites[number] if number >= 0 else None for number in site_numbers]
             fitting_globs = [globs[number] if number >= 0 else None for number in glob_numbers]
+            deciding = (site or glob for site, glob in zip(fitting_sites, fitting_globs))
             return [
                 *zip(*parts),
                 [rule and rule.name for rule in fitting_sites],
-                [(site or glob).verdict if site or glob else default for site, glob in zip(fitting_sites, fitting_globs)],
+                [rule.verdict if rule else default for rule in deciding],
                 [rule and rule.glob for rule in fitting_globs],
             ]
 
         return judge
 
-    return map_texts(pages, ["page_id"], "url", "host string, path string, rule string, verdict string, glob string", start)
+    fields = "host string, path string, rule string, verdict string, glob string"
+    return map_texts(pages, ["page_id"], "url", fields, start)
 
 
 def split_url(url: bytes) -> tuple[bytes, bytes]:
