@@ -28,8 +28,8 @@ _SPACE_MARK = "\u2581"
 _UNKNOWN_TEXT = " \u2047 "
 
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_CACHED_SEGMENTS = 300_000
-_CACHED_PAIRS = 200_000
+_CACHED_SEGMENTS = 170_000
+_CACHED_PAIRS = 100_000
 _LONGEST_CACHED_SEGMENT = 64
 
 # A model that normalises text, drops spaces or does not merge treats this differently from the table.
@@ -115,9 +115,8 @@ class Encoder:
         self._may_join = np.zeros((256, 256), bool)
         spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in self._pieces), np.uint8)
         self._may_join[spelled[:-1], spelled[1:]] = self._may_join[:, 0x80:0xC0] = True
-        self._merges = functools.cache(self._merges)
-        self._compatible = functools.lru_cache(_CACHED_PAIRS)(self._compatible)
-        self._remembered_ids = functools.lru_cache(_CACHED_SEGMENTS)(self._segment_ids)
+        self._compatible = functools.lru_cache(_CACHED_PAIRS)(MergeRules(self._pieces).compatible)
+        self._remembered: dict[bytes, tuple[int, ...]] = {}
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text. Texts are cut where no piece can span, and each distinct segment is encoded once."""
@@ -130,10 +129,7 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = [
-            self._remembered_ids(segment) if len(segment) <= _LONGEST_CACHED_SEGMENT else self._segment_ids(segment)
-            for segment in segments.dictionary.to_pylist()
-        ]
+        distinct = [self._remembered.get(own) or self._segment_ids(own) for own in segments.dictionary.to_pylist()]
         ids = pa.array(distinct, pa.list_(pa.int32())).take(segments.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(text_bounds)), ids.values)
 
@@ -143,10 +139,8 @@ class Encoder:
         last = [None] * (len(text) + 1)
         for end, piece in self._automaton.iter(text):
             end += 1
-            if last[end] is None:
-                before = last[end - len(piece)]
-                if compatible(before, piece):
-                    last[end] = piece
+            if last[end] is None and compatible(last[end - len(piece)], piece):
+                last[end] = piece
         backwards, end = [], len(text)
         while end:
             if piece := last[end]:
@@ -155,9 +149,20 @@ class Encoder:
             else:
                 end -= 1
                 backwards += [self._byte_ids[value] for value in reversed(text[end].encode())]
-        return tuple(reversed(backwards))
+        ids = tuple(reversed(backwards))
+        if len(segment) <= _LONGEST_CACHED_SEGMENT and len(self._remembered) < _CACHED_SEGMENTS:
+            self._remembered[segment] = ids
+        return ids
 
-    def _compatible(self, left: str | None, right: str) -> bool:
+
+class MergeRules:
+    """Tells which pieces can be neighbours."""
+
+    def __init__(self, pieces: dict[str, tuple[int, float]]):
+        self._pieces = pieces
+        self._stages: dict[str, list[tuple[float, str, str]]] = {}
+
+    def compatible(self, left: str | None, right: str) -> bool:
         """Whether merging the text of both gives these two pieces: replay their merges and watch the seam."""
         right_steps = self._merges(right)
         if left is None or not right_steps:
@@ -182,14 +187,16 @@ class Encoder:
         The best score merges first, and the leftmost on a tie. A piece that its own text never becomes has no stages.
         """
         parts, stages = list(piece), []
-        while True:
+        while piece not in self._stages:
             scores = [self._score(left + right) for left, right in zip(parts, parts[1:])]
             best = max(scores, default=-math.inf)
             stages.append((best, parts[0], parts[-1]))
             if best == -math.inf:
-                return stages if len(parts) == 1 else []
-            place = scores.index(best)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+                self._stages[piece] = stages if len(parts) == 1 else []
+            else:
+                place = scores.index(best)
+                parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        return self._stages[piece]
 
     def _score(self, text: str) -> float:
         return self._pieces[text][1] if text in self._pieces else -math.inf
