@@ -24,6 +24,7 @@ def parsed(spark, texts):
 def test_only_one_complete_object_is_read(spark):
     texts = [None, "", " ", "null", "7", '"s"', "[]", '[{"n": 1}]', '{"n": 1', '{"n": 1,}', "{'n': 1}", '{"n": 01}']
     texts += ['{"n": 1} x', '{"n": 1}}', '{"n": 1}{"n": 2}', '{"n": 1},{"n": 2}', '{"n": 1}]}', '﻿{"n": 1}']
+    texts += ['{"x":2}],"complete":true} garbage', '{"x":3}],"y":[1', '{}],"items":[{},{"x":3}']
     assert_same_rows(parsed(spark, texts), [NOT_AN_OBJECT] * len(texts))
 
 
@@ -35,6 +36,11 @@ def test_values_keep_their_json_type(spark):
         '{"x": -Infinity}': (True, None, -INF, None),
         '{"s": {"a": [1, true]}}': (True, None, None, '{"a":[1,true]}'),
         '{"s": 12}': (True, None, None, "12"),
+        '{"s": NaN}': (True, None, None, "NaN"),
+        '{"s": 12345678901234567890.5, "x": 1e2}': (True, None, 100.0, "12345678901234567890.5"),
+        '{"s": 1.50}': (True, None, None, "1.50"),
+        '{"s": "1.5", "n": 1}': (True, 1, None, "1.5"),
+        '{"s": "a \\"b\\" \\u0022 c", "x": NaN}': (True, None, NAN, 'a "b" " c'),
         '{"x": "wrong at first", "x": 1.5}': (True, None, 1.5, None),
         '{"x": 1.5, "x": "wrong at last"}': (False, None, None, None),
         '{"x": "NaN", "n": 1}': (False, 1, None, None),
@@ -51,6 +57,8 @@ def test_values_keep_their_json_type(spark):
 VALUES = st.none() | st.booleans() | st.integers(-(2**33), 2**33) | st.floats() | st.text() | st.lists(st.integers())
 OBJECTS = st.dictionaries(st.sampled_from(["n", "x", "X"]), VALUES).map(json.dumps)
 TEXTS = OBJECTS | st.builds(lambda text, cut: text[:cut], OBJECTS, st.integers(0, 30))
+SUFFIXES = st.lists(st.sampled_from(["]", "}", "[", "{}", ",", " ", "1", '"items":', '"x":', '{"_seal":"0"}']))
+TEXTS |= st.builds(lambda text, suffix: text + "".join(suffix), OBJECTS, SUFFIXES)
 
 
 def by_python(text):

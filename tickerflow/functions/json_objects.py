@@ -5,14 +5,21 @@ object, reads the string ``"NaN"`` as a number, and reports broken syntax and a
 """
 
 import operator
+import re
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tickerflow.functions.binding import bind
-from tickerflow.schemas import BOOLEAN, DOUBLE, INT, TEXT, record
+from tickerflow.schemas import DOUBLE, INT, TEXT, record
+
+_SEAL = "_seal"
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN|-?Infinity"
+
+# How the parser spells a fractional or overlarge number that it finds in a text field, on a line of its own.
+_RESPELLED_NUMBER = r'(?m)^(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")$'
 
 
 def utf8_text(value: Column) -> Column:
@@ -27,16 +34,19 @@ def parse_object(text: Column, schema: StructType) -> Column:
     value of the wrong type is null in ``body``; if it is a top-level field, ``well_typed`` is false too.
     Bare ``NaN`` is a number, quoted numbers are not, and a text field takes any value as its JSON text.
 
-    Regular input takes one typed pass. Only what that pass refuses is read again as variants, which
-    keep each value's JSON type but take about twice as long.
+    Regular input takes one typed pass. Only what that pass refuses, or may have respelled, is read again with every
+    value as text. Of repeated keys the last one counts.
     """
-    loose = record(**{field.name: TEXT if field.dataType == TEXT else VariantType() for field in schema})
-    return bind(
-        _whole_value(text, schema, allow_nan=False),
-        lambda typed: F.when(typed.isNotNull(), _parsed(typed, F.lit(True))).otherwise(
-            bind(_whole_value(text, loose, allow_nan=True), lambda fields: _checked(fields, schema))
-        ),
-    )
+    texts = [field.name for field in schema if field.dataType == TEXT]
+
+    def accepted_or_reread(text: Column, typed: Column) -> Column:
+        is_respelled = F.concat_ws("\n", *(typed[name] for name in texts)).rlike(_RESPELLED_NUMBER)
+        return F.when(typed.isNotNull() & ~is_respelled, _parsed(typed, F.lit(True))).otherwise(_reread(text, schema))
+
+    def parse(text: Column) -> Column:
+        return bind(_whole_value(text, schema, allow_nan=False), lambda typed: accepted_or_reread(text, typed))
+
+    return bind(text, parse)
 
 
 def marked_members(text: Column) -> Column:
@@ -45,7 +55,7 @@ def marked_members(text: Column) -> Column:
     Read as text, the string ``"7"`` and the number ``7`` look alike. So a space is put after every quote
     first, which starts each string with a space and is mere white space anywhere outside one.
     """
-    return _whole_value(F.replace(text, F.lit('"'), F.lit('" ')), MapType(TEXT, TEXT), allow_nan=True)
+    return bind(_marked(text), lambda marked: _whole_value(marked, MapType(TEXT, TEXT), allow_nan=True))
 
 
 def member_name(marked_key: Column) -> Column:
@@ -66,55 +76,83 @@ def member_type(marked_value: Column) -> Column:
     )
 
 
-def _whole_value(text: Column, data_type: DataType, allow_nan: bool) -> Column:
-    """``text`` parsed as ``data_type``; null on any error, or unless it holds exactly one value.
+def _whole_value(text: Column, data_type: StructType | MapType, allow_nan: bool) -> Column:
+    """``text`` parsed as ``data_type``; null on any error, or unless it holds exactly one object.
 
-    The text is embedded in a larger document, so that anything after its first value is a syntax error,
-    a second item, or keeps the parser from reaching ``complete``.
+    The text is put into a list between two seals made from its own hash, which it cannot imitate. So anything after
+    its first value is a syntax error, a further item, or parts the seals.
     """
-    document = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}')),
-        record(items=ArrayType(data_type), complete=BOOLEAN, error=TEXT),
-        {
-            "allowNonNumericNumbers": str(allow_nan).lower(),
-            "allowSingleQuotes": "false",
-            "columnNameOfCorruptRecord": "error",
-        },
-    )
-    return bind(
-        document,
-        lambda doc: F.when(
-            doc["error"].isNull() & doc["complete"] & (F.array_size(doc["items"]) == 1), F.get(doc["items"], 0)
-        ),
-    )
+    is_struct = isinstance(data_type, StructType)
+    item = StructType([*data_type, *record(**{_SEAL: TEXT})]) if is_struct else data_type
+    options = {
+        "allowNonNumericNumbers": str(allow_nan).lower(),
+        "allowSingleQuotes": "false",
+        "columnNameOfCorruptRecord": "error",
+    }
+
+    def unsealed(document: Column, seal: Column) -> Column:
+        first, value, last = (F.get(document["items"], place) for place in range(3))
+        is_sealed = (F.array_size(document["items"]) == 3) & (first[_SEAL] == seal) & (last[_SEAL] == seal)
+        return F.when(document["error"].isNull() & is_sealed, value.dropFields(_SEAL) if is_struct else value)
+
+    def parse(seal: Column) -> Column:
+        opening, closing = f'{{"{_SEAL}":"', '"}'
+        parts = ['{"items":[' + opening, seal, closing + ",", text, "," + opening, seal, closing + "]}"]
+        document = F.from_json(F.concat(*map(F.lit, parts)), record(items=ArrayType(item), error=TEXT), options)
+        return bind(document, lambda parsed: unsealed(parsed, seal))
+
+    return bind(F.hex(F.xxhash64(text)), parse)
 
 
 def _parsed(body: Column, well_typed: Column) -> Column:
     return F.struct(body.alias("body"), well_typed.alias("well_typed"))
 
 
-def _checked(fields: Column, schema: StructType) -> Column:
-    """Convert loosely parsed ``fields`` to ``schema``, noting whether any value had to be given up."""
-    values, fits = [], [fields.isNotNull()]
-    for field in schema:
-        value = raw = fields[field.name]
-        if field.dataType != TEXT:
-            value = _from_variant(raw, field.dataType)
-            fits.append(raw.isNull() | F.is_variant_null(raw) | value.isNotNull())
-        values.append(value.alias(field.name))
-    return _parsed(F.when(fields.isNotNull(), F.struct(*values)), reduce(operator.and_, fits))
-
-
-def _from_variant(variant: Column, data_type: DataType) -> Column:
-    """The variant's value if it is of ``data_type``, else null. A cast would convert text and booleans."""
-    if data_type == DOUBLE:
-        return F.when(F.schema_of_variant(variant).rlike("^(BIGINT|DECIMAL|DOUBLE)"), variant.try_cast(DOUBLE))
-    if data_type == INT:
-        return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast(INT))
+def _marked(text: Column) -> Column:
+    return F.replace(text, F.lit('"'), F.lit('" '))
+
+
+def _marked_fields(schema: StructType) -> StructType:
+    """The fields as text, under the names that they have in marked JSON."""
+    return record(**{f" {name}": TEXT for name in schema.names})
+
+
+def _reread(text: Column, schema: StructType) -> Column:
+    """Read the typed fields from the marked text, and the text fields with their bare numbers put in quotes."""
+    text_fields = StructType([field for field in schema if field.dataType == TEXT])
+    bare_number = rf'("(?:{"|".join(map(re.escape, text_fields.names))})"\s*:\s*)({_NUMBER})(?=\s*[,}}])'
+
+    def checked(marked: Column, texts: Column | None) -> Column:
+        values, fits = [], [marked.isNotNull()]
+        for field in schema:
+            if field.dataType == TEXT:
+                value = texts[field.name]
+            else:
+                value = _from_marked(marked[f" {field.name}"], field.dataType)
+                fits.append(marked[f" {field.name}"].isNull() | value.isNotNull())
+            values.append(value.alias(field.name))
+        return _parsed(F.when(marked.isNotNull(), F.struct(*values)), reduce(operator.and_, fits))
+
+    def with_texts(marked: Column) -> Column:
+        if not text_fields.names:
+            return checked(marked, None)
+        quoted = F.regexp_replace(text, bare_number, '$1"$2"')
+        return bind(_whole_value(quoted, text_fields, allow_nan=True), lambda texts: checked(marked, texts))
+
+    return bind(_whole_value(_marked(text), _marked_fields(schema), allow_nan=True), with_texts)
+
+
+def _from_marked(value: Column, data_type: DataType) -> Column:
+    """A marked JSON value if it is of ``data_type``, else null. Only NaN and the infinities come back in quotes."""
+    if data_type in (DOUBLE, INT):
+        return F.when(~value.startswith(" "), F.btrim(value, F.lit('"')).try_cast(data_type))
     if isinstance(data_type, ArrayType):
-        elements = variant.try_cast(ArrayType(VariantType()))
-        return F.transform(elements, lambda element: _from_variant(element, data_type.elementType))
-    if isinstance(data_type, StructType):
-        members = {field: F.try_variant_get(variant, f"$.{field.name}", "variant") for field in data_type}
-        return F.struct(*(_from_variant(raw, field.dataType).alias(field.name) for field, raw in members.items()))
-    raise TypeError(f"cannot read {data_type.simpleString()} from JSON")
+        elements = F.when(value.startswith("["), F.from_json(value, ArrayType(TEXT)))
+        return F.transform(elements, lambda element: _from_marked(element, data_type.elementType))
+    if not isinstance(data_type, StructType):
+        raise TypeError(f"cannot read {data_type.simpleString()} from JSON")
+
+    def converted(members: Column) -> Column:
+        return F.struct(*(_from_marked(members[f" {own.name}"], own.dataType).alias(own.name) for own in data_type))
+
+    return bind(F.when(value.startswith("{"), F.from_json(value, _marked_fields(data_type))), converted)

@@ -6,13 +6,19 @@ from pyspark.sql.types import StructType
 
 from tickerflow.functions.times import utc_day_of_instant
 from tickerflow.operators.archive import PRICES
-from tickerflow.operators.prices import priced_bars
+from tickerflow.operators.prices import price_bars
 from tickerflow.schemas import BOOLEAN, DAILY_BARS, INT, LONG, record
 
 # A bar with its origin: ``fetch_id`` and ``pos`` are null for a bar from the archive, and ``was_archived``
 # says whether the archive has any version of the day.
 BAR_VERSIONS = StructType([*DAILY_BARS, *record(fetch_id=LONG, pos=INT, was_archived=BOOLEAN)])
 
+# In SQL, so that the catalog's view of the stored archive can use it too.
+WITH_MERGE_OUTCOME = (
+    *DAILY_BARS.names,
+    "CASE WHEN fetch_id IS NULL THEN 'kept' WHEN was_archived THEN 'updated' ELSE 'inserted' END AS outcome",
+)
+
 
 def archived_versions(bars: DataFrame) -> DataFrame:
     """The archive's rows as ``BAR_VERSIONS``."""
@@ -20,8 +26,8 @@ def archived_versions(bars: DataFrame) -> DataFrame:
 
 
 def fetched_versions(payloads: DataFrame) -> DataFrame:
-    """The payloads' bars that have a date and an adjusted close, as ``BAR_VERSIONS``."""
-    dated = priced_bars(payloads).where(F.col("bar_ts").isNotNull())
+    """The payloads' bars that have a whole-second date and an adjusted close, as ``BAR_VERSIONS``."""
+    dated = price_bars(payloads, whole_dates_only=True).where("bar_ts IS NOT NULL AND adjclose IS NOT NULL")
     day = utc_day_of_instant(F.col("bar_ts"))
     return dated.withColumns({"bar_date": day, "was_archived": F.lit(False)}).to(BAR_VERSIONS)
 
@@ -43,8 +49,7 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 def with_merge_outcome(newest: DataFrame) -> DataFrame:
     """Plain bars, each with whether merging has ``kept``, ``updated`` or ``inserted`` it."""
-    outcome = F.when(F.col("fetch_id").isNull(), "kept").when(F.col("was_archived"), "updated").otherwise("inserted")
-    return newest.select(*DAILY_BARS.names, outcome.alias("outcome"))
+    return newest.selectExpr(*WITH_MERGE_OUTCOME)
 
 
 def current_bars(bars: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ functions work on batches and on streams, and parse each message once.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ class Feed:
         """The table's columns under the names that they have in a message."""
         return schemas.record(**{_message_key(field.name): field.dataType for field in self.schema})
 
-    def parse(self) -> Column:
+    @cached_property
+    def parsed(self) -> Column:
         """``msg_value`` read with the declared schema, as ``json_objects.parse_object`` gives it."""
         return parse_object(utf8_text(F.col("msg_value")), self.message_schema)
 
@@ -107,7 +109,7 @@ def by_feed(value: Callable[[Feed], Column]) -> Column:
 
 def with_outcome(messages: DataFrame) -> DataFrame:
     """The messages of both feeds with their ``outcome``, in one scan."""
-    return of_feeds(messages).withColumn("outcome", once(by_feed(lambda feed: bind(feed.parse(), feed.outcome))))
+    return of_feeds(messages).withColumn("outcome", once(by_feed(lambda feed: bind(feed.parsed, feed.outcome))))
 
 
 def rejects(messages: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def _read(messages: DataFrame, feed: Feed) -> DataFrame:
     event = (parsed["body"][_message_key(name)].alias(name) for name in feed.schema.names)
     return (
         messages.where(F.col("topic") == feed.topic)
-        .withColumn("parsed", once(feed.parse()))
+        .withColumn("parsed", once(feed.parsed))
         .select(*schemas.MESSAGES.names, feed.outcome(parsed).alias("outcome"), *event)
     )
 

@@ -41,17 +41,22 @@ def histories(payloads: DataFrame) -> DataFrame:
     return parsed.select(*FETCH, F.col("parsed.body").alias("history"))
 
 
-def price_bars(payloads: DataFrame) -> DataFrame:
-    """One row per list element of every payload; notices without prices keep their row and place."""
+def price_bars(payloads: DataFrame, whole_dates_only: bool = False) -> DataFrame:
+    """One row per list element of every payload; notices without prices keep their row and place.
+
+    A date with a fraction of a second is rounded down, or with ``whole_dates_only`` counts as no date.
+    """
     seconds = F.col("bar.date")
-    is_date = (seconds >= _YEAR_1900_SECONDS) & (seconds < _YEAR_2100_SECONDS) & (seconds == F.rint(seconds))
+    is_date = (seconds >= _YEAR_1900_SECONDS) & (seconds < _YEAR_2100_SECONDS)
+    if whole_dates_only:
+        is_date &= seconds == F.rint(seconds)
     elements = histories(payloads).select(*FETCH, F.posexplode("history.prices").alias("pos", "bar"))
     return elements.select(
         "fetch_id",
         "pos",
         "stock_name",
         "fetched_at",
-        F.when(is_date, F.timestamp_seconds(seconds.cast("long"))).alias("bar_ts"),
+        F.when(is_date, F.timestamp_seconds(F.floor(seconds))).alias("bar_ts"),
         F.col("bar.open").alias("open_price"),
         F.col("bar.close").alias("close_price"),
         F.col("bar.adjclose").alias("adjclose"),

@@ -8,7 +8,7 @@ FROM (
     UNION ALL BY NAME
     SELECT *, make_timestamp(epoch_us(bar_ts))::DATE AS bar_date
     FROM listed_bars
-    WHERE bar_ts IS NOT NULL AND adjclose IS NOT NULL
+    WHERE bar_ts IS NOT NULL AND is_whole_date AND adjclose IS NOT NULL
 )
 QUALIFY row_number() OVER (
     PARTITION BY stock_name, bar_date ORDER BY fetched_at DESC, fetch_id DESC NULLS LAST, pos

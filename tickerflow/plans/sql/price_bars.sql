@@ -1,2 +1,2 @@
 -- uses: listed_bars
-SELECT * EXCLUDE (is_latest) FROM listed_bars
+SELECT * EXCLUDE (is_latest, is_whole_date) FROM listed_bars

@@ -1,2 +1,2 @@
 -- uses: listed_bars
-SELECT * EXCLUDE (is_latest) FROM listed_bars WHERE is_latest AND adjclose IS NOT NULL
+SELECT * EXCLUDE (is_latest, is_whole_date) FROM listed_bars WHERE is_latest AND adjclose IS NOT NULL

@@ -3,12 +3,10 @@ WITH published AS (
     SELECT if(map_contains(headers, 'stock_name'), headers['stock_name'], stock_name) AS stock_name,
         if(map_contains(headers, 'event_type'), headers['event_type'], kind || '_' || served_requests.stock_name)
             AS event_type,
-        quantity, price
+        if(map_contains(headers, 'quantity'), NULL, quantity) AS quantity, price
     FROM served_requests
-    WHERE price <> 0
-        AND coalesce(
-            headers['price'], headers['quantity'], headers['transaction_amount'], headers['transaction_timestamp']
-        ) IS NULL
+    WHERE price <> 0 AND map_contains(headers, 'price') IS NOT TRUE
+        AND coalesce(headers['quantity'], headers['transaction_amount'], headers['transaction_timestamp']) IS NULL
 )
 SELECT stock_name,
     sum(quantity)::BIGINT AS total_quantity_purchased,

@@ -1,7 +1,6 @@
 -- uses: histories
-SELECT fetch_id, pos, stock_name, fetched_at, is_latest,
-    CASE WHEN seconds >= -2208988800 AND seconds < 4102444800 AND seconds = floor(seconds)
-        THEN to_timestamp(seconds) END AS bar_ts,
+SELECT fetch_id, pos, stock_name, fetched_at, is_latest, seconds = floor(seconds) AS is_whole_date,
+    CASE WHEN seconds >= -2208988800 AND seconds < 4102444800 THEN to_timestamp(floor(seconds)) END AS bar_ts,
     CASE WHEN json_type(bar, '$.open') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN (bar -> '$.open')::DOUBLE END
         AS open_price,
     CASE WHEN json_type(bar, '$.close') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN (bar -> '$.close')::DOUBLE END
