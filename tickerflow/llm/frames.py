@@ -21,6 +21,9 @@ TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
 # Spark otherwise keeps the shuffle files of a finished query until its plan happens to be garbage collected.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The bitmap of ``sieve`` has at most this many 64-bit words, whatever the number of ids.
+_SIEVE_WORDS = 1 << 20
+
 TextKernel = Callable[[pa.Array], Iterable]
 
 
@@ -35,6 +38,24 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return read_parquet(frame.sparkSession, frame.schema, folder)
 
 
+def sieve(documents: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be ``listed``, and those whose id is not, without shuffling any.
+
+    A bitmap of the ids' hashes is broadcast, so that only the first part needs an exact join.
+    """
+
+    def word(rows: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(rows["doc_id"]), F.lit(_SIEVE_WORDS))
+
+    def bit(rows: DataFrame) -> Column:
+        place = F.shiftrightunsigned(F.xxhash64(rows["doc_id"]), 58).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    bitmap = F.broadcast(listed.groupBy(word(listed).alias("word")).agg(F.bit_or(bit(listed)).alias("bits")))
+    is_set = (word(documents) == bitmap["word"]) & (bit(documents).bitwiseAND(bitmap["bits"]) != 0)
+    return documents.join(bitmap, is_set, "left_semi"), documents.join(bitmap, is_set, "left_anti")
+
+
 def group_key(*columns: Column | str) -> Column:
     """One text for each combination of values, so that groups with null values can be joined."""
     parts = (F.col(column) if isinstance(column, str) else column for column in columns)

@@ -17,13 +17,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.llm.bottom_k import Similarity
-from tickerflow.llm.frames import map_texts, stored
+from tickerflow.llm.frames import map_texts, sieve, stored
 from tickerflow.operators.components import connected_components
-from tickerflow.operators.joins import lookup_join, lookup_table
 from tickerflow.session import shuffle_partitions
 
 # One side of a tile holds about this many sets and shingles at most.
@@ -50,9 +49,10 @@ def near_duplicate_groups(
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     copies = stored(_exact_copies(sketches.where(can_link)), "exact_copies")
     postings = _postings(sketches.where(can_link), similarity)
-    members = _teams(documents, postings, similarity)
+    sets = _posted_sets(documents, postings, similarity)
+    members = _teams(sets, similarity)
     links = members.where("in_team").select("doc_id", F.col("leader").alias("partner"))
-    links = links.union(_links_in_tiles(members, postings, similarity, block_sets)).union(copies)
+    links = links.union(_links_in_tiles(_seats(members, postings, block_sets), sets, similarity)).union(copies)
 
     roots = connected_components(stored(links, "links")).select(F.col("node").alias("doc_id"), "root")
     component = F.coalesce("root", "doc_id").alias("component_id")
@@ -68,10 +68,11 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     groups = near_duplicate_groups(documents, similarity).where(F.col("doc_id").isNotNull())
     ids = groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
     ids = stored(ids, "duplicate_ids")
-    untouched = lookup_join(documents, ids.select("doc_id"), "doc_id", "left_anti")
-    repeated = lookup_join(documents, ids.where("kept").select("doc_id"), "doc_id", "left_semi")
+    doubtful, clear = sieve(documents, ids)
+    untouched = clear.unionByName(doubtful.join(ids.hint("merge"), "doc_id", "left_anti"))
+    repeated = documents.join(stored(ids.where("kept"), "repeated_ids"), "doc_id", "left_semi")
     chosen = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias("chosen"))
-    return untouched.union(chosen.select("chosen.*")).to(documents.schema.toNullable())
+    return untouched.unionByName(chosen.select("chosen.*"))
 
 
 def _exact_copies(sketches: DataFrame) -> DataFrame:
@@ -103,72 +104,86 @@ def _postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return stored(ranked.where("rank >= must_share").select("value", "doc_id", "typical"), "postings")
 
 
-def _teams(documents: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full ``shingles`` of each document that shares a list, and whether it is ``in_team`` with its ``leader``.
-
-    Its ``cell`` names the team, or else the others that share its longest list but are not linked to the leader.
-    """
+def _posted_sets(documents: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The full ``shingles`` of each document that shares a list, with the ``value`` and ``leader`` of its longest."""
     leader = F.min_by("doc_id", F.struct(-F.col("typical"), "doc_id"))
     lists = postings.groupBy("value").agg(F.count("*").alias("length"), leader.alias("leader")).where("length > 1")
     entries = postings.join(stored(lists, "lists"), "value")
     longest = entries.groupBy("doc_id").agg(F.max(F.struct("length", "value", "leader")).alias("list"))
-    longest = lookup_table(longest.select("doc_id", "list.value", "list.leader"))
+    longest = stored(longest.select("doc_id", "list.value", "list.leader"), "longest_lists")
+    followed = longest.where("leader != doc_id").selectExpr("leader AS doc_id", "true AS is_followed").distinct()
+    roles = longest.join(followed, "doc_id", "left")
+
+    def pack(texts: pa.Array) -> Iterator[tuple]:
+        return zip(*((len(own), own.tobytes()) for own in similarity.shingle_sets(texts)))
 
-    def pack(texts: pa.Array) -> list[list[bytes]]:
-        return [[own.tobytes() for own in similarity.shingle_sets(texts)]]
+    texts = sieve(documents.select("doc_id", "text"), longest)[0].join(roles.hint("merge"), "doc_id").distinct()
+    return stored(map_texts(texts, roles.columns, "text", "size long, shingles binary", lambda: pack), "sets")
 
-    texts = documents.select("doc_id", "text").join(longest, "doc_id").distinct()
-    sets = stored(map_texts(texts, ["doc_id", "value", "leader"], "text", "shingles binary", lambda: pack), "sets")
+
+def _teams(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Whether each posted document is ``in_team`` with its ``leader``.
+
+    Its ``cell`` names the team, or else the others that share its longest list but are not linked to the leader.
+    """
 
     @F.arrow_udf("boolean")
     def is_linked(own: pa.Array, leaders: pa.Array) -> pa.Array:
         return pa.array(map(similarity.is_linked, _unpack(own), _unpack(leaders)), pa.bool_())
 
-    leaders = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("leader_shingles"))
-    tested = sets.join(leaders, "leader").withColumn("in_team", is_linked("shingles", "leader_shingles"))
+    leaders = sets.where("is_followed").selectExpr("doc_id AS leader", "shingles AS leader_shingles")
+    followers = sets.where("leader != doc_id").join(leaders, "leader")
+    tested = followers.select(*sets.columns, is_linked("shingles", "leader_shingles").alias("in_team"))
+    members = tested.union(sets.where("leader = doc_id").withColumn("in_team", F.lit(True)))
     cell = F.when(F.col("in_team"), F.concat(F.lit("team "), "leader")).otherwise(F.concat(F.lit("list "), "value"))
-    size = F.octet_length("shingles") / np.dtype(np.int64).itemsize
-    members = tested.select("doc_id", "shingles", "leader", "in_team", cell.alias("cell"), size.alias("size"))
-    return stored(members, "teams")
-
-
-def _links_in_tiles(members: DataFrame, postings: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
-    """Links that span all those between cells that share a list, and within cells other than teams."""
-    blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_SHINGLES))
-    cells = members.groupBy("cell", "in_team").agg(F.count("*").alias("members"), blocks.alias("blocks"))
-    placed = members.join(stored(cells, "cells"), ["cell", "in_team"])
-    placed = placed.withColumn("block", _block(F.col("cell"), F.pmod(F.xxhash64("doc_id"), "blocks")))
-    sides = _tiles(placed, postings).withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    rows = placed.select("block", "doc_id", "shingles").join(stored(sides, "tiles"), "block")
-    is_on = [(F.col("block") == F.col(side)).alias(f"is_{side}") for side in ("left", "right")]
-    rows = rows.select("left", "right", "doc_id", "shingles", *is_on)
-
-    def link(tile: pa.Table) -> pa.Table:
-        left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-        sets = list(_unpack(tile["shingles"]))
-        links = similarity.spanning_links(sets, left, right) if len(left) and len(right) else ()
-        ends = np.array(list(links), np.int64).reshape(-1, 2)
-        return pa.table({"doc_id": tile["doc_id"].take(ends[:, 0]), "partner": tile["doc_id"].take(ends[:, 1])})
+    return stored(members.select("doc_id", "leader", "in_team", "size", cell.alias("cell")), "teams")
 
-    tiles = rows.repartition(shuffle_partitions(rows.sparkSession), "left", "right").groupBy("left", "right")
-    return tiles.applyInArrow(link, members.select("doc_id", F.col("doc_id").alias("partner")).schema)
 
+def _seats(members: DataFrame, postings: DataFrame, block_sets: int) -> DataFrame:
+    """In which tiles each document sits. A tile is one ``block`` of a ``host`` cell and one ``party`` of its guests.
 
-def _tiles(placed: DataFrame, postings: DataFrame) -> DataFrame:
-    """The ``left`` and ``right`` blocks to compare. A list has few cells: each is named after a list no shorter."""
-    posted = placed.select("doc_id", "cell", "blocks").join(postings, "doc_id")
-    posted = stored(posted.select("value", F.struct("cell", "blocks").alias("one")).distinct(), "cell_postings")
-    neighbours = posted.join(posted.withColumnRenamed("one", "other"), "value").where("one.cell < other.cell")
-    loose = placed.where("members > 1 AND NOT in_team").select(F.struct("cell", "blocks").alias("one"))
-    tiles = neighbours.select("one", "other").union(loose.select("one", "one")).distinct()
-    for side, cell in (("left", F.col("one")), ("right", F.col("other"))):
-        numbered = tiles.withColumn(side, F.explode(F.sequence(F.lit(0), cell["blocks"] - 1)))
-        tiles = numbered.withColumn(side, _block(cell["cell"], F.col(side)))
-    return tiles.select("left", "right")
+    Of two cells that share a list, the smaller is a guest of the larger, and a cell that is no team is its own guest.
+    A list has few cells, since each is named after a list that is no shorter.
+    """
+    load = F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_SHINGLES).alias("load")
+    cells = stored(members.groupBy("cell", "in_team").agg(F.count("*").alias("members"), load), "cells")
+    posted = members.join(postings, "doc_id").select("value", "cell").distinct().join(cells, "cell")
+    posted = stored(posted.select("value", F.struct("load", "cell").alias("guest")), "cell_postings")
+    neighbours = posted.join(posted.withColumnRenamed("guest", "host"), "value").where("guest < host")
+    loose = cells.where("members > 1 AND NOT in_team").select(F.struct("load", "cell").alias("own"))
+    visits = stored(neighbours.select("guest", "host").union(loose.select("own", "own")).distinct(), "visits")
+    hosts = visits.groupBy("host").agg(F.ceil(F.sum("guest.load")).alias("parties"))
+    hosts = stored(hosts.withColumn("blocks", F.ceil("host.load")), "hosts")
+
+    def seated(cells: DataFrame, role: str, one_of: str, each_of: str) -> DataFrame:
+        return members.join(cells, F.col("cell") == F.col(f"{role}.cell")).select(
+            "doc_id",
+            F.col("host.cell").alias("host"),
+            F.lit(role == "guest").alias("is_guest"),
+            F.pmod(F.xxhash64("doc_id"), one_of).alias(one_of),
+            F.explode(F.sequence(F.lit(0), F.col(each_of) - 1)).alias(each_of),
+        )
+
+    guests = seated(visits.join(hosts, "host"), "guest", one_of="parties", each_of="blocks")
+    seats = guests.unionByName(seated(hosts, "host", one_of="blocks", each_of="parties"))
+    return stored(seats.withColumnsRenamed({"blocks": "block", "parties": "party"}), "seats")
+
+
+def _links_in_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that span all those between the guests and the hosts of each tile."""
 
+    def link(tile: pa.Table) -> pa.Table:
+        is_guest, links = tile["is_guest"].to_numpy(), []
+        if is_guest.any() and not is_guest.all():
+            sides = np.flatnonzero(is_guest), np.flatnonzero(~is_guest)
+            links = list(similarity.spanning_links(list(_unpack(tile["shingles"])), *sides))
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"doc_id": tile["doc_id"].take(ends[:, 0]), "partner": tile["doc_id"].take(ends[:, 1])})
 
-def _block(cell: Column, number: Column) -> Column:
-    return F.concat_ws("/", cell, number)
+    tile = ("host", "block", "party")
+    rows = sieve(sets.select("doc_id", "shingles"), seats)[0].join(seats, "doc_id")
+    tiles = rows.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
+    return tiles.applyInArrow(link, sets.selectExpr("doc_id", "doc_id AS partner").schema)
 
 
 def _unpack(sets: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
