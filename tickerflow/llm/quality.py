@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.binding import bind, once
 from tickerflow.llm.covariance import RobustCovariance, chi_square_quantile
-from tickerflow.llm.frames import group_key, stored
+from tickerflow.llm.frames import group_key, sieve, stored
 from tickerflow.llm.text import WORD, or_empty, words_of
-from tickerflow.operators.joins import lookup_join, lookup_table
+from tickerflow.operators.joins import lookup_join
 
 SYMBOL = r"[#*$%&|<>]"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -46,10 +46,11 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
 
 def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
-    rejected = _verdicts(documents, rules).where("NOT kept").select(F.col("doc_id").alias("id"), "content")
-    rejected = lookup_table(rejected.distinct())
-    is_same = documents["doc_id"].eqNullSafe(rejected["id"]) & (_content(documents, rules) == rejected["content"])
-    return documents.join(rejected, is_same, "left_anti")
+    rejected = stored(_verdicts(documents, rules).where("NOT kept").select("doc_id", "content").distinct(), "rejected")
+    doubtful, clear = sieve(documents, rejected)
+    exact = rejected.toDF("id", "content").hint("merge")
+    is_same = documents["doc_id"].eqNullSafe(exact["id"]) & (_content(documents, rules) == exact["content"])
+    return clear.union(doubtful.join(exact, is_same, "left_anti"))
 
 
 def text_statistics(text: Column) -> Column:
