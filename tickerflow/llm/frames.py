@@ -5,13 +5,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tickerflow.llm.text import or_empty
-from tickerflow.session import scoped_settings
+from tickerflow.session import scoped_settings, where_unset
 from tickerflow.sources.folders import read_parquet, write_parquet
 from tickerflow.sources.workspace import new_folder
 
@@ -67,11 +67,17 @@ def valid_text(text: Column | str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark hand texts to Python in batches that both sides hold easily."""
+    for key, value in where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8MB"}).items():
+        spark.conf.set(key, value)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = TEXT_BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that the last column of each holds about ``size`` bytes. No text is split."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy(), dtype=np.int64) // size
-        starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
+        lengths = pc.binary_length(batch.columns[-1]).to_numpy()
+        starts = np.flatnonzero(np.diff((lengths.cumsum() - lengths) // size, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
 
@@ -83,6 +89,7 @@ def map_texts(
 
     Each task calls ``start`` once for its kernel, which turns an array of texts into one sequence per field.
     """
+    limit_arrow_batches(frame.sparkSession)
     added = StructType.fromDDL(fields)
     types = [to_arrow_type(field.dataType) for field in added]
     schema = StructType([*frame.select(*keep).schema, *added])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.llm.assignments import Assignment, assignments
-from tickerflow.llm.frames import each_text, map_texts, valid_text
+from tickerflow.llm.frames import each_text, limit_arrow_batches, map_texts, valid_text
 
 # Kind -> pattern, and the least length of its group ``value``. A match with a shorter value is dropped.
 PATTERNS = {
@@ -74,6 +74,7 @@ def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", min_score:
     def redacted(texts: pa.Array) -> pa.Array:
         return pa.array((_redacted(text.as_py(), marker, min_score) for text in texts), pa.string())
 
+    limit_arrow_batches(documents.sparkSession)
     changed = redacted(valid_text("text"))
     updates = {"text": F.coalesce(changed, "text")}
     if "n_chars" in documents.columns:
