@@ -35,11 +35,6 @@ def utc_day_of_instant(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_millis(instant) / DAY_MS).cast("int"))
 
 
-def hour_of_instant(instant: Column) -> Column:
-    """The number of whole hours between the epoch and a timestamp."""
-    return period(F.unix_millis(instant), HOUR_MS)
-
-
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))

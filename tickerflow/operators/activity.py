@@ -174,8 +174,8 @@ def checks_before_trades(calls: DataFrame, operations: DataFrame) -> DataFrame:
     moments = steps.groupBy("stock_name", moment).agg(
         *(total.alias(name) for name, total in totals.items()), F.bool_or("has_trade").alias("has_trade")
     )
-    hour = period(F.col(moment), HOUR_MS)
-    attention = running(moments, ["stock_name"], [moment], hour, totals, include_current=False, ungrouped=steps)
+    timeline = ["stock_name"], [moment], F.col(moment)
+    attention = running(moments, *timeline, totals, include_current=False, ungrouped=steps)
     return (
         trades.join(attention.where("has_trade").hint("merge"), [moment, "stock_name"])
         .select(*trades.columns, *totals)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.numbers import sum_or_zero
 from tickerflow.functions.times import MINUTE_MS, is_plausible, period, utc_day
+from tickerflow.functions.trades import SIDES, is_side
 from tickerflow.operators.activity import activity_counts, pooled_activity
+from tickerflow.operators.running import running
 
 CLIENT = ("host", "user_agent")
 SESSION_GAP_MS = 30 * MINUTE_MS
 CONVERSION_WINDOW_MS = 10 * MINUTE_MS
 
-_WINDOWS_PER_STRETCH = 6
-
 
 def client_activity(calls: DataFrame, operations: DataFrame) -> DataFrame:
     """``pooled_activity`` of the rows that have a client and a plausible time."""
@@ -58,32 +58,21 @@ def check_conversion(
 ) -> DataFrame:
     """Per ticker and day, how many checks the same client followed with a trade within ``window_ms``.
 
-    A check only needs the next buy and the next sell, so nothing is paired. Timelines are scanned in
-    stretches of a few windows; a trade near the start of a stretch is also shown to the one before.
+    A check only needs the next buy and the next sell, so nothing is paired: each timeline is scanned backwards.
     """
-    millis, checks, counts = F.col("millis"), F.col("checks"), activity_counts()
-    stretch_ms = _WINDOWS_PER_STRETCH * window_ms
-    earliest_check = F.when(F.col("is_trade"), millis - window_ms).otherwise(millis)
-    stretches = F.sequence(period(earliest_check, stretch_ms), period(millis, stretch_ms))
-    moments = (
+    millis, checks, is_trade = F.col("millis"), F.col("checks"), F.col("is_trade")
+    key, upcoming = ["stock_name", *CLIENT], {f"next_{side}": F.min(f"next_{side}") for side in SIDES}
+    events = (
         client_activity(calls, operations)
         .where(F.col("stock_name").isNotNull())
-        .withColumn("stretch", F.explode(stretches))
-        .groupBy(*CLIENT, "stock_name", "stretch", "millis")
-        .agg(*counts.values())
+        .withColumns({f"next_{side}": F.when(is_trade & is_side(side), millis) for side in SIDES})
     )
-    later = (
-        Window.partitionBy("stretch", "stock_name", *CLIENT)
-        .orderBy(millis.desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+    moments = events.groupBy(*key, "millis").agg(
+        activity_counts()["checks"], (-millis).alias("age"), *(value.alias(name) for name, value in upcoming.items())
     )
-
-    def followed_by(trades: str) -> Column:
-        return F.min(F.when(F.col(trades) > 0, millis)).over(later) - millis <= window_ms
-
-    bought, sold = F.col("bought"), F.col("sold")
+    bought, sold = (F.col(name) - millis <= window_ms for name in upcoming)
     return (
-        moments.withColumns({"bought": followed_by("buys"), "sold": followed_by("sells")})
+        running(moments, key, ["age"], -millis, upcoming, include_current=False, ungrouped=events)
         .where(checks > 0)
         .groupBy("stock_name", utc_day(millis).alias("check_day"))
         .agg(

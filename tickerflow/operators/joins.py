@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tickerflow.functions.times import hour_of_instant
 from tickerflow.operators.running import running
 from tickerflow.sources.workspace import checkpointed
 
@@ -35,12 +34,12 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right
     """Give each left row the columns of its key's latest right row at or before it, or nulls.
 
     Both times are timestamps, and ``right`` has one row per key and time. The two sides are merged into
-    one timeline that is scanned hour by hour, so no row meets more than one partner.
+    one timeline that is scanned in stretches of equal size, so no row meets more than one partner.
     """
     values = [name for name in right.columns if name not in (key, right_time)]
     newest = {name: F.max_by(name, right_time) for name in values} | {right_time: F.max(right_time)}
     timeline = _timeline(left, F.col(left_time), right, F.col(right_time))
-    joined = running(timeline, [key], ["_at", "_is_left"], hour_of_instant(F.col("_at")), newest)
+    joined = running(timeline, [key], ["_at", "_is_left"], F.unix_micros("_at"), newest)
     return joined.where("_is_left").drop("_at", "_is_left")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.numbers import correlation, relative_change
-from tickerflow.functions.times import HOUR_MS, period
 from tickerflow.functions.trades import has_side, net_shares
 from tickerflow.operators.activity import daily_trading, dated_trades
 from tickerflow.operators.archive import adjusted_closes, daily_returns, latest_bars
@@ -19,8 +18,7 @@ def running_net_shares(operations: DataFrame) -> DataFrame:
     moment, held = "transaction_timestamp", F.sum("net_shares")
     trades = dated_trades(operations).where(has_side()).withColumn("net_shares", net_shares())
     changes = trades.groupBy("stock_name", moment).agg(held.alias("net_change"), held.alias("net_shares"))
-    hour = period(F.col(moment), HOUR_MS)
-    return running(changes, ["stock_name"], [moment], hour, {"net_shares": held}, ungrouped=trades)
+    return running(changes, ["stock_name"], [moment], F.col(moment), {"net_shares": held}, ungrouped=trades)
 
 
 def daily_holdings_value(operations: DataFrame, bars: DataFrame, through: date) -> DataFrame:

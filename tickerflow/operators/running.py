@@ -1,5 +1,6 @@
 """Running aggregates that stay parallel when one key holds a large share of the rows."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,27 +8,32 @@ from pyspark.sql import functions as F
 
 from tickerflow.session import shuffle_partitions
 
+_FEWEST_STRETCHES = 1024
+_STRETCHES_PER_TASK = 4
+
 
 def running(
     frame: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    part: Column,
+    position: Column,
     totals: Mapping[str, Column],
     include_current: bool = True,
     ungrouped: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each column named in ``totals`` with its aggregate over the key's rows so far.
 
-    A window over the key alone would sort all of a busy key in one task. Here ``part`` cuts each key's
-    rows into consecutive stretches, such as hours. Each stretch is aggregated to one row, those few rows
-    are accumulated per key, and every stretch then starts from the total of the stretches before it.
+    A window over the key alone would sort all of a busy key in one task. Here the quantiles of ``position``
+    cut the rows into stretches of about equal size, however they crowd together. Each key's stretch is aggregated
+    to one row, those few rows are accumulated per key, and every stretch then starts from the total before it.
 
-    ``part`` must not decrease along ``order``. Each aggregate may read only the columns named in
-    ``totals`` and must be able to combine its own results, as ``sum``, ``max`` and ``max_by`` can. If
+    ``position`` is a number that does not decrease along ``order``. Each aggregate may read only the columns named
+    in ``totals`` and must be able to combine its own results, as ``sum``, ``max`` and ``max_by`` can. If
     ``frame`` was itself made by applying them, pass the ``ungrouped`` rows too, to save repeating that.
     """
-    stretches = (frame if ungrouped is None else ungrouped).groupBy(*keys, part.alias("_part"))
+    rows = frame if ungrouped is None else ungrouped
+    part = _stretch(position, _stretch_bounds(rows, position))
+    stretches = rows.withColumn("_part", part).groupBy(*keys, "_part")
     per_stretch = stretches.agg(*(total.alias(name) for name, total in totals.items()))
     if keys:
         # These rows are few bytes, so Spark would otherwise merge them into very few tasks.
@@ -47,3 +53,26 @@ def running(
         .where("_is_input")
         .drop("_part", "_is_input")
     )
+
+
+def _stretch_bounds(rows: DataFrame, position: Column) -> list[float]:
+    """Ascending quantiles of the position. Their number follows the session's tasks, not the rows."""
+    stretches = max(_FEWEST_STRETCHES, _STRETCHES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    shares = _numbers([n / stretches for n in range(1, stretches)])
+    return rows.agg(F.percentile_approx(position.cast("double"), shares, 2 * stretches)).first()[0] or []
+
+
+def _stretch(position: Column, bounds: list[float]) -> Column:
+    """The number of bounds below the position, by binary search."""
+    table = _numbers(bounds)
+    steps = F.lit([1 << power for power in reversed(range(len(bounds).bit_length()))]).cast("array<int>")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) < position, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def _numbers(values: list[float]) -> Column:
+    """A long array as one literal; ``lit`` would build an expression for each element."""
+    return F.from_json(F.lit(json.dumps(values)), "array<double>")
