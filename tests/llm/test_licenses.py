@@ -7,9 +7,8 @@ from tickerflow.llm.licenses import scan_licenses
 
 
 def test_names_equal_a_plain_search(spark, corpus):
-    rows, folder = corpus(
-        "CC-BY cc cc by; MIT_License", "license mit", "by cc", "é mit license", "mit licenseé", "apache\nLICENSE " * 3000
-    )
+    near_misses = "license mit", "by cc", "mit licenseé"
+    rows, folder = corpus("CC-BY cc cc by; MIT_License", "é mit license", "apache\nLICENSE " * 3000, *near_misses)
     found = by_id(queries.license_labels(spark, folder))
     for row in rows:
         words, own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(row["text"])), found[row["doc_id"]]
@@ -20,9 +19,10 @@ def test_names_equal_a_plain_search(spark, corpus):
             if words[start : start + len(phrase)] == phrase
         ]
         starts, labels = [start for start, _ in places], {label for _, label in places}
-        assert (own["n_words"], own["n_base"], own["base_labels"]) == (len(words), len(places), ",".join(sorted(labels)))
+        assert (own["n_words"], own["n_base"]) == (len(words), len(places))
+        assert own["base_labels"] == ",".join(sorted(labels)) and labels <= set(own["labels"].split(","))
         assert (own["first_word"], own["last_word"]) == (min(starts, default=None), max(starts, default=None))
-        assert labels <= set(own["labels"].split(",")) and bool(labels) == bool(own["labels"]) == (0 < own["score"] <= 1)
+        assert bool(labels) == bool(own["labels"]) == (0 < own["score"] <= 1)
 
 
 def test_notices_survive_small_changes_but_not_the_loss_of_a_key_phrase(spark):

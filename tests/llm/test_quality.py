@@ -37,7 +37,7 @@ def test_estimates_resist_a_cluster_of_outliers(spark):
     draw = np.random.default_rng(1)
     truth = np.array([[1.0, 0.9], [0.9, 1.0]])
     points = np.vstack([draw.multivariate_normal([5, -3], truth, 3000), draw.normal([8, -6], 0.3, (1000, 2))])
-    rows = spark.createDataFrame([("only", *map(float, point)) for point in points], "cohort string, x double, y double")
+    rows = spark.createDataFrame([("only", *point) for point in points.tolist()], "cohort string, x double, y double")
     estimator = RobustCovariance({"x": 0.01, "y": 0.01})
     fits = estimator.fit(rows)
     fit = fits.first()
