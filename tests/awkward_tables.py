@@ -23,6 +23,8 @@ SCHEMAS = {
     "price_payloads": schemas.PAYLOADS,
     "daily_bars": schemas.DAILY_BARS,
     "watchlist": schemas.WATCHLIST,
+    "operation_history": schemas.OPERATIONS,
+    "client_reviews": schemas.CLIENT_REVIEWS,
 }
 
 
@@ -38,6 +40,8 @@ class AwkwardTables(random.Random):
             "price_payloads": [self._payload() for _ in range(70)],
             "daily_bars": self._with_copies(self._bars()),
             "watchlist": [{"stock_name": name, "company_name": None} for name in ("HOT", "AAA", "EEE", "IDLE")],
+            "operation_history": self._with_copies([self._trade() for _ in range(200)]),
+            "client_reviews": [self._review(number) for number in range(30)],
         }
 
     def _mostly(self, usual, *odd):
@@ -73,6 +77,10 @@ class AwkwardTables(random.Random):
             row |= {"price": self._mostly(1.0, NAN, INF), "quantity": self.choice([2**31 - 1, -(2**31)])}
         return row | {"event_type": self._mostly(row["event_type"], None, row["event_type"])}
 
+    def _review(self, number: int) -> dict:
+        verdict = self._mostly(self.choice(["human", "automated"]), None, "unsure")
+        return {"review_id": number, "verdict": verdict, "reviewed_on": date(2024, 6, 1)} | self._client()
+
     def _messages(self) -> list[dict]:
         rows = []
         for _ in range(700):

@@ -4,11 +4,13 @@ import inspect
 
 import pytest
 
-from tests.comparing import assert_matches_sql, sql_rows
+from tests.builders import land, payload, quote, request, trade_message
+from tests.comparing import assert_matches_sql, rows, sql_rows
 from tickerflow.cli import PARSERS, main
 from tickerflow.jobs.bar_archive import BarArchive
 from tickerflow.plans import named_queries
 from tickerflow.plans.statements import statement
+from tickerflow.schemas import MESSAGES, PAYLOADS, REQUESTS
 from tickerflow.streaming.quotes import QuoteUpsert, TradePricing
 from tickerflow.streaming.totals import CheckWindows, TopPurchases
 
@@ -55,7 +57,7 @@ def test_the_whole_flow_does_not_publish_a_request_again(spark, run, awkward_dir
     ("line", "job", "name"),
     [
         ("monitor top-purchases {source}", TopPurchases, "stream_top_purchases"),
-        ("monitor check-windows {source} --max-disorder 1", CheckWindows, "stream_check_windows"),
+        ("monitor check-windows {source} --batch-limit 1", CheckWindows, "stream_check_windows"),
         ("upsert-quotes {payloads} --batch-limit 1", QuoteUpsert, "stream_quote_upsert"),
         ("price-trades {requests} {payloads}", lambda *given: TradePricing(*given, None), "stream_price_trades"),
     ],
@@ -65,6 +67,50 @@ def test_streaming_commands(spark, run, awkward_dir, tmp_path, line, job, name):
     assert_matches_sql(job(spark, f"{tmp_path}/table", f"{tmp_path}/state").read(), awkward_dir, statement(name))
 
 
+def test_a_stream_and_a_backfill_refuse_each_others_table(spark, run, tmp_path):
+    ingest = "ingest trades --source {out}/log --output {out}/%s --checkpoint {out}/%s.state --drain"
+    backfill = "backfill trades --source {out}/log --output {out}/%s"
+    for stock in "ABC":
+        land(tmp_path / "log", MESSAGES, [trade_message("buy", stock)])
+        run(ingest % ("streamed", "streamed"))
+        with pytest.raises(ValueError, match="kept by a stream"):
+            run(backfill % "streamed")
+    run(backfill % "loaded")
+    with pytest.raises(Exception, match="kept by a batch job"):
+        run(ingest % ("loaded", "loaded"))
+    for table in ("streamed", "loaded"):
+        assert sorted(rows(spark.read.parquet(f"{tmp_path}/{table}"), "stock_name")) == [("A",), ("B",), ("C",)]
+
+
+def test_two_publishers_share_a_log(spark, run, tmp_path):
+    shared = "publish {payloads} --topics {out}/log --refused {out}/refused --drain"
+    for name in ("one", "other"):
+        requests = land(tmp_path / name, REQUESTS, [request("GET", "/"), request("PUT", "/")])
+        run(f"{shared} --requests {requests} --checkpoint {requests}.state")
+    assert len(set(rows(spark.read.parquet(f"{tmp_path}/log"), "partition_id", "msg_offset"))) == 2
+    assert spark.read.parquet(f"{tmp_path}/refused").count() == 2
+
+
+def test_a_null_header_replaces_its_field_in_the_whole_flow(spark, run, tmp_path):
+    headers = {1: {}, 10: {"price": None}, 100: {"quantity": None}, 1000: {"transaction_amount": None}}
+    land(tmp_path / "requests", REQUESTS, [request("POST", f"/A/buy/{n}", own) for n, own in headers.items()])
+    land(tmp_path / "payloads", PAYLOADS, [payload("A", quote(1000, 1))])
+    inputs = "--requests {out}/requests --payloads {out}/payloads"
+    run("requests-to-report " + inputs + " --topics {out}/log --root {out} {database} --save {out}/top")
+    assert rows(spark.read.parquet(f"{tmp_path}/top")) == [("A", 1001, 500.5)]
+
+
+def test_a_stored_result_is_registered_listed_and_shown(spark, run, awkward_dir, tmp_path, capsys):
+    run("register-result quotes --input {out}/quotes --table quotes {database}")
+    assert capsys.readouterr().out.startswith("quotes\n")
+    run("upsert-quotes {payloads} --output {out}/quotes --checkpoint {out}/quotes.state --drain")
+    run("show --table quotes {database} --save {out}/shown")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/shown"), awkward_dir, statement("stream_quote_upsert"))
+    run("price-trades {requests} --quotes {out}/quotes --output {out}/priced --checkpoint {out}/priced.state --drain")
+    run("register-result priced-trades --input {out}/priced --table priced {database} --save {out}/trades")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/trades"), awkward_dir, statement("stream_price_trades"))
+
+
 def test_backfill_then_compact(run, catalog, awkward_dir):
     run("backfill trades {source} --output {out}/trades --start-with {data}/stock_operations.parquet")
     run("compact trades --input {out}/trades --output {out}/by_day --table by_day {database}")

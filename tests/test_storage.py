@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import check, frame, land
-from tests.comparing import rows
+from tests.comparing import assert_same_rows, rows
 from tickerflow.schemas import CALLS, LONG, OPERATIONS, record
 from tickerflow.session import scoped_settings
 from tickerflow.sources import stored, workspace
 from tickerflow.sources.folders import Folder
-from tickerflow.sources.stored import AppendTable, MergeTable, SnapshotTable
+from tickerflow.sources.stored import AppendTable, Batch, MergeTable, OtherWriterError, SnapshotTable
 
 COUNTS = record(key=LONG, n=LONG)
 
@@ -31,10 +31,34 @@ def test_repeating_the_last_version_changes_nothing(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), COUNTS)
     assert rows(table.read()) == []
     for version in (0, 1, 1):
-        table.append(counts(spark, (version, 1)), version)
+        table.append(counts(spark, (version, 1)), Batch("stream", version))
     assert sorted(rows(table.read())) == [(0, 1), (1, 1)]
-    with pytest.raises(ValueError, match="another checkpoint"):
-        table.append(counts(spark, (9, 9)), 0)
+    with pytest.raises(OtherWriterError, match="past batch 0"):
+        table.append(counts(spark, (9, 9)), Batch("stream", 0))
+    for intruder in (Batch("other", 1), None):
+        with pytest.raises(OtherWriterError, match="another checkpoint"):
+            table.append(counts(spark, (9, 9)), intruder)
+
+
+def test_writers_of_a_shared_table_are_told_apart(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), COUNTS, shared=True)
+    for key, batch in enumerate([Batch("one", 0), Batch("other", 0), None, Batch("one", 0), Batch("one", 1)]):
+        table.append(counts(spark, (key, 1)), batch)
+    assert sorted(rows(table.read(), "key")) == [(0,), (1,), (2,), (4,)]
+
+
+@pytest.mark.parametrize("write", ["append", "replace", "merge"])
+def test_a_view_follows_its_table_without_a_refresh(spark, catalog, tmp_path, write):
+    folder, kinds = tmp_path / "it's here", {"append": AppendTable, "replace": SnapshotTable}
+    table = kinds[write](spark, str(folder), COUNTS) if write in kinds else summing_table(spark, folder)
+    catalog.register_view("counts", table.definition())
+    assert rows(catalog.table("counts")) == []
+    for number in range(3):
+        getattr(table, write)(counts(spark, (number, 1), (0, 5) if number else (7, 7)), Batch("stream", number))
+        assert_same_rows(catalog.table("counts"), table.read())
+    files = set(folder.rglob("*"))
+    catalog.register_view("counts", table.definition())
+    assert set(folder.rglob("*")) == files and catalog.tables() == ["counts"]
 
 
 def test_an_append_interrupted_after_its_commit_is_finished_not_repeated(spark, tmp_path, monkeypatch):
@@ -118,11 +142,11 @@ def test_a_managed_table_is_never_dropped(spark, catalog, tmp_path):
 
 def test_new_files_show_after_a_refresh(catalog, tmp_path):
     catalog.register("calls", land(tmp_path / "calls", CALLS, [check("A")]), CALLS)
-    counts = catalog.keep_current("calls", seconds=0)
-    assert next(counts) == {"calls": 1}
+    counts = (catalog.table("calls").count() for _ in catalog.keep_current("calls", seconds=0))
+    assert next(counts) == 1
     land(tmp_path / "calls", CALLS, [check("B")])
     assert catalog.table("calls").count() == 1
-    assert next(counts) == {"calls": 2}
+    assert next(counts) == 2
 
 
 def test_scratch_space_lies_in_the_sessions_shared_folder(spark):

@@ -1,26 +1,27 @@
 """Streams give the batch result however their input is cut, and across restarts and repeated batches."""
 
-import logging
 import random
 from datetime import timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import check_message, land, message, minute, trade_message
+from tests.builders import check_message, land, message, minute, payload, quote, request, trade_message
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
 from tickerflow.operators import messages
 from tickerflow.operators.prices import current_figures
 from tickerflow.plans.statements import statement
 from tickerflow.schemas import CHECK_TOPIC, MESSAGES, PAYLOADS, REQUESTS, TRADE_TOPIC
-from tickerflow.session import scoped_settings
-from tickerflow.sources.folders import Folder, stream_parquet
-from tickerflow.sources.stored import SnapshotTable
+from tickerflow.sources.folders import Folder, read_parquet, stream_parquet
+from tickerflow.sources.stored import AppendTable
 from tickerflow.sources.tables import Tables
+from tickerflow.sources.topics import FileTopics, waiting_since
 from tickerflow.streaming.bursts import TradeBursts
 from tickerflow.streaming.ingestion import Ingestion
 from tickerflow.streaming.links import CheckToTrade
 from tickerflow.streaming.ordered import PositionFlips, ResentMessages
+from tickerflow.streaming.publishing import Publishing, Serving
 from tickerflow.streaming.quotes import QuoteUpsert, TradePricing
 from tickerflow.streaming.totals import CheckWindows, TopPurchases, TradeTrends
 
@@ -53,9 +54,7 @@ class Rig:
         cuts = [len(arrivals) * n // 3 for n in range(4)]
         first, second, third = (arrivals[start:end] for start, end in pairwise(cuts))
         self.feed(first)
-        # Without the closing batch that only moves the watermark, the repeated batch is one with data.
-        with scoped_settings(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            self.feed(second)
+        self.feed(second)
         self.forget_last_commit()
         return self.feed(third)
 
@@ -66,16 +65,39 @@ def roughly_in_broker_order(awkward_rows):
     return sorted(log, key=lambda row: row["broker_ts"] + timedelta(minutes=rng.uniform(0, 9)))
 
 
-@pytest.mark.parametrize(
-    ("kind", "name"),
-    [
-        (CheckWindows, "stream_check_windows"),
-        (TradeBursts, "stream_trade_bursts"),
-        (PositionFlips, "stream_position_flips"),
-        (CheckToTrade, "stream_check_to_trade"),
-        (ResentMessages, "stream_resent_messages"),
-    ],
-)
+IN_BROKER_TIME = [
+    (CheckWindows, "stream_check_windows"),
+    (TradeBursts, "stream_trade_bursts"),
+    (PositionFlips, "stream_position_flips"),
+    (CheckToTrade, "stream_check_to_trade"),
+    (ResentMessages, "stream_resent_messages"),
+]
+
+
+@pytest.mark.parametrize(("kind", "name"), IN_BROKER_TIME)
+def test_a_batch_limit_changes_no_result(spark, catalog, tmp_path, awkward_dir, awkward_rows, kind, name):
+    """The backlog has one file per partition, but two for the first, so each batch goes back in broker time."""
+    log = sorted(awkward_rows["topic_messages"], key=lambda row: row["broker_ts"])
+    first, *others = ([row for row in log if row["partition_id"] == partition] for partition in range(3))
+    for part in (first[:100], *others, first[100:]):
+        land(tmp_path / "log", MESSAGES, part)
+    job = Rig(spark, tmp_path, kind).job()
+    catalog.register_view(name, job.definition())
+    result = job.drain(FileTopics(spark, str(tmp_path / "log"), files_per_batch=1).stream(*kind.TOPICS))
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 4
+    assert_matches_sql(result, awkward_dir, statement(name))
+    assert_matches_sql(catalog.table(name), awkward_dir, statement(name))
+    assert not (tmp_path / "output_quarantine").exists()
+
+
+def test_a_limited_kafka_batch_waits_for_its_slowest_partition(spark, tmp_path):
+    log = [check_message("A", minute(n), partition_id=partition) for partition, n in ((0, 1), (0, 9), (1, 2), (1, 4))]
+    batch = read_parquet(spark, MESSAGES, land(tmp_path, MESSAGES, log))
+    assert waiting_since(batch, CHECK_TOPIC) is None
+    assert waiting_since(batch.withColumn("cut_by_offset", F.lit(True)), CHECK_TOPIC) == minute(4).timestamp() * 1e6
+
+
+@pytest.mark.parametrize(("kind", "name"), IN_BROKER_TIME)
 def test_monitor_in_broker_order(spark, tmp_path, awkward_dir, roughly_in_broker_order, kind, name):
     result = Rig(spark, tmp_path, kind).feed_in_three(roughly_in_broker_order)
     assert_matches_sql(result, awkward_dir, statement(name))
@@ -95,10 +117,69 @@ def test_job_in_any_order(spark, tmp_path, awkward_dir, awkward_rows, kind, tabl
 
 
 def test_pricing_resumes(spark, tmp_path, awkward_dir, awkward_rows):
-    rig = Rig(spark, tmp_path, TradePricing, REQUESTS, quotes=current_figures(Tables(spark, awkward_dir).payloads()))
+    payloads = Tables(spark, awkward_dir).payloads()
+    rig = Rig(spark, tmp_path, TradePricing, REQUESTS, quotes=lambda: current_figures(payloads))
     assert_matches_sql(rig.feed_in_three(awkward_rows["http_requests"]), awkward_dir, statement("stream_price_trades"))
 
 
+def test_each_batch_is_priced_from_the_quotes_as_they_are_then(spark, tmp_path):
+    upserts = Rig(spark, tmp_path / "quotes", QuoteUpsert, PAYLOADS)
+    rig = Rig(spark, tmp_path, TradePricing, REQUESTS, quotes=upserts.job().quotes)
+    (tmp_path / "input").mkdir()
+    pricing = rig.job().start(rig.source(), "100 milliseconds")
+    try:
+        for price in (5, 50):
+            upserts.feed([payload("A", quote(price, price), minute(price))])
+            land(tmp_path / "input", REQUESTS, [request("POST", "/A/buy/1")])
+            pricing.processAllAvailable()
+    finally:
+        pricing.stop()
+    assert rows(rig.job().read().orderBy("request_id"), "price") == [(5.0,), (50.0,)]
+
+
+def test_a_repeated_batch_is_published_at_its_first_prices(spark, tmp_path, monkeypatch):
+    def publish(*fetches):
+        payloads = read_parquet(spark, PAYLOADS, land(tmp_path / "payloads", PAYLOADS, list(fetches)))
+        job = Publishing(spark, lambda: current_figures(payloads), topics, f"{tmp_path}/refused", f"{tmp_path}/state")
+        return job.drain(stream_parquet(spark, REQUESTS, log))
+
+    topics = FileTopics(spark, str(tmp_path / "topics"))
+    log = land(tmp_path / "requests", REQUESTS, [request("POST", "/A/buy/1"), request("POST", "/NEW/buy/1")])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(AppendTable, "append", lambda *_: 1 / 0)
+        publish(payload("A", quote(5, 5)))
+    refused = publish(payload("A", quote(50, 50)), payload("NEW", quote(7, 7)))
+    assert rows(refused, "url_path", "reason") == [("/NEW/buy/1", "no_quote")]
+    assert rows(messages.kept_events(topics.read(TRADE_TOPIC), messages.TRADES), "price") == [(5.0,)]
+
+
+def test_payloads_that_land_while_serving_price_later_requests(spark, tmp_path):
+    def arrive(fetches, *orders):
+        land(tmp_path / "payloads", PAYLOADS, fetches)
+        land(tmp_path / "input", REQUESTS, [request("POST", f"/{stock}/buy/1", time=minute(n)) for stock, n in orders])
+
+    def source():
+        return Serving.arrivals(rig.source(), stream_parquet(spark, PAYLOADS, str(tmp_path / "payloads")))
+
+    topics = FileTopics(spark, str(tmp_path / "topics"))
+    rig = Rig(spark, tmp_path, Serving, REQUESTS, topics=topics, quarantine=str(tmp_path / "refused"))
+    arrive([payload("A", quote(5, 5), minute(0))], ("A", 0), ("NEW", 1))
+    serving = rig.job().start(source(), "100 milliseconds")
+    try:
+        serving.processAllAvailable()
+        arrive([payload(stock, quote(50, 50), minute(3)) for stock in ("A", "NEW")], ("A", 2), ("A", 3), ("NEW", 4))
+        serving.processAllAvailable()
+    finally:
+        serving.stop()
+    rig.forget_last_commit()
+    land(tmp_path / "payloads", PAYLOADS, [payload("A", quote(99, 99), minute(1))])
+    served = rows(rig.job().drain(source()).orderBy("request_id"), "price", "published")
+    assert served == [(5.0, True), (None, False), (5.0, True), (50.0, True), (50.0, True)]
+    published = messages.kept_events(topics.read(TRADE_TOPIC), messages.TRADES)
+    assert sorted(rows(published, "price")) == [(5.0,), (5.0,), (50.0,), (50.0,)]
+    assert rows(rig.job().quarantine.read(), "reason") == [("no_quote",)]
+
+
 def test_ingestion_stores_each_event_and_each_reject_once(spark, tmp_path, awkward_dir, awkward_rows):
     rig = Rig(spark, tmp_path, Ingestion, feed=messages.TRADES, quarantine=str(tmp_path / "quarantine"))
     ingested = rig.feed_in_three(awkward_rows["topic_messages"])
@@ -125,6 +206,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
         land(tmp_path / "input", MESSAGES, [check_message("B")])
         events.processAllAvailable()
         assert events.isActive and sorted(rows(rig.job().read(), "stock_name")) == [("A",), ("B",)]
+        assert not (tmp_path / "quarantine").exists()
     finally:
         events.stop()
 
@@ -140,7 +222,7 @@ def test_a_pending_flip_is_withdrawn_by_a_trade_at_the_same_moment(spark, tmp_pa
 def test_a_crash_between_a_monitors_two_writes_repeats_nothing(spark, tmp_path, monkeypatch):
     rig = Rig(spark, tmp_path, ResentMessages)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
-        patch.setattr(SnapshotTable, "replace", lambda *_: 1 / 0)
+        patch.setattr(ResentMessages, "_memory", lambda *_: 1 / 0)
         rig.feed([message(CHECK_TOPIC, b"same", minute(n)) for n in (0, 60, 200)])
     assert rows(rig.job().read(), "broker_ts") == [(minute(60),)]
     flagged = rig.feed([message(CHECK_TOPIC, b"same", minute(201)), message(TRADE_TOPIC, b"same", minute(201))])
@@ -166,9 +248,8 @@ def test_a_check_exactly_as_late_as_allowed_is_linked(spark, tmp_path, disorder)
     assert sorted(rows(links, "stock_name", "check_ts")) == [("A", minute(0)), ("B", None)]
 
 
-def test_messages_beyond_the_allowed_disorder_are_reported(spark, tmp_path, caplog):
-    rig = Rig(spark, tmp_path, CheckWindows)
-    rig.feed([check_message("A", minute(600))])
-    with caplog.at_level(logging.WARNING):
-        rig.feed([check_message("A", minute(0))])
-    assert "max_disorder" in caplog.text
+def test_a_message_beyond_the_allowed_disorder_counts_and_is_listed(spark, tmp_path):
+    rig = Rig(spark, tmp_path, PositionFlips)
+    rig.feed([trade_message("buy", "A", 5, minute(600))])
+    assert rows(rig.feed([trade_message("sell", "A", 2, minute(0))])) == [("A", minute(600), -2, 3)]
+    assert rows(rig.job().quarantine.read(), "broker_ts", "reason") == [(minute(0), "too_late")]

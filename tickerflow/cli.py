@@ -3,8 +3,10 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,28 +22,37 @@ from tickerflow.plans import Query, named_queries
 from tickerflow.session import build_session
 from tickerflow.sources.catalog import REFRESH_SECONDS, Catalog
 from tickerflow.sources.folders import read_parquet, stream_parquet
+from tickerflow.sources.stored import AppendTable
 from tickerflow.sources.topics import open_topics
-from tickerflow.streaming.base import BATCH_INTERVAL, MAX_DISORDER, StreamJob, wait_for
+from tickerflow.streaming.base import BATCH_INTERVAL, StreamJob, wait_for
 from tickerflow.streaming.bursts import TradeBursts
 from tickerflow.streaming.ingestion import Ingestion
 from tickerflow.streaming.links import CheckToTrade
-from tickerflow.streaming.ordered import PositionFlips, ResentMessages
-from tickerflow.streaming.publishing import Publishing
-from tickerflow.streaming.quotes import QuoteUpsert, TradePricing
+from tickerflow.streaming.ordered import MAX_DISORDER, PositionFlips, ResentMessages
+from tickerflow.streaming.publishing import Publishing, Serving
+from tickerflow.streaming.quotes import Quotes, QuoteUpsert, TradePricing
 from tickerflow.streaming.totals import CheckWindows, TopPurchases, TradeTrends
 
 Arguments = argparse.Namespace
 
 FEEDS = {"calls": CHECKS, "trades": TRADES}
-MONITORS = {"trade-trends": TradeTrends, "top-purchases": TopPurchases}
+MONITORS = {"trade-trends": TradeTrends, "top-purchases": TopPurchases, "check-windows": CheckWindows}
 MONITORS_IN_BROKER_ORDER = {
-    "check-windows": CheckWindows,
     "trade-bursts": TradeBursts,
     "position-flips": PositionFlips,
     "check-to-trade": CheckToTrade,
     "resent-messages": ResentMessages,
 }
 
+# A kind of stored result -> how it is opened for reading from its folder, which needs no checkpoint.
+STORED_RESULTS = {
+    **{name: partial(job, checkpoint=os.devnull) for name, job in (MONITORS | MONITORS_IN_BROKER_ORDER).items()},
+    "quotes": partial(QuoteUpsert, checkpoint=os.devnull),
+    "bars": BarArchive,
+    "priced-trades": partial(AppendTable, schema=TradePricing.SCHEMA),
+    "served-requests": partial(AppendTable, schema=Serving.SCHEMA),
+}
+
 # The type of a query's parameter -> how it is read from the command line.
 PARSERS = {
     str: str,
@@ -57,12 +68,14 @@ PARSERS = {
 OPTIONS = {
     "feed": {"choices": FEEDS, "help": "which events"},
     "monitor": {"choices": MONITORS | MONITORS_IN_BROKER_ORDER},
+    "result": {"choices": STORED_RESULTS, "help": "a monitor, or what another command keeps"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "a query shown by the list command"},
     "topic": {"help": "the topic's name"},
     "--source": {"required": True, "help": "the topics: kafka://host:port, or a Parquet log"},
     "--topics": {"required": True, "help": "where to publish: kafka://host:port, or a Parquet log"},
     "--requests": {"required": True, "help": "the request log, in Parquet"},
     "--payloads": {"required": True, "help": "the quote service's landed answers, in Parquet"},
+    "--quotes": {"help": "the table that upsert-quotes keeps"},
     "--calls": {"required": True, "help": "the folder of stored checks"},
     "--trades": {"required": True, "help": "the folder of stored trades"},
     "--input": {"required": True, "help": "the Parquet folder to read"},
@@ -70,7 +83,7 @@ OPTIONS = {
     "--output": {"required": True, "help": "the folder of the table to write"},
     "--checkpoint": {"required": True, "help": "the stream's own checkpoint folder"},
     "--root": {"required": True, "help": "the folder for tables, checkpoints and quarantines"},
-    "--table": {"required": True, "help": "the name to register the result under"},
+    "--table": {"required": True, "help": "the name of the result in the catalog"},
     "--refused": {"required": True, "help": "the folder for refused requests"},
     "--quarantine": {"help": "the folder for unreadable messages (default: OUTPUT_quarantine)"},
     "--start-with": {"help": "Parquet rows to load first"},
@@ -107,14 +120,16 @@ OPTIONS = {
     "--rows": {"type": int, "default": 50, "help": "how many rows to show (default: %(default)s)"},
 }
 STREAMING = ("--checkpoint", "--interval", "--drain", "--batch-limit")
+# A nested tuple holds options of which exactly one must be given.
+PRICES = ("--quotes", "--payloads")
 RESULT = ("--save", "--rows")
 
-COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {}
+COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str | tuple[str, ...], ...]] = {}
 
 _log = logging.getLogger(__name__)
 
 
-def command(*options: str) -> Callable:
+def command(*options: str | tuple[str, ...]) -> Callable:
     """Make a function a command that takes ``options``; its name and docstring are the command's."""
 
     def add(function: Callable[[SparkSession, Arguments], None]) -> Callable:
@@ -134,19 +149,33 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 
 @command("--calls", "--trades", "--database", "--recreate", "--keep-current")
 def register(spark: SparkSession, args: Arguments) -> None:
-    """Register the two folders as external tables, list the tables and count their rows."""
-    if spark.conf.get("spark.sql.catalogImplementation") != "hive":
-        _log.warning("without --hive, table definitions last only as long as this session")
-    catalog = Catalog(spark, args.database)
+    """Register the two folders as external tables and list the tables; then count their rows, or keep refreshing."""
+    catalog, names = _lasting_catalog(spark, args), (CHECKS.table_name, TRADES.table_name)
     for feed, folder in ((CHECKS, args.calls), (TRADES, args.trades)):
         if args.recreate:
             catalog.drop(feed.table_name)
         catalog.register(feed.table_name, folder, feed.schema)
     print(*catalog.tables(), sep="\n")
-    for counts in catalog.keep_current(CHECKS.table_name, TRADES.table_name, seconds=args.keep_current):
-        print(", ".join(f"{table}: {rows} rows" for table, rows in counts.items()), flush=True)
-        if args.keep_current is None:
-            break
+    if args.keep_current is None:
+        print(", ".join(f"{name}: {catalog.table(name).count()} rows" for name in names))
+        return
+    for _ in catalog.keep_current(*names, seconds=args.keep_current):
+        print("refreshed", *names, flush=True)
+
+
+@command("result", "--input", "--table", "--database", *RESULT)
+def register_result(spark: SparkSession, args: Arguments) -> None:
+    """Make a stored result readable by name in whatever version is current, list the tables, and show it."""
+    catalog = _lasting_catalog(spark, args)
+    catalog.register_view(args.table, STORED_RESULTS[args.result](spark, args.input).definition())
+    print(*catalog.tables(), sep="\n")
+    _deliver(catalog.table(args.table), args)
+
+
+@command("--table", "--database", *RESULT)
+def show(spark: SparkSession, args: Arguments) -> None:
+    """Show a registered table or stored result."""
+    _deliver(Catalog(spark, args.database).table(args.table), args)
 
 
 @command("--database", "--unit-price", *RESULT)
@@ -162,14 +191,22 @@ def topics_to_reports(spark: SparkSession, args: Arguments) -> None:
     _deliver(report_from_topics(topics, Warehouse(spark, args.root), Catalog(spark, args.database)), args)
 
 
-@command("--requests", "--payloads", "--topics", "--refused", *STREAMING)
+@command("--requests", PRICES, "--topics", "--refused", *STREAMING)
 def publish(spark: SparkSession, args: Arguments) -> None:
-    """Price requests as they land, and publish their events to the topics."""
-    figures = current_figures(_payloads(spark, args))
-    job = Publishing(spark, figures, open_topics(spark, args.topics), args.refused, args.checkpoint)
+    """Price requests as they land, at the quotes that are current for each batch, and publish their events."""
+    job = Publishing(spark, _quotes(spark, args), open_topics(spark, args.topics), args.refused, args.checkpoint)
     _run_stream(job, _request_stream(spark, args), args)
 
 
+@command("--requests", "--payloads", "--topics", "--refused", "--output", *STREAMING)
+def serve(spark: SparkSession, args: Arguments) -> None:
+    """Serve and publish each request at the quote that was current when it came, while price histories land."""
+    # The batch limit is not applied to the payloads, which would let requests overtake their quotes.
+    arrivals = Serving.arrivals(_request_stream(spark, args), stream_parquet(spark, schemas.PAYLOADS, args.payloads))
+    job = Serving(spark, args.output, args.checkpoint, open_topics(spark, args.topics), args.refused)
+    _run_stream(job, arrivals, args)
+
+
 @command("--requests", "--payloads", "--topics", "--root", "--database", "--batch-limit", *RESULT)
 def requests_to_report(spark: SparkSession, args: Arguments) -> None:
     """Publish new requests, ingest the trades, register their table and report the top purchases."""
@@ -188,10 +225,10 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
     _run_stream(job, open_topics(spark, args.source, args.batch_limit).stream(*job.TOPICS), args)
 
 
-@command("--requests", "--payloads", "--output", *STREAMING)
+@command("--requests", PRICES, "--output", *STREAMING)
 def price_trades(spark: SparkSession, args: Arguments) -> None:
-    """Price trade requests as they land, at the quotes that are current on starting."""
-    job = TradePricing(spark, args.output, args.checkpoint, current_figures(_payloads(spark, args)))
+    """Price trade requests as they land, at the quotes that are current for each batch."""
+    job = TradePricing(spark, args.output, args.checkpoint, _quotes(spark, args))
     _run_stream(job, _request_stream(spark, args), args)
 
 
@@ -264,7 +301,12 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         subparser.set_defaults(run=function)
         for option in options:
-            subparser.add_argument(option, **OPTIONS[option])
+            if isinstance(option, str):
+                subparser.add_argument(option, **OPTIONS[option])
+                continue
+            alternatives = subparser.add_mutually_exclusive_group(required=True)
+            for alternative in option:
+                alternatives.add_argument(alternative, help=OPTIONS[alternative]["help"])
     return parser
 
 
@@ -301,6 +343,18 @@ def _payloads(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_parquet(spark, schemas.PAYLOADS, args.payloads)
 
 
+def _quotes(spark: SparkSession, args: Arguments) -> Quotes:
+    if args.quotes:
+        return STORED_RESULTS["quotes"](spark, args.quotes).quotes
+    return lambda: current_figures(_payloads(spark, args))
+
+
+def _lasting_catalog(spark: SparkSession, args: Arguments) -> Catalog:
+    if spark.conf.get("spark.sql.catalogImplementation") != "hive":
+        _log.warning("without --hive, table definitions last only as long as this session")
+    return Catalog(spark, args.database)
+
+
 def _quarantine(args: Arguments) -> str:
     return args.quarantine or f"{args.output.rstrip('/')}_quarantine"
 

@@ -9,14 +9,15 @@ from tickerflow.schemas import MESSAGES, REJECTED_MESSAGES
 from tickerflow.sources.stored import AppendTable
 from tickerflow.sources.workspace import cached
 
-_ORIGIN = ("msg_offset", "partition_id")
+_ORIGIN = ("partition_id", "msg_offset")
 
 
 class Backfill:
     """An event table in which each row remembers the message that it came from.
 
     Rows and the record of what is loaded are thus one atomic write. Loads may overlap, come in any order
-    and be repeated after an interruption, while equal events at different offsets all stay.
+    and be repeated after an interruption, while equal events at different offsets all stay. A table that a stream
+    keeps has no such record and is refused, as the stream refuses a backfilled one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, quarantine: str, feed: Feed = TRADES):

@@ -30,3 +30,7 @@ class BarArchive:
     def read(self) -> DataFrame:
         """The current bars, each with its ``outcome``: ``kept``, ``updated`` or ``inserted``."""
         return bar_versions.with_merge_outcome(self.table.read())
+
+    def definition(self) -> str:
+        """SQL that gives what ``read`` would whenever it is run, for ``Catalog.register_view``."""
+        return f"SELECT {', '.join(bar_versions.WITH_MERGE_OUTCOME)} FROM ({self.table.definition()})"

@@ -34,7 +34,7 @@ class Warehouse:
     def publish(self, request_stream: DataFrame, payloads: DataFrame, topics: Topics) -> None:
         """Publish the requests that have been logged since the last time, at the current quotes."""
         quarantine, checkpoint = f"{self.root}/quarantine/requests", f"{self.root}/checkpoints/requests"
-        Publishing(self.spark, current_figures(payloads), topics, quarantine, checkpoint).drain(request_stream)
+        Publishing(self.spark, lambda: current_figures(payloads), topics, quarantine, checkpoint).drain(request_stream)
 
     def ingest(self, topics: Topics, feeds: tuple[Feed, ...] = FEEDS) -> None:
         """Run the feeds' streams side by side until they have taken every message that is new to them."""

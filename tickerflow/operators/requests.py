@@ -63,11 +63,12 @@ def trade_requests(requests: DataFrame) -> DataFrame:
 def serve(requests: DataFrame, figures: DataFrame) -> DataFrame:
     """Classify and price all requests. ``reason`` says why one is refused, and is null if it is served."""
     market = figures.select("stock_name", "bar_count", *QUOTE)
-    priced = _with_price(lookup_join(classify(requests), market, "stock_name", "left"))
-    kind = F.col("kind")
-    is_answered = (kind == "default") | ((kind == "check") & has_summary()) | F.col("price").isNotNull()
-    reason = F.when(is_answered, None).when(kind.isin(*_ROUTING_FAILURES), kind).otherwise("no_quote")
-    return priced.withColumn("reason", reason).drop("bar_count")
+    return _with_reason(_with_price(lookup_join(classify(requests), market, "stock_name", "left")))
+
+
+def serve_asof(requests: DataFrame, all_figures: DataFrame) -> DataFrame:
+    """Batch only: ``serve`` from the fetch (``fetch_id``) that was the latest when each request arrived."""
+    return _with_reason(_with_price(_with_fetch_at_arrival(classify(requests), all_figures, "bar_count", *QUOTE)))
 
 
 def refusals(served: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def answered_checks_asof(requests: DataFrame, all_figures: DataFrame) -> DataFra
 
 
 def _with_fetch_at_arrival(requests: DataFrame, all_figures: DataFrame, *columns: str) -> DataFrame:
-    # The as-of join reads its right side twice; the checkpoint keeps that from parsing payloads twice.
+    # The as-of join reads its right side several times; the checkpoint has payloads parsed only once.
     fetches = checkpointed(
         all_figures.groupBy("stock_name", "fetched_at").agg(
             F.max("fetch_id").alias("fetch_id"), *(F.max_by(name, "fetch_id").alias(name) for name in columns)
@@ -126,6 +127,13 @@ def _with_price(quoted: DataFrame) -> DataFrame:
     return quoted.withColumns({"price": price, "transaction_amount": price * F.col("quantity")}).drop(*QUOTE)
 
 
+def _with_reason(priced: DataFrame) -> DataFrame:
+    kind = F.col("kind")
+    is_answered = (kind == "default") | ((kind == "check") & has_summary()) | F.col("price").isNotNull()
+    reason = F.when(is_answered, None).when(kind.isin(*_ROUTING_FAILURES), kind).otherwise("no_quote")
+    return priced.withColumn("reason", reason).drop("bar_count")
+
+
 def _is_help() -> Column:
     return F.col("http_method").isin(*_READ_METHODS) & (F.col("url_path") == "/")
 

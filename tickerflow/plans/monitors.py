@@ -1,19 +1,31 @@
 """The streaming jobs, each run in a new folder until it has caught up with its input."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerflow.functions.numbers import sum_or_zero
+from tickerflow.jobs.bar_archive import BarArchive
 from tickerflow.operators.prices import current_figures
+from tickerflow.operators.reports import stacked
+from tickerflow.plans.ingestion import FIRST_LOAD_END
+from tickerflow.schemas import CHECK_TOPIC, PAYLOADS, TRADE_TOPIC
+from tickerflow.sources.catalog import Catalog
+from tickerflow.sources.folders import stream_parquet, write_parquet
 from tickerflow.sources.tables import Tables
-from tickerflow.sources.workspace import new_folder
-from tickerflow.streaming.base import StreamJob
+from tickerflow.sources.topics import FileTopics
+from tickerflow.sources.workspace import checkpointed, new_folder
+from tickerflow.streaming.base import StreamJob, wait_for
 from tickerflow.streaming.bursts import TradeBursts
 from tickerflow.streaming.links import CheckToTrade
 from tickerflow.streaming.ordered import PositionFlips, ResentMessages
+from tickerflow.streaming.publishing import Serving
 from tickerflow.streaming.quotes import QuoteUpsert, TradePricing
 from tickerflow.streaming.totals import CheckWindows, TopPurchases, TradeTrends
 
+FIRST_FETCHES_END = datetime(2024, 6, 22, tzinfo=UTC)
+
 
 def stream_trade_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily buy and sell totals per stock from the trade topic, with late events on their own day."""
@@ -55,7 +67,7 @@ def stream_resent_messages(
 def stream_price_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed trade requests at the current quotes."""
     tables = Tables(spark, data_dir)
-    job = TradePricing(spark, *_folders(spark, "priced_trades"), current_figures(tables.payloads()))
+    job = TradePricing(spark, *_folders(spark, "priced_trades"), lambda: current_figures(tables.payloads()))
     return job.drain(tables.request_stream())
 
 
@@ -64,6 +76,61 @@ def stream_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return QuoteUpsert(spark, *_folders(spark, "quotes")).drain(Tables(spark, data_dir).payload_stream())
 
 
+def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed checks and trades, each served and published at the quote that was current when it came."""
+    tables, (output, checkpoint) = Tables(spark, data_dir), _folders(spark, "served")
+    job = Serving(spark, output, checkpoint, FileTopics(spark, f"{output}_topics"), f"{output}_refused")
+    return job.drain(Serving.arrivals(tables.request_stream(), tables.payload_stream()))
+
+
+def catalog_stored_results(
+    spark: SparkSession,
+    data_dir: str,
+    first_messages_end: datetime = FIRST_LOAD_END,
+    first_fetches_end: datetime = FIRST_FETCHES_END,
+) -> DataFrame:
+    """What four stored results show by name after a first load, after the rest, and after a load of nothing."""
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "stored_results")
+    topics, landed, catalog = FileTopics(spark, f"{folder}/topics"), f"{folder}/fetches", Catalog.scratch(spark, folder)
+    archive = BarArchive(spark, f"{folder}/bars")
+    archive.load(tables.bars())
+    quotes = QuoteUpsert(spark, *_folders(spark, "quotes"))
+    monitors = {
+        "stream_trade_trends": TradeTrends(spark, *_folders(spark, "trade_trends")),
+        "stream_check_windows": CheckWindows(spark, *_folders(spark, "check_windows")),
+    }
+    for name, job in (monitors | {"stream_quote_upsert": quotes, "bar_archive_upsert": archive}).items():
+        catalog.register_view(name, job.definition())
+
+    is_early, is_fetched_early = F.col("broker_ts") < first_messages_end, F.col("fetched_at") < first_fetches_end
+    loads, readings = [(is_early, is_fetched_early), (~is_early, ~is_fetched_early), (F.lit(False),) * 2], []
+    for load, (has_arrived, has_landed) in enumerate(loads, start=1):
+        payloads = tables.payloads().where(has_landed)
+        write_parquet(tables.topics().read(CHECK_TOPIC, TRADE_TOPIC).where(has_arrived), topics.path)
+        write_parquet(payloads, landed)
+        sources = {job: topics.stream(*job.TOPICS) for job in monitors.values()}
+        sources[quotes] = stream_parquet(spark, PAYLOADS, landed)
+        wait_for(job.start(source, interval=None) for job, source in sources.items())
+        archive.merge_payloads(payloads)
+        readings.append(checkpointed(_figures_by_name(catalog).select(F.lit(load).alias("load_round"), "*")))
+    return stacked(readings)
+
+
+def _figures_by_name(catalog: Catalog) -> DataFrame:
+    totals = {
+        "stream_trade_trends": sum_or_zero(F.col("buys") + F.col("sells")),
+        "stream_check_windows": sum_or_zero(F.col("checks")),
+        "stream_quote_upsert": sum_or_zero(F.col("fetch_count")),
+        "bar_archive_upsert": F.count("adjclose"),
+    }
+    sizes = F.count("*").alias("row_count"), F.count_distinct("stock_name").alias("ticker_count")
+
+    def figures(name: str) -> DataFrame:
+        return catalog.table(name).agg(F.lit(name).alias("job_name"), *sizes, totals[name].alias("total"))
+
+    return stacked([figures(name) for name in totals])
+
+
 def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
     folder = new_folder(spark, label)
     return f"{folder}/table", f"{folder}/checkpoint"

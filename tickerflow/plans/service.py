@@ -72,7 +72,7 @@ def price_trades_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_trades_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade request at the quote that was current when it arrived."""
     tables = Tables(spark, data_dir)
-    priced = requests.priced_trades_asof(tables.requests(), prices.fetch_figures(tables.payloads_on_all_cores()))
+    priced = requests.priced_trades_asof(tables.requests(), prices.fetch_figures(tables.payloads()))
     return priced.withColumnRenamed("kind", "side").select(
         "request_id", "stock_name", "side", "quantity", "fetch_id", "price", "transaction_amount"
     )
@@ -82,7 +82,7 @@ def stock_results_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of the summary that each check's caller saw at the time."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "results_log")
     return log_check_results(
-        tables.requests(), tables.payloads_on_all_cores(), f"{folder}/{TABLE_NAME}", Catalog.scratch(spark, folder)
+        tables.requests(), tables.payloads(), f"{folder}/{TABLE_NAME}", Catalog.scratch(spark, folder)
     )
 
 

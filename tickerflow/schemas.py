@@ -26,6 +26,7 @@ DATE, TIMESTAMP, BINARY, BOOLEAN = DateType(), TimestampType(), BinaryType(), Bo
 HELP_TOPIC = "default_call"
 CHECK_TOPIC = "stock_call"
 TRADE_TOPIC = "stock_operation"
+TOPICS = (HELP_TOPIC, CHECK_TOPIC, TRADE_TOPIC)
 
 # The request headers that the stored tables keep: column name -> name in requests and messages.
 HEADER_COLUMNS = {
@@ -84,3 +85,5 @@ DAILY_BARS = record(
 )
 
 WATCHLIST = record(stock_name=TEXT, company_name=TEXT)
+
+CLIENT_REVIEWS = record(review_id=LONG, host=TEXT, user_agent=TEXT, verdict=TEXT, reviewed_on=DATE)

@@ -26,7 +26,7 @@ class Catalog:
         """A new database located in ``folder``, for a run that must not replace anyone's tables."""
         catalog = cls(spark, unique_name("tickerflow"))
         location = Folder(spark, f"{folder}/database")
-        spark.sql(f"CREATE DATABASE {_quoted(catalog.database)} LOCATION {_literal(location.uri)}")
+        spark.sql(f"CREATE DATABASE {quoted(catalog.database)} LOCATION {_literal(location.uri)}")
         return catalog
 
     def register(self, table: str, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
@@ -41,7 +41,7 @@ class Catalog:
             return
         self.drop(table)
         folder.create()
-        division = f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
+        division = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         self.spark.sql(
             f"CREATE EXTERNAL TABLE {self._name(table)} ({schema.toDDL()}) USING parquet "
             f"OPTIONS (compression '{COMPRESSION}') {division} LOCATION {_literal(folder.uri)}"
@@ -49,6 +49,10 @@ class Catalog:
         if partition_by:
             self.spark.catalog.recoverPartitions(self._name(table))
 
+    def register_view(self, name: str, definition: str) -> None:
+        """Make a job's stored result readable by name. The view finds the current version itself on every read."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(name)} AS {definition}")
+
     def drop(self, table: str) -> None:
         """Forget a definition if there is one. A managed table is refused, as its files would go too."""
         details = self._details(table)
@@ -65,16 +69,16 @@ class Catalog:
                 self.spark.catalog.recoverPartitions(self._name(table))
             self.spark.catalog.refreshTable(self._name(table))
 
-    def keep_current(self, *tables: str, seconds: float = REFRESH_SECONDS) -> Iterator[dict[str, int]]:
-        """Refresh the tables and give their row counts: at once, then after every pause of ``seconds``."""
+    def keep_current(self, *tables: str, seconds: float = REFRESH_SECONDS) -> Iterator[None]:
+        """Refresh the tables at once and after every pause of ``seconds``, yielding each time. No rows are read."""
         while True:
             self.refresh(*tables)
-            yield {table: self.table(table).count() for table in tables}
+            yield
             time.sleep(seconds)
 
     def tables(self) -> list[str]:
         """The unqualified names of the database's tables."""
-        listed = self.spark.sql(f"SHOW TABLES IN {_quoted(self.database)}").collect()
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
     def table(self, table: str) -> DataFrame:
@@ -94,14 +98,14 @@ class Catalog:
                 F.lit(ordinal).alias("ordinal"),
                 F.lit(data_type).alias("data_type"),
                 F.count("*").alias("row_count"),
-                F.count(_quoted(name)).alias("non_null_count"),
+                F.count(quoted(name)).alias("non_null_count"),
             )
             for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
         ]
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
     def _name(self, table: str) -> str:
-        return f"{_quoted(self.database)}.{_quoted(table)}"
+        return f"{quoted(self.database)}.{quoted(table)}"
 
     def _details(self, table: str) -> dict[str, str]:
         """The catalog's description of a table; empty if there is no such table."""
@@ -119,7 +123,8 @@ class Catalog:
         )
 
 
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
+    """A name or path as an identifier in SQL."""
     return "`" + identifier.replace("`", "``") + "`"
 
 

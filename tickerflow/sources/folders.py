@@ -9,9 +9,6 @@ from tickerflow.sources.workspace import unique_name
 
 COMPRESSION = "snappy"
 
-# Spark gives a task at least 4 MB of files, so less than this per core leaves half of the cores idle.
-_SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
-
 
 class Folder:
     """A path on the file system that the session's Hadoop settings give it."""
@@ -33,10 +30,6 @@ class Folder:
         """Whether the path is a single file."""
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes stored under the path."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
         self._files.mkdirs(self._path)
@@ -46,6 +39,10 @@ class Folder:
         matches = self._files.globStatus(self._new_path(self._path, pattern))
         return [match.getPath().toString() for match in matches or []]
 
+    def mark(self, name: str) -> None:
+        """Put an empty file into the folder."""
+        self._files.createNewFile(self._new_path(self._path, name))
+
     def take(self, file: str) -> None:
         """Move a file into the folder."""
         source = self._new_path(file)
@@ -88,23 +85,8 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
-def on_all_cores(rows: DataFrame, path: str, unique_key: str) -> DataFrame:
-    """Spread the rows read from ``path`` over the cores if it is too small for Spark to split that far.
-
-    JSON compresses so well that such a table can still take long to parse. A larger one is never shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = Folder(rows.sparkSession, path).size() < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores, unique_key) if is_small else rows
-
-
-def stream_parquet(
-    spark: SparkSession, schema: StructType, path: str, files_per_batch: int | None = None, spread_by: str | None = None
-) -> DataFrame:
-    """The files under ``path``, present and future, as a stream that starts with the oldest.
-
-    If ``path`` is a single file, ``spread_by`` names a key for ``on_all_cores``.
-    """
+def stream_parquet(spark: SparkSession, schema: StructType, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files under ``path``, present and future, as a stream that starts with the oldest."""
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -112,5 +94,4 @@ def stream_parquet(
         return reader.parquet(path)
     # The file source takes a folder or a pattern, so name the file by a pattern that only it matches.
     folder, separator, name = path.rpartition("/")
-    rows = reader.parquet(f"{folder}{separator}{{{name}}}")
-    return on_all_cores(rows, path, spread_by) if spread_by else rows
+    return reader.parquet(f"{folder}{separator}{{{name}}}")

@@ -1,46 +1,71 @@
 """Parquet tables that jobs change in numbered, all-or-nothing steps.
 
-Each step writes one folder ``version=<n>`` that appears atomically. An interrupted step leaves the table as
-it was, and repeating the last step changes nothing, so a stream can use its batch id as the version. A table
-has one writer at a time.
+Each step writes one folder ``version=<n>`` that appears atomically, so an interrupted step leaves the table as it
+was. A stream's step also records which batch of which stream it stores, so that repeating the batch changes nothing
+and no other writer's step is mistaken for it. A table has one writer at a time.
 """
 
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerflow.sources.catalog import quoted
 from tickerflow.sources.folders import Folder, read_parquet, write_parquet
 from tickerflow.sources.workspace import cached
 
 # For how many steps replaced data stays on disk, for readers that are still using it.
 _KEPT_STEPS = 10
 
+_MOVES_AT_ONCE = 16
+
+
+class Batch(NamedTuple):
+    """A micro-batch: the id that Spark keeps in its stream's checkpoint, and its number there."""
+
+    stream: str
+    number: int
+
+
+class OtherWriterError(ValueError):
+    """A table is kept by another stream or job, which alone knows what input it holds already."""
+
 
 class VersionedTable:
-    """What the three kinds of table share. Wherever a ``version`` is optional, it defaults to the next."""
+    """What the three kinds of table share. A write without a ``batch`` is that of a batch job.
+
+    Only the stream that began a table, or only batch jobs, may write to it, unless it is ``shared``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.schema = spark, schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, shared: bool = False):
+        self.spark, self.schema, self.shared = spark, schema, shared
         self._versions = Folder(spark, path)
         self._written: dict[int, Folder] = {}
         self._recently_used: deque[set[int]] = deque(maxlen=_KEPT_STEPS)
 
     def versions(self) -> list[int]:
         """The committed versions that are on disk, oldest first."""
-        return sorted(int(_value(folder)) for folder in self._versions.find("version=*"))
+        return sorted(int(_value(folder)) for folder in self._versions.find("version=[0-9]*"))
 
     def next_version(self) -> int:
         """The version after the last committed one."""
         return max(self.versions(), default=-1) + 1
 
-    def is_committed(self, version: int) -> bool:
-        """Whether ``version`` is the step that was committed last. No earlier step may be repeated."""
-        last = self.next_version() - 1
-        if version < last:
-            raise ValueError(f"{self._versions.uri} is past version {version}; it belongs to another checkpoint")
-        return version == last
+    def is_committed(self, batch: Batch | None) -> bool:
+        """Whether ``batch`` is the last that its stream stored here. Raises if it may not write to the table."""
+        for last in map(self._stored_batch, reversed(self.versions())):
+            if (last and last.stream) == (batch and batch.stream):
+                if batch and batch.number < last.number:
+                    raise OtherWriterError(f"{self._versions.uri} is past batch {batch.number} of this checkpoint")
+                return batch is not None and batch == last
+            if not self.shared:
+                owner = "a stream with another checkpoint" if last else "a batch job"
+                raise OtherWriterError(f"{self._versions.uri} is kept by {owner}; write to a folder of its own")
+        return False
 
     def unused_folders(self) -> list[str]:
         """The versions that the table no longer needs. A run removes only its own; the rest is the owner's to do."""
@@ -53,20 +78,42 @@ class VersionedTable:
     def _folder(self, version: int) -> str:
         return f"{self._versions.uri}/version={version}"
 
+    def _stored_batch(self, version: int) -> Batch | None:
+        for mark in self._versions.find(f"version={version}/_batch.*"):
+            _, stream, number = mark.rsplit(".", 2)
+            return Batch(stream, int(number))
+        return None
+
     def _read(self, folders: Iterable[str]) -> DataFrame:
         return read_parquet(self.spark, self.schema, *folders)
 
+    def _files_in_sql(self, folder: Folder, blank: str) -> str:
+        """SQL for all files that are in a folder whenever it is run. Until any are, ``blank`` gets an empty one."""
+        if not folder.find("*/" * blank.count("=") + "*.parquet"):
+            write_parquet(self._read([]), f"{folder.uri}/{blank}")
+        return f"parquet.{quoted(folder.uri)}"
+
+    def _columns_in_sql(self) -> str:
+        return ", ".join(map(quoted, self.schema.names))
+
     def _older_versions_in_use(self) -> Iterable[int]:
         return ()
 
-    def _commit(self, rows: DataFrame, version: int | None, partition_by: Sequence[str] = ()) -> None:
+    def _commit(self, rows: DataFrame, batch: Batch | None, partition_by: Sequence[str] = ()) -> None:
         """Write a version, then remove those that this object wrote and that have long been out of use."""
-        version = self.next_version() if version is None else version
-        if not self.is_committed(version):
-            self.finish()
-            folder = Folder(self.spark, self._folder(version))
-            folder.fill(lambda path: write_parquet(rows, path, partition_by))
-            self._written[version] = folder
+
+        def write(path: str) -> None:
+            write_parquet(rows, path, partition_by)
+            if batch:
+                Folder(self.spark, path).mark(f"_batch.{batch.stream}.{batch.number}")
+
+        self.finish()
+        if self.is_committed(batch):
+            return
+        version = self.next_version()
+        folder = Folder(self.spark, self._folder(version))
+        folder.fill(write)
+        self._written[version] = folder
         self.finish()
         self._recently_used.append({version, *self._older_versions_in_use()})
         for unused in set(self._written).difference(*self._recently_used):
@@ -80,30 +127,51 @@ class AppendTable(VersionedTable):
     a version for a moment, but never a row of a failed attempt.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, f"{path}/_versions", schema)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, shared: bool = False):
+        super().__init__(spark, f"{path}/_versions", schema, shared)
         self._visible = Folder(spark, path)
 
     def read(self) -> DataFrame:
         """All rows."""
         return self._read([self._visible.uri] if self._visible.exists() else [])
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def definition(self) -> str:
+        """SQL that gives all rows whenever it is run."""
+        return f"SELECT {self._columns_in_sql()} FROM {self._files_in_sql(self._visible, '')}"
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``."""
-        self._commit(rows.to(self.schema), version)
+        self._commit(rows.to(self.schema), batch)
+
+    def append_if_any(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add ``rows``, which should be cheap to compute, as few files, and no file if there are none."""
+        if rows.count():
+            self.append(rows.to(self.schema).hint("rebalance"), batch)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """For the table's writer: the rows whose keys are not in the table yet."""
+        """For a batch job that writes the table: the rows whose keys are not in it yet.
+
+        The last key is a number that tends to grow. Only the range of it that both sides have is compared, and that
+        range is pushed into both scans, so rows beyond all stored ones are never shuffled.
+        """
+        self.is_committed(None)
         self.finish()
-        return rows.join(self.read().select(*keys), list(keys), "left_anti").select(*rows.columns)
+        stored, number = self.read().select(*keys), F.col(keys[-1])
+        last = stored.agg(F.max(number)).first()[0]
+        if last is None:
+            return rows
+        doubtful = rows.where(number <= last)
+        stored = stored.where(number >= F.lit(doubtful.agg(F.min(number)).first()[0]))
+        return rows.where(number > last).unionByName(doubtful.join(stored, list(keys), "left_anti"))
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are new, so that loading the same rows again adds nothing."""
         self.append(self.unseen(rows, keys))
 
     def finish(self) -> None:
-        for file in self._versions.find(f"version={self.next_version() - 1}/*.parquet"):
-            self._visible.take(file)
+        files = self._versions.find(f"version={self.next_version() - 1}/*.parquet")
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(self._visible.take, files))
 
 
 class SnapshotTable(VersionedTable):
@@ -113,9 +181,16 @@ class SnapshotTable(VersionedTable):
         """The current rows."""
         return self._read(map(self._folder, self.versions()[-1:]))
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def definition(self) -> str:
+        """SQL that gives, whenever it is run, the last version that has rows."""
+        return (
+            f"WITH files AS (SELECT * FROM {self._files_in_sql(self._versions, 'version=-1')}) "
+            f"SELECT {self._columns_in_sql()} FROM files WHERE version = (SELECT max(version) FROM files)"
+        )
+
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the table's content."""
-        self._commit(rows.to(self.schema), version)
+        self._commit(rows.to(self.schema), batch)
 
 
 class MergeTable(VersionedTable):
@@ -140,20 +215,28 @@ class MergeTable(VersionedTable):
         """The current rows."""
         return self._read_parts(self._newest_versions())
 
-    def merge(self, changes: DataFrame, version: int | None = None) -> None:
+    def definition(self) -> str:
+        """SQL that gives the current rows whenever it is run."""
+        return (
+            f"WITH files AS (SELECT * FROM {self._files_in_sql(self._versions, 'version=-1/part=none')}) "
+            f"SELECT {self._columns_in_sql()} FROM files "
+            "JOIN (SELECT part, max(version) AS version FROM files GROUP BY part) USING (part, version)"
+        )
+
+    def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Update and insert rows from ``changes``, which has at most one row per key."""
         changes, newest = changes.to(self.schema), self._newest_versions()
         if not newest:
-            self._commit_parts(changes, version)
+            self._commit_parts(changes, batch)
             return
         with cached(changes):
             touched = [part for (part,) in changes.select(self._part).distinct().collect()]
             stored = self._read_parts({part: newest[part] for part in touched if part in newest})
-            self._commit_parts(self._combine(changes.union(stored)).to(self.schema), version)
+            self._commit_parts(self._combine(changes.union(stored)).to(self.schema), batch)
 
     def _newest_versions(self) -> dict[str, int]:
         """Part -> the last version that wrote it."""
-        folders = (folder.rpartition("/") for folder in self._versions.find("version=*/part=*"))
+        folders = (folder.rpartition("/") for folder in self._versions.find("version=[0-9]*/part=*"))
         return dict(sorted((_value(part), int(_value(version))) for version, _, part in folders))
 
     def _older_versions_in_use(self) -> Iterable[int]:
@@ -162,9 +245,9 @@ class MergeTable(VersionedTable):
     def _read_parts(self, versions: dict[str, int]) -> DataFrame:
         return self._read(f"{self._folder(version)}/part={part}" for part, version in versions.items())
 
-    def _commit_parts(self, rows: DataFrame, version: int | None) -> None:
+    def _commit_parts(self, rows: DataFrame, batch: Batch | None) -> None:
         # Rebalancing gives a small part one file and splits a large part over several tasks.
-        self._commit(rows.withColumn("part", self._part).hint("rebalance", "part"), version, ["part"])
+        self._commit(rows.withColumn("part", self._part).hint("rebalance", "part"), batch, ["part"])
 
 
 def _value(folder: str) -> str:

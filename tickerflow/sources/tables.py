@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickerflow import schemas
-from tickerflow.sources.folders import on_all_cores, read_parquet, stream_parquet
+from tickerflow.sources.folders import Folder, read_parquet, stream_parquet
 from tickerflow.sources.topics import FileTopics
 
 
@@ -25,6 +25,14 @@ class Tables:
         """The stored trades."""
         return self._read("stock_operations", schemas.OPERATIONS)
 
+    def all_calls(self) -> DataFrame:
+        """The stored checks together with those of the older channel, if the folder has them."""
+        return self._with_history(self.calls(), "call_history")
+
+    def all_operations(self) -> DataFrame:
+        """The stored trades together with those of the older channel, if the folder has them."""
+        return self._with_history(self.operations(), "operation_history")
+
     def topics(self) -> FileTopics:
         """The broker's log of all topics."""
         return FileTopics(self.spark, self._path("topic_messages"))
@@ -35,16 +43,12 @@ class Tables:
 
     def request_stream(self) -> DataFrame:
         """The request log as a stream."""
-        return stream_parquet(self.spark, schemas.REQUESTS, self._path("http_requests"), spread_by="request_id")
+        return stream_parquet(self.spark, schemas.REQUESTS, self._path("http_requests"))
 
     def payloads(self) -> DataFrame:
         """The landed answers of the quote service."""
         return self._read("price_payloads", schemas.PAYLOADS)
 
-    def payloads_on_all_cores(self) -> DataFrame:
-        """The same, for jobs that parse every payload."""
-        return on_all_cores(self.payloads(), self._path("price_payloads"), "fetch_id")
-
     def payload_stream(self) -> DataFrame:
         """The landed answers as a stream."""
         return stream_parquet(self.spark, schemas.PAYLOADS, self._path("price_payloads"))
@@ -57,8 +61,16 @@ class Tables:
         """The stocks that the firm follows."""
         return self._read("watchlist", schemas.WATCHLIST)
 
+    def reviews(self) -> DataFrame:
+        """The analysts' verdicts on whether clients are people."""
+        return self._read("client_reviews", schemas.CLIENT_REVIEWS)
+
     def _path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
+    def _with_history(self, events: DataFrame, table: str) -> DataFrame:
+        has_history = Folder(self.spark, self._path(table)).exists()
+        return events.union(self._read(table, events.schema)) if has_history else events
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return read_parquet(self.spark, schema, self._path(table))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.schemas import MESSAGES
 from tickerflow.sources.folders import read_parquet, stream_parquet
-from tickerflow.sources.stored import AppendTable
+from tickerflow.sources.stored import AppendTable, Batch
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -16,6 +16,9 @@ _KAFKA_SCHEME = "kafka://"
 _ROWS_PER_PARTITION = 1 << 33
 _PARTITIONS_PER_BATCH = 1 << 31
 
+# A stream whose batches are limited has one of these columns, from which ``waiting_since`` tells what it left behind.
+_CUT_BY_FILE, _CUT_BY_OFFSET = "cut_by_file", "cut_by_offset"
+
 
 class Topics(Protocol):
     """Where messages are published and read."""
@@ -26,8 +29,8 @@ class Topics(Protocol):
     def stream(self, *topics: str) -> DataFrame:
         """The messages of the topics as a stream, starting with the oldest."""
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Send each row's ``msg_value`` to its ``topic``, without a key. Batches are numbered from 0."""
+    def publish(self, messages: DataFrame, batch: Batch) -> None:
+        """Send each row's ``msg_value`` to its ``topic``, without a key."""
 
 
 @dataclass(frozen=True)
@@ -46,20 +49,28 @@ class FileTopics:
         return read_parquet(self.spark, MESSAGES, self.path).where(F.col("topic").isin(*topics))
 
     def stream(self, *topics: str) -> DataFrame:
-        messages = stream_parquet(self.spark, MESSAGES, self.path, self.files_per_batch, spread_by="msg_offset")
+        messages = stream_parquet(self.spark, MESSAGES, self.path, self.files_per_batch)
+        if self.files_per_batch is not None:
+            landed = F.unix_micros("_metadata.file_modification_time").alias("landed")
+            file = F.struct(F.lit(self.path).alias("log"), F.col("_metadata.file_path").alias("path"), landed)
+            messages = messages.withColumn(_CUT_BY_FILE, file)
         return messages.where(F.col("topic").isin(*topics))
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """A repeated batch is ignored. Each task starts a new partition, and further columns are stored too."""
+    def publish(self, messages: DataFrame, batch: Batch) -> None:
+        """A repeated batch is ignored, and further columns are stored too. Several streams may publish in turn.
+
+        Each task starts a new partition and a new file. Give every topic tasks of its own, so that its offsets are
+        consecutive and its readers skip the other topics' files.
+        """
+        version = AppendTable(self.spark, self.path, MESSAGES).next_version()
         position = {
-            "partition_id": F.spark_partition_id().cast("long") + (batch_id + 1) * _PARTITIONS_PER_BATCH,
+            "partition_id": F.spark_partition_id().cast("long") + (version + 1) * _PARTITIONS_PER_BATCH,
             "msg_offset": F.monotonically_increasing_id() % _ROWS_PER_PARTITION,
             "broker_ts": F.date_trunc("millisecond", F.current_timestamp()),
             "msg_value": F.col("msg_value").cast("binary"),
         }
-        # Sorting gives each topic consecutive offsets, and lets its readers skip the other topics' pages.
-        logged = messages.sortWithinPartitions("topic").withColumns(position)
-        AppendTable(self.spark, self.path, logged.schema).append(logged, batch_id)
+        logged = messages.withColumns(position)
+        AppendTable(self.spark, self.path, logged.schema, shared=True).append(logged, batch)
 
 
 @dataclass(frozen=True)
@@ -75,11 +86,12 @@ class KafkaTopics:
 
     def stream(self, *topics: str) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.source_options(*topics))
-        if self.messages_per_batch is not None:
-            reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
-        return from_kafka(reader.load())
+        if self.messages_per_batch is None:
+            return from_kafka(reader.load())
+        limited = from_kafka(reader.option("maxOffsetsPerTrigger", self.messages_per_batch).load())
+        return limited.withColumn(_CUT_BY_OFFSET, F.lit(True))
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
+    def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Spark's Kafka sink delivers at least once: a retried task or batch sends its messages again."""
         to_kafka(messages).write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
 
@@ -94,6 +106,23 @@ class KafkaTopics:
         }
 
 
+def waiting_since(messages: DataFrame, *topics: str) -> int | None:
+    """For one batch of a stream: from which broker time on, in epoch microseconds, a batch limit may have held back.
+
+    Kafka gives every partition with a backlog a share of each batch, so the slowest of them decides. Files are taken
+    by age and may each hold any times, so the broker times of the files that have not had their turn are looked up.
+    """
+    if _CUT_BY_OFFSET in messages.columns:
+        waiting = messages.groupBy("topic", "partition_id").agg(F.max("broker_ts").alias("broker_ts"))
+    elif _CUT_BY_FILE in messages.columns and (taken := messages.select(f"{_CUT_BY_FILE}.*").distinct().collect()):
+        log = messages.sparkSession.read.schema(MESSAGES).parquet(taken[0].log).where(F.col("topic").isin(*topics))
+        is_newer = F.unix_micros("_metadata.file_modification_time") >= max(file.landed for file in taken)
+        waiting = log.where(is_newer & ~F.col("_metadata.file_path").isin([file.path for file in taken]))
+    else:
+        return None
+    return waiting.agg(F.min(F.unix_micros("broker_ts"))).first()[0]
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """The Kafka connector's records as messages."""
     return records.select(

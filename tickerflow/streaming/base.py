@@ -1,24 +1,16 @@
 """Starting, draining and waiting for streaming queries."""
 
-import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickerflow.session import local_settings, scoped_settings, where_unset
-from tickerflow.sources.folders import COMPRESSION, Folder
-from tickerflow.sources.stored import VersionedTable
-from tickerflow.sources.workspace import checkpointed
+from tickerflow.sources.stored import AppendTable, Batch, MergeTable, SnapshotTable, VersionedTable
 
 BATCH_INTERVAL = "20 seconds"
 
-# How far behind the newest broker time a message may arrive, for the jobs that depend on broker order.
-MAX_DISORDER = timedelta(minutes=10)
-
 # For jobs that use Spark's state store: a backlog's state may not fit on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,7 +21,6 @@ STATE_ON_DISK = {
 }
 
 _POLL_SECONDS = 1
-_log = logging.getLogger(__name__)
 
 
 class StreamJob(ABC):
@@ -41,6 +32,9 @@ class StreamJob(ABC):
     # Spark settings for this stream only, unless the session has its own.
     SETTINGS: Mapping[str, str] = {}
 
+    # Where the result is stored.
+    table: AppendTable | MergeTable | SnapshotTable
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         self.spark, self.output, self.checkpoint = spark, output, checkpoint
 
@@ -51,9 +45,13 @@ class StreamJob(ABC):
         with scoped_settings(self.spark, where_unset(self.spark, {**local_settings(self.spark), **self.SETTINGS})):
             return writer.start()
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result of all batches so far."""
+        return self.table.read()
+
+    def definition(self) -> str:
+        """SQL that gives what ``read`` would whenever it is run, for ``Catalog.register_view``."""
+        return self.table.definition()
 
     def drain(self, source: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -64,82 +62,36 @@ class StreamJob(ABC):
     def _sink(self, source: DataFrame) -> DataStreamWriter:
         """The job's query on ``source``, and where its result goes."""
 
-    def _read_state(self, **options: str) -> DataFrame | None:
-        """The values in Spark's state store after the last batch; None before the first."""
-        if not Folder(self.spark, self.checkpoint).find("commits/[0-9]*"):
-            return None
-        return self.spark.read.format("statestore").options(**options).load(self.checkpoint).select("value.*")
-
-
-def with_pending(stored: DataFrame, pending: DataFrame | None, keys: Sequence[str], time_column: str) -> DataFrame:
-    """The stored results, and those that the stream still holds unless they are stored as well.
-
-    ``pending`` must have been opened first, since a running stream moves results from it to ``stored``.
-    """
-    if pending is None:
-        return stored
-    pending = checkpointed(pending.to(stored.schema))
-    recent = stored.where(F.col(time_column) >= pending.agg(F.min(time_column)).scalar())
-    return stored.unionByName(pending.join(recent, list(keys), "left_anti"))
-
-
-def parquet_sink(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append to a Snappy Parquet folder; the sink's own log makes each row visible exactly once."""
-    return rows.writeStream.format("parquet").outputMode("append").options(path=path, compression=COMPRESSION)
-
 
 def batch_sink(
-    rows: DataFrame, store: Callable[[DataFrame, int], None], table: VersionedTable, mode: str = "append"
+    rows: DataFrame, store: Callable[[DataFrame, Batch], None], table: VersionedTable, mode: str = "append"
 ) -> DataStreamWriter:
-    """Hand each batch and its id to ``store``, which ends by committing that id as a version of ``table``."""
+    """Hand each batch's rows and identity to ``store``, which ends by committing the batch to ``table``."""
 
-    def store_once(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
+    def store_once(batch_rows: DataFrame, number: int) -> None:
+        spark = batch_rows.sparkSession
+        batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        if table.is_committed(batch):
             # A batch repeated after a crash is stored already, but must run for Spark to commit its state.
-            batch.write.format("noop").mode("append").save()
+            batch_rows.write.format("noop").mode("append").save()
             table.finish()
             return
         # Spark switches adaptive execution off for a stateful stream, but the batch is a plain table.
-        with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            store(batch, batch_id)
+        with scoped_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+            store(batch_rows, batch)
 
     return rows.writeStream.outputMode(mode).foreachBatch(store_once)
 
 
-def allow_disorder(messages: DataFrame, time_column: str, max_disorder: timedelta) -> DataFrame:
-    """Set the watermark. Spark drops a row exactly on it, so it is held back by one tick of broker time."""
-    return messages.withWatermark(time_column, interval_text(max_disorder + timedelta(milliseconds=1)))
-
-
-def interval_text(duration: timedelta) -> str:
-    """A duration in the form that Spark's windows and watermarks take."""
-    return f"{duration // timedelta(microseconds=1)} microseconds"
-
-
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others too."""
-    started, reported = [], {}
+    started = []
     try:
         started.extend(queries)
         running = started
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-            for query in started:
-                reported[query.runId] = _report_late_rows(query, reported.get(query.runId, -1))
     finally:
         for query in started:
             if query.isActive:
                 query.stop()
-
-
-def _report_late_rows(query: StreamingQuery, last_batch: int) -> int:
-    """Warn of input that broke the allowed disorder after ``last_batch``; return the last batch seen."""
-    latest = query.lastProgress
-    if latest is None or latest.batchId == last_batch or not latest.stateOperators:
-        return last_batch
-    for progress in query.recentProgress:
-        if progress.batchId > last_batch and progress.numInputRows:
-            last_batch = progress.batchId
-            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                _log.warning("batch %d left out messages that were too late; raise max_disorder", last_batch)
-    return last_batch

@@ -2,35 +2,26 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickerflow.operators.messages import TRADES, kept_events
 from tickerflow.schemas import LONG, TEXT, TIMESTAMP, record
-from tickerflow.sources.folders import read_parquet
-from tickerflow.streaming.base import (
-    MAX_DISORDER,
-    STATE_ON_DISK,
-    StreamJob,
-    allow_disorder,
-    interval_text,
-    parquet_sink,
-    with_pending,
-)
+from tickerflow.streaming.ordered import MAX_DISORDER, OrderedMonitor
 
 
-class TradeBursts(StreamJob):
+class TradeBursts(OrderedMonitor):
     """Runs of at least ``min_trades`` trades in a ticker, each at most ``gap`` after the one before.
 
-    A run is a session window over broker time. It is appended to ``output`` once no message can extend it;
-    until then it lives in Spark's state, from where ``read`` adds it.
+    An entry is a run so far, from ``first_ts`` to its ``broker_ts``. It is settled once no message can extend it.
     """
 
     TOPICS = (TRADES.topic,)
     SCHEMA = record(stock_name=TEXT, first_ts=TIMESTAMP, last_ts=TIMESTAMP, trade_count=LONG, total_quantity=LONG)
-    # Chain trades within each task before the shuffle, so a busy ticker arrives as a few runs, not its trades.
-    SETTINGS = STATE_ON_DISK | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    KEY = ("stock_name", "first_ts")
+    ENTRY_SCHEMA = record(
+        stock_name=TEXT, first_ts=TIMESTAMP, broker_ts=TIMESTAMP, trade_count=LONG, total_quantity=LONG
+    )
 
     def __init__(
         self,
@@ -41,25 +32,38 @@ class TradeBursts(StreamJob):
         min_trades: int = 3,
         max_disorder: timedelta = MAX_DISORDER,
     ):
-        super().__init__(spark, output, checkpoint)
-        self.gap, self.min_trades, self.max_disorder = gap, min_trades, max_disorder
+        super().__init__(spark, output, checkpoint, max_disorder)
+        self.gap, self.min_trades = gap, min_trades
 
-    def read(self) -> DataFrame:
-        """All bursts so far, finished or still going."""
-        open_runs = self._read_state()
-        ongoing = None if open_runs is None else self._bursts(open_runs)
-        finished = read_parquet(self.spark, self.SCHEMA, self.output)
-        return with_pending(finished, ongoing, ["stock_name", "first_ts"], "first_ts")
+    def _entries(self, messages: DataFrame) -> DataFrame:
+        trades = kept_events(messages, TRADES, "broker_ts").where(F.col("stock_name").isNotNull())
+        run = {"first_ts": F.col("broker_ts"), "trade_count": F.lit(1), "total_quantity": F.nvl("quantity", F.lit(0))}
+        return trades.withColumns(run).to(self.ENTRY_SCHEMA)
 
-    def _sink(self, source: DataFrame) -> DataStreamWriter:
-        runs = (
-            kept_events(source, TRADES, "broker_ts")
-            .where(F.col("stock_name").isNotNull())
-            .transform(allow_disorder, "broker_ts", self.max_disorder)
-            .groupBy("stock_name", F.session_window("broker_ts", interval_text(self.gap)))
-            .agg(F.min("broker_ts"), F.max("broker_ts"), F.count("*"), F.sum(F.coalesce("quantity", F.lit(0))))
+    def _trace(self, entries: DataFrame) -> DataFrame:
+        """Entries that start in one period as long as the gap belong together, so a busy ticker has few to chain."""
+        joined = (
+            F.min("first_ts").alias("first_ts"),
+            F.max("broker_ts").alias("broker_ts"),
+            *(F.sum(name).alias(name) for name in ("trade_count", "total_quantity")),
         )
-        return parquet_sink(self._bursts(runs), self.output)
+        period = F.floor(F.unix_micros("first_ts") / (self.gap // timedelta(microseconds=1)))
+        in_order = Window.partitionBy("stock_name").orderBy("first_ts")
+        reach = F.max("broker_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(self.gap)
+        return (
+            entries.groupBy("stock_name", period)
+            .agg(*joined)
+            .withColumn("follows_pause", F.col("first_ts") > reach)
+            .withColumn("run", F.count_if("follows_pause").over(in_order))
+            .groupBy("stock_name", "run")
+            .agg(*joined)
+        )
+
+    def _is_settled(self, horizon: Column) -> Column:
+        return F.col("broker_ts") + F.lit(self.gap) < horizon
+
+    def _results(self, traced: DataFrame) -> DataFrame:
+        return traced.where(F.col("trade_count") >= self.min_trades).withColumn("last_ts", F.col("broker_ts"))
 
-    def _bursts(self, runs: DataFrame) -> DataFrame:
-        return runs.drop("session_window").toDF(*self.SCHEMA.names).where(F.col("trade_count") >= self.min_trades)
+    def _memory(self, settled: DataFrame, horizon: Column) -> DataFrame:
+        return settled.limit(0)

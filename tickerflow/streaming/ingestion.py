@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickerflow.operators.messages import Feed, events_and_rejects
 from tickerflow.schemas import REJECTED_MESSAGES
-from tickerflow.sources.stored import AppendTable
+from tickerflow.sources.stored import AppendTable, Batch
 from tickerflow.sources.workspace import cached
 from tickerflow.streaming.base import StreamJob, batch_sink
 
@@ -22,16 +22,13 @@ class Ingestion(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.feed = feed
         self.table = AppendTable(spark, output, feed.schema)
-        self.quarantine = AppendTable(spark, quarantine, REJECTED_MESSAGES)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        self.quarantine = AppendTable(spark, quarantine, REJECTED_MESSAGES, shared=True)
 
     def _sink(self, source: DataFrame) -> DataStreamWriter:
         return batch_sink(events_and_rejects(source, self.feed), self._store, self.table)
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
+    def _store(self, parsed: DataFrame, batch: Batch) -> None:
         is_event = F.col("reason").isNull()
-        with cached(batch):
-            self.quarantine.append(batch.where(~is_event).hint("rebalance"), batch_id)
-            self.table.append(batch.where(is_event), batch_id)
+        with cached(parsed):
+            self.quarantine.append_if_any(parsed.where(~is_event), batch)
+            self.table.append(parsed.where(is_event), batch)

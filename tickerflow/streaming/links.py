@@ -4,23 +4,50 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickerflow.functions.times import period
 from tickerflow.operators.clients import CLIENT
-from tickerflow.operators.messages import CHECKS, TRADES, Feed, kept_events
+from tickerflow.operators.joins import lookup_table
+from tickerflow.operators.messages import CHECKS, FEEDS, POSITION, TRADES, kept_events
 from tickerflow.schemas import LONG, TEXT, TIMESTAMP, record
-from tickerflow.sources.folders import read_parquet
-from tickerflow.streaming.base import MAX_DISORDER, STATE_ON_DISK, StreamJob, allow_disorder, parquet_sink, with_pending
+from tickerflow.streaming.ordered import MAX_DISORDER, OrderedMonitor
 
 _MATCH = ("stock_name", *CLIENT)
+_TRADES_PER_TASK = 1000
 
 
-class CheckToTrade(StreamJob):
+def linked_trades(checks: DataFrame, trades: DataFrame, lookback: timedelta) -> DataFrame:
+    """Each trade once for every check of its client and ticker up to ``lookback`` before it, or once with nulls.
+
+    A trade meets only the checks of its own period and the one before. Where a client floods a period, its trades
+    are dealt to several tasks, each of which gets the checks.
+    """
+    key, own_period = [*_MATCH, "period"], period(F.unix_millis("broker_ts"), lookback // timedelta(milliseconds=1))
+    trades = trades.withColumn("period", own_period)
+    sizes = trades.dropna(subset=key).groupBy(*key).agg(F.ceil(F.count("*") / _TRADES_PER_TASK).alias("tasks"))
+    floods, tasks = lookup_table(sizes.where(F.col("tasks") > 1)), F.coalesce("tasks", F.lit(1))
+
+    # A trade without a full key meets no check, so any task will do.
+    spread, can_match = F.xxhash64("partition_id", "msg_offset"), F.concat(*_MATCH).isNotNull()
+    trades = trades.join(floods, key, "left").select(
+        *key,
+        F.when(can_match, F.pmod(spread, tasks)).otherwise(spread).alias("task"),
+        *_as_role("trade"),
+    )
+    checks = checks.withColumn("period", F.explode(F.array(own_period, own_period + 1))).join(floods, key, "left")
+    checks = checks.select(
+        *(F.col(name).alias(f"check_{name}") for name in key),
+        F.explode(F.sequence(F.lit(0), tasks - 1)).alias("check_task"),
+        *_as_role("check"),
+    )
+    in_time = F.col("check_ts").between(F.col("trade_ts") - F.lit(lookback), F.col("trade_ts"))
+    return trades.join(checks, [in_time, *(F.col(name) == F.col(f"check_{name}") for name in (*key, "task"))], "left")
+
+
+class CheckToTrade(OrderedMonitor):
     """Pairs a trade with the same client's checks of that ticker up to ``lookback`` before, by broker time.
 
-    A pair is appended to ``output`` at once. A trade without checks is appended, with nulls for the check,
-    once none can come any more; until then it waits in Spark's state, from where ``read`` adds it.
+    A trade without checks gets one row with nulls for the check. All rows of a trade are settled together.
     """
 
     TOPICS = (CHECKS.topic, TRADES.topic)
@@ -33,7 +60,10 @@ class CheckToTrade(StreamJob):
         trade_ts=TIMESTAMP,
         check_ts=TIMESTAMP,
     )
-    SETTINGS = STATE_ON_DISK
+    KEY = ("trade_partition", "trade_offset", "trade_ts")
+    ENTRY_SCHEMA = record(
+        topic=TEXT, partition_id=LONG, msg_offset=LONG, broker_ts=TIMESTAMP, **dict.fromkeys(_MATCH, TEXT)
+    )
 
     def __init__(
         self,
@@ -43,38 +73,21 @@ class CheckToTrade(StreamJob):
         lookback: timedelta = timedelta(minutes=10),
         max_disorder: timedelta = MAX_DISORDER,
     ):
-        super().__init__(spark, output, checkpoint)
-        self.lookback, self.max_disorder = lookback, max_disorder
-
-    def read(self) -> DataFrame:
-        """All pairs so far, and one row for every trade that has none."""
-        waiting = self._read_state(joinSide="left")
-        stored = read_parquet(self.spark, self.SCHEMA, self.output)
-        return with_pending(stored, waiting, ["trade_partition", "trade_offset"], "trade_ts")
-
-    def _sink(self, source: DataFrame) -> DataStreamWriter:
-        # With the period in the join key, a busy client is spread over tasks and a trade meets only the
-        # checks of its own period and the one before, however long the backlog is.
-        trade_period, check_period = self._period("trade_ts"), self._period("check_ts")
-        trades = self._events(source, TRADES, "trade").withColumn("period", trade_period)
-        checks = (
-            self._events(source, CHECKS, "check")
-            .dropna(subset=list(_MATCH))
-            .withColumn("period", F.explode(F.array(check_period, check_period + 1)))
-        )
-        in_time = checks["check_ts"].between(trades["trade_ts"] - F.lit(self.lookback), trades["trade_ts"])
-        same_key = [trades[name] == checks[name] for name in (*_MATCH, "period")]
-        links = trades.join(checks, [*same_key, in_time], "left").drop(checks["stock_name"])
-        return parquet_sink(links.select(*self.SCHEMA.names), self.output)
-
-    def _events(self, source: DataFrame, feed: Feed, role: str) -> DataFrame:
-        events = kept_events(source, feed, "partition_id", "msg_offset", "broker_ts").select(
-            *_MATCH,
-            F.col("partition_id").alias(f"{role}_partition"),
-            F.col("msg_offset").alias(f"{role}_offset"),
-            F.col("broker_ts").alias(f"{role}_ts"),
-        )
-        return allow_disorder(events, f"{role}_ts", self.max_disorder)
-
-    def _period(self, instant: str) -> Column:
-        return period(F.unix_millis(instant), self.lookback // timedelta(milliseconds=1))
+        super().__init__(spark, output, checkpoint, max_disorder)
+        self.lookback = lookback
+
+    def _entries(self, messages: DataFrame) -> DataFrame:
+        checks, trades = (kept_events(messages, feed, *POSITION, "broker_ts").to(self.ENTRY_SCHEMA) for feed in FEEDS)
+        return checks.union(trades)
+
+    def _results(self, traced: DataFrame) -> DataFrame:
+        checks, trades = (traced.where(F.col("topic") == feed.topic) for feed in FEEDS)
+        return linked_trades(checks, trades, self.lookback).selectExpr(*self.SCHEMA.names, "trade_ts AS broker_ts")
+
+    def _memory(self, settled: DataFrame, horizon: Column) -> DataFrame:
+        return settled.where((F.col("topic") == CHECKS.topic) & (F.col("broker_ts") >= horizon - F.lit(self.lookback)))
+
+
+def _as_role(role: str) -> list[Column]:
+    names = {"partition_id": "partition", "msg_offset": "offset", "broker_ts": "ts"}
+    return [F.col(name).alias(f"{role}_{short}") for name, short in names.items()]

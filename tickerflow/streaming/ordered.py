@@ -1,12 +1,12 @@
 """Monitors whose result for a message depends on the messages before it in broker order.
 
-Spark's custom state operators hand all rows of a key to one task, in Python, and one ticker or one resent
-message can be a large part of a batch. These monitors run ``running`` on each batch instead, and carry what
-the next batch needs in a small table beside the checkpoint.
+Spark's state operators hand all rows of a key to one task, and their watermark follows the newest message, so it
+drops what a batch limit has held back. These monitors run a batch plan on each micro-batch instead, and carry what the
+next one needs in a small table beside the checkpoint.
 
-A result is *settled* once it is more than ``max_disorder`` behind the newest message. Settled results are
-appended to the output; ``read`` adds those that are still pending. A message that comes later than that is
-not lost, but it no longer changes what has been settled.
+A result is *settled* once it is more than ``max_disorder`` behind both the newest message and the oldest one that is
+still waiting in the source. Settled results are appended to the output; ``read`` adds those that are still pending. A
+message that comes later than that still counts, but cannot change what is settled, so it is listed in a quarantine too.
 """
 
 from abc import abstractmethod
@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tickerflow.functions.times import MINUTE_MS, hour_of_instant, period
 from tickerflow.functions.trades import net_shares
 from tickerflow.operators.messages import CHECKS, POSITION, TRADES, kept_events
 from tickerflow.operators.running import running
-from tickerflow.schemas import BINARY, BOOLEAN, LONG, TEXT, TIMESTAMP, record
-from tickerflow.sources.stored import AppendTable, SnapshotTable
+from tickerflow.schemas import BINARY, BOOLEAN, LONG, REJECTED_MESSAGES, TEXT, TIMESTAMP, record
+from tickerflow.sources.stored import AppendTable, Batch, SnapshotTable
+from tickerflow.sources.topics import waiting_since
 from tickerflow.sources.workspace import cached
-from tickerflow.streaming.base import MAX_DISORDER, StreamJob, batch_sink, with_pending
+from tickerflow.streaming.base import StreamJob, batch_sink
+
+# How far behind the newest broker time a message may reach the topic.
+MAX_DISORDER = timedelta(minutes=10)
 
 # 1 January 1901 in epoch seconds, which is before any broker time.
 _OPENING_SECOND = -2_177_452_800
@@ -34,48 +37,88 @@ class OrderedMonitor(StreamJob):
     """The shared bookkeeping. An *entry* is what a monitor keeps of a message; it has a ``broker_ts``."""
 
     SCHEMA: StructType
-    KEY: tuple[str, ...]
     ENTRY_SCHEMA: StructType
 
+    # The columns that identify what is settled at once. The last of them is a broker time.
+    KEY: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, max_disorder: timedelta = MAX_DISORDER):
         super().__init__(spark, output, checkpoint)
         self.max_disorder = max_disorder
         self.table = AppendTable(spark, output, self.SCHEMA)
+        self.quarantine = AppendTable(spark, f"{output.rstrip('/')}_quarantine", REJECTED_MESSAGES)
         self.carried = SnapshotTable(spark, f"{checkpoint}/carried", self.ENTRY_SCHEMA)
+        self.horizon = SnapshotTable(spark, f"{checkpoint}/horizon", record(micros=LONG))
+        self.pending = SnapshotTable(spark, f"{output}/_pending/results", self.SCHEMA)
 
     def read(self) -> DataFrame:
         """The settled results, and the pending ones as they stand."""
-        pending = self._results(self._trace(self.carried.read()))
-        return with_pending(self.table.read(), pending, self.KEY, "broker_ts")
+        return self.spark.sql(self._combined(), pending=self.pending.read(), settled=self.table.read())
+
+    def definition(self) -> str:
+        return self._combined().format(pending=f"({self.pending.definition()})", settled=f"({self.table.definition()})")
+
+    def _combined(self) -> str:
+        """A running stream stores a result as settled before it stops being pending; it is shown only once."""
+        columns, time = ", ".join(self.SCHEMA.names), self.KEY[-1]
+        return f"""
+            WITH pending AS (SELECT {columns} FROM {{pending}} WHERE {time} IS NOT NULL),
+                settled AS (SELECT {columns} FROM {{settled}}),
+                recent AS (SELECT * FROM settled WHERE {time} >= (SELECT min({time}) FROM pending))
+            SELECT {columns} FROM settled
+            UNION ALL SELECT {columns} FROM pending LEFT ANTI JOIN recent USING ({", ".join(self.KEY)})"""
 
     def _sink(self, source: DataFrame) -> DataStreamWriter:
-        return batch_sink(self._entries(source), self._store, self.carried)
+        return batch_sink(source.where(F.col("topic").isin(*self.TOPICS)), self._store, self.carried)
 
     @abstractmethod
     def _entries(self, messages: DataFrame) -> DataFrame:
-        """The entries of a stream of messages."""
+        """The entries of a batch of messages."""
 
-    @abstractmethod
     def _trace(self, entries: DataFrame) -> DataFrame:
         """Entries with what is known from the entries before them."""
+        return entries
+
+    def _is_settled(self, horizon: Column) -> Column:
+        """Whether no message from ``horizon`` on can change a traced entry."""
+        return F.col("broker_ts") < horizon
 
     @abstractmethod
     def _results(self, traced: DataFrame) -> DataFrame:
-        """The traced entries to report. One that was settled in an earlier batch must not be among them."""
+        """What to report, each with the ``broker_ts`` of its entry, but nothing that an earlier batch has settled."""
 
     @abstractmethod
     def _memory(self, settled: DataFrame, horizon: Column) -> DataFrame:
         """Entries that stand in for the traced, settled ones from ``horizon`` on."""
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.unionByName(self.carried.read())) as entries:
-            newest = entries.agg(F.max(F.unix_micros("broker_ts"))).first()[0]
-            horizon = F.timestamp_micros(F.lit(newest).cast("long")) - F.lit(self.max_disorder)
-            is_settled = F.col("broker_ts") < horizon
-            with cached(self._trace(entries).where(is_settled)) as settled:
-                self.table.append(self._results(settled), batch_id)
-                memory = self._memory(settled, horizon).to(self.ENTRY_SCHEMA)
-                self.carried.replace(memory.unionByName(entries.where(~is_settled)).hint("rebalance"), batch_id)
+    def _store(self, messages: DataFrame, batch: Batch) -> None:
+        horizon = self._advance(messages, batch)
+        is_settled = self._is_settled(horizon)
+        with (
+            cached(self._entries(messages).unionByName(self.carried.read())) as entries,
+            cached(self._trace(entries)) as traced,
+            cached(self._results(traced)) as results,
+        ):
+            self.table.append_if_any(results.where(is_settled), batch)
+            # A row of nulls lets the SQL of ``definition`` see a version that has no pending results.
+            pending = results.where(~is_settled).unionByName(self.spark.range(1), allowMissingColumns=True)
+            self.pending.replace(pending.hint("rebalance"), batch)
+            memory = self._memory(traced.where(is_settled), horizon).to(self.ENTRY_SCHEMA)
+            self.carried.replace(memory.union(traced.where(~is_settled).to(self.ENTRY_SCHEMA)).hint("rebalance"), batch)
+
+    def _advance(self, messages: DataFrame, batch: Batch) -> Column:
+        """List the messages that are behind the horizon, and move it on. A repeated batch gets the same horizon."""
+        horizon = self.horizon.read().first().micros if self.horizon.versions() else _OPENING_SECOND * 1_000_000
+        micros = F.unix_micros("broker_ts")
+        oldest, newest = messages.agg(F.min(micros), F.max(micros)).first()
+        if newest is not None and not self.horizon.is_committed(batch):
+            if oldest < horizon:
+                self.quarantine.append(messages.where(micros < horizon).withColumn("reason", F.lit("too_late")), batch)
+            waiting = waiting_since(messages, *self.TOPICS)
+            complete = newest if waiting is None else min(newest, waiting)
+            horizon = max(horizon, complete - self.max_disorder // timedelta(microseconds=1))
+            self.horizon.replace(self.spark.range(horizon, horizon + 1, numPartitions=1).toDF("micros"), batch)
+        return F.timestamp_micros(F.lit(horizon))
 
 
 class PositionFlips(OrderedMonitor):
@@ -122,7 +165,7 @@ class PositionFlips(OrderedMonitor):
 
     @staticmethod
     def _timeline() -> tuple[list[str], list[str], Column]:
-        return ["stock_name"], ["broker_ts"], hour_of_instant(F.col("broker_ts"))
+        return ["stock_name"], ["broker_ts"], F.unix_micros("broker_ts")
 
 
 class ResentMessages(OrderedMonitor):
@@ -133,7 +176,7 @@ class ResentMessages(OrderedMonitor):
 
     TOPICS = (CHECKS.topic, TRADES.topic)
     SCHEMA = record(topic=TEXT, partition_id=LONG, msg_offset=LONG, broker_ts=TIMESTAMP, previous_ts=TIMESTAMP)
-    KEY = POSITION
+    KEY = (*POSITION, "broker_ts")
     ENTRY_SCHEMA = record(
         topic=TEXT, partition_id=LONG, msg_offset=LONG, broker_ts=TIMESTAMP, digest=BINARY, was_settled=BOOLEAN
     )
@@ -161,7 +204,7 @@ class ResentMessages(OrderedMonitor):
             entries.withColumn("previous_ts", F.col("broker_ts")),
             keys=["digest", "topic"],
             order=["broker_ts", "partition_id", "msg_offset"],
-            part=period(F.unix_millis("broker_ts"), MINUTE_MS),
+            position=F.unix_micros("broker_ts"),
             totals={"previous_ts": F.max("previous_ts")},
             include_current=False,
         )

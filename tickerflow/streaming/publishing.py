@@ -1,35 +1,89 @@
-"""Publishing the events of the request log to the topics."""
+"""Serving the request log and publishing its events to the topics."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tickerflow.functions.trades import SIDES
 from tickerflow.operators.events import event_messages
-from tickerflow.operators.requests import refusals, serve
-from tickerflow.schemas import REFUSED_REQUESTS
-from tickerflow.sources.stored import AppendTable
+from tickerflow.operators.prices import fetch_figures
+from tickerflow.operators.reports import stacked
+from tickerflow.operators.requests import refusals, serve, serve_asof
+from tickerflow.schemas import BOOLEAN, DOUBLE, INT, LONG, REFUSED_REQUESTS, REQUESTS, TEXT, TIMESTAMP, TOPICS, record
+from tickerflow.sources.stored import AppendTable, Batch
 from tickerflow.sources.topics import Topics
+from tickerflow.sources.workspace import cached
 from tickerflow.streaming.base import StreamJob, batch_sink
+from tickerflow.streaming.quotes import Quotes, QuotesPerBatch
 
 
 class Publishing(StreamJob):
-    """Sends each served request to the topic of its kind, and sets each refused one aside in ``quarantine``.
+    """Sends each served request to the topic of its kind, at the quotes that are current for its batch.
 
-    Equal requests are all published, but the checkpoint keeps a logged request from being published twice.
-    ``figures`` is ``prices.current_figures``; it is read once, when the stream starts.
+    Equal requests are all published, but the checkpoint keeps a logged request from being published twice. The
+    job's own result is its ``quarantine`` of refused requests; the messages are read from the topics.
     """
 
-    def __init__(self, spark: SparkSession, figures: DataFrame, topics: Topics, quarantine: str, checkpoint: str):
+    def __init__(self, spark: SparkSession, quotes: Quotes, topics: Topics, quarantine: str, checkpoint: str):
         super().__init__(spark, quarantine, checkpoint)
-        self.figures, self.topics = figures, topics
-        self.quarantine = AppendTable(spark, quarantine, REFUSED_REQUESTS)
+        self.quotes, self.topics = QuotesPerBatch(spark, quotes, checkpoint), topics
+        self.table = AppendTable(spark, quarantine, REFUSED_REQUESTS, shared=True)
 
-    def read(self) -> DataFrame:
-        """The refused requests; the messages are read from the topics."""
-        return self.quarantine.read()
+    def _sink(self, source: DataFrame) -> DataStreamWriter:
+        return batch_sink(source, self._store, self.table)
+
+    def _store(self, requests: DataFrame, batch: Batch) -> None:
+        with cached(serve(requests, self.quotes.of(batch))) as served:
+            _publish(served, self.topics, self.table, batch)
+
+
+class Serving(StreamJob):
+    """Publishes like ``Publishing``, but serves each request from the fetch that was the latest when it came.
+
+    The source is ``arrivals``, so a payload that lands while the job runs serves the requests after it. Payloads may
+    be ahead of the requests by any time. The result lists every check and trade with the fetch that it met.
+    """
+
+    SCHEMA = record(
+        request_id=LONG,
+        stock_name=TEXT,
+        kind=TEXT,
+        fetch_id=LONG,
+        price=DOUBLE,
+        transaction_amount=DOUBLE,
+        published=BOOLEAN,
+    )
+    _FETCHES = record(
+        fetch_id=LONG, stock_name=TEXT, fetched_at=TIMESTAMP, bar_count=INT, buy_price=DOUBLE, sell_price=DOUBLE
+    )
+
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, topics: Topics, quarantine: str):
+        super().__init__(spark, output, checkpoint)
+        self.topics = topics
+        self.table = AppendTable(spark, output, self.SCHEMA)
+        self.quarantine = AppendTable(spark, quarantine, REFUSED_REQUESTS, shared=True)
+        self.fetches = AppendTable(spark, f"{checkpoint}/fetches", self._FETCHES)
+
+    @staticmethod
+    def arrivals(requests: DataFrame, payloads: DataFrame) -> DataFrame:
+        """Both streams as one, so that one checkpoint fixes which payloads a batch of requests has seen."""
+        return requests.unionByName(payloads, allowMissingColumns=True)
 
     def _sink(self, source: DataFrame) -> DataStreamWriter:
-        return batch_sink(serve(source, self.figures), self._store, self.quarantine)
+        return batch_sink(source, self._store, self.table)
+
+    def _store(self, arrivals: DataFrame, batch: Batch) -> None:
+        is_request = F.col("request_id").isNotNull()
+        with cached(fetch_figures(arrivals.where(~is_request)).to(self._FETCHES)) as fetched:
+            self.fetches.append_if_any(fetched, batch)
+        with cached(serve_asof(arrivals.where(is_request).select(*REQUESTS.names), self.fetches.read())) as served:
+            _publish(served, self.topics, self.quarantine, batch)
+            asked = served.where(F.col("kind").isin("check", *SIDES))
+            self.table.append(asked.withColumn("published", F.col("reason").isNull()), batch)
+
 
-    def _store(self, served: DataFrame, batch_id: int) -> None:
-        self.topics.publish(event_messages(served), batch_id)
-        self.quarantine.append(refusals(served).hint("rebalance"), batch_id)
+def _publish(served: DataFrame, topics: Topics, quarantine: AppendTable, batch: Batch) -> None:
+    """Selecting each topic's requests from the cache gives it tasks of its own without sorting any message."""
+    messages = event_messages(served)
+    topics.publish(stacked([messages.where(F.col("topic") == topic) for topic in TOPICS]), batch)
+    quarantine.append_if_any(refusals(served), batch)

@@ -1,5 +1,7 @@
 """Streams around prices: keeping quotes current, and pricing trade requests as they come."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,9 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickerflow.operators.prices import QUOTE, current_figures, recency
 from tickerflow.operators.requests import priced_trades
 from tickerflow.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
-from tickerflow.sources.folders import read_parquet
-from tickerflow.sources.stored import MergeTable
-from tickerflow.streaming.base import StreamJob, batch_sink, parquet_sink
+from tickerflow.sources.stored import AppendTable, Batch, MergeTable, SnapshotTable
+from tickerflow.streaming.base import StreamJob, batch_sink
+
+# Gives each ticker's quote and ``bar_count`` as they are now, like ``QuoteUpsert.quotes`` or ``current_figures``.
+Quotes = Callable[[], DataFrame]
 
 
 class QuoteUpsert(StreamJob):
@@ -27,6 +31,7 @@ class QuoteUpsert(StreamJob):
         buy_price=DOUBLE,
         sell_price=DOUBLE,
         yearly_return=DOUBLE,
+        bar_count=INT,
     )
     _PARTS = 8
 
@@ -36,27 +41,45 @@ class QuoteUpsert(StreamJob):
         self.table = MergeTable(spark, output, self.SCHEMA, part, self._newest)
 
     def read(self) -> DataFrame:
+        return self.table.read().drop("bar_count")
+
+    def definition(self) -> str:
+        return f"SELECT * EXCEPT (bar_count) FROM ({self.table.definition()})"
+
+    def quotes(self) -> DataFrame:
+        """The current rows, with all that serving a request needs."""
         return self.table.read()
 
     def _sink(self, source: DataFrame) -> DataStreamWriter:
         return batch_sink(source, self._store, self.table)
 
-    def _store(self, payloads: DataFrame, batch_id: int) -> None:
+    def _store(self, payloads: DataFrame, batch: Batch) -> None:
         counts = payloads.groupBy("stock_name").agg(F.count("*").alias("fetch_count"))
-        self.table.merge(current_figures(payloads).join(counts, "stock_name"), batch_id)
+        self.table.merge(current_figures(payloads).join(counts, "stock_name"), batch)
 
     @staticmethod
     def _newest(quotes: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct("fetch_id", "fetched_at", *QUOTE, "yearly_return"), recency())
+        latest = F.max_by(F.struct("fetch_id", "fetched_at", *QUOTE, "yearly_return", "bar_count"), recency())
         merged = quotes.groupBy("stock_name").agg(F.sum("fetch_count").alias("fetch_count"), latest.alias("latest"))
         return merged.select("stock_name", "fetch_count", "latest.*")
 
 
-class TradePricing(StreamJob):
-    """From a stream of requests: every trade with its price, which is null without a quote.
+class QuotesPerBatch:
+    """Reads the quotes anew for each batch of a stream, and keeps them so that a repeated batch gets the same."""
 
-    ``quotes`` has a ``buy_price`` and a ``sell_price`` per ticker. It is read once, when the stream starts.
-    """
+    def __init__(self, spark: SparkSession, quotes: Quotes, checkpoint: str):
+        schema = record(stock_name=TEXT, bar_count=INT, buy_price=DOUBLE, sell_price=DOUBLE)
+        self._quotes, self._used = quotes, SnapshotTable(spark, f"{checkpoint}/quotes", schema)
+
+    def of(self, batch: Batch) -> DataFrame:
+        """The quotes as they were when the batch was first tried."""
+        if not self._used.is_committed(batch):
+            self._used.replace(self._quotes(), batch)
+        return self._used.read()
+
+
+class TradePricing(StreamJob):
+    """From a stream of requests: every trade at the quote that is current for its batch, or with a null price."""
 
     SCHEMA = record(
         request_id=LONG,
@@ -68,13 +91,13 @@ class TradePricing(StreamJob):
         transaction_amount=DOUBLE,
     )
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, quotes: DataFrame):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, quotes: Quotes):
         super().__init__(spark, output, checkpoint)
-        self.quotes = quotes
-
-    def read(self) -> DataFrame:
-        return read_parquet(self.spark, self.SCHEMA, self.output)
+        self.quotes = QuotesPerBatch(spark, quotes, checkpoint)
+        self.table = AppendTable(spark, output, self.SCHEMA)
 
     def _sink(self, source: DataFrame) -> DataStreamWriter:
-        trades = priced_trades(source, self.quotes).withColumnRenamed("kind", "side").select(*self.SCHEMA.names)
-        return parquet_sink(trades, self.output)
+        return batch_sink(source.drop("headers"), self._store, self.table)
+
+    def _store(self, requests: DataFrame, batch: Batch) -> None:
+        self.table.append(priced_trades(requests, self.quotes.of(batch)).withColumnRenamed("kind", "side"), batch)

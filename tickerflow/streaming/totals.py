@@ -1,6 +1,6 @@
 """Totals kept current from the topics. A busy ticker is summed within each task before any shuffle."""
 
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from tickerflow.operators.activity import daily_trading
 from tickerflow.operators.messages import CHECKS, TRADES, kept_events
 from tickerflow.operators.reports import REPORT_SIZE, TOTAL_COLUMNS, volume_report, with_place
 from tickerflow.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
-from tickerflow.sources.stored import MergeTable, SnapshotTable
-from tickerflow.streaming.base import MAX_DISORDER, STATE_ON_DISK, StreamJob, allow_disorder, batch_sink
+from tickerflow.sources.stored import Batch, MergeTable, SnapshotTable
+from tickerflow.streaming.base import STATE_ON_DISK, StreamJob, batch_sink
 
 
 class TradeTrends(StreamJob):
@@ -24,24 +24,17 @@ class TradeTrends(StreamJob):
 
     TOPICS = (TRADES.topic,)
     SCHEMA = record(stock_name=TEXT, trade_day=DATE, buys=LONG, sells=LONG, shares_bought=LONG, shares_sold=LONG)
-    _KEY = ("stock_name", "trade_day")
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
-        self.table = MergeTable(spark, output, self.SCHEMA, F.col("trade_day"), self._added_up)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        add = partial(_added_up, ("stock_name", "trade_day"))
+        self.table = MergeTable(spark, output, self.SCHEMA, F.col("trade_day"), add)
 
     def _sink(self, source: DataFrame) -> DataStreamWriter:
         return batch_sink(kept_events(source, TRADES), self._store, self.table)
 
-    def _store(self, trades: DataFrame, batch_id: int) -> None:
-        self.table.merge(daily_trading(trades), batch_id)
-
-    def _added_up(self, totals: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in totals.columns if name not in self._KEY)
-        return totals.groupBy(*self._KEY).agg(*sums)
+    def _store(self, trades: DataFrame, batch: Batch) -> None:
+        self.table.merge(daily_trading(trades), batch)
 
 
 class TopPurchases(StreamJob):
@@ -63,41 +56,32 @@ class TopPurchases(StreamJob):
         leaders = volume_report(kept_events(source, TRADES), "buy", greatest=True, size=self.size)
         return batch_sink(leaders, self._store, self.table, "complete")
 
-    def _store(self, leaders: DataFrame, batch_id: int) -> None:
-        self.table.replace(with_place(leaders, TOTAL_COLUMNS["buy"]), batch_id)
+    def _store(self, leaders: DataFrame, batch: Batch) -> None:
+        self.table.replace(with_place(leaders, TOTAL_COLUMNS["buy"]), batch)
 
 
 class CheckWindows(StreamJob):
     """Checks per ticker in one-hour windows of broker time that start every quarter hour.
 
-    Windows are stored while they are still filling. The watermark drops finished ones from Spark's state.
+    Each batch's counts are added to the stored windows, so messages may come in any order.
     """
 
     TOPICS = (CHECKS.topic,)
     SCHEMA = record(stock_name=TEXT, window_start=TIMESTAMP, window_end=TIMESTAMP, checks=LONG)
-    SETTINGS = STATE_ON_DISK
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, max_disorder: timedelta = MAX_DISORDER):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
-        self.max_disorder = max_disorder
-        self.table = MergeTable(spark, output, self.SCHEMA, utc_day_of_instant(F.col("window_start")), self._newest)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        add = partial(_added_up, ("stock_name", "window_start", "window_end"))
+        self.table = MergeTable(spark, output, self.SCHEMA, utc_day_of_instant(F.col("window_start")), add)
 
     def _sink(self, source: DataFrame) -> DataStreamWriter:
-        counts = (
-            kept_events(source, CHECKS, "broker_ts")
-            .where(F.col("stock_name").isNotNull())
-            .transform(allow_disorder, "broker_ts", self.max_disorder)
-            .groupBy("stock_name", F.window("broker_ts", "1 hour", "15 minutes"))
-            .count()
-            .select("stock_name", "window.start", "window.end", "count")
-            .toDF(*self.SCHEMA.names)
-        )
-        return batch_sink(counts, self.table.merge, self.table, "update")
-
-    @staticmethod
-    def _newest(counts: DataFrame) -> DataFrame:
-        """A window's count only grows, so the greatest is the newest."""
-        return counts.groupBy("stock_name", "window_start", "window_end").agg(F.max("checks").alias("checks"))
+        checks = kept_events(source, CHECKS, "broker_ts").where(F.col("stock_name").isNotNull())
+        return batch_sink(checks.select("stock_name", "broker_ts"), self._store, self.table)
+
+    def _store(self, checks: DataFrame, batch: Batch) -> None:
+        counts = checks.groupBy("stock_name", F.window("broker_ts", "1 hour", "15 minutes")).count()
+        self.table.merge(counts.select("stock_name", "window.*", "count").toDF(*self.SCHEMA.names), batch)
+
+
+def _added_up(key: tuple[str, ...], totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*key).agg(*(F.sum(name).alias(name) for name in totals.columns if name not in key))
