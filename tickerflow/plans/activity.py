@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerflow.operators import activity, clients, positions, sketches
+from tickerflow.operators import activity, clients, gains, positions, sketches
 from tickerflow.plans.prices import CLOSING_DAY
 from tickerflow.sources.tables import Tables
 
@@ -56,6 +56,11 @@ def running_net_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.running_net_shares(Tables(spark, data_dir).operations())
 
 
+def client_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's gain on each stock over both channels, how long it held the shares, and what is still open."""
+    return gains.client_gains(Tables(spark, data_dir).all_operations())
+
+
 def daily_holdings_value(spark: SparkSession, data_dir: str, through: date = CLOSING_DAY) -> DataFrame:
     """What that holding was worth at the end of every day."""
     tables = Tables(spark, data_dir)

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.jobs.bar_archive import BarArchive
-from tickerflow.operators import archive, prices, similarity
+from tickerflow.operators import archive, backtest, prices, similarity
 from tickerflow.sources.tables import Tables
 from tickerflow.sources.workspace import new_folder
 
@@ -31,13 +31,13 @@ def latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and summary of every fetch, to show failed ones and how the figures moved."""
-    figures = prices.fetch_figures(Tables(spark, data_dir).payloads_on_all_cores())
+    figures = prices.fetch_figures(Tables(spark, data_dir).payloads())
     return figures.select(*prices.FETCH, "status", "bar_count", "dropped_count", *prices.METRICS)
 
 
 def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed price histories as one long table of bars."""
-    return prices.price_bars(Tables(spark, data_dir).payloads_on_all_cores())
+    return prices.price_bars(Tables(spark, data_dir).payloads())
 
 
 def price_bars_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def bar_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     stored = BarArchive(spark, new_folder(spark, "bar_archive"))
     stored.load(tables.bars())
-    stored.merge_payloads(tables.payloads_on_all_cores())
+    stored.merge_payloads(tables.payloads())
     return stored.read()
 
 
@@ -64,6 +64,11 @@ def rolling_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.rolling_year_summary(Tables(spark, data_dir).bars())
 
 
+def yearly_return_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wealth of five bands of stocks by yearly return, regrouped monthly: is that figure good advice?"""
+    return backtest.yearly_return_backtest(Tables(spark, data_dir).bars())
+
+
 def price_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's volatility, deepest fall and longest time below its peak."""
     return archive.price_risk(Tables(spark, data_dir).bars())
