@@ -2,7 +2,9 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +13,11 @@ from tests.builders import millis
 from tests.comparing import rows
 from tickerflow.functions.times import MINUTE_MS
 from tickerflow.operators import positions, reports
-from tickerflow.operators.joins import lookup_join
+from tickerflow.operators.joins import asof_join, lookup_join
 from tickerflow.plans import named_queries
 from tickerflow.session import scoped_settings
+from tickerflow.sources.tables import Tables
+from tickerflow.streaming.links import linked_trades
 
 
 def plan_of(frame) -> str:
@@ -88,9 +92,43 @@ def test_a_lookup_too_large_to_broadcast_splits_the_busy_key(spark, lopsided_tra
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
-def test_a_busy_tickers_running_total_is_spread_over_all_tasks(spark, lopsided_trades):
+def test_the_nine_reports_scan_the_trades_once_more_after_their_totals(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    text = plan_of(reports.standard_reports(tables.calls(), tables.operations()))
+    assert len(re.findall(r"ReadSchema: .*price:double", text)) == 1
+
+
+@pytest.mark.parametrize("squeeze", [pytest.param(1, id="over weeks"), pytest.param(1000, id="within an hour")])
+def test_a_busy_tickers_running_total_is_spread_over_all_tasks(spark, lopsided_trades, squeeze):
+    start, moment = millis("2024-01-01"), F.col("transaction_timestamp")
+    squeezed = F.when(F.col("stock_name") == "HOT", start + (moment - start) / squeeze).otherwise(moment)
+    lopsided_trades = lopsided_trades.withColumn("transaction_timestamp", squeezed)
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         traced = positions.running_net_shares(lopsided_trades).withColumn("task", F.spark_partition_id())
         busy = rows(traced.where(F.col("stock_name") == "HOT"), "transaction_timestamp", "net_shares", "task")
     assert [held for _, held, _ in sorted(busy)] == list(range(1, 20_001))
     assert max(sum(task == n for _, _, task in busy) for n in range(8)) < 20_000 / 5
+
+
+@pytest.fixture
+def flood(spark):
+    """One client's 40,000 messages about one ticker, a millisecond apart."""
+    client = (F.lit("HOT").alias(name) for name in ("stock_name", "host", "user_agent"))
+    position = F.lit(0).alias("partition_id"), F.col("id").alias("msg_offset")
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield spark.range(40_000).select(*client, *position, F.timestamp_millis("id").alias("broker_ts"))
+
+
+def test_a_flood_is_priced_in_all_tasks(flood):
+    fetches = flood.where("msg_offset % 100 = 0").selectExpr("stock_name", "broker_ts AS at", "msg_offset AS fetch_id")
+    joined = asof_join(flood, fetches, "stock_name", "broker_ts", "at").withColumn("task", F.spark_partition_id())
+    priced = rows(joined, "msg_offset", "fetch_id", "task")
+    assert all(fetch_id == offset // 100 * 100 for offset, fetch_id, _ in priced)
+    assert max(Counter(task for _, _, task in priced).values()) < 40_000 / 5
+
+
+def test_a_flood_is_linked_in_several_tasks(spark, flood):
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        links = linked_trades(flood.where("msg_offset < 2"), flood, timedelta(minutes=10))
+        tasks = Counter(rows(links.select(F.spark_partition_id())))
+    assert tasks.total() == 2 * 40_000 - 1 and max(tasks.values()) < tasks.total() / 5

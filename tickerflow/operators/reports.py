@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.numbers import is_finite, sum_or_zero
-from tickerflow.functions.trades import SIDES, Side, UnitPrice, each_side, is_side, price_per_stock, shares
+from tickerflow.functions.trades import Side, UnitPrice, each_side, is_side, price_per_stock, shares
 from tickerflow.operators.joins import lookup_table
 from tickerflow.operators.prices import current_figures
+from tickerflow.sources.workspace import checkpointed
 
 REPORT_SIZE = 5
 TOTAL_COLUMNS = {"buy": "total_quantity_purchased", "sell": "total_quantity_sold"}
@@ -110,27 +111,27 @@ def price_report(
 
 
 def standard_reports(calls: DataFrame, operations: DataFrame, unit_price: UnitPrice = "ratio") -> DataFrame:
-    """All nine reports in one table: report_name, place, stock_name, total and price_per_stock."""
-    checked = most_checked(calls).toDF("stock_name", "total")
-    reports = {"most_checked": with_place(checked, "total")}
-    for name, (side, greatest) in VOLUME_REPORTS.items():
-        rows = volume_report(operations, side, greatest, unit_price=unit_price)
-        reports[name] = with_place(rows.toDF("stock_name", "total", "price_per_stock"), "total", greatest)
-    for name, (side, greatest) in PRICE_REPORTS.items():
-        rows = price_report(operations, side, greatest, unit_price=unit_price)
-        reports[name] = with_place(rows, "price_per_stock", greatest)
-    return stacked([rows.select(F.lit(name).alias("report_name"), "*") for name, rows in reports.items()])
+    """All nine reports from two scans of the trades: report_name, place, stock_name, total and price_per_stock."""
+    checked = with_place(most_checked(calls).toDF("stock_name", "total"), "total")
+    trades = _by_side(operations, unit_price)
+    tickers = _ticker_figures(trades)
 
+    def named(rows: DataFrame, reports: dict[str, tuple[Side, bool]]) -> DataFrame:
+        is_in = {name: (F.col("side") == side) & (F.col("greatest") == end) for name, (side, end) in reports.items()}
+        return rows.withColumn("report_name", F.coalesce(*(F.when(is_in[name], name) for name in reports)))
 
-def quoted_price_extremes(operations: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
-    """For each side, the single trades with the highest and the lowest finite quoted price."""
-    finite = operations.where(is_finite(F.col("price")))
+    volumes = named(_first_places(_for_both_ends(tickers), "total", REPORT_SIZE), VOLUME_REPORTS)
+    prices = named(_extreme_trades(trades, tickers, REPORT_SIZE), PRICE_REPORTS)
+    reports = stacked([checked.withColumn("report_name", F.lit("most_checked")), volumes, prices])
+    return reports.select("report_name", "place", "stock_name", "total", "price_per_stock")
 
-    def extreme(side: Side, name: str, greatest: bool) -> DataFrame:
-        rows = price_report(finite, side, greatest, size, "quoted").toDF("stock_name", "price")
-        return with_place(rows, "price", greatest).select(F.lit(side).alias("side"), F.lit(name).alias("extreme"), "*")
 
-    return stacked([extreme(side, *end) for side in SIDES for end in (("highest", True), ("lowest", False))])
+def quoted_price_extremes(operations: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
+    """For each side, the single trades with the highest and the lowest finite quoted price."""
+    trades = _by_side(operations.where(is_finite(F.col("price"))), "quoted")
+    extreme = F.when(F.col("greatest"), "highest").otherwise("lowest").alias("extreme")
+    ranked = _extreme_trades(trades, _ticker_figures(trades), size)
+    return ranked.select("side", extreme, "place", "stock_name", F.col("price_per_stock").alias("price"))
 
 
 def trade_totals(operations: DataFrame) -> DataFrame:
@@ -177,3 +178,45 @@ def watchlist_scorecard(
 
 def _report_order(by: str, greatest: bool) -> list[Column]:
     return [F.desc_nulls_last(by) if greatest else F.asc_nulls_last(by), F.asc_nulls_last("stock_name")]
+
+
+def _by_side(operations: DataFrame, unit_price: UnitPrice) -> DataFrame:
+    price = price_per_stock(unit_price).alias("price_per_stock")
+    return operations.select("stock_name", "quantity", price, each_side().alias("side"))
+
+
+def _ticker_figures(trades: DataFrame) -> DataFrame:
+    price = F.col("price_per_stock")
+    figures = trades.groupBy("stock_name", "side").agg(
+        F.sum("quantity").alias("total"),
+        F.avg(price).alias("price_per_stock"),
+        F.max(price).alias("highest"),
+        F.min(price).alias("lowest"),
+    )
+    return checkpointed(figures)
+
+
+def _extreme_trades(trades: DataFrame, tickers: DataFrame, size: int) -> DataFrame:
+    """The first trades of each side by price, from both ends.
+
+    Each of the first ``size`` tickers by their own extreme has a trade at that price, so only the few trades that
+    reach the last of those prices need ranking.
+    """
+    price, bound, greatest = F.col("price_per_stock"), F.col("bound"), F.col("greatest")
+    extremes = _for_both_ends(tickers).withColumn("bound", F.expr("if(greatest, highest, lowest)"))
+    bounds = _first_places(extremes, "bound", size).where(F.col("place") == size).select("side", "greatest", "bound")
+    # There is at most one bound for each side and end.
+    bounded = _for_both_ends(trades).join(F.broadcast(bounds), ["side", "greatest"], "left")
+    reaches = bound.isNull() | F.when(greatest, price >= bound).otherwise(price <= bound)
+    return _first_places(bounded.where(reaches), "price_per_stock", size)
+
+
+def _for_both_ends(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("greatest", F.explode(F.lit([True, False])))
+
+
+def _first_places(rows: DataFrame, by: str, size: int) -> DataFrame:
+    """The first rows of each side and end with their ``place``. Each task passes on only its own first rows."""
+    from_the_top = F.when(F.col("greatest"), F.col(by)).desc_nulls_last()
+    ranking = Window.partitionBy("side", "greatest").orderBy(from_the_top, *_report_order(by, greatest=False))
+    return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= size)
