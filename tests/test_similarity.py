@@ -41,13 +41,20 @@ def test_two_followed_stocks_have_one_correlation(spark, data_dir):
     assert mirrored and all(one == other for one, other in mirrored)
 
 
-def test_search_is_exact_while_all_tickers_fit_in_one_bucket(spark, any_dir):
+def test_search_finds_the_few_true_peers_of_a_small_market(spark, any_dir):
     true_peers = [pair[:3] for pair in sql_rows(any_dir, exact_figures("similar_pairs")) if pair[3] <= 5]
     assert true_peers
     assert_same_rows(approx_similar_stocks(spark, any_dir), true_peers)
 
 
-@pytest.mark.parametrize("block_size", [pytest.param(16, id="one bucket"), pytest.param(5, id="hashed")])
+def test_search_finds_nine_in_ten_true_peers_of_the_largest_market(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    true_peers = {pair[:2] for pair in sql_rows(folder, exact_figures("similar_pairs")) if pair[3] <= 5}
+    found = set(rows(approx_similar_stocks(spark, folder), "stock_name", "peer_name"))
+    assert len(found & true_peers) >= 0.9 * len(true_peers) > 0
+
+
+@pytest.mark.parametrize("block_size", [pytest.param(16, id="few buckets"), pytest.param(5, id="many buckets")])
 def test_search_in_blocks_finds_nine_in_ten_true_peers(spark, market_dir, block_size):
     exact = sql_rows(market_dir, exact_figures("similar_pairs"))
     pairs = {(own, peer): (cosine, place) for own, peer, cosine, place in exact}
@@ -65,6 +72,19 @@ def test_groups_do_not_depend_on_the_tiles(spark, market_dir):
     assert_matches_sql(groups, market_dir, statement("comoving_groups"))
 
 
+def test_groups_of_more_tickers_than_one_block_holds(spark, tmp_path):
+    rng, bars = np.random.default_rng(5), []
+    for sector in range(220):
+        common, first_day = rng.normal(0, 0.01, 36), date(2020, 1, 1) + timedelta(days=4 * (sector % 60))
+        for member in range(5):
+            returns = (common + rng.normal(0, 0.005, 36))[2 * member :]
+            bars += history(f"S{sector}M{member}", returns, first_day + timedelta(days=2 * member))
+        bars += history(f"S{sector}", common, first_day)
+    write_file(tmp_path / "daily_bars.parquet", DAILY_BARS, bars)
+    groups = similarity.comoving_groups(Tables(spark, str(tmp_path)).bars())
+    assert_matches_sql(groups, str(tmp_path), statement("comoving_groups"))
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(0).sample(range(10, 70), 60)
     edges = [*zip(chain, chain[1:]), *((199, spoke) for spoke in range(100, 130)), (5, 5), (7, 8), (8, 7)]

@@ -103,14 +103,25 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray | bool:
     return left[:, None] < right if np.array_equal(left, right) else True
 
 
+def _calendars(present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a matrix of days, and which of them each row is."""
+    packed = np.array([row.tobytes() for row in np.packbits(present > 0, axis=1)], object)
+    _, firsts, numbers = np.unique(packed, return_index=True, return_inverse=True)
+    return present[firsts], numbers
+
+
 def _correlated(
     x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray, min_days: int, threshold: float
 ) -> np.ndarray:
-    """Which rows of ``x`` and ``y`` reach the threshold of Pearson's correlation on their common days."""
+    """Which rows of ``x`` and ``y`` reach the threshold of Pearson's correlation on their common days.
+
+    Five of the six sums depend on only the calendar of one side, and are computed once per distinct calendar.
+    """
+    (days_x, of_x), (days_y, of_y) = _calendars(has_x), _calendars(has_y)
     with np.errstate(all="ignore"):
-        days = has_x @ has_y.T
-        sum_x, sum_y = x @ has_y.T, has_x @ y.T
-        squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
+        days = (days_x @ days_y.T)[of_x][:, of_y]
+        sum_x, sum_y = (x @ days_y.T)[:, of_y], (days_x @ y.T)[of_x]
+        squares_x, squares_y = ((x * x) @ days_y.T)[:, of_y], (days_x @ (y * y).T)[of_x]
         spread_x, spread_y = squares_x - sum_x * sum_x / days, squares_y - sum_y * sum_y / days
         correlation = (x @ y.T - sum_x * sum_y / days) / np.sqrt(spread_x) / np.sqrt(spread_y)
         is_clear = (spread_x > _DOUBT * squares_x) & (spread_y > _DOUBT * squares_y)

@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions import kernels
@@ -17,6 +17,7 @@ from tickerflow.functions.numbers import correlation, is_positive_finite, slope
 from tickerflow.operators.archive import adjusted_closes, daily_returns
 from tickerflow.operators.components import connected_components
 from tickerflow.operators.joins import lookup_join
+from tickerflow.operators.running import running
 from tickerflow.session import shuffle_partitions
 from tickerflow.sources.workspace import checkpointed
 
@@ -52,7 +53,7 @@ def similar_stocks(
     bars: DataFrame,
     peers: int = 5,
     min_similarity: float = 0.5,
-    recall: float = 0.95,
+    recall: float = 0.99,
     block_size: int = BLOCK_SIZE,
     seed: int = 0,
 ) -> DataFrame:
@@ -61,7 +62,7 @@ def similar_stocks(
     Random hyperplanes (Charikar, 2002) hash the tickers into buckets of about ``block_size``, and only
     tickers that share a bucket are compared. Enough independent hash tables are used that a pair at
     ``min_similarity`` meets with probability ``recall``, and a closer pair with more. Reported similarities
-    are exact, and so is the whole result for so few blocks that hashing would cost more than it saves.
+    are exact.
     """
     norm = F.sqrt(F.aggregate("returns", F.lit(0.0), lambda total, x: total + x * x))
     unit_vector = bind(norm, lambda length: F.transform("returns", lambda x: x / length))
@@ -70,8 +71,6 @@ def similar_stocks(
     bits = max(math.ceil(math.log2(blocks)), 1)
     same_bucket = (1 - math.acos(min_similarity) / math.pi) ** bits
     tables = math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
-    if blocks <= tables:
-        return _nearest(_in_one_bucket(vectors, blocks), peers, min_similarity)
 
     searched, surplus = _without_surplus_copies(vectors, keep=peers + 1)
     found = checkpointed(_nearest(_in_hash_buckets(searched, tables, bits, seed, block_size), peers, min_similarity))
@@ -84,16 +83,16 @@ def comoving_groups(
 ) -> DataFrame:
     """Group the tickers that are joined by chains of strong correlations; a group has its first's name.
 
-    The result is exact. Each pair is judged on its own common days, which no hashing scheme preserves, so
-    every block of tickers meets every other and the arithmetic grows with the square of the tickers. The
-    links themselves are never listed: a tile reports per ticker only their number and one connecting edge.
+    The result is exact. Each pair is judged on its own common days, which no hashing scheme preserves, so the
+    arithmetic grows with the square of the tickers that are listed at the same time. Blocks are formed by date span,
+    and meet only if their spans share enough days. The links themselves are never listed: a tile reports per ticker
+    only their number and one connecting edge.
     """
     series = checkpointed(_return_series(bars))
     linkable = series.where((F.size("returns") >= min_days) & (F.array_min("returns") < F.array_max("returns")))
-    blocks = max(math.ceil(linkable.count() / block_size), 1)
     links = checkpointed(
         _compare_in_tiles(
-            _in_one_bucket(linkable, blocks),
+            _in_overlapping_blocks(linkable, block_size, min_days),
             lambda tile: kernels.links_in_tile(tile, min_days, min_correlation),
             "stock_name string, first_name string, link_count bigint",
         )
@@ -154,12 +153,25 @@ def _nearest(members: DataFrame, peers: int, min_similarity: float) -> DataFrame
     )
 
 
-def _in_one_bucket(vectors: DataFrame, blocks: int) -> DataFrame:
-    return vectors.withColumns({"bucket": F.lit(0), "blocks": F.lit(blocks)})
+def _in_overlapping_blocks(series: DataFrame, block_size: int, min_days: int) -> DataFrame:
+    """Each series with its ``block``, once for each ``other`` block whose span has ``min_days`` of its days."""
+    spans = series.withColumns({"first": F.array_min("days"), "last": F.array_max("days"), "rank": F.lit(1)})
+    # Within a first day the order is that of a hash of the calendar, so that equal calendars share blocks.
+    spans = spans.withColumn("place", F.col("first") + F.pmod(F.xxhash64("days"), F.lit(2**20)) / 2**20)
+    ranked = running(spans, [], ["place", "stock_name"], F.col("place"), {"rank": F.sum("rank")})
+    placed = checkpointed(ranked.withColumn("block", F.floor((F.col("rank") - 1) / block_size)))
+    blocks = placed.groupBy("block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    placed = placed.withColumn("blocks", blocks.agg(F.collect_list(F.struct("*"))).scalar())
+
+    def overlaps(block: Column) -> Column:
+        return F.least("last", block["last"]) - F.greatest("first", block["first"]) + 1 >= min_days
+
+    other = F.explode(F.filter("blocks", overlaps)["block"]).alias("other")
+    return placed.select(*series.columns, F.lit(0).alias("bucket"), "block", other)
 
 
 def _in_hash_buckets(vectors: DataFrame, tables: int, bits: int, seed: int, block_size: int) -> DataFrame:
-    """Each vector once per hash table, with its ``bucket`` and the number of ``blocks`` that this needs."""
+    """Each vector once per hash table, and there once for each ``other`` block of its ``bucket``."""
     signatures = kernels.hyperplane_signatures(F.col("days"), F.col("returns"), tables, bits, seed)
     members = (
         checkpointed(vectors.withColumn("signatures", signatures))
@@ -167,20 +179,19 @@ def _in_hash_buckets(vectors: DataFrame, tables: int, bits: int, seed: int, bloc
         .select(*vectors.columns, (F.col("signature") * tables + F.col("table")).alias("bucket"))
     )
     blocks = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    return lookup_join(members, blocks, "bucket")
+    placed = lookup_join(members, blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("stock_name"), "blocks"))
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
 
 def _compare_in_tiles(
     members: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:
-    """Split each bucket into its blocks and call ``compare`` once per pair of them, however full it is."""
+    """Call ``compare`` once for each pair of a ``block`` and an ``other`` block within a ``bucket``."""
     tile = ("bucket", "low_block", "high_block")
     # A tile is few bytes but much arithmetic; a fixed count keeps Spark from merging small partitions.
     tasks = shuffle_partitions(members.sparkSession)
     return (
-        members.withColumn("block", F.pmod(F.xxhash64("stock_name"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+        members.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .repartition(tasks, *tile)
         .groupBy(*tile)
         .applyInPandas(compare, schema)
