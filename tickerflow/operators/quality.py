@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions.binding import once
 from tickerflow.functions.json_objects import marked_members, member_name, member_type, parse_object, utf8_text
 from tickerflow.functions.numbers import is_finite, is_positive_finite, sum_or_zero
-from tickerflow.functions.times import HOUR_MS, MINUTE_MS, is_plausible, utc_day_of_instant
+from tickerflow.functions.times import MINUTE_MS, is_plausible, utc_day_of_instant
 from tickerflow.functions.trades import has_side, is_side
 from tickerflow.operators.activity import dated_trades
 from tickerflow.operators.archive import adjusted_closes, latest_bars
@@ -63,9 +63,7 @@ def ingest_lag(messages: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataF
         .agg(F.count("*").alias("messages"))
     )
     totals = lags.groupBy(*day).agg(F.sum(count).alias("message_count"))
-    ranked = running(
-        lags.withColumn("so_far", count), day, ["lag"], F.floor(lag / HOUR_MS), {"so_far": F.sum("so_far")}
-    )
+    ranked = running(lags.withColumn("so_far", count), day, ["lag"], lag, {"so_far": F.sum("so_far")})
 
     def quantile(percent: int) -> Column:
         return F.min(F.when(F.col("so_far") * 100 >= F.col("message_count") * percent, lag))
@@ -170,18 +168,28 @@ def quote_staleness(requests: DataFrame, payloads: DataFrame, stale_after_minute
     )
 
 
-def archive_gaps(bars: DataFrame) -> DataFrame:
+def archive_gaps(bars: DataFrame, trading_share: float = 0.5) -> DataFrame:
     """The stretches of trading days inside a ticker's history for which it has no usable adjusted close.
 
-    A trading day is one on which any ticker has a bar. Returns span these gaps, so they are worth refetching.
+    A trading day is one with usable bars from at least ``trading_share`` of the tickers whose history spans it, so a
+    stray bar makes none. Returns span these gaps, so they are worth refetching.
     """
+    closes = checkpointed(adjusted_closes(bars).select("stock_name", "bar_date"))
+    spans = closes.groupBy("stock_name").agg(F.min("bar_date").alias("first"), F.max("bar_date").alias("last"))
+    listings = spans.selectExpr("stack(2, first, 1, date_add(last, 1), -1) AS (bar_date, listed)")
     in_order = Window.orderBy("bar_date")
     # One row per calendar date, so safe to sort in one task and to broadcast.
-    calendar = bars.select("bar_date").distinct().withColumn("day_number", F.row_number().over(in_order))
+    calendar = (
+        closes.unionByName(listings, allowMissingColumns=True)
+        .groupBy("bar_date")
+        .agg(F.count("stock_name").alias("priced"), F.sum("listed").alias("listed"))
+        .withColumn("listed", F.sum("listed").over(in_order))
+        .where((F.col("priced") > 0) & (F.col("priced") >= trading_share * F.col("listed")))
+        .select("bar_date", F.row_number().over(in_order).alias("day_number"))
+    )
     history = in_order.partitionBy("stock_name")
     return (
-        adjusted_closes(bars)
-        .join(F.broadcast(calendar), "bar_date")
+        closes.join(F.broadcast(calendar), "bar_date")
         .select(
             "stock_name",
             F.lag("bar_date").over(history).alias("last_bar_before"),

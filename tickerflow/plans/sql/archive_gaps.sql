@@ -1,7 +1,14 @@
 -- uses: adjusted_closes
-SELECT earlier.stock_name, earlier.bar_date AS last_bar_before, later.bar_date AS first_bar_after,
-    count(*)::INT AS missing_days
-FROM adjusted_closes earlier
-JOIN adjusted_closes later ON later.stock_name = earlier.stock_name AND later.bar_number = earlier.bar_number + 1
-JOIN (SELECT DISTINCT bar_date AS day FROM daily_bars) ON day > earlier.bar_date AND day < later.bar_date
+WITH spans AS (SELECT min(bar_date) AS first_day, max(bar_date) AS last_day FROM adjusted_closes GROUP BY stock_name),
+trading_days AS (
+    SELECT bar_date AS day FROM adjusted_closes
+    GROUP BY bar_date
+    HAVING 2 * count(*) >= (SELECT count(*) FROM spans WHERE bar_date BETWEEN first_day AND last_day)
+), steps AS (
+    SELECT stock_name, lag(bar_date) OVER (PARTITION BY stock_name ORDER BY bar_date) AS last_bar_before,
+        bar_date AS first_bar_after
+    FROM adjusted_closes JOIN trading_days ON day = bar_date
+)
+SELECT steps.*, count(*)::INT AS missing_days
+FROM steps JOIN trading_days ON day > last_bar_before AND day < first_bar_after
 GROUP BY ALL
