@@ -132,6 +132,19 @@ def test_few_real_clients_are_flagged_and_the_busiest_is_one(spark, data_dir):
     assert scored[-1][1] and sum(flag for _, flag in scored) < 0.05 * len(scored)
 
 
+def test_robots_are_recognised_among_held_out_clients(spark, data_root):
+    # Some verdicts are wrong, so only the largest tables hold out enough robots to measure by.
+    held_out = learning.robot_clients(spark, str(data_root / "sf0.1")).where("held_out AND verdict IS NOT NULL")
+    outcomes = Counter(rows(held_out, "verdict", "is_robot"))
+    assert outcomes["human", False] + outcomes["automated", True] >= 0.95 * outcomes.total()
+    assert outcomes["automated", True] > 9 * outcomes["automated", False]
+
+
+def test_robot_verdicts_cope_with_contradicting_reviews(spark, awkward_dir):
+    judged = rows(learning.robot_clients(spark, awkward_dir), "host", "user_agent", "robot_probability")
+    assert len({row[:2] for row in judged}) == len(judged) and all(0 <= row[2] <= 1 for row in judged)
+
+
 def test_reports_can_leave_flagged_clients_out(spark, data_dir):
     flagged = set(rows(learning.unusual_clients(spark, data_dir).where("is_unusual"), "host", "user_agent"))
 
@@ -146,7 +159,7 @@ def test_reports_can_leave_flagged_clients_out(spark, data_dir):
 
 def test_advice_features_use_only_the_month_before(spark):
     bars = frame(spark, DAILY_BARS, history("A", [0.01] * 40))
-    calls = frame(spark, CALLS, [check("A", millis("2024-01-03 12:00"))])
+    calls = frame(spark, CALLS, [check("A", millis("2024-01-03 12:00")), check("B", millis("2024-03-01"))])
     examples = advice.advice_examples(bars, calls, frame(spark, OPERATIONS, []), horizon_bars=2).orderBy("bar_date")
     assert [attention > 0 for (attention,) in rows(examples, "attention")] == [False] * 3 + [True] * 30 + [False] * 8
     outcomes = rows(examples, "bar_date", "outcome_date", "rose")
@@ -154,6 +167,28 @@ def test_advice_features_use_only_the_month_before(spark):
     assert [row[1:] for row in outcomes[-2:]] == [(None, None)] * 2
 
 
+def test_days_after_the_activity_tables_end_are_not_read_as_idle(spark):
+    bars = frame(spark, DAILY_BARS, history("A", [0.01] * 60))
+    calls = frame(spark, CALLS, [check("A", millis("2024-01-03 12:00"))] * 500 + [check("B", millis("2031-01-01"))])
+    examples = advice.advice_examples(bars, calls, frame(spark, OPERATIONS, []), horizon_bars=2).orderBy("bar_date")
+    assert rows(examples, "attention")[-1] == pytest.approx((math.log(501),))
+
+
+def test_a_model_that_loses_to_guessing_gives_no_advice(spark):
+    # Both trends turn round just before the held-out days.
+    bars = history("UP", [0.01] * 110 + [-0.001] * 40) + history("DOWN", [-0.01] * 110 + [0.001] * 40)
+    watchlist = frame(spark, WATCHLIST, [{"stock_name": "UP"}])
+    tables = frame(spark, DAILY_BARS, bars), frame(spark, CALLS, []), frame(spark, OPERATIONS, [])
+    [(word, chance)] = rows(advice.invest_advice(watchlist, *tables), "advice", "rise_probability")
+    assert word == "no_signal" and chance > 0.55
+
+
+def test_a_search_that_runs_out_of_steps_says_so(spark, monkeypatch):
+    monkeypatch.setattr("tickerflow.models.logistic._MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="neither converged nor diverged"):
+        fitted(spark, [(0, 0, 2, 1), (1, 0, 20, 1), (0, 1, 1, 2)])
+
+
 def test_advice_learns_a_planted_trend(spark):
     rng = np.random.default_rng(0)
     drifts = {f"{name}{n}": drift for name, drift in (("UP", 0.01), ("DOWN", -0.01)) for n in range(5)}

@@ -2,11 +2,12 @@
 
 A logistic regression over every ticker and trading day learns whether the price will be higher some bars
 later. It is tested on the most recent days, which it was not trained on. Every row of advice carries that
-test's result beside the result of always guessing the commoner outcome, because prices are hard to predict
-and a model that does not beat the guess should not be followed.
+test's result beside the result of always guessing the commoner outcome, and because prices are hard to predict,
+a model that does not beat the guess gives no advice.
 """
 
 import itertools
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -27,11 +28,19 @@ _ACTIVITY = ("checks", "buys", "sells")
 _ACTIVITY_DAYS = 30
 _TEST_SHARE = 0.2
 _RIDGE = 0.01
-_MAX_ITERATIONS = 25
+_MAX_ITERATIONS = 100
+
+# A day is covered by the activity tables if it has this share of the events of a typical day.
+_COVERED_SHARE = 0.01
+
+_log = logging.getLogger(__name__)
 
 
 def advice_examples(bars: DataFrame, calls: DataFrame, operations: DataFrame, horizon_bars: int) -> DataFrame:
-    """Per bar: the features known at its close, and whether the price ``rose`` by ``outcome_date``."""
+    """Per bar: the features known at its close, and whether the price ``rose`` by ``outcome_date``.
+
+    Days after the end of the activity tables are unknown, not idle: later bars keep the last month that is known.
+    """
     price, mean = F.col("adjclose"), F.col("mean_price")
     summaries = rolling_summary(latest_bars(bars).where(is_positive_finite(price)))
     history = Window.partitionBy("stock_name").orderBy("day")
@@ -69,7 +78,10 @@ def invest_advice(
     horizon_bars: int = 10,
     min_probability: float = 0.55,
 ) -> DataFrame:
-    """One row per followed stock, as of its last bar: ``advice`` is ``invest``, ``wait`` or ``no_data``."""
+    """One row per followed stock, as of its last bar: ``advice`` is ``invest`` or ``wait``.
+
+    It is ``no_data`` for a stock without prices, and ``no_signal`` unless the model beat the guess in its test.
+    """
     examples = checkpointed(advice_examples(bars, calls, operations, horizon_bars))
     known = examples.where(F.col("rose").isNotNull())
     test_from = F.lit(_first_test_day(known)).cast("date")
@@ -89,9 +101,12 @@ def invest_advice(
         .withColumn("rise_probability", rise_probability)
     )
     chance = F.col("rise_probability")
-    advice = F.when(chance.isNull(), "no_data").when(chance >= min_probability, "invest").otherwise("wait")
-    return watchlist.join(latest, "stock_name", "left").select(
-        "stock_name", "company_name", "as_of", advice.alias("advice"), chance, *FEATURES, *test_result
+    verdict = F.when(chance >= min_probability, "invest").otherwise("wait")
+    is_proven = F.col("test_accuracy") > F.col("baseline_accuracy")
+    advice = F.when(chance.isNull(), "no_data").when(is_proven, verdict).otherwise("no_signal")
+    tested = watchlist.join(latest, "stock_name", "left").select("*", *test_result)
+    return tested.select(
+        "stock_name", "company_name", "as_of", advice.alias("advice"), chance, *FEATURES, *test.columns
     )
 
 
@@ -100,10 +115,10 @@ def _activity_changes(calls: DataFrame, operations: DataFrame) -> DataFrame:
     checks = dated_checks(calls).groupBy("stock_name", F.col("check_day").alias("day"))
     trading = daily_trading(operations).select("stock_name", F.col("trade_day").alias("day"), "buys", "sells")
     enters_and_leaves = F.stack(F.lit(2), F.lit(1), F.lit(1), F.lit(1 + _ACTIVITY_DAYS), F.lit(-1))
+    daily = checkpointed(checks.agg(F.count("*").alias("checks")).unionByName(trading, allowMissingColumns=True))
     return (
-        checks.agg(F.count("*").alias("checks"))
-        .unionByName(trading, allowMissingColumns=True)
-        .select("*", enters_and_leaves.alias("delay", "sign"))
+        daily.select("*", enters_and_leaves.alias("delay", "sign"))
+        .where(F.date_add("day", F.col("delay") - 1) <= F.lit(_last_covered_day(daily)).cast("date"))
         .select(
             "stock_name",
             F.date_add("day", "delay").alias("day"),
@@ -112,6 +127,13 @@ def _activity_changes(calls: DataFrame, operations: DataFrame) -> DataFrame:
     )
 
 
+def _last_covered_day(daily: DataFrame) -> date | None:
+    """The end of the activity tables, found from one count per day, so that a few misdated events do not move it."""
+    totals = daily.fillna(0).groupBy("day").agg(F.sum(sum(map(F.col, _ACTIVITY)))).collect()
+    typical = sum(events**2 for _, events in totals) / max(sum(events for _, events in totals), 1)
+    return max((day for day, events in totals if events >= _COVERED_SHARE * typical), default=None)
+
+
 def _first_test_day(known: DataFrame) -> date | None:
     """The day from which on the last fifth of the examples lies, found from one count per trading day."""
     per_day = sorted(known.groupBy("bar_date").count().collect(), reverse=True)
@@ -130,4 +152,6 @@ def _fit(training: DataFrame) -> tuple[Column, Column]:
     model = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS).fit(
         assembled.withColumn("label", F.col("rose").cast("double"))
     )
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        _log.warning("the advice model has not converged after %d iterations", _MAX_ITERATIONS)
     return probability(log_odds([model.intercept, *model.coefficients], FEATURES)), constant > 0.5

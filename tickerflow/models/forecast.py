@@ -6,19 +6,20 @@ measured over several horizons, and one regression across all tickers learns how
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.functions.numbers import sum_or_zero
 from tickerflow.operators.activity import dated_trades
 from tickerflow.sources.workspace import checkpointed
 
 # Feature name -> the number of days before over which it measures the level.
 HORIZONS = {"last_day": 1, "last_week": 7, "last_four_weeks": 28, "last_quarter": 91}
 
-_MIN_TRAINING_DAYS = 100
-_RIDGE = 0.01
+# Before any data, the longest horizon alone is trusted, and each weight is thought to be within about 0.1 of that.
+_PRIOR_WEIGHTS = (0.0, 0.0, 0.0, 1.0)
+_PRIOR_PRECISION = 100.0
 
 
 def demand_forecast(operations: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -87,12 +88,12 @@ def _with_levels(days: DataFrame, factors: list[float]) -> DataFrame:
 
 
 def _blend(training: DataFrame) -> list[float]:
-    """The horizons' weights. Counts vary about as much as their mean, so rows are weighted by its inverse."""
-    examples = training.dropna().withColumn("weight", 1 / (1 + F.col("last_quarter")))
-    if examples.where(F.col("actual") > 0).count() < _MIN_TRAINING_DAYS:
-        return [float(horizon == max(HORIZONS.values())) for horizon in HORIZONS.values()]
-    regression = LinearRegression(
-        labelCol="actual", weightCol="weight", fitIntercept=False, regParam=_RIDGE, solver="normal"
-    )
-    assembled = VectorAssembler(inputCols=list(HORIZONS), outputCol="features").transform(examples)
-    return regression.fit(assembled).coefficients.toArray().tolist()
+    """The horizons' weights by ridge regression towards the prior, which data outweigh as they grow.
+
+    Counts vary about as much as their mean, so rows are weighted by its inverse.
+    """
+    weight = 1 / (1 + F.col("last_quarter"))
+    products = [sum_or_zero(weight * F.col(row) * F.col(other)) for row in HORIZONS for other in (*HORIZONS, "actual")]
+    sums = np.reshape(training.agg(*products).first(), (len(HORIZONS), -1))
+    prior = _PRIOR_PRECISION * np.eye(len(HORIZONS))
+    return np.linalg.solve(sums[:, :-1] + prior, sums[:, -1] + prior @ _PRIOR_WEIGHTS).tolist()

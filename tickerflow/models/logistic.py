@@ -67,7 +67,7 @@ def _newton(examples: DataFrame, terms: list[Column], positives: Column, negativ
         step = np.linalg.solve(curvature, gradient)
         if np.abs(step).max() < _CONVERGED_STEP * max(1, np.abs(weights).max()):
             return weights + step
-    return None
+    raise ArithmeticError(f"logistic regression has neither converged nor diverged after {_MAX_STEPS} steps")
 
 
 def _derivatives(

@@ -4,6 +4,7 @@ The search starts from equal-sized bands of volatility instead of random centres
 worse, so the result is at least as tight as those bands, and it does not depend on how the input is split.
 """
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,10 @@ from tickerflow.sources.workspace import checkpointed
 
 # Sums differ in their last bits with the order of the rows; fitted figures are cut to this many decimals.
 _DIGITS = 12
-_RANKING_PARTS_PER_UNIT = 1000
 _MAX_STEPS = 300
 
+_log = logging.getLogger(__name__)
+
 
 class Centre(NamedTuple):
     """A point in standardised units. Centres sort by volatility."""
@@ -32,7 +34,8 @@ def stock_segments(
 ) -> DataFrame:
     """Each ticker's mean daily return, volatility and ``segment``, numbered from the calmest.
 
-    Fitting stops once at most ``unsettled_share`` of the tickers are nearer to another segment's mean.
+    Fitting stops once at most ``unsettled_share`` of the tickers are nearer to another segment's mean. A ticker
+    whose volatility overflows takes no part in the fit and goes to the most volatile segment.
     """
     figures = checkpointed(
         daily_returns(bars)
@@ -42,12 +45,15 @@ def stock_segments(
             F.stddev_pop("daily_return").alias("volatility"),
             F.count("*").alias("returns"),
         )
-        .where((F.col("returns") >= min_returns) & is_finite(F.col("volatility")))
+        .where(F.col("returns") >= min_returns)
         .drop("returns")
     )
-    points, count = _standardised(figures)
+    is_measurable = is_finite(F.col("volatility"))
+    points, count = _standardised(figures.where(is_measurable))
     segment = _fit(points, count, segments, unsettled_share) if count else F.lit(0)
-    return points.select(*figures.columns, segment.alias("segment"))
+    placed = points.select(*figures.columns, segment.alias("segment"))
+    wildest = F.coalesce(placed.agg(F.max("segment")).scalar(), F.lit(0))
+    return placed.union(figures.where(~is_measurable).withColumn("segment", wildest))
 
 
 def _standardised(figures: DataFrame) -> tuple[DataFrame, int]:
@@ -73,14 +79,15 @@ def _fit(points: DataFrame, count: int, segments: int, unsettled_share: float) -
         if len(next_centres) == len(means) and unsettled <= unsettled_share * count:
             break
         centres, means = next_centres, next_means
+    else:
+        _log.warning("the segments have not settled after %d steps: %d tickers still move", _MAX_STEPS, unsettled)
     return _place(_nearest(centres), sorted(means, key=means.get))
 
 
 def _in_bands(points: DataFrame, count: int, bands: int) -> DataFrame:
     """Add each point's ``band`` of volatility; this is ``ntile`` without sorting in one task."""
-    part = F.floor(F.col("risk") * _RANKING_PARTS_PER_UNIT)
     ones = points.withColumn("rank", F.lit(1))
-    ranked = running(ones, [], ["volatility", "stock_name"], part, {"rank": F.sum("rank")})
+    ranked = running(ones, [], ["volatility", "stock_name"], F.col("volatility"), {"rank": F.sum("rank")})
     size, larger = divmod(count, bands)
     ends = [band * size + min(band, larger) for band in range(1, bands)]
     return ranked.withColumn("band", sum(((F.col("rank") > end).cast("int") for end in ends), F.lit(0)))

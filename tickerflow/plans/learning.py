@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerflow.models import advice, forecast, segments, trade_side
+from tickerflow.models import advice, forecast, robots, segments, trade_side
 from tickerflow.models.unusual_clients import score_clients, without_unusual_clients
 from tickerflow.operators.bar_versions import current_bars
 from tickerflow.operators.prices import latest_payloads
@@ -36,6 +36,12 @@ def unusual_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_clients(tables.calls(), tables.operations())
 
 
+def robot_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each client of both channels is a robot, learned from the clients that analysts have reviewed."""
+    tables = Tables(spark, data_dir)
+    return robots.robot_clients(tables.all_calls(), tables.all_operations(), tables.reviews())
+
+
 def reports_without_unusual_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine standard reports as they would be without the traffic of the flagged clients."""
     tables = Tables(spark, data_dir)
@@ -47,4 +53,4 @@ def invest_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to invest in each followed stock, with how well the model did on held-out days."""
     tables = Tables(spark, data_dir)
     bars = current_bars(tables.bars(), latest_payloads(tables.payloads()))
-    return advice.invest_advice(tables.watchlist(), bars, tables.calls(), tables.operations())
+    return advice.invest_advice(tables.watchlist(), bars, tables.all_calls(), tables.all_operations())
