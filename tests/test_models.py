@@ -208,3 +208,8 @@ def test_advice_covers_the_watchlist(spark, any_dir):
     given = rows(learning.invest_advice(spark, any_dir), "stock_name", "advice", "rise_probability")
     assert sorted(row[:1] for row in given) == sorted(rows(Tables(spark, any_dir).watchlist(), "stock_name"))
     assert [word for _, word, chance in given if chance is None or not 0 <= chance <= 1] == ["no_data"]
+
+
+def test_advice_beats_guessing_on_held_out_days(spark, data_dir):
+    [(accuracy, baseline)] = set(rows(learning.invest_advice(spark, data_dir), "test_accuracy", "baseline_accuracy"))
+    assert accuracy > baseline

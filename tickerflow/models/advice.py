@@ -20,11 +20,15 @@ from tickerflow.models.logistic import log_odds, probability
 from tickerflow.operators.activity import daily_trading, dated_checks
 from tickerflow.operators.archive import latest_bars, rolling_summary
 from tickerflow.operators.joins import lookup_join
+from tickerflow.schemas import DATE, LONG, TEXT, record
 from tickerflow.sources.workspace import checkpointed
 
-FEATURES = ("yearly_return", "price_spread", "gap_to_mean", "gap_to_high", "attention", "buy_pressure")
+PRICE_FEATURES = ("yearly_return", "price_spread", "gap_to_mean", "gap_to_high")
 
-_ACTIVITY = ("checks", "buys", "sells")
+# Each channel has its own clients, so its buying is a feature of its own; pooled, the larger would drown the other.
+FEATURES = (*PRICE_FEATURES, "attention", "buy_pressure", "older_buy_pressure")
+
+_ACTIVITY = ("checks", "buys", "sells", "older_buys", "older_sells")
 _ACTIVITY_DAYS = 30
 _TEST_SHARE = 0.2
 _RIDGE = 0.01
@@ -36,7 +40,9 @@ _COVERED_SHARE = 0.01
 _log = logging.getLogger(__name__)
 
 
-def advice_examples(bars: DataFrame, calls: DataFrame, operations: DataFrame, horizon_bars: int) -> DataFrame:
+def advice_examples(
+    bars: DataFrame, calls: DataFrame, operations: DataFrame, horizon_bars: int, older: DataFrame | None = None
+) -> DataFrame:
     """Per bar: the features known at its close, and whether the price ``rose`` by ``outcome_date``.
 
     Days after the end of the activity tables are unknown, not idle: later bars keep the last month that is known.
@@ -53,7 +59,7 @@ def advice_examples(bars: DataFrame, calls: DataFrame, operations: DataFrame, ho
 
     return (
         summaries.withColumn("day", F.col("bar_date"))
-        .unionByName(_activity_changes(calls, operations), allowMissingColumns=True)
+        .unionByName(_activity_changes(calls, operations, older), allowMissingColumns=True)
         .withColumns(
             {
                 "price_spread": F.col("stddev_price") / mean,
@@ -61,6 +67,7 @@ def advice_examples(bars: DataFrame, calls: DataFrame, operations: DataFrame, ho
                 "gap_to_high": F.ln(price / F.col("max_price")),
                 "attention": recent("checks"),
                 "buy_pressure": recent("buys") - recent("sells"),
+                "older_buy_pressure": recent("older_buys") - recent("older_sells"),
                 "rose": at_horizon("adjclose") > price,
                 "outcome_date": at_horizon("bar_date"),
             }
@@ -75,6 +82,7 @@ def invest_advice(
     bars: DataFrame,
     calls: DataFrame,
     operations: DataFrame,
+    older_operations: DataFrame | None = None,
     horizon_bars: int = 10,
     min_probability: float = 0.55,
 ) -> DataFrame:
@@ -82,7 +90,7 @@ def invest_advice(
 
     It is ``no_data`` for a stock without prices, and ``no_signal`` unless the model beat the guess in its test.
     """
-    examples = checkpointed(advice_examples(bars, calls, operations, horizon_bars))
+    examples = checkpointed(advice_examples(bars, calls, operations, horizon_bars, older_operations))
     known = examples.where(F.col("rose").isNotNull())
     test_from = F.lit(_first_test_day(known)).cast("date")
     # Training outcomes end before the test begins, so the two share no price move.
@@ -110,12 +118,16 @@ def invest_advice(
     )
 
 
-def _activity_changes(calls: DataFrame, operations: DataFrame) -> DataFrame:
+def _activity_changes(calls: DataFrame, operations: DataFrame, older: DataFrame | None) -> DataFrame:
     """A day's counts, added on the next ``day`` and taken off a month later, so that running sums span a month."""
     checks = dated_checks(calls).groupBy("stock_name", F.col("check_day").alias("day"))
     trading = daily_trading(operations).select("stock_name", F.col("trade_day").alias("day"), "buys", "sells")
+    if older is not None:
+        sides = daily_trading(older).selectExpr("stock_name", "trade_day day", "buys older_buys", "sells older_sells")
+        trading = trading.unionByName(sides, allowMissingColumns=True)
     enters_and_leaves = F.stack(F.lit(2), F.lit(1), F.lit(1), F.lit(1 + _ACTIVITY_DAYS), F.lit(-1))
-    daily = checkpointed(checks.agg(F.count("*").alias("checks")).unionByName(trading, allowMissingColumns=True))
+    daily = checks.agg(F.count("*").alias("checks")).unionByName(trading, allowMissingColumns=True)
+    daily = checkpointed(daily.to(record(stock_name=TEXT, day=DATE, **dict.fromkeys(_ACTIVITY, LONG))))
     return (
         daily.select("*", enters_and_leaves.alias("delay", "sign"))
         .where(F.date_add("day", F.col("delay") - 1) <= F.lit(_last_covered_day(daily)).cast("date"))

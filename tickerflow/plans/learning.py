@@ -53,4 +53,4 @@ def invest_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to invest in each followed stock, with how well the model did on held-out days."""
     tables = Tables(spark, data_dir)
     bars = current_bars(tables.bars(), latest_payloads(tables.payloads()))
-    return advice.invest_advice(tables.watchlist(), bars, tables.all_calls(), tables.all_operations())
+    return advice.invest_advice(tables.watchlist(), bars, tables.calls(), tables.operations(), tables.older_operations())

@@ -27,11 +27,15 @@ class Tables:
 
     def all_calls(self) -> DataFrame:
         """The stored checks together with those of the older channel, if the folder has them."""
-        return self._with_history(self.calls(), "call_history")
+        return self.calls().union(self._read_if_there("call_history", schemas.CALLS))
 
     def all_operations(self) -> DataFrame:
         """The stored trades together with those of the older channel, if the folder has them."""
-        return self._with_history(self.operations(), "operation_history")
+        return self.operations().union(self.older_operations())
+
+    def older_operations(self) -> DataFrame:
+        """The trades of the older channel; none if the folder lacks them."""
+        return self._read_if_there("operation_history", schemas.OPERATIONS)
 
     def topics(self) -> FileTopics:
         """The broker's log of all topics."""
@@ -68,9 +72,9 @@ class Tables:
     def _path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
-    def _with_history(self, events: DataFrame, table: str) -> DataFrame:
-        has_history = Folder(self.spark, self._path(table)).exists()
-        return events.union(self._read(table, events.schema)) if has_history else events
+    def _read_if_there(self, table: str, schema: StructType) -> DataFrame:
+        is_there = Folder(self.spark, self._path(table)).exists()
+        return self._read(table, schema) if is_there else read_parquet(self.spark, schema)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return read_parquet(self.spark, schema, self._path(table))
