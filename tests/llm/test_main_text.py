@@ -14,6 +14,7 @@ FIRST, SECOND, REMARK = (" ".join(prose(seed, 60).split()) for seed in (1, 2, 3)
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p><p>End.</p>"
 STORY_TEXT = f"Title\n{FIRST}\nYes.\n{SECOND}\nEnd."
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
+UNMARKED_COMMENT = f'<div><div><a href="/me">Reader</a> wrote</div><p>{REMARK * 3}</p></div>'
 
 
 def test_the_articles_of_the_shared_pages_are_exact(spark, data_dir):
@@ -33,6 +34,11 @@ def test_the_articles_of_the_shared_pages_are_exact(spark, data_dir):
         f"<table><tr><td>{MENU}<td>{STORY}<tr><td>{MENU}<td>Imprint</table>",
         f'<div class="has-sidebar"><div>{STORY}</div><div id="comments"><p>{REMARK * 9}</p></div></div>',
         f"<article>{STORY}<form>{REMARK}</form><aside>{REMARK}</aside>{MENU}<p hidden>{REMARK}</article>",
+        f"<div><div>{STORY}</div><div>{UNMARKED_COMMENT * 6}</div></div><div>{REMARK}</div>",
+        f"<div><p>We use biscuits.</p></div><main>{STORY}<div>{UNMARKED_COMMENT * 3}</div></main>",
+        f'<form><div class="sidebar-left">{MENU}<main>{STORY}</main></div></form>',
+        f"<div>{MENU}</div><div>{STORY.replace('p>', 'div>')}</div><div>Imprint</div>",
+        f'<h1>Title</h1><div class="x"><p>{FIRST}<p>Yes.</div><div class="x"><p>{SECOND}<p>End.</div><div>Imprint',
         f"<header>Site</header><article><header>{STORY.replace('</h1>', '</h1></header>')}</article>",
         f'<title>Tab</title><script>a = "<p>{REMARK}</p>"</script><style>p {{}}</style><!-- note -->{STORY}',
     ],

@@ -7,7 +7,7 @@ region is the element that holds the dense lines, so headings and short paragrap
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import numpy as np
@@ -24,7 +24,8 @@ _FURNITURE = frozenset("aside dialog fieldset footer form header menu nav".split
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS | _FURNITURE | {"hr"}
 _UNSHOWN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ARTICLES = ("article", "main")
+_SUBDIVISIONS = frozenset("section table tbody thead tr".split())
+_WHOLE_PAGE = ("", "html", "body")
 
 # Start tag -> the open elements that it ends, if one of them is the innermost block.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -42,22 +43,30 @@ _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no)[-_]\S*")
 _SMOOTHING_RADIUS = 3
 _SMOOTHING_KERNEL = np.exp(-0.5 * np.arange(-_SMOOTHING_RADIUS, _SMOOTHING_RADIUS + 1) ** 2)
 
-# The region holds at least this share of the text of the dense lines.
-_REGION_SHARE = 0.8
+# Dense text that comes first after the page's title counts this many times, so that long comments do not outweigh it.
+_AFTER_TITLE_WEIGHT = 8
+_MOST_LINES_AFTER_TITLE = 4
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with the range of the lines inside it and the nearest block that it is or lies in."""
+    """An element, the range of its lines, the nearest block that it is or lies in, and the container around it."""
 
     tag: str
     first_line: int
     end_line: int = 0
     block: str = ""
+    container: "Element | None" = field(default=None, repr=False)
+    classes: str | None = None
     is_furniture: bool = False
     is_unshown: bool = False
     in_link: bool = False
 
+    @property
+    def box(self) -> "Element":
+        """The nearest container that the element is or lies in."""
+        return self if self.tag in _CONTAINERS or not self.container else self.container
+
 
 @dataclass(slots=True)
 class Line:
@@ -66,8 +75,7 @@ class Line:
     text: str
     own_chars: int
     tags: int
-    block: str
-    is_furniture: bool
+    element: Element
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -89,58 +97,81 @@ def main_text(html: str) -> str:
     if not chars.any():
         return ""
     is_dense = dense_lines(chars / [max(line.tags, 1) for line in page.lines])
-    first, end = _region(page, chars * is_dense)
+    first, end = _region(page.lines, chars * is_dense)
     return "\n".join(line.text for line in page.lines[first:end] if _is_content(line))
 
 
 def dense_lines(ratios: np.ndarray) -> np.ndarray:
-    """Smooth the ratios, and select the upper of the two clusters that leave the least variance within them."""
+    """Smooth the ratios, and select those above the threshold that makes the two tightest clusters.
+
+    The centre of the lower cluster is held at zero, so a page that is all content is not split.
+    """
     inner = slice(_SMOOTHING_RADIUS, _SMOOTHING_RADIUS + len(ratios))
     # On the scale of roots, one very long paragraph does not make all others look sparse.
     smoothed = np.sqrt(np.convolve(ratios, _SMOOTHING_KERNEL / _SMOOTHING_KERNEL.sum())[inner])
-    # A line without any text stands for the markup around the page, so the lower cluster is never empty.
-    ranked = np.sort(np.append(smoothed, 0))
-    below = np.arange(1, len(ranked))
-    separation = np.cumsum(ranked - ranked.mean())[:-1] ** 2 / (below * below[::-1])
-    return smoothed >= min(ranked[separation.argmax() + 1], smoothed[ratios > 0].max())
-
-
-def _region(page: "LineParser", dense_chars: np.ndarray) -> tuple[int, int]:
-    """The range of lines of the innermost article, or else container, that holds most of the dense text."""
-    before = np.append(0, np.cumsum(dense_chars))
-    holders = [box for box in page.containers if before[box.end_line] - before[box.first_line] > before[-1] / 2]
-    for box in holders:
-        if box.tag in _ARTICLES:
-            return box.first_line, box.end_line
-    for box in holders:
-        holds_enough = before[box.end_line] - before[box.first_line] >= _REGION_SHARE * before[-1]
-        if holds_enough and box.end_line - box.first_line > 1 and box.tag not in ("body", "html"):
-            return _widened(page.lines, box.first_line, box.end_line, _HEADINGS, frozenset())
-    first, last = np.flatnonzero(dense_chars)[[0, -1]]
-    return _widened(page.lines, first, last + 1, _TEXT_BLOCKS, _TEXT_BLOCKS)
-
-
-def _widened(lines: list[Line], first: int, end: int, above: frozenset[str], below: frozenset[str]) -> tuple[int, int]:
-    """Extend a range over the adjoining lines of the given blocks that have text of their own."""
-    while first > 0 and lines[first - 1].block in above and lines[first - 1].own_chars:
+    descending = np.sort(smoothed)[::-1]
+    explained = descending.cumsum() ** 2 / np.arange(1, len(descending) + 1)
+    return smoothed >= min(descending[explained.argmax()], smoothed[ratios > 0].max())
+
+
+def _region(lines: list[Line], dense_chars: np.ndarray) -> tuple[int, int]:
+    """The range of lines of the container that owns the most dense text, or of the article that this lies in."""
+    owners, mass = [_owner(line.element.box) for line in lines], Counter()
+    for owner, chars in zip(owners, dense_chars):
+        mass[owner] += chars
+    titles = [n for n, line in enumerate(lines) if line.element.block == "h1" and not line.element.is_furniture]
+    if titles and dense_chars[titles[0] + 1 :].any():
+        mass[owners[titles[0] + 1 + np.flatnonzero(dense_chars[titles[0] + 1 :])[0]]] *= _AFTER_TITLE_WEIGHT
+    best = outer = max(mass, key=mass.get)
+    while outer and outer.tag != "article":
+        outer = outer.container
+    if outer:
+        return outer.first_line, outer.end_line
+
+    owned = np.flatnonzero([line.own_chars and _is_alike(owner, best) for line, owner in zip(lines, owners)])
+    first, end = owned[0], owned[-1] + 1
+    if best.tag in _WHOLE_PAGE:
+        first, end = _around_long_lines(lines, owned[dense_chars[owned] >= dense_chars[owned].mean() / 2])
+    return min([first, *(title for title in titles if first - title <= _MOST_LINES_AFTER_TITLE)]), end
+
+
+def _owner(box: Element) -> Element:
+    """A container of one line is only a paragraph of the one around it, as a section or table is only a part."""
+    while box.container and box.tag != "article" and (box.tag in _SUBDIVISIONS or box.end_line - box.first_line == 1):
+        box = box.container
+    return box
+
+
+def _is_alike(box: Element, other: Element) -> bool:
+    """Whether two containers are the same, or parts of one text: siblings of the same class."""
+    return box is other or (bool(box.classes) and box.classes == other.classes and box.container is other.container)
+
+
+def _around_long_lines(lines: list[Line], long_lines: np.ndarray) -> tuple[int, int]:
+    """On a page without a container for its text: the long lines, and the paragraphs and headings next to them."""
+
+    def belongs(place: int) -> bool:
+        return 0 <= place < len(lines) and lines[place].own_chars > 0 and lines[place].element.block in _TEXT_BLOCKS
+
+    first, end = long_lines[0], long_lines[-1] + 1
+    while belongs(first - 1) and lines[first].element.block != "h1":
         first -= 1
-    while end < len(lines) and lines[end].block in below and lines[end].own_chars:
+    while belongs(end):
         end += 1
     return first, end
 
 
 def _is_content(line: Line) -> bool:
     """Inside the region, only furniture and lists of links are left out."""
-    return not line.is_furniture and (line.block in _PARAGRAPHS or 4 * line.own_chars >= len(line.text))
+    return not line.element.is_furniture and (line.element.block in _PARAGRAPHS or 4 * line.own_chars >= len(line.text))
 
 
 class LineParser(HTMLParser):
-    """Collects a page's ``lines``, and its ``containers`` from the inside out, without building a tree."""
+    """Collects a page's ``lines`` from the parser's events, keeping only a stack of the open elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.containers: list[Element] = []
         self._open = [Element("", 0)]
         self._open_tags = Counter()
         self._chunks: list[str] = []
@@ -162,7 +193,9 @@ class LineParser(HTMLParser):
             tag,
             len(self.lines),
             block=tag if is_block else parent.block,
-            is_furniture=parent.is_furniture or (is_furniture and is_block),
+            container=parent.box,
+            classes=dict(attrs).get("class"),
+            is_furniture=(parent.is_furniture and tag != "main") or (is_furniture and is_block),
             is_unshown=parent.is_unshown or tag in _UNSHOWN or _is_hidden(attrs) or (is_furniture and not is_block),
             in_link=parent.in_link or (tag == "a" and "href" in dict(attrs)),
         )
@@ -199,8 +232,6 @@ class LineParser(HTMLParser):
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
             element.end_line = len(self.lines)
-            if element.tag in _CONTAINERS:
-                self.containers.append(element)
             if element.tag == tag:
                 return
 
@@ -210,7 +241,7 @@ class LineParser(HTMLParser):
         if text := " ".join("".join(self._chunks).split()):
             element = self._open[-1]
             own_chars = 0 if element.is_furniture else max(len(text) - self._link_chars, 0)
-            self.lines.append(Line(text, own_chars, self._tags, element.block, element.is_furniture))
+            self.lines.append(Line(text, own_chars, self._tags, element))
             self._tags = 0
         self._chunks, self._link_chars = [], 0
 

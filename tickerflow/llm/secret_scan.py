@@ -20,6 +20,7 @@ PATTERNS = {
         6,
     ),
     "access": (re.compile(r"(?P<value>AKIA[A-Z0-9]+)"), 20),
+    # The first digit stands alone so that the search can skip ahead to it.
     "hex": (re.compile(r"(?P<value>[0-9a-f][0-9a-f]{23,})"), 24),
 }
 KINDS = (*PATTERNS, "literal", "propagated")
