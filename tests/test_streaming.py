@@ -153,6 +153,16 @@ def test_a_repeated_batch_is_published_at_its_first_prices(spark, tmp_path, monk
     assert rows(messages.kept_events(topics.read(TRADE_TOPIC), messages.TRADES), "price") == [(5.0,)]
 
 
+def test_a_published_batch_is_read_once_and_gives_each_topic_its_own_files(spark, tmp_path, awkward_dir):
+    tables, topics = Tables(spark, awkward_dir), FileTopics(spark, str(tmp_path / "topics"))
+    job = Publishing(spark, lambda: current_figures(tables.payloads()), topics, f"{tmp_path}/bad", f"{tmp_path}/state")
+    publishing = job.start(tables.request_stream(), interval=None)
+    publishing.awaitTermination()
+    assert [progress.numInputRows for progress in publishing.recentProgress] == [tables.requests().count()]
+    files = set(rows(spark.read.parquet(topics.path).select("_metadata.file_name", "topic")))
+    assert len(files) == len(dict(files)) >= 3
+
+
 def test_payloads_that_land_while_serving_price_later_requests(spark, tmp_path):
     def arrive(fetches, *orders):
         land(tmp_path / "payloads", PAYLOADS, fetches)

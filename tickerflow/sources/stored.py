@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tickerflow.sources.catalog import quoted
 from tickerflow.sources.folders import Folder, read_parquet, write_parquet
-from tickerflow.sources.workspace import cached
+from tickerflow.sources.workspace import cached, checkpointed
 
 # For how many steps replaced data stays on disk, for readers that are still using it.
 _KEPT_STEPS = 10
@@ -151,18 +151,20 @@ class AppendTable(VersionedTable):
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """For a batch job that writes the table: the rows whose keys are not in it yet.
 
-        The last key is a number that tends to grow. Only the range of it that both sides have is compared, and that
-        range is pushed into both scans, so rows beyond all stored ones are never shuffled.
+        Only the keys are shuffled to find out. The last of them is a number that tends to grow, and its lowest value
+        that matters is pushed into each scan, so old files are skipped.
         """
         self.is_committed(None)
         self.finish()
-        stored, number = self.read().select(*keys), F.col(keys[-1])
-        last = stored.agg(F.max(number)).first()[0]
-        if last is None:
+        if not self._visible.exists():
             return rows
-        doubtful = rows.where(number <= last)
-        stored = stored.where(number >= F.lit(doubtful.agg(F.min(number)).first()[0]))
-        return rows.where(number > last).unionByName(doubtful.join(stored, list(keys), "left_anti"))
+
+        def from_lowest(others: DataFrame) -> Column:
+            return F.col(keys[-1]) >= F.lit(others.agg(F.min(keys[-1])).first()[0])
+
+        offered = rows.select(*keys)
+        new = checkpointed(offered.join(self.read().where(from_lowest(offered)), list(keys), "left_anti"))
+        return rows.where(from_lowest(new)).join(new, list(keys), "left_semi").select(*rows.columns)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are new, so that loading the same rows again adds nothing."""
