@@ -5,6 +5,7 @@ row with array functions, so summarising never shuffles bars. "Recent" and "olde
 """
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def latest_payloads(payloads: DataFrame) -> DataFrame:
 
 def histories(payloads: DataFrame) -> DataFrame:
     """Each fetch with its parsed ``history``, which is null unless the payload is a JSON object."""
-    parsed = payloads.select(*FETCH, once(parse_object(F.col("payload"), PRICE_HISTORY)).alias("parsed"))
+    parsed = payloads.select(*FETCH, once(_parsed_payload()).alias("parsed"))
     return parsed.select(*FETCH, F.col("parsed.body").alias("history"))
 
 
@@ -136,3 +137,9 @@ def stock_summaries(figures: DataFrame, as_of: datetime) -> DataFrame:
 def stock_metrics(figures: DataFrame) -> DataFrame:
     """Summaries as one row per ticker and metric, so that a filter looks up a single figure."""
     return figures.where(has_summary()).unpivot("stock_name", list(METRICS), "metric", "metric_value")
+
+
+@cache
+def _parsed_payload() -> Column:
+    """Built once: the expression is large, and a stream needs it for every batch."""
+    return parse_object(F.col("payload"), PRICE_HISTORY)
