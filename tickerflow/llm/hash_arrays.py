@@ -85,12 +85,12 @@ class Lookup:
     """One task's view of a table. Shards are mapped when they are first needed."""
 
     def __init__(self, table: HashArrays):
-        self._table = table
+        self.table = table
         self._shards: dict[int, dict[str, np.ndarray]] = {}
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's number, which is small and its own, and its values, one row per field; -1 and zeros if absent."""
-        table = self._table
+        table = self.table
         numbers, values = np.full(len(keys), -1), np.zeros((table.fields, len(keys)))
         shards = table.shard_of(keys)
         order = shards.astype(np.min_scalar_type(table.shards)).argsort(kind="stable")
@@ -109,7 +109,7 @@ class Lookup:
         starts, tails, wanted = arrays["starts"], arrays["tails"], keys.astype(np.uint32)
         if not len(tails):
             return np.zeros((2, 0), np.int64)
-        buckets = self._table.bucket_of(keys, len(starts) - 1)
+        buckets = self.table.bucket_of(keys, len(starts) - 1)
         places, ends = starts[buckets].astype(np.int64), starts[buckets + 1]
         sizes = ends - places
         for _ in range(max(int(sizes.max()) - 1, 0).bit_length()):

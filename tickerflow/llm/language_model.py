@@ -6,9 +6,8 @@ and one end token. Start tokens fill the context of its first words and are neve
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from tickerflow.llm.frames import RELEASE_SHUFFLES, map_texts, text_slices, valid_text
 from tickerflow.llm.hash_arrays import HashArrays, Lookup
 from tickerflow.llm.hashing import Words, hash_sequences, hashed_words
-from tickerflow.llm.ngram_counts import BLOCKS, Counts, sum_into
+from tickerflow.llm.ngram_counts import BLOCKS, Counts, sum_shards
 from tickerflow.session import scoped_settings
 from tickerflow.sources.folders import Folder
 from tickerflow.sources.workspace import new_folder
@@ -26,6 +25,9 @@ from tickerflow.sources.workspace import new_folder
 # Token ids; those of the words follow.
 _START, _END, _UNKNOWN, _FIRST_WORD = range(4)
 
+# So many of the commonest words of each vocabulary shard get the smallest ids, which makes n-grams compress well.
+_COMMON_WORDS = 2048
+
 # An n-gram has its count, which below the top length is the number of different tokens before it. As a context
 # it also has the sum of its followers' counts, and how many of them have the counts 1, 2, and 3 or more.
 _CONTEXT_FIELDS = 4
@@ -80,7 +82,7 @@ def train_language_model(documents: DataFrame, order: int = 3, shard_bytes: int
         return HashArrays(Folder(spark, new_folder(spark, label)).uri, shards, fields)
 
     # A batch of text has several times fewer distinct words than tokens.
-    vocabulary = new_table("words", math.ceil(shards / 4), 1)
+    vocabulary = new_table("words", math.ceil(shards / 4), 2)
     tables = [new_table(f"{n}-grams", shards, 1 + _CONTEXT_FIELDS * (n < order)) for n in range(1, order + 1)]
     with scoped_settings(spark, RELEASE_SHUFFLES):
         words, distinct_words = _count_words(texts, vocabulary)
@@ -103,17 +105,21 @@ def estimate_discounts(with_count: Sequence[int]) -> tuple[float, float, float]:
 
 
 def _count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, ...]:
-    """Store the count of every word, and return the numbers of words and of distinct words."""
+    """Store every word's count and its id if it is common, and return the numbers of words and of distinct words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
             words = hashed_words(batch.columns[0])
             yield Counts(words.hashes[None], np.bincount(words.positions).astype(np.uint64)[None]).blocks(vocabulary)
 
-    def describe(counts: Counts) -> list[pa.RecordBatch]:
-        return [_figures([counts.values.sum(), counts.values.size])]
+    def store(shard: int, keys: np.ndarray, counts: Counts) -> Iterator[pa.RecordBatch]:
+        own, ids = counts.values[0], np.zeros(len(keys), np.uint64)
+        commonest = own.argsort(kind="stable")[::-1][:_COMMON_WORDS]
+        ids[commonest] = _FIRST_WORD + np.arange(len(commonest)) * vocabulary.shards + shard
+        vocabulary.write(shard, keys, np.stack([own, ids]))
+        yield _figures([own.sum(), len(own)])
 
-    return _totals(sum_into(texts.mapInArrow(count, BLOCKS), vocabulary, 1, describe, _FIGURES))
+    return _totals(sum_shards(texts.mapInArrow(count, BLOCKS), vocabulary.shards, 1, 1, store, _FIGURES))
 
 
 def _count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: Sequence[HashArrays]) -> tuple[int, ...]:
@@ -123,17 +129,19 @@ def _count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: Sequence[Has
         known = Lookup(vocabulary)
         for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
             words = hashed_words(batch.columns[0])
-            ids, predicted = _token_ids(words, known.find(hash_sequences([words.hashes]))[0], len(tables))
+            ids, predicted = _token_ids(words, _looked_up(words, known)[0], len(tables))
             ngrams = np.stack([ids[predicted - back] for back in reversed(range(len(tables)))])
             yield Counts(ngrams, np.ones((1, len(predicted)), np.uint64)).blocks(tables[-1])
 
-    def describe(counts: Counts) -> list[pa.RecordBatch]:
-        return [_figures(_as_followers(counts.values[0]).sum(axis=1))]
+    def store(shard: int, keys: np.ndarray, counts: Counts) -> Iterable[pa.RecordBatch]:
+        *shorter, own = tables[: len(counts.words)]
+        own.write(shard, keys, counts.values)
+        return _shortened(shorter[-1], counts) if shorter else [_figures(_as_followers(counts.values[0]).sum(axis=1))]
 
-    blocks = texts.mapInArrow(count, BLOCKS)
-    for length in range(len(tables), 1, -1):
-        blocks = sum_into(blocks, tables[length - 1], length, partial(_shortened, tables[length - 2]), BLOCKS)
-    return _totals(sum_into(blocks, tables[0], 1, describe, _FIGURES))
+    passed = texts.mapInArrow(count, BLOCKS)
+    for length, table in reversed(list(enumerate(tables, 1))):
+        passed = sum_shards(passed, table.shards, length, table.fields, store, BLOCKS if length > 1 else _FIGURES)
+    return _totals(passed)
 
 
 def _shortened(shorter: HashArrays, counts: Counts) -> Iterator[pa.RecordBatch]:
@@ -170,13 +178,19 @@ def _totals(figures: DataFrame) -> tuple[int, ...]:
     return tuple(total for _, total in sorted(figures.groupBy("place").sum("value").collect()))
 
 
-def _token_ids(words: Words, numbers: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _looked_up(words: Words, vocabulary: Lookup) -> tuple[np.ndarray, np.ndarray]:
+    """The id and the training count of each distinct word."""
+    numbers, (counts, common_ids) = vocabulary.find(hash_sequences([words.hashes]))
+    rare_ids = np.where(numbers < 0, _UNKNOWN, _FIRST_WORD + _COMMON_WORDS * vocabulary.table.shards + numbers)
+    return np.where(common_ids > 0, common_ids.astype(np.int64), rare_ids), counts
+
+
+def _token_ids(words: Words, word_ids: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each between its start tokens and its end, and the places that are predicted."""
     tokens = words.per_text + 1
     predicted = np.arange(tokens.sum()) + np.repeat(np.arange(1, len(tokens) + 1) * (order - 1), tokens)
-    word_ids = np.where(numbers < 0, _UNKNOWN, numbers + _FIRST_WORD)[words.positions]
     ids = np.full(predicted[-1] + 1, _START, np.uint64)
-    ids[predicted] = np.insert(word_ids, words.per_text.cumsum(), _END)
+    ids[predicted] = np.insert(word_ids[words.positions], words.per_text.cumsum(), _END)
     return ids, predicted
 
 
@@ -190,10 +204,10 @@ class _Scorer:
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """The columns that ``LanguageModel.score`` adds."""
         model, words = self._model, hashed_words(texts)
-        numbers, (word_counts,) = self._vocabulary.find(hash_sequences([words.hashes]))
+        word_ids, word_counts = _looked_up(words, self._vocabulary)
         counts = np.insert(word_counts[words.positions], words.per_text.cumsum(), model.texts)
         baseline = (counts + _BASELINE_PRIOR) / (model.tokens + _BASELINE_PRIOR * (model.distinct_tokens + 1))
-        probabilities = self._probabilities(*_token_ids(words, numbers, len(self._tables)))
+        probabilities = self._probabilities(*_token_ids(words, word_ids, len(self._tables)))
         tokens = words.per_text + 1
         per_token = ((counts > 0).astype(np.int64), np.log10(baseline), np.log10(probabilities))
         known, base_score, score = (np.add.reduceat(values, tokens.cumsum() - tokens) for values in per_token)

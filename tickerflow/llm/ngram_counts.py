@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tickerflow.llm.hash_arrays import HashArrays
 from tickerflow.llm.hashing import hash_sequences, run_starts
 
-BLOCKS = "shard int, size int, widths binary, planes binary"
+BLOCKS = "shard int, size int, planes array<array<binary>>"
 
 
 class Counts(NamedTuple):
@@ -41,44 +41,47 @@ class Counts(NamedTuple):
         starts = run_starts(shards)
         parts = np.split(np.concatenate(counts), starts, axis=1)[1:]
         rows = [{"shard": shard, **_packed(part)} for shard, part in zip(shards[starts].tolist(), parts)]
-        schema = pa.schema({"shard": "int32", "size": "int32", "widths": "binary", "planes": "binary"})
+        schema = pa.schema({"shard": pa.int32(), "size": pa.int32(), "planes": pa.list_(pa.list_(pa.binary()))})
         return pa.RecordBatch.from_pylist(rows, schema)
 
 
-def sum_into(
-    blocks: DataFrame, table: HashArrays, length: int, then: Callable[[Counts], Iterable[pa.RecordBatch]], schema: str
+def sum_shards(
+    blocks: DataFrame,
+    shards: int,
+    length: int,
+    fields: int,
+    store: Callable[[int, np.ndarray, Counts], Iterable[pa.RecordBatch]],
+    schema: str,
 ) -> DataFrame:
-    """Sum ``blocks`` of n-grams of one length, store them as ``table``, and give what ``then`` makes of each shard.
-
-    The table is written when the result is computed. A task that is run again writes the same file again.
-    """
+    """Sum ``blocks`` of n-grams of one length, and give what ``store`` makes of each shard, its keys and its sums."""
 
     def sum_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [_unpacked(**row) for batch in batches for row in batch.drop_columns("shard").to_pylist()]
-        columns = np.concatenate([np.zeros((length + table.fields, 0), np.uint64), *parts], axis=1)
+        parts = [_unpacked(row["size"], row["planes"]) for batch in batches for row in batch.to_pylist()]
+        columns = np.concatenate([np.zeros((length + fields, 0), np.uint64), *parts], axis=1)
         parts.clear()
-        keys, counts = Counts(columns[:length], columns[length:]).summed()
-        table.write(TaskContext.get().partitionId(), keys, counts.values)
-        return iter(then(counts))
+        return iter(store(TaskContext.get().partitionId(), *Counts(columns[:length], columns[length:]).summed()))
 
-    return blocks.repartitionById(table.shards, "shard").mapInArrow(sum_shard, schema)
+    return blocks.repartitionById(shards, "shard").mapInArrow(sum_shard, schema)
 
 
 def _packed(columns: np.ndarray) -> dict:
-    """Sort by the first column and keep its differences. Bytes of equal weight go together, which compresses best."""
+    """Sort by the first column and keep its differences. A column's bytes of equal weight are compressed together."""
     columns = columns.take(columns[0].argsort(), axis=1)
     columns[0, 1:] = np.diff(columns[0])
-    widths = bytes((largest.bit_length() + 7) // 8 for largest in columns.max(axis=1).tolist())
-    digits = columns.view(np.uint8).reshape(len(columns), -1, 8)
-    planes = b"".join(own[:, :width].T.tobytes() for own, width in zip(digits, widths))
-    return {"size": columns.shape[1], "widths": widths, "planes": pa.compress(planes, "zstd", asbytes=True)}
-
-
-def _unpacked(size: int, widths: bytes, planes: bytes) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(planes, size * sum(widths), "zstd"), np.uint8).reshape(-1, size)
-    digits = np.zeros((len(widths), size, 8), np.uint8)
-    for own, width in zip(digits, widths):
-        own[:, :width], planes = planes[:width].T, planes[width:]
+    widths = ((largest.bit_length() + 7) // 8 for largest in columns.max(axis=1).tolist())
+    codec = pa.Codec("zstd")
+    planes = [
+        [codec.compress(digits[:, place].tobytes(), asbytes=True) for place in range(width)]
+        for digits, width in zip(columns.view(np.uint8).reshape(len(columns), -1, 8), widths)
+    ]
+    return {"size": columns.shape[1], "planes": planes}
+
+
+def _unpacked(size: int, planes: list[list[bytes]]) -> np.ndarray:
+    digits, codec = np.zeros((len(planes), size, 8), np.uint8), pa.Codec("zstd")
+    for column, own in enumerate(planes):
+        for place, plane in enumerate(own):
+            digits[column, :, place] = np.frombuffer(codec.decompress(plane, size), np.uint8)
     columns = digits.view(np.uint64)[:, :, 0]
     columns[0] = columns[0].cumsum()
     return columns
