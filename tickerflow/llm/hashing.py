@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 # The increment, and the shifts and multipliers, of the SplitMix64 generator.
@@ -24,17 +23,21 @@ class Words(NamedTuple):
 
 def hashed_words(texts: pa.Array) -> Words:
     """Lower-case A-Z, split at ASCII white space, and hash each distinct word once."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    pieces = split.flatten()
-    is_word = pc.not_equal(pc.binary_length(pieces), 0)
-    words = pieces.filter(is_word).dictionary_encode()
-    distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
-    owners = pc.list_parent_indices(split).filter(is_word).to_numpy()
-    return Words(
-        np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)),
-        words.indices.to_numpy(),
-        np.bincount(owners, minlength=len(texts)),
-    )
+    spelled = [text.as_buffer() for text in texts]
+    data = np.frombuffer(b" ".join([b"", *spelled, b""]).lower(), np.uint8)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    distinct, positions = distinct_segments(data[in_word], np.append(0, np.cumsum(ends - starts)))
+    text_bounds = np.cumsum([0, *(len(text) + 1 for text in spelled)])
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return Words(hashes, positions, np.diff(starts.searchsorted(text_bounds)))
+
+
+def distinct_segments(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct byte strings between neighbouring ``cuts`` of ``data``, and which of them each segment is."""
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    return segments.dictionary.to_numpy(zero_copy_only=False), segments.indices.to_numpy()
 
 
 def hash_sequences(columns: Iterable[np.ndarray]) -> np.ndarray:

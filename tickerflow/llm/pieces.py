@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.llm.frames import TextKernel, map_texts
+from tickerflow.llm.hashing import distinct_segments
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -127,10 +128,9 @@ class Encoder:
         is_cut[1:-1] = ~self._may_join.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = [self._remembered.get(own) or self._segment_ids(own) for own in segments.dictionary.to_pylist()]
-        ids = pa.array(distinct, pa.list_(pa.int32())).take(segments.indices)
+        segments, positions = distinct_segments(data, cuts)
+        distinct = [self._remembered.get(own) or self._segment_ids(own) for own in segments]
+        ids = pa.array(distinct, pa.list_(pa.int32())).take(positions)
         return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(text_bounds)), ids.values)
 
     def _segment_ids(self, segment: bytes) -> tuple[int, ...]:
