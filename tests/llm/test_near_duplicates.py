@@ -1,11 +1,12 @@
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.llm.samples import awkward_documents, by_id, document_rows, frame, lower, prose, words_in
-from tickerflow.llm import queries
+from tickerflow.llm import near_duplicates, queries
 from tickerflow.llm.bottom_k import Similarity
 from tickerflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
@@ -55,6 +56,17 @@ def test_crowded_lists_and_chains_lose_no_link(spark):
     assert found_groups(near_duplicate_groups(frame(spark, rows), block_sets=16)) == exhaustive_groups(rows, 5)
 
 
+def test_fillings_of_one_template_are_not_compared_with_each_other(spark):
+    texts = [f"{prose(4, 200)} {prose(2000 + n, 30 + n % 50)}" for n in range(640)]
+    rows = document_rows(texts + [f"{text} again" for text in texts[40:43]])
+    with patch.object(near_duplicates, "_links_in_tiles", wraps=near_duplicates._links_in_tiles) as tiles:
+        found = found_groups(near_duplicate_groups(frame(spark, rows), block_sets=16))
+    assert found == exhaustive_groups(rows, 5)
+    assert [own for own, (_, _, kept) in sorted(found.items()) if not kept] == [640, 641, 642]
+    # Seating all against all would take 80 seats for each document.
+    assert tiles.call_args.args[0].count() < len(rows)
+
+
 def test_odd_rows_and_one_row_of_each_group_stay(spark):
     rows = awkward_documents()
     copies = document_rows([prose(101), prose(200).upper(), prose(100), None], 500)

@@ -5,9 +5,11 @@
    while passages that many documents have in common are seldom posted, and most documents are not posted at all.
 3. Each posted set is compared with the most typical member of its longest list. Those linked to the same leader
    form a team and need no comparison with each other, so a large group of near copies costs one test per member.
-4. Whatever else shares a list meets in tiles of bounded size, which give spanning links and never all pairs.
+4. Many followers of one leader may be a template filled in differently. Counting the shingles that each has to itself
+   proves that most of them cannot be linked with each other, without comparing any two.
+5. Whatever else shares a list meets in tiles of bounded size, which give spanning links and never all pairs.
    No list is cut, so no link is lost however crowded a list is.
-5. The links' connected components are found in Spark.
+6. The links' connected components are found in Spark.
 
 Every comparison first estimates the similarity from the union of two sketches and then verifies it on the full sets.
 """
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.llm.bottom_k import Similarity
@@ -29,6 +31,9 @@ from tickerflow.session import shuffle_partitions
 _BLOCK_SETS = 512
 _BLOCK_SHINGLES = 500_000
 
+# A host cell meets the guests that follow its own leader, its kin, apart from the others.
+_MEETING = ["host", "are_kin"]
+
 
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), block_sets: int = _BLOCK_SETS
@@ -51,8 +56,10 @@ def near_duplicate_groups(
     postings = _postings(sketches.where(can_link), similarity)
     sets = _posted_sets(documents, postings, similarity)
     members = _teams(sets, similarity)
+    visits = _visits(members, postings, block_sets)
+    seats = _seats(_with_private_counts(members, block_sets), visits, similarity, block_sets)
     links = members.where("in_team").select("doc_id", F.col("leader").alias("partner"))
-    links = links.union(_links_in_tiles(_seats(members, postings, block_sets), sets, similarity)).union(copies)
+    links = links.union(_links_in_tiles(seats, sets, similarity)).union(copies)
 
     roots = connected_components(stored(links, "links")).select(F.col("node").alias("doc_id"), "root")
     component = F.coalesce("root", "doc_id").alias("component_id")
@@ -122,7 +129,7 @@ def _posted_sets(documents: DataFrame, postings: DataFrame, similarity: Similari
 
 
 def _teams(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Whether each posted document is ``in_team`` with its ``leader``.
+    """Whether each posted document is ``in_team`` with its ``leader``, and its shingles ``beyond`` the leader's.
 
     Its ``cell`` names the team, or else the others that share its longest list but are not linked to the leader.
     """
@@ -131,41 +138,82 @@ def _teams(sets: DataFrame, similarity: Similarity) -> DataFrame:
     def is_linked(own: pa.Array, leaders: pa.Array) -> pa.Array:
         return pa.array(map(similarity.is_linked, _unpack(own), _unpack(leaders)), pa.bool_())
 
+    @F.arrow_udf("array<long>")
+    def difference(own: pa.Array, leaders: pa.Array) -> pa.Array:
+        pairs = zip(_unpack(own), _unpack(leaders))
+        return pa.array([np.setdiff1d(*pair, assume_unique=True) for pair in pairs], pa.list_(pa.int64()))
+
     leaders = sets.where("is_followed").selectExpr("doc_id AS leader", "shingles AS leader_shingles")
-    followers = sets.where("leader != doc_id").join(leaders, "leader")
-    tested = followers.select(*sets.columns, is_linked("shingles", "leader_shingles").alias("in_team"))
-    members = tested.union(sets.where("leader = doc_id").withColumn("in_team", F.lit(True)))
+    followers, pair = sets.where("leader != doc_id").join(leaders, "leader"), ("shingles", "leader_shingles")
+    tested = followers.select(*sets.columns, is_linked(*pair).alias("in_team"), difference(*pair).alias("beyond"))
+    members = tested.union(sets.where("leader = doc_id").select("*", F.lit(True), F.lit(None)))
     cell = F.when(F.col("in_team"), F.concat(F.lit("team "), "leader")).otherwise(F.concat(F.lit("list "), "value"))
-    return stored(members.select("doc_id", "leader", "in_team", "size", cell.alias("cell")), "teams")
+    members = members.withColumns({"cell": cell, "version": F.xxhash64("shingles")})
+    return stored(members.select("doc_id", "version", "size", "leader", "in_team", "beyond", "cell"), "teams")
 
 
-def _seats(members: DataFrame, postings: DataFrame, block_sets: int) -> DataFrame:
-    """In which tiles each document sits. A tile is one ``block`` of a ``host`` cell and one ``party`` of its guests.
+def _with_private_counts(members: DataFrame, block_sets: int) -> DataFrame:
+    """Add how many shingles are known to be ``private``: held neither by the leader nor by another of its followers.
+
+    They are counted where that saves work, so not for followers that are all one team or fit into one block.
+    """
+    followings = members.groupBy("leader").agg(F.count("*").alias("members"), F.every("in_team").alias("is_team"))
+    crowded = stored(followings.where((F.col("members") > block_sets) & ~F.col("is_team")), "crowded_leaders")
+    held = members.join(crowded, "leader", "left_semi").select("leader", "version", F.explode("beyond").alias("value"))
+    holders = held.groupBy("leader", "value").agg(F.count("*").alias("holders"), F.min("version").alias("version"))
+    counts = holders.where("holders = 1").groupBy("leader", "version").agg(F.count("*").alias("private"))
+    return members.join(stored(counts, "private_counts"), ["leader", "version"], "left").fillna({"private": 0})
+
+
+def _load(block_sets: int) -> Column:
+    """How many blocks a group of sets fills."""
+    return F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_SHINGLES)
+
+
+def _visits(members: DataFrame, postings: DataFrame, block_sets: int) -> DataFrame:
+    """Which ``cell`` is a guest of which ``host`` cell, whether they ``are_kin``, and the host's ``smallest`` set size.
 
     Of two cells that share a list, the smaller is a guest of the larger, and a cell that is no team is its own guest.
     A list has few cells, since each is named after a list that is no shorter.
     """
-    load = F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_SHINGLES).alias("load")
-    cells = stored(members.groupBy("cell", "in_team").agg(F.count("*").alias("members"), load), "cells")
+    figures = F.count("*").alias("members"), _load(block_sets).alias("load"), F.min("size").alias("smallest")
+    cells = members.groupBy("cell", "leader", "in_team").agg(*figures)
+    cells = stored(cells.withColumn("guest", F.struct("load", "cell", "leader", "smallest")), "cells")
     posted = members.join(postings, "doc_id").select("value", "cell").distinct().join(cells, "cell")
-    posted = stored(posted.select("value", F.struct("load", "cell").alias("guest")), "cell_postings")
+    posted = stored(posted.select("value", "guest"), "cell_postings")
     neighbours = posted.join(posted.withColumnRenamed("guest", "host"), "value").where("guest < host")
-    loose = cells.where("members > 1 AND NOT in_team").select(F.struct("load", "cell").alias("own"))
-    visits = stored(neighbours.select("guest", "host").union(loose.select("own", "own")).distinct(), "visits")
-    hosts = visits.groupBy("host").agg(F.ceil(F.sum("guest.load")).alias("parties"))
-    hosts = stored(hosts.withColumn("blocks", F.ceil("host.load")), "hosts")
+    loose = cells.where("members > 1 AND NOT in_team")
+    visits = neighbours.select("guest", "host").union(loose.select("guest", "guest")).distinct()
+    columns = "guest.cell", "host.cell AS host", "guest.leader = host.leader AS are_kin", "host.smallest"
+    return stored(visits.selectExpr(*columns), "visits")
+
 
-    def seated(cells: DataFrame, role: str, one_of: str, each_of: str) -> DataFrame:
-        return members.join(cells, F.col("cell") == F.col(f"{role}.cell")).select(
+def _seats(members: DataFrame, visits: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+    """In which tiles each document sits. A tile is one ``block`` of a ``host`` cell and one ``party`` of its guests.
+
+    A set's private shingles are in no intersection with its kin, and in every union beside the whole other set. It
+    gets no seat if that keeps it below the threshold even with the ``smallest`` set of the other side.
+    """
+    private = F.when(F.col("are_kin"), F.col("private")).otherwise(0)
+    least_union = F.greatest("size", private + F.col("smallest"))
+    can_link = 100 * (F.col("size") - private) >= similarity.percent * least_union
+    shares, attendance = F.ceil(_load(block_sets)), ("doc_id", "size", *_MEETING)
+
+    guests = stored(members.join(visits, "cell").where(can_link).select(*attendance), "guests")
+    parties = stored(guests.groupBy(_MEETING).agg(shares.alias("parties"), F.min("size").alias("smallest")), "parties")
+    hosts = stored(members.join(parties, F.col("cell") == F.col("host")).where(can_link).select(*attendance), "hosts")
+    grids = stored(hosts.groupBy(_MEETING).agg(shares.alias("blocks")).join(parties, _MEETING), "grids")
+
+    def seated(side: DataFrame, one_of: str, each_of: str) -> DataFrame:
+        return side.join(grids, _MEETING).select(
             "doc_id",
-            F.col("host.cell").alias("host"),
-            F.lit(role == "guest").alias("is_guest"),
+            *_MEETING,
+            F.lit(side is guests).alias("is_guest"),
             F.pmod(F.xxhash64("doc_id"), one_of).alias(one_of),
             F.explode(F.sequence(F.lit(0), F.col(each_of) - 1)).alias(each_of),
         )
 
-    guests = seated(visits.join(hosts, "host"), "guest", one_of="parties", each_of="blocks")
-    seats = guests.unionByName(seated(hosts, "host", one_of="blocks", each_of="parties"))
+    seats = seated(guests, "parties", each_of="blocks").unionByName(seated(hosts, "blocks", each_of="parties"))
     return stored(seats.withColumnsRenamed({"blocks": "block", "parties": "party"}), "seats")
 
 
@@ -180,7 +228,7 @@ def _links_in_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"doc_id": tile["doc_id"].take(ends[:, 0]), "partner": tile["doc_id"].take(ends[:, 1])})
 
-    tile = ("host", "block", "party")
+    tile = (*_MEETING, "block", "party")
     rows = sieve(sets.select("doc_id", "shingles"), seats)[0].join(seats, "doc_id")
     tiles = rows.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
     return tiles.applyInArrow(link, sets.selectExpr("doc_id", "doc_id AS partner").schema)
