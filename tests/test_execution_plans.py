@@ -9,14 +9,16 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import millis
+from tests.builders import frame, history, millis
 from tests.comparing import rows
 from tickerflow.functions.times import MINUTE_MS
-from tickerflow.operators import positions, reports
+from tickerflow.operators import positions, reports, similarity
 from tickerflow.operators.joins import asof_join, lookup_join
 from tickerflow.plans import named_queries
+from tickerflow.schemas import DAILY_BARS
 from tickerflow.session import scoped_settings
 from tickerflow.sources.tables import Tables
+from tickerflow.sources.workspace import checkpointed
 from tickerflow.streaming.links import linked_trades
 
 
@@ -79,6 +81,21 @@ def test_time_ranges_and_totals_need_no_nested_loop(plan, name):
     assert not re.search("Cartesian|NestedLoop", plan(name))
 
 
+@pytest.mark.parametrize("compare", [similarity.similar_stocks, similarity.comoving_groups])
+def test_return_series_reach_their_tiles_without_being_shuffled_or_broadcast(spark, monkeypatch, compare):
+    plans = []
+
+    def recorded(step):
+        plans.append(plan_of(step))
+        return checkpointed(step)
+
+    monkeypatch.setattr(similarity, "checkpointed", recorded)
+    bars = [bar for n in range(1, 7) for bar in history(f"S{n}", [0.01, -0.01] * 20 + [n / 1000])]
+    assert len(set(rows(compare(frame(spark, DAILY_BARS, bars), block_size=2), "stock_name"))) == 6
+    (comparing,) = (text for text in plans if "InPandas" in text)
+    assert "returns#" in comparing and not re.search(r"Exchange\nInput .*returns#", comparing)
+
+
 def test_a_lookup_too_large_to_broadcast_splits_the_busy_key(spark, lopsided_trades):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "1kb",

@@ -13,6 +13,7 @@ from tickerflow.operators.components import connected_components
 from tickerflow.plans.prices import approx_similar_stocks, watchlist_correlations
 from tickerflow.plans.statements import exact_figures, statement
 from tickerflow.schemas import DAILY_BARS, LONG, record
+from tickerflow.session import scoped_settings
 from tickerflow.sources.tables import Tables
 
 
@@ -67,6 +68,14 @@ def test_search_in_blocks_finds_nine_in_ten_true_peers(spark, market_dir, block_
     assert {pair for pair in true_peers if pair[0].startswith("COPY")} <= reported
 
 
+def test_peers_depend_neither_on_the_stored_parts_nor_on_batches(spark, market_dir, monkeypatch):
+    bars = Tables(spark, market_dir).bars()
+    usual = rows(similarity.similar_stocks(bars, block_size=16))
+    monkeypatch.setattr(similarity, "_PART_SIZE", 32)
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(similarity.similar_stocks(bars, block_size=16), usual)
+
+
 def test_groups_do_not_depend_on_the_tiles(spark, market_dir):
     groups = similarity.comoving_groups(Tables(spark, market_dir).bars(), block_size=32)
     assert_matches_sql(groups, market_dir, statement("comoving_groups"))

@@ -4,7 +4,9 @@ The module travels with the tasks that use it, so executors need numpy and panda
 It must therefore import nothing from the package.
 """
 
+import itertools
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DOUBT = 1e-7
 _RECHECKS_AT_ONCE = 4096
 
+_ROWS_AT_ONCE = 256
+
 # Matrix products of equal series can differ in their last bits; ranking ignores those.
 RANKING_DIGITS = 12
 
@@ -50,18 +54,35 @@ def hyperplane_signatures(days: Column, returns: Column, tables: int, bits: int,
     return sign(days, returns)
 
 
+def whole_tiles(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One frame per tile, from batches in which the rows of a tile follow each other but may be cut anywhere."""
+    pieces = (piece for batch in batches for piece in batch.groupby(["low_block", "high_block"], sort=False))
+    for _, of_one_tile in itertools.groupby(pieces, lambda piece: piece[0]):
+        yield pd.concat([rows for _, rows in of_one_tile], ignore_index=True)
+
+
 def nearest_in_tile(tile: pd.DataFrame, peers: int, min_similarity: float) -> pd.DataFrame:
-    """For each ticker of a tile of unit vectors, its best ``peers`` there by cosine, then by name."""
+    """For each ticker of a tile of unit vectors, its best ``peers`` there by cosine, then by name.
+
+    Only tickers whose ``signatures`` are equal in some hash table are compared.
+    """
+    tile = tile.sort_values("stock_name")
     names, values, _, left, right = _unpack(tile)
-    cosines = values[left] @ values[right].T
-    rows, columns = np.nonzero((cosines >= min_similarity) & _distinct_pairs(left, right))
-    own, other = np.concatenate([left[rows], right[columns]]), np.concatenate([right[columns], left[rows]])
-    similarity = np.tile(cosines[rows, columns], 2)
-    order = np.lexsort((other, -similarity.round(RANKING_DIGITS), own))
-    best = order[np.arange(len(order)) - np.searchsorted(own[order], own[order]) < peers]
-    return pd.DataFrame(
-        {"stock_name": names[own[best]], "peer_name": names[other[best]], "similarity": similarity[best]}
-    )
+    cosines = np.full((len(left), len(right)), -np.inf)
+    for table in np.stack(tile["signatures"].to_numpy(), axis=1):
+        for rows, columns in _shared_buckets(table[left], table[right]):
+            cosines[rows[:, None], columns] = values[left[rows]] @ values[right[columns]].T
+    sides = [(left, right, cosines)]
+    if np.array_equal(left, right):
+        np.fill_diagonal(cosines, -np.inf)
+    else:
+        sides.append((right, left, cosines.T))
+    found = []
+    for own, other, matrix in sides:
+        rows, columns = _best_of_rows(matrix, peers, min_similarity)
+        pair = {"stock_name": names[own[rows]], "peer_name": names[other[columns]]}
+        found.append(pd.DataFrame(pair | {"similarity": matrix[rows, columns]}))
+    return pd.concat(found, ignore_index=True)
 
 
 def links_in_tile(tile: pd.DataFrame, min_days: int, min_correlation: float) -> pd.DataFrame:
@@ -98,6 +119,31 @@ def _unpack(tile: pd.DataFrame) -> tuple[np.ndarray, ...]:
     return tile["stock_name"].to_numpy(), values, present, left, right
 
 
+def _shared_buckets(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each signature that both sides have, its places on the left and its places on the right."""
+    shared = np.intersect1d(left, right)
+
+    def places(signatures: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(signatures, kind="stable")
+        starts, ends = (np.searchsorted(signatures[order], shared, side) for side in ("left", "right"))
+        return [order[start:end] for start, end in zip(starts, ends)]
+
+    return zip(places(left), places(right))
+
+
+def _best_of_rows(cosines: np.ndarray, peers: int, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's greatest ``peers`` cosines from ``min_similarity`` up, the first of equals."""
+    best = np.full((len(cosines), peers), -1)
+    for start in range(0, len(cosines), _ROWS_AT_ONCE):
+        some = np.ascontiguousarray(cosines[start : start + _ROWS_AT_ONCE])
+        closeness, rows = np.where(some >= min_similarity, some.round(RANKING_DIGITS), -np.inf), np.arange(len(some))
+        for place in range(peers):
+            columns = closeness.argmax(axis=1)
+            best[start + rows, place] = np.where(closeness[rows, columns] > -np.inf, columns, -1)
+            closeness[rows, columns] = -np.inf
+    return np.nonzero(best >= 0)[0], best[best >= 0]
+
+
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray | bool:
     """Where a block meets itself, selects each pair once and no ticker with itself."""
     return left[:, None] < right if np.array_equal(left, right) else True
