@@ -1,5 +1,6 @@
 """The batch jobs that maintain stored tables can be run again without harm."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from tickerflow.jobs.bar_archive import BarArchive
 from tickerflow.jobs.compaction import DAY, compact_by_day
 from tickerflow.jobs.results_log import log_check_results
 from tickerflow.jobs.warehouse import Warehouse, report_from_topics
+from tickerflow.operators import bar_versions
 from tickerflow.plans.ingestion import compact_trades
 from tickerflow.plans.statements import exact_figures
 from tickerflow.schemas import DAILY_BARS, MESSAGES, OPERATIONS, PAYLOADS, REQUESTS, TRADE_TOPIC
@@ -71,6 +73,22 @@ def test_merging_the_same_payloads_again_changes_no_bar(spark, tmp_path):
         ]
 
 
+@pytest.mark.parametrize("tickers", [10, 40])
+def test_bars_of_one_file_are_merged_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, capsys, tickers):
+    monkeypatch.setattr(bar_versions, "_VERSIONS_PER_TASK", 300, raising=False)
+    prices = dict.fromkeys(("open", "high", "low", "close", "adjclose"), 100.25)
+    listed = [{"date": day * 86_400} | prices for day in range(100)]
+    fetches = [payload(f"S{n}", listed, minute(time)) for n in range(tickers) for time in (1, 0)]
+    landed = spark.read.parquet(land(tmp_path, PAYLOADS, fetches))
+    merged = bar_versions.current_bars(frame(spark, DAILY_BARS, [bar("S0", date(1970, 1, 1), 1.0)]), landed)
+
+    merged.explain()
+    assert "Sort" not in capsys.readouterr().out.rpartition("Exchange")[2]
+    found = rows(merged.select("fetched_at", F.spark_partition_id()))
+    assert [fetched_at for fetched_at, _ in found] == [minute(1)] * (tickers * 100)
+    assert 2 * max(Counter(found).values()) < 400
+
+
 def test_results_are_logged_once(spark, catalog, tmp_path):
     checks = [request("GET", "/A", time=minute(n)) for n in (-1, 1, 3)]
     fetches = frame(spark, PAYLOADS, [payload("A", quote(1, 1), minute(0)), payload("A", quote(2, 2), minute(2))])

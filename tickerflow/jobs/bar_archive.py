@@ -21,11 +21,12 @@ class BarArchive:
 
     def load(self, bars: DataFrame) -> None:
         """Merge in plain daily bars, with any number of versions of a day."""
-        self.table.merge(bar_versions.archived_versions(latest_bars(bars)))
+        self.table.merge(bar_versions.archived_versions(latest_bars(bar_versions.by_ticker_and_day(bars))))
 
     def merge_payloads(self, payloads: DataFrame) -> None:
         """Merge in the overlapping histories that the quote service gave."""
-        self.table.merge(bar_versions.newest_versions(bar_versions.fetched_versions(payloads)))
+        fetched = bar_versions.fetched_versions(payloads)
+        self.table.merge(bar_versions.newest_versions(fetched, bar_versions.fetched_count(payloads)))
 
     def read(self) -> DataFrame:
         """The current bars, each with its ``outcome``: ``kept``, ``updated`` or ``inserted``."""

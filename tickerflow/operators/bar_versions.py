@@ -1,5 +1,7 @@
 """Deciding which version of a daily bar holds, among the archive's and those in landed payloads."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +21,9 @@ WITH_MERGE_OUTCOME = (
     "CASE WHEN fetch_id IS NULL THEN 'kept' WHEN was_archived THEN 'updated' ELSE 'inserted' END AS outcome",
 )
 
+_VERSIONS_PER_TASK = 1_000_000
+_JSON_BYTES_PER_BAR = 100
+
 
 def archived_versions(bars: DataFrame) -> DataFrame:
     """The archive's rows as ``BAR_VERSIONS``."""
@@ -32,15 +37,33 @@ def fetched_versions(payloads: DataFrame) -> DataFrame:
     return dated.withColumns({"bar_date": day, "was_archived": F.lit(False)}).to(BAR_VERSIONS)
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
+def fetched_count(payloads: DataFrame) -> int:
+    """About how many bars the payloads list, judged by the length of their text without parsing it."""
+    return (payloads.agg(F.sum(F.octet_length("payload"))).first()[0] or 0) // _JSON_BYTES_PER_BAR
+
+
+def by_ticker_and_day(versions: DataFrame, count: int | None = None) -> DataFrame:
+    """``versions`` with those of a ticker and day together, in more partitions the more rows there are.
+
+    Bars compress so well that one file split can hold tens of millions, too many to sort in the task that reads
+    them. Give a rough ``count`` of the rows if they are costly to compute; it affects no result.
+    """
+    tasks = math.ceil((versions.count() if count is None else count) / _VERSIONS_PER_TASK)
+    cores = versions.sparkSession.sparkContext.defaultParallelism
+    return versions.repartition(max(tasks, cores), "stock_name", "bar_date")
+
+
+def newest_versions(versions: DataFrame, count: int | None = None) -> DataFrame:
     """One whole version per ticker and day: the one fetched last.
 
     On a tie a payload beats the archive, then the greater ``fetch_id`` wins, then the earlier list place.
-    The outcome does not depend on how often, or in what order, versions are merged.
+    The outcome does not depend on how often, or in what order, versions are merged. ``count`` is as for
+    ``by_ticker_and_day``.
     """
     ranked = F.struct("fetched_at", "fetch_id", (-F.col("pos")).alias("earliness"), *PRICES)
     return (
-        versions.groupBy("stock_name", "bar_date")
+        by_ticker_and_day(versions, count)
+        .groupBy("stock_name", "bar_date")
         .agg(F.max(ranked).alias("winner"), F.bool_or("was_archived").alias("was_archived"))
         .select("stock_name", "bar_date", "winner.*", (-F.col("winner.earliness")).alias("pos"), "was_archived")
         .to(BAR_VERSIONS)
@@ -54,4 +77,5 @@ def with_merge_outcome(newest: DataFrame) -> DataFrame:
 
 def current_bars(bars: DataFrame, payloads: DataFrame) -> DataFrame:
     """The archive as it would be with the payloads merged in, without storing it."""
-    return newest_versions(archived_versions(bars).union(fetched_versions(payloads))).select(*DAILY_BARS.names)
+    versions = archived_versions(bars).union(fetched_versions(payloads))
+    return newest_versions(versions, bars.count() + fetched_count(payloads)).select(*DAILY_BARS.names)
